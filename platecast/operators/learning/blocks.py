@@ -1,0 +1,164 @@
+"""Numpy views of Arrow batches, and the two ways of using them: mapping rows and folding them into statistics."""
+
+import math
+import operator
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+State = TypeVar("State")
+
+FAN_IN = 32
+_ENTRIES_PER_STEP = 1 << 14
+
+
+def dense(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix. Null elements become NaN."""
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
+
+
+def uniform(keys: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """``draws`` numbers in (0, 1) per integer key, by the SplitMix64 hash, so a key gets the same ones in any task."""
+    streams = np.random.default_rng(seed).integers(0, 2**63, draws).astype(np.uint64)
+    state = keys.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + streams
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+    return ((state >> np.uint64(12)) + 0.5) / 2**52
+
+
+def by_length(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut ragged rows into small groups of one non-zero length: their numbers, and a rectangle of their entries."""
+    lengths = np.diff(offsets)
+    order = np.argsort(lengths, kind="stable")
+    distinct, starts = np.unique(lengths[order], return_index=True)
+    for length, rows in zip(distinct.tolist(), np.split(order, starts[1:])):
+        step = _ENTRIES_PER_STEP // max(length, 1) + 1
+        for start in range(0, len(rows) if length else 0, step):
+            chunk = rows[start : start + step]
+            yield chunk, offsets[chunk, None] - offsets[0] + np.arange(length)
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The rows of one batch of a sparse matrix, in compressed form."""
+
+    offsets: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, indices: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> "SparseRows":
+        """From parallel list columns."""
+        if isinstance(indices, pa.ChunkedArray):
+            indices, values = indices.combine_chunks(), values.combine_chunks()
+        offsets = indices.offsets.to_numpy()
+        return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def row_numbers(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
+
+    def squared_lengths(self) -> np.ndarray:
+        """The sum of squares of each row."""
+        return np.bincount(self.row_numbers, self.values**2, len(self))
+
+    def renumbered(self, columns: np.ndarray) -> "SparseRows":
+        """With column ``j`` moved to ``columns[j]``, or left out where that is negative."""
+        moved = columns[self.indices]
+        kept = moved >= 0
+        return SparseRows(np.append(0, np.cumsum(kept))[self.offsets], moved[kept], self.values[kept])
+
+    def transposed(self, width: int) -> "SparseRows":
+        """The ``width`` columns as rows."""
+        order = np.argsort(self.indices, kind="stable")
+        offsets = np.append(0, np.cumsum(np.bincount(self.indices, minlength=width)))
+        return SparseRows(offsets, self.row_numbers[order], self.values[order])
+
+    def dense(self, width: int) -> np.ndarray:
+        """As a full matrix."""
+        matrix = np.zeros((len(self), width))
+        matrix[self.row_numbers, self.indices] = self.values
+        return matrix
+
+    def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
+        product, values = np.zeros((len(self), matrix.shape[1]), matrix.dtype), self.values.astype(matrix.dtype)
+        for rows, entries in by_length(self.offsets):
+            product[rows] = (values[entries][:, None, :] @ matrix[self.indices[entries]])[:, 0]
+        return product
+
+
+def map_dense(function: Callable[[np.ndarray], np.ndarray], column: Column | str, element: str = "double") -> Column:
+    """An array column computed from another one, a matrix of rows at a time."""
+
+    @F.arrow_udf(f"array<{element}>")
+    def on_rows(batch: pa.Array) -> pa.Array:
+        return as_lists(function(dense(batch)))
+
+    return on_rows(column)
+
+
+def map_sparse(function: Callable[[SparseRows], np.ndarray], element: str = "double") -> Column:
+    """An array column computed from the ``indices`` and ``values`` columns, a batch of rows at a time."""
+
+    @F.arrow_udf(f"array<{element}>")
+    def on_sparse_rows(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return as_lists(function(SparseRows.of(indices, values)))
+
+    return on_sparse_rows("indices", "values")
+
+
+def add_each(left: tuple, right: tuple) -> tuple:
+    """Merge two tuples of sums."""
+    return tuple(map(operator.add, left, right))
+
+
+def fold(
+    frame: DataFrame,
+    summarise: Callable[[pa.RecordBatch], State],
+    merge: Callable[[State, State], State] = add_each,
+) -> State | None:
+    """Reduce all rows to statistics of fixed size; ``None`` if there are no rows.
+
+    Each task sends on one state. Beyond :data:`FAN_IN` tasks the states are merged in a tree on the executors.
+    """
+
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = (summarise(batch) for batch in batches if batch.num_rows)
+        first = next(states, None)
+        if first is not None:
+            yield pa.record_batch({"state": [cloudpickle.dumps(reduce(merge, states, first))]})
+
+    def merge_known(left: State | None, right: State | None) -> State | None:
+        return right if left is None else left if right is None else merge(left, right)
+
+    partials = frame.mapInArrow(fold_partition, "state binary")
+    tasks = partials.rdd.getNumPartitions()
+    if tasks <= FAN_IN:
+        return reduce(merge_known, (pickle.loads(row.state) for row in partials.collect()), None)
+    states = partials.rdd.map(lambda row: pickle.loads(row.state))
+    return states.treeAggregate(None, merge_known, merge_known, depth=math.ceil(math.log(tasks, FAN_IN)))
+
+
+def fold_sparse(frame: DataFrame, summarise: Callable[[SparseRows], State], merge=add_each) -> State | None:
+    """:func:`fold` over the ``indices`` and ``values`` columns."""
+    return fold(frame.select("indices", "values"), lambda batch: summarise(SparseRows.of(*batch.columns)), merge)

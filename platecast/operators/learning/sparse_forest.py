@@ -1,0 +1,123 @@
+"""Random forest classifiers for wide sparse rows such as TF-IDF vectors.
+
+MLlib's forests expand every row to its full width, which for text costs hundreds of times the size of the data.
+These are grown from per-task class histograms of the non-zero entries (Panda et al. 2009), one pass per depth, and
+any number of forests, such as the folds and targets of an experiment, share those passes.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from platecast.operators.learning.blocks import SparseRows, fold, map_sparse, uniform
+from platecast.operators.learning.moments import reciprocal
+from platecast.operators.splits import SEED
+
+# Split points for the entries of unit-length rows; the first one asks whether the term occurs at all.
+THRESHOLDS = np.array([0.0, 0.15, 0.3])
+
+_MAX_CANDIDATES = 256
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)])
+
+
+@dataclass(frozen=True)
+class SparseForests:
+    """Complete binary trees in heap order, indexed by forest, tree and node. Above the threshold means to the right."""
+
+    width: int
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaf_shares: list[np.ndarray]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, width: int, classes: Sequence[int], trees: int, depth: int, seed: int = SEED
+    ) -> "SparseForests":
+        """Grow one forest per entry of ``classes``, which gives its number of classes, by the Gini criterion.
+
+        ``rows`` is a stored table with ``indices``, ``values``, an integer ``key`` that seeds the row's bootstrap
+        weight, and a second sparse row in ``tally_indices`` and ``tally_values``: how often the row occurs with each
+        class of each forest, the forests' classes being numbered one after the other.
+        """
+        shape, random = (len(classes), trees, 1 << depth), np.random.default_rng(seed)
+        forests = cls(width, np.zeros(shape, int), np.full(shape, np.inf), [np.ones((trees, 1, n)) for n in classes])
+        for level in range(depth):
+            candidates = random.integers(width, size=(trees, 1 << level, min(math.isqrt(width), _MAX_CANDIDATES)))
+            histograms = fold(rows, lambda batch: forests._histograms(batch, candidates, seed))
+            for forest, histogram in enumerate(histograms or ()):
+                forests._split(forest, candidates, histogram)
+        return forests
+
+    def predicted_classes(self) -> Column:
+        """For each forest, the class with the highest mean share in the leaves that the row reaches."""
+
+        def vote(block: SparseRows) -> np.ndarray:
+            leaves = self._route(block.transposed(self.width), len(block), self.leaf_shares[0].shape[1])
+            trees = np.arange(leaves.shape[1])[:, None]
+            votes = [shares[trees, reached].sum(axis=0) for shares, reached in zip(self.leaf_shares, leaves)]
+            return np.column_stack([tally.argmax(axis=1) for tally in votes]).astype(np.int32)
+
+        return map_sparse(vote, "int")
+
+    def _route(self, columns: SparseRows, n_rows: int, n_nodes: int) -> np.ndarray:
+        """By forest and tree, which of the ``n_nodes`` nodes of one depth each row reaches."""
+        reached = np.ones((*self.features.shape[:2], n_rows), np.int16)
+        for first in (1 << level for level in range(n_nodes.bit_length() - 1)):
+            reached *= 2
+            for forest, tree, node in np.argwhere(np.isfinite(self.thresholds[..., first : 2 * first])) + (0, 0, first):
+                feature = self.features[forest, tree, node]
+                entries = slice(columns.offsets[feature], columns.offsets[feature + 1])
+                above = columns.indices[entries][columns.values[entries] > self.thresholds[forest, tree, node]]
+                reached[forest, tree, above] += reached[forest, tree, above] == 2 * node
+        return reached - n_nodes
+
+    def _histograms(self, batch: pa.RecordBatch, candidates: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
+        """Per forest, class weights by tree, node and cell: one per candidate and bin, and a last for the whole node."""
+        (trees, n_nodes, per_node), bins = candidates.shape, len(THRESHOLDS)
+        columns = SparseRows.of(batch["indices"], batch["values"]).transposed(self.width)
+        reached, cells = self._route(columns, batch.num_rows, n_nodes), per_node * bins + 1
+        repeats = np.searchsorted(_POISSON_CDF, uniform(batch["key"].to_numpy(), trees, seed))
+        sizes = [shares.shape[2] for shares in self.leaf_shares]
+        counts = SparseRows.of(batch["tally_indices"], batch["tally_values"]).dense(sum(sizes))
+        tallies = np.split(counts.astype(np.float32), np.cumsum(sizes)[:-1], axis=1)
+        histograms = tuple(np.zeros((trees, n_nodes * cells, size), np.float32) for size in sizes)
+
+        for tree, features in enumerate(candidates.reshape(trees, -1)):
+            lengths = np.diff(columns.offsets)[features]
+            slots = np.repeat(np.arange(len(features)), lengths)
+            entries = np.arange(len(slots)) + (columns.offsets[features] - np.cumsum(lengths) + lengths)[slots]
+            nodes, rows = slots // per_node, columns.indices[entries]
+            places = slots * bins + nodes + np.searchsorted(THRESHOLDS[1:], columns.values[entries])
+            order = np.argsort(places, kind="stable")
+            nodes, rows, places = nodes[order], rows[order], places[order]
+            for tally, histogram, at in zip(tallies, histograms, reached[:, tree]):
+                weights, here = tally * repeats[:, tree, None].astype(np.float32), at[rows] == nodes
+                filled, starts = np.unique(places[here], return_index=True)
+                histogram[tree, filled] = np.add.reduceat(weights[rows[here]], starts)
+                histogram[tree, cells - 1 :: cells] = (at == np.arange(n_nodes)[:, None]).astype(np.float32) @ weights
+        return histograms
+
+    def _split(self, forest: int, candidates: np.ndarray, histogram: np.ndarray) -> None:
+        """Give each node of the deepest level its best split. Without a useful one, all its rows go left."""
+        trees, n_nodes, per_node = candidates.shape
+        cells = histogram.astype(float).reshape(trees, n_nodes, -1, histogram.shape[-1])
+        whole, by_bin = cells[:, :, -1:], cells[:, :, :-1].reshape(trees, n_nodes, per_node, len(THRESHOLDS), -1)
+        right = by_bin[:, :, :, ::-1].cumsum(axis=3)[:, :, :, ::-1].reshape(cells[:, :, :-1].shape)
+        gain = _purity(right) + _purity(np.maximum(whole - right, 0)) - _purity(whole)
+        best, useful = gain.argmax(axis=2)[..., None], gain.max(axis=2) > 1e-9 * whole.sum(axis=(2, 3))
+
+        level = (forest, slice(None), slice(n_nodes, 2 * n_nodes))
+        self.features[level] = np.take_along_axis(candidates, best // len(THRESHOLDS), axis=2)[..., 0]
+        self.thresholds[level] = np.where(useful, THRESHOLDS[best[..., 0] % len(THRESHOLDS)], np.inf)
+        moved = np.take_along_axis(right, best[..., None], axis=2) * useful[..., None, None]
+        children = np.concatenate([np.maximum(whole - moved, 0), moved], axis=2).reshape(trees, 2 * n_nodes, -1)
+        self.leaf_shares[forest] = children * reciprocal(children.sum(axis=2, keepdims=True))
+
+
+def _purity(weights: np.ndarray) -> np.ndarray:
+    """Total weight times one minus the Gini impurity."""
+    return (weights**2).sum(axis=-1) * reciprocal(weights.sum(axis=-1))
