@@ -1,7 +1,7 @@
 """Expressions over array and map columns."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,11 +54,25 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(dot(left, right), euclidean_length(left) * euclidean_length(right))
 
 
-def scaled(array: Column | str, factor: Column | float) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row.
+
+    Catalyst inlines an expression into the lambdas that mention it, even from an earlier ``select``, and would then
+    compute it again for every element.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def scaled(array: Column | str, factor: float) -> Column:
     """Every element times ``factor``."""
     return F.transform(array, lambda element: element * factor)
 
 
+def unit_length(array: Column | str) -> Column:
+    """An empty or non-zero array, scaled to Euclidean length 1."""
+    return once(euclidean_length(array), lambda length: F.transform(array, lambda element: element / length))
+
+
 def commonest(array: Column) -> Column:
     """The most frequent element of a short array, ties to the lowest; null if it is empty."""
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from platecast.operators.bounded import small_table
 
 LOOKUP_BROADCAST_BYTES = 64 << 20
 
+_SMALLEST_SHARE_BYTES = 64 << 10
+_LARGEST_SHARE_BYTES = 16 << 20
+
 
 def source_bytes(frame: DataFrame) -> int:
     """The size of the largest table that a frame reads, from file listings alone. Unknown sizes count as huge."""
@@ -17,6 +21,17 @@ def source_bytes(frame: DataFrame) -> int:
     return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition compact rows by ``keys`` ahead of work that multiplies them.
+
+    Adaptive execution would size the partitions by the bytes shuffled, which says nothing about that work.
+    """
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, source_bytes(frame)
+    most = max(cores, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    wanted = max(min(cores, size // _SMALLEST_SHARE_BYTES), size // _LARGEST_SHARE_BYTES)
+    return frame.repartition(min(max(wanted, 1), most), *keys)
+
+
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
     """Join a stored, narrow table such as a lexicon: by broadcast while its files are small, else by shuffle."""
     if source_bytes(table) <= LOOKUP_BROADCAST_BYTES:
@@ -24,6 +39,11 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", *,
     return skew_join(facts, table, [key], how, spread_by=spread_by)
 
 
+def table_for_tasks(table: DataFrame) -> pa.Table | None:
+    """A stored, narrow table in a form that can be shipped to every task; ``None`` if its files are too large."""
+    return table.toArrow().combine_chunks() if source_bytes(table) <= LOOKUP_BROADCAST_BYTES else None
+
+
 def skew_join(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Column | str
 ) -> DataFrame:

@@ -33,6 +33,13 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
 
 
+def kept_elements(lists: pa.Array, elements: pa.Array, kept: pa.Array | np.ndarray) -> pa.ListArray:
+    """The lists with ``elements`` in place of their own, and only the ``kept`` ones of these."""
+    offsets = lists.offsets.to_numpy()
+    kept_before = np.append(0, np.cumsum(np.asarray(kept))).astype(np.int32)
+    return pa.ListArray.from_arrays(kept_before[offsets - offsets[0]], elements.filter(kept))
+
+
 def uniform(keys: np.ndarray, draws: int, seed: int) -> np.ndarray:
     """``draws`` numbers in (0, 1) per integer key, by the SplitMix64 hash, so a key gets the same ones in any task."""
     streams = np.random.default_rng(seed).integers(0, 2**63, draws).astype(np.uint64)
@@ -154,7 +161,7 @@ def fold(
     partials = frame.mapInArrow(fold_partition, "state binary")
     tasks = partials.rdd.getNumPartitions()
     if tasks <= FAN_IN:
-        return reduce(merge_known, (pickle.loads(row.state) for row in partials.collect()), None)
+        return reduce(merge_known, (pickle.loads(state.as_buffer()) for state in partials.toArrow()["state"]), None)
     states = partials.rdd.map(lambda row: pickle.loads(row.state))
     return states.treeAggregate(None, merge_known, merge_known, depth=math.ceil(math.log(tasks, FAN_IN)))
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import Classifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import Classifier, OneVsRest, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import RandomForestRegressor
@@ -20,6 +20,8 @@ TREES = 10
 TREE_DEPTH = 5
 
 _VECTOR, _LABEL, _OUTPUT = "_model_input", "_model_label", "_model_output"
+_COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL, "predictionCol": _OUTPUT}
+_NO_SCORES = {"rawPredictionCol": "", "probabilityCol": ""}
 
 
 def forest(
@@ -72,11 +74,8 @@ class TargetModel:
             index = F.array_position(constant_array(classes, "int"), F.col(target)) - 1
             nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
             label = index.cast("double").alias(_LABEL, metadata=nominal)
-        columns = {"featuresCol": _VECTOR, "labelCol": _LABEL, "predictionCol": _OUTPUT}
-        unwanted = {"rawPredictionCol": "", "probabilityCol": ""}
-        settings = {
-            estimator.getParam(name): value for name, value in (columns | unwanted).items() if estimator.hasParam(name)
-        }
+        columns = _COLUMNS | (_NO_SCORES if isinstance(estimator, ProbabilisticClassifier) else {})
+        settings = {estimator.getParam(name): value for name, value in columns.items() if estimator.getOrDefault(name) != value}
         model = estimator.fit(train.select("*", _as_vector(train, features), label), settings)
         return cls(model, classes if is_classifier(estimator) else None)
 
@@ -86,7 +85,7 @@ class TargetModel:
         if self.classes is not None:
             prediction = F.get(constant_array(self.classes), prediction.cast("int"))
         predicted = self.model.transform(frame.select("*", _as_vector(frame, features)))
-        return predicted.withColumn(output, prediction).drop(_VECTOR, _OUTPUT)
+        return predicted.withColumn(output, prediction).drop(_VECTOR, _OUTPUT, "rawPrediction")
 
 
 def predict_all(models: Mapping[str, TargetModel], frame: DataFrame, features: str = "features") -> DataFrame:

@@ -24,12 +24,18 @@ class Moments:
     high: np.ndarray
 
     @classmethod
-    def of_block(cls, rows: np.ndarray) -> "Moments":
-        """From rows on the last axis but one. A constant column gets its exact value as mean, and no scatter."""
+    def of_block(cls, rows: np.ndarray, repeats: np.ndarray | None = None) -> "Moments":
+        """From rows on the last axis but one, each counted ``repeats`` times.
+
+        A constant column gets its exact value as mean, and so no scatter at all.
+        """
         low, high = rows.min(axis=-2), rows.max(axis=-2)
-        mean = np.where(low == high, low, rows.mean(axis=-2))
+        mean = np.where(low == high, low, np.average(rows, axis=-2, weights=repeats))
         centred = rows - mean[..., None, :]
-        return cls(rows.shape[-2], mean, centred.swapaxes(-1, -2) @ centred, low, high)
+        if repeats is not None:
+            centred *= np.sqrt(repeats)[:, None]
+        n = rows.shape[-2] if repeats is None else int(repeats.sum())
+        return cls(n, mean, centred.swapaxes(-1, -2) @ centred, low, high)
 
     @classmethod
     def of_zeros(cls, width: int) -> "Moments":

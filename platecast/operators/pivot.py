@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecast.functions.arrays import constant_array, once
+
 FILLS = ("none", "zero", "mean", "median", "interpolate")
 
 
@@ -45,10 +47,9 @@ def pivot_ranks(
         F.avg(value).alias("_mean"),
         F.median(value).alias("_median"),
     )
-    by_rank = groups.withColumn("_by_rank", F.map_from_entries("_head"))
-    slots = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda position: F.col("_by_rank")[position])
-    filled = (_filled(slots, fill).alias(name) for name, fill in fills.items())
-    return by_rank.select(*keys, "n_ranks", "n_values", *filled)
+    positions = constant_array(range(depth), "int")
+    slots = once(F.map_from_entries("_head"), lambda by_rank: F.transform(positions, lambda position: by_rank[position]))
+    return groups.select(*keys, "n_ranks", "n_values", *(_filled(slots, fill).alias(name) for name, fill in fills.items()))
 
 
 def _filled(slots: Column, fill: str) -> Column:
@@ -73,4 +74,4 @@ def _interpolated(position: Column) -> Column:
         rise = (end["value"] - start["value"]) * (position - start["rank"]) / (end["rank"] - start["rank"])
         return start["value"] + F.coalesce(rise, F.lit(0.0))
 
-    return F.transform(F.array(F.struct(before.alias("before"), after.alias("after"))), on_the_line)[0]
+    return once(F.struct(before.alias("before"), after.alias("after")), on_the_line)

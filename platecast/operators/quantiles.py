@@ -21,15 +21,17 @@ def exact_medians(
     middle leaves the median unchanged, so quantile sketches first narrow such an interval, about a
     thousandfold per pass, until it holds few enough values. The frame is read several times.
     """
-    brackets = dict.fromkeys(columns, (-math.inf, math.inf))
-    while True:
-        tallies = frame.agg(*(_tally(F.col(name), *brackets[name]).alias(name) for name in columns)).first()
-        crowded = [name for name in columns if tallies[name].inside > values_per_task]
-        if not crowded:
-            break
-        narrowed = frame.agg(*(_narrow(F.col(name), *brackets[name], *tallies[name]) for name in crowded)).first()
-        brackets.update(zip(crowded, map(tuple, narrowed)))
-    return frame.agg(*(F.median(_clamp(F.col(name), *brackets[name])).alias(name) for name in columns)).first().asDict()
+    brackets = {}
+    crowded = list(columns) if frame.count() > values_per_task else []
+    while crowded:
+        open_ends = {name: brackets.get(name, (-math.inf, math.inf)) for name in crowded}
+        tallies = frame.agg(*(_tally(F.col(name), *ends).alias(name) for name, ends in open_ends.items())).first()
+        crowded = [name for name in crowded if tallies[name].inside > values_per_task]
+        if crowded:
+            narrowed = frame.agg(*(_narrow(F.col(name), *open_ends[name], *tallies[name]) for name in crowded))
+            brackets.update(zip(crowded, narrowed.first()))
+    clamped = frame.withColumns({name: _clamp(F.col(name), *ends) for name, ends in brackets.items()})
+    return dict(zip(columns, clamped.selectExpr(*(f"median(`{name}`)" for name in columns)).first()))
 
 
 def fill_missing(frame: DataFrame, fillers: Mapping[str, float | None], default: float | None = None) -> DataFrame:

@@ -60,8 +60,8 @@ LAST_YEAR = Span(max_age=365)
 
 
 def anchor_days(anchors: DataFrame, roles: Roles = INSPECTIONS) -> DataFrame:
-    """The distinct entities and dates of the anchors. Work done per day need not be repeated per anchor."""
-    return anchors.select(*roles.anchor_day).distinct()
+    """The entities and dates of the anchors, with ``n_anchors``. Work done per day need not be repeated per anchor."""
+    return anchors.groupBy(*roles.anchor_day).agg(F.count("*").alias("n_anchors"))
 
 
 def join_days(anchors: DataFrame, days: DataFrame, how: str = "inner", roles: Roles = INSPECTIONS) -> DataFrame:
@@ -74,8 +74,8 @@ def join_days(anchors: DataFrame, days: DataFrame, how: str = "inner", roles: Ro
 def with_gap(anchors: DataFrame, roles: Roles = INSPECTIONS) -> DataFrame:
     """Add ``gap_days``: the days since the entity's previous distinct anchor date, 0 for its first."""
     previous = F.lag(roles.anchor_date).over(Window.partitionBy(roles.entity).orderBy(roles.anchor_date))
-    gaps = anchor_days(anchors, roles).withColumn("gap_days", or_zero(F.datediff(roles.anchor_date, previous)))
-    return join_days(anchors, gaps, roles=roles)
+    gap = or_zero(F.datediff(roles.anchor_date, previous)).alias("gap_days")
+    return join_days(anchors, anchor_days(anchors, roles).select(*roles.anchor_day, gap), roles=roles)
 
 
 def summarise_past(

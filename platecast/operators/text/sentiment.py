@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platecast.functions import strings
 from platecast.functions.numbers import or_zero, ratio_or_zero
 from platecast.operators.joins import lookup
-from platecast.operators.text.words import KEY, tokens
+from platecast.operators.text.words import KEY, tokens, word_lists
 
 POLARITY_SCORES = ("polarity", "subjectivity")
 VALENCE_SCORES = ("neg", "neu", "pos", "compound")
@@ -27,9 +26,9 @@ def sentiment(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = (KEY,)
     Only the few words that the lexicon scores reach the window; the others are just counted.
     """
     scores = ("polarity", "subjectivity", "valence", "factor")
-    listed = texts.select(*keys, strings.words("text").alias("text")).withColumn("n_words", F.size("text"))
+    listed = word_lists(texts.select(*keys, "text")).withColumn("n_words", F.size("words"))
     scored = lexicon.select("word", *scores).dropna(how="all", subset=scores)
-    words = lookup(tokens(listed, F.col("text")), scored, "word", "left", spread_by=keys[0])
+    words = lookup(tokens(listed), scored, "word", "left", spread_by=keys[0])
     needed = words.where(F.coalesce(*scores).isNotNull() | (or_zero("position") == 0))
 
     in_text = Window.partitionBy(*keys).orderBy("position")

@@ -1,20 +1,56 @@
 """N-grams, pruned vocabularies, term counts and TF-IDF. A vocabulary is a table, so it can be stored and reused."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.functions.arrays import euclidean_length
-from platecast.operators.encoding import sparse_rows
-from platecast.operators.joins import lookup
+from platecast.functions.arrays import unit_length
+from platecast.operators.joins import skew_join, table_for_tasks
 from platecast.operators.ordering import with_position
-from platecast.operators.text.words import KEY
 from platecast.sources.storage import materialize
 
+# What a row of the matrix can say about its terms, as parallel arrays in vocabulary order.
+ROW_FIELDS = {"terms": "string", "indices": "int", "counts": "int", "values": "double"}
+
+
+@dataclass(frozen=True)
+class Ngrams:
+    """Terms are runs of 1 to ``longest`` consecutive words, after dropping the words with under ``min_letters``."""
+
+    longest: int = 1
+    min_letters: int = 2
+
+    def occurrences(self, lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """For a batch of word lists, the row and the text of every occurrence of a term."""
+        long_enough = pc.utf8_length(lists.flatten()).to_numpy() >= self.min_letters
+        words = lists.flatten().filter(long_enough)
+        rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))[long_enough]
+        owners, terms = [rows], [words]
+        for extra in range(1, self.longest):
+            starts = np.flatnonzero(rows[:-extra] == rows[extra:])
+            owners.append(rows[starts])
+            parts = (words.take(starts + step) for step in range(extra + 1))
+            terms.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
+        return np.concatenate(owners), pa.concat_arrays(terms)
+
+    def column(self, words: str = "words") -> Column:
+        """All occurrences of terms in a document, as an array."""
+
+        @F.arrow_udf("array<string>")
+        def ngrams(lists: pa.Array) -> pa.Array:
+            rows, terms = self.occurrences(lists)
+            order = np.argsort(rows, kind="stable")
+            return pa.ListArray.from_arrays(_offsets(rows[order], len(lists)), terms.take(order))
+
+        return ngrams(words)
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -31,66 +67,92 @@ class Pruning:
         return fewest, math.floor(Fraction(str(self.max_share)) * n_docs)
 
 
-def ngrams(documents: DataFrame, words: Column, longest: int = 3, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """One row per occurrence of a ``term``: 1 to ``longest`` consecutive words. An empty document has a null term."""
-
-    def runs(length: int) -> Column:
-        starts = F.slice("_words", 1, F.greatest(F.size("_words") - length + 1, F.lit(0)))
-        return F.transform(starts, lambda word, at: F.concat_ws(" ", word, *(F.get("_words", at + k) for k in range(1, length))))
+def fit_vocabulary(documents: DataFrame, ngrams: Ngrams, pruning: Pruning) -> DataFrame:
+    """The pruned vocabulary of documents with ``words``. Each batch is counted before the shuffle. See :func:`prune`."""
 
-    terms = F.concat("_words", *map(runs, range(2, longest + 1)))
-    return documents.select(*keys, words.alias("_words")).select(*keys, F.explode_outer(terms).alias("term"))
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, terms = ngrams.occurrences(batch["words"])
+            encoded = terms.dictionary_encode()
+            codes = encoded.indices.to_numpy().astype(np.int64)
+            pairs, _ = np.unique(codes * len(batch) + rows, return_counts=True)
+            counts = {"doc_count": np.bincount(pairs // len(batch)), "total_count": np.bincount(codes)}
+            yield pa.record_batch({"term": encoded.dictionary, **counts})
+            # The empty term is in every document, and so counts them.
+            yield pa.record_batch({"term": pa.array([""], terms.type), **dict.fromkeys(counts, [len(batch)])})
 
-
-def fit_vocabulary(occurrences: DataFrame, n_docs: int, pruning: Pruning, key: str = KEY) -> DataFrame:
-    """The vocabulary of ``n_docs`` documents, given one row per occurrence of a ``term``. See :func:`prune`."""
-    per_document = occurrences.where(F.col("term").isNotNull()).groupBy(key, "term").count()
-    counted = per_document.groupBy("term").agg(F.count("*").alias("doc_count"), F.sum("count").alias("total_count"))
-    return prune(counted, n_docs, pruning)
+    partial = documents.select("words").mapInArrow(count_batches, "term string, doc_count bigint, total_count bigint")
+    summed = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("doc_count", "total_count")))
+    counted = materialize(summed.where(F.col("doc_count") >= pruning.min_docs))
+    return prune(counted.where("term != ''"), counted.agg(F.max("doc_count")).first()[0] or 0, pruning)
 
 
 def prune(counted: DataFrame, n_docs: int, pruning: Pruning) -> DataFrame:
-    """The terms that stay, with their ``term_index`` in code-point order, both counts and the smoothed ``idf``."""
+    """The terms of a stored table that stay, with their ``term_index`` in code-point order, both counts and the smoothed ``idf``."""
     kept = counted.where(F.col("doc_count").between(*pruning.doc_bounds(n_docs)))
-    if pruning.max_terms is not None:
-        kept = materialize(kept)
-        if kept.count() > pruning.max_terms:
-            # A plain sort and limit would merge millions of terms from every partition in one task.
-            ranked = with_position(kept, [F.desc("total_count"), "term"], "_rank")
-            kept = ranked.where(F.col("_rank") < pruning.max_terms).drop("_rank")
+    if pruning.max_terms is not None and kept.count() > pruning.max_terms:
+        # A plain sort and limit would merge millions of terms from every partition in one task.
+        ranked = with_position(kept, [F.desc("total_count"), "term"], "_rank")
+        kept = ranked.where(F.col("_rank") < pruning.max_terms).drop("_rank")
     idf = 1 + F.log((1 + n_docs) / (1 + F.col("doc_count")))
     numbered = with_position(kept, ["term"], "term_index")
     return numbered.select("term", F.col("term_index").cast("int"), "doc_count", "total_count", idf.alias("idf"))
 
 
-def count_terms(occurrences: DataFrame, vocabulary: DataFrame, key: str = KEY) -> DataFrame:
-    """How often (``n``) each vocabulary term occurs in each document, with the term's ``term_index`` and ``idf``."""
-    known = lookup(occurrences, vocabulary.select("term", "term_index", "idf"), "term", spread_by=key)
-    return known.groupBy(key, "term", "term_index", "idf").agg(F.count("*").cast("int").alias("n"))
-
-
-def tfidf_entries(occurrences: DataFrame, vocabulary: DataFrame, sublinear: bool, key: str = KEY) -> DataFrame:
-    """The TF-IDF matrix in long form: :func:`count_terms` plus ``weight``, with rows of unit length."""
-    raw = count_terms(occurrences, vocabulary, key).withColumn("weight", raw_weight(sublinear))
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
-    return raw.withColumn("weight", F.col("weight") / length)
-
-
-def tfidf_rows(
-    occurrences: DataFrame, vocabulary: DataFrame, sublinear: bool = False, keys: Sequence[str] = (KEY,)
+def term_rows(
+    documents: DataFrame,
+    vocabulary: DataFrame,
+    ngrams: Ngrams,
+    fields: Sequence[str] = ("indices", "values"),
+    sublinear: bool = False,
 ) -> DataFrame:
-    """The TF-IDF matrix with one row of ``indices`` and ``values`` per document, also for those without terms."""
-    known = lookup(occurrences, vocabulary.select("term", "term_index", "idf"), "term", "left", spread_by=keys[0])
-    counts = known.groupBy(*keys, "term_index", "idf").agg(F.count("*").alias("n"))
-    return unit_rows(counts.withColumn("weight", raw_weight(sublinear)), keys)
-
-
-def unit_rows(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather entries of ``term_index`` and ``weight`` into sparse rows of unit length."""
-    rows = sparse_rows(entries, keys, "term_index", "weight").withColumn("_length", euclidean_length("values"))
-    return rows.withColumn("values", F.transform("values", lambda value: value / F.col("_length"))).drop("_length")
-
-
-def raw_weight(sublinear: bool = False) -> Column:
-    """The count ``n``, or ``1 + ln n``, times ``idf``."""
-    return (1 + F.log("n") if sublinear else F.col("n")) * F.col("idf")
+    """Replace each document's ``words`` by the chosen :data:`ROW_FIELDS` of the vocabulary terms that it holds.
+
+    ``values`` are TF-IDF weights: the count, or ``1 + ln count`` if ``sublinear``, times ``idf``, with the row scaled
+    to unit length. A small vocabulary is shipped to the tasks and nothing is shuffled; a larger one is joined. The
+    first column must identify a document.
+    """
+    carried, table = documents.drop("words").columns, table_for_tasks(vocabulary.select("term_index", "term", "idf"))
+    if table is None:
+        return _joined_rows(documents, vocabulary, ngrams, sublinear).select(*carried, *fields)
+    table = table.sort_by("term_index")
+    known, idf = table["term"].combine_chunks(), table["idf"].to_numpy()
+
+    @F.arrow_udf(", ".join(f"`{name}` array<{ROW_FIELDS[name]}>" for name in fields))
+    def weigh(lists: pa.Array) -> pa.Array:
+        rows, terms = ngrams.occurrences(lists)
+        places = pc.index_in(terms, known).fill_null(-1).to_numpy()
+        cells, counts = np.unique((rows << 32 | places)[places >= 0], return_counts=True)
+        rows, indices = cells >> 32, cells.astype(np.int32)
+        weights = (1 + np.log(counts) if sublinear else counts) * idf[indices]
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        flat = {"terms": known.take(indices), "indices": indices, "counts": counts.astype(np.int32), "values": weights}
+        offsets = _offsets(rows, len(lists))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, flat[name]) for name in fields], fields)
+
+    return documents.select(*carried, weigh("words").alias("_row")).select(*carried, "_row.*")
+
+
+def term_entries(rows: DataFrame, **names: str) -> DataFrame:
+    """:func:`term_rows` in long form, with a row per document and term. Each keyword gives a field its column name."""
+    entries = F.arrays_zip(*(F.col(field).alias(name) for field, name in names.items()))
+    return rows.select(*rows.drop(*names).columns, F.inline(entries))
+
+
+def _joined_rows(documents: DataFrame, vocabulary: DataFrame, ngrams: Ngrams, sublinear: bool) -> DataFrame:
+    keys = documents.drop("words").columns
+    occurrences = documents.select(*keys, F.explode_outer(ngrams.column()).alias("term"))
+    known = skew_join(occurrences.groupBy(*keys, "term").count(), vocabulary, ["term"], "left", spread_by=keys[0])
+    weight = (1 + F.log("count") if sublinear else F.col("count")) * F.col("idf")
+    cell = F.struct(
+        F.col("term_index").alias("indices"),
+        F.col("term").alias("terms"),
+        F.col("count").cast("int").alias("counts"),
+        weight.alias("values"),
+    )
+    rows = known.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col("idf").isNotNull(), cell))).alias("_cells"))
+    return rows.select(*keys, *(f"_cells.{name}" for name in ROW_FIELDS)).withColumn("values", unit_length("values"))
+
+
+def _offsets(sorted_rows: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.searchsorted(sorted_rows, np.arange(n_rows + 1)).astype(np.int32)

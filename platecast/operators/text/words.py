@@ -1,74 +1,87 @@
-"""From texts to words, lemmas, sentences, stems and spelling corrections.
-
-Texts are exploded into words, joined with the lexicon and regrouped by their key. If they arrive partitioned by that
-key and the lexicon is small enough to broadcast, none of this shuffles a single word.
-"""
+"""From texts to words, lemmas, sentences, stems and spelling corrections."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from platecast.functions import strings
-from platecast.operators.joins import lookup
+from platecast.operators.joins import lookup, skew_join, table_for_tasks
+from platecast.operators.learning.blocks import kept_elements
 from platecast.operators.ordering import in_order
 
 KEY = "evidence_id"
 
 
-def tokens(texts: DataFrame, words: Column | None = None) -> DataFrame:
-    """Replace ``text`` by one row per ``word`` and its ``position``. A text without words keeps one row of nulls."""
-    carried = [name for name in texts.columns if name != "text"]
-    listed = strings.words("text") if words is None else words
-    return texts.select(*carried, F.posexplode_outer(listed).alias("position", "word"))
+def word_lists(texts: DataFrame, words: Column | None = None) -> DataFrame:
+    """Replace ``text`` by the array of its ``words``."""
+    return texts.withColumn("words", strings.words("text") if words is None else words).drop("text")
+
+
+def tokens(documents: DataFrame) -> DataFrame:
+    """Replace ``words`` by one row per ``word`` and its ``position``. A document without any keeps a row of nulls."""
+    return documents.select("*", F.posexplode_outer("words").alias("position", "word")).drop("words")
 
 
-def with_lemma(words: DataFrame, lexicon: DataFrame, key: str = KEY) -> DataFrame:
-    """Add each word's ``lemma``, which is the word itself unless the lexicon knows better, and ``is_stop``."""
-    known = lookup(words, lexicon.select("word", "lemma", "is_stop"), "word", "left", spread_by=key)
-    return known.withColumns({"lemma": F.coalesce("lemma", "word"), "is_stop": F.coalesce("is_stop", F.lit(False))})
+def rewrite_words(documents: DataFrame, replacements: DataFrame, key: str = KEY) -> DataFrame:
+    """Replace each of the ``words`` that a stored table lists by its ``replacement``, or drop it if that is null.
+
+    A small table is looked up inside the arrays, which spares taking every text apart and sorting it together
+    again. A larger one is joined. The other columns must identify a document.
+    """
+    table = table_for_tasks(replacements.select("word", "replacement"))
+    if table is None:
+        joined = skew_join(tokens(documents), replacements.withColumn("_listed", F.lit(True)), ["word"], "left", spread_by=key)
+        rewritten = in_order(F.when(F.col("_listed"), F.col("replacement")).otherwise(F.col("word")))
+        return joined.groupBy(*documents.drop("words").columns).agg(rewritten.alias("words")).select(*documents.columns)
+
+    @F.arrow_udf("array<string>")
+    def rewrite(lists: pa.Array) -> pa.Array:
+        words = lists.flatten()
+        places = pc.index_in(words, table["word"].combine_chunks())
+        replaced = pc.if_else(places.is_valid(), table["replacement"].combine_chunks().take(places), words)
+        return kept_elements(lists, replaced, replaced.is_valid())
 
+    return documents.withColumn("words", rewrite("words"))
 
-def without(words: DataFrame, unwanted: DataFrame, key: str = KEY) -> DataFrame:
-    """Drop the words that stand in the ``word`` column of a table, such as stop words or proper names."""
-    return lookup(words.where(F.col("word").isNotNull()), unwanted.select("word"), "word", "left_anti", spread_by=key)
+
+def drop_words(documents: DataFrame, unwanted: DataFrame, key: str = KEY) -> DataFrame:
+    """Drop the ``words`` that stand in the ``word`` column of a table, such as stop words or proper names."""
+    return rewrite_words(documents, unwanted.selectExpr("word", "string(null) as replacement"), key)
 
 
 def content_words(texts: DataFrame, lexicon: DataFrame, key: str = KEY) -> DataFrame:
-    """Replace ``text`` by one row per occurrence of a ``term``: a word of two letters or more that is no stop word."""
-    kept = without(tokens(texts).where(F.length("word") > 1), lexicon.where("is_stop"), key)
-    return kept.drop("position").withColumnRenamed("word", "term")
+    """Replace ``text`` by its ``words`` other than stop words."""
+    return drop_words(word_lists(texts), lexicon.where("is_stop"), key)
+
+
+def lemma_table(lexicon: DataFrame, keep_stop_words: bool = False) -> DataFrame:
+    """The lexicon as ``word`` and ``replacement``: its lemma, the word itself without one, or null for a stop word."""
+    lemma = F.coalesce("lemma", "word")
+    return lexicon.select("word", (lemma if keep_stop_words else F.when(~F.col("is_stop"), lemma)).alias("replacement"))
 
 
 def lemmatise(texts: DataFrame, lexicon: DataFrame, key: str = KEY) -> DataFrame:
     """Per text: its lemmas without stop words as ``lemma_text``, ``n_words`` and ``n_lemmas``."""
-    lemma = F.when(~F.col("is_stop"), F.col("lemma"))
-    return (
-        with_lemma(tokens(texts.select(key, "text")), lexicon, key)
-        .groupBy(key)
-        .agg(
-            F.array_join(in_order(lemma), " ").alias("lemma_text"),
-            F.count("word").cast("int").alias("n_words"),
-            F.count(lemma).cast("int").alias("n_lemmas"),
-        )
-    )
+    counted = word_lists(texts.select(key, "text")).withColumn("n_words", F.size("words"))
+    lemmas = rewrite_words(counted, lemma_table(lexicon), key)
+    return lemmas.select(key, F.array_join("words", " ").alias("lemma_text"), "n_words", F.size("words").alias("n_lemmas"))
 
 
 def distinct_sentences(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct lemmatised ``sentence``, stop words kept, with ``n_words`` and the distinct texts that hold it."""
     distinct = texts.select(F.unhex(F.sha2("text", 256)).alias("digest"), "text").dropDuplicates(["digest"])
     pieces = distinct.select("digest", F.posexplode(strings.sentences("text")).alias("sentence_no", "text"))
-    sentences = (
-        with_lemma(tokens(pieces), lexicon, "digest")
-        .groupBy("digest", "sentence_no")
-        .agg(F.array_join(in_order(F.col("lemma")), " ").alias("sentence"), F.count("*").cast("int").alias("n_words"))
-    )
-    return sentences.drop("sentence_no").distinct().groupBy("sentence", "n_words").agg(F.count("*").alias("n_texts"))
+    lemmas = rewrite_words(word_lists(pieces), lemma_table(lexicon, keep_stop_words=True), "digest")
+    sentences = lemmas.select("digest", F.array_join("words", " ").alias("sentence"), F.size("words").alias("n_words"))
+    return sentences.distinct().groupBy("sentence", "n_words").agg(F.count("*").alias("n_texts"))
 
 
 def stem_table(texts: DataFrame, key: str = KEY, endings: Sequence[str] = strings.STEM_ENDINGS) -> DataFrame:
     """Per word: its ``stem`` and count, the stem's count, and the stem's first word in key order as ``display_word``."""
-    per_text = tokens(texts.select(key, "text")).dropna().groupBy(key, "word")
+    per_text = tokens(word_lists(texts.select(key, "text"))).dropna().groupBy(key, "word")
     firsts = per_text.agg(F.count("*").alias("n"), F.min("position").alias("position"))
     words = firsts.groupBy("word").agg(F.sum("n").alias("n"), F.min(F.struct(key, "position")).alias("first"))
     # A stem has at most one word per ending.
@@ -89,7 +102,7 @@ def corrections(counts: DataFrame, lexicon: DataFrame, min_length: int = 4, min_
     with one wildcard. Only a pattern's most frequent word can win, so words are never paired with each other.
     """
     sized = counts.withColumn("length", F.length("word"))
-    suspects = without(sized.where(F.col("length") >= min_length), lexicon, "word")
+    suspects = lookup(sized.where(F.col("length") >= min_length), lexicon, "word", "left_anti", spread_by="word")
     candidates = sized.where(F.col("n") >= min_ratio)
     # A freak word of thousands of letters has as many patterns, so it takes part only if some length fits it.
     rarest = _around(suspects).agg(F.min("n").alias("rarest"))
@@ -105,7 +118,7 @@ def corrections(counts: DataFrame, lexicon: DataFrame, min_length: int = 4, min_
     return chosen.select("word", F.col("best.word").alias("correction"), "n", (-F.col("best.rarity")).alias("correction_n"))
 
 
-def _around(words: DataFrame):
+def _around(words: DataFrame) -> GroupedData:
     """Words grouped by each length that is within one of theirs."""
     nearby = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1))
     return words.select(nearby.alias("length"), "n").groupBy("length")

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from platecast.functions.arrays import or_empty
 from platecast.functions.numbers import floor_at_zero
 from platecast.operators.bounded import small_table
-from platecast.operators.joins import lookup
+from platecast.operators.joins import lookup, spread
 from platecast.operators.learning.blocks import SparseRows, fold, map_sparse
 from platecast.operators.learning.linear import least_squares, mean_squared_errors
 from platecast.operators.learning.moments import Affine, Moments, reciprocal
 from platecast.operators.ordering import top_per_group
 from platecast.operators.reshape import one_row_each, stack
 from platecast.operators.temporal import BEFORE_THE_DAY, INSPECTIONS, join_days, summarise_future, summarise_past
-from platecast.operators.text.terms import Pruning, prune, raw_weight, unit_rows
-from platecast.operators.text.words import content_words
+from platecast.operators.text.terms import Pruning, prune
+from platecast.operators.text.words import tokens, word_lists
 from platecast.plans.models.baselines import PREDICTED
 from platecast.plans.records.evidence import REVIEWS_ONLY, evidence_with_text
 from platecast.plans.text.corpus import review_texts
@@ -55,14 +55,16 @@ class PooledTextModel:
         later = {"countdown": F.lit(1), "readers": F.col("labelled")}
         reviews = summarise_future(evidence_with_text(tables, REVIEWS_ONLY), days, BEFORE_THE_DAY, later)
         written = review_texts(tables).withColumn("evidence_id", F.concat(F.lit("r:"), "review_id"))
-        words = content_words(written.join(reviews.where("countdown > 0"), "evidence_id"), tables["lexicon"])
-        additions = materialize(words.groupBy("restaurant_id", *later, "term").agg(F.count("*").alias("added")))
+        lists = word_lists(written.join(reviews.where("countdown > 0"), "evidence_id"))
+        long_words = tokens(lists).where(F.length("word") > 1)
+        words = lookup(long_words, tables["lexicon"].where("is_stop"), "word", "left_anti", spread_by="evidence_id")
+        additions = materialize(words.groupBy("restaurant_id", *later, F.col("word").alias("term")).agg(F.count("*").alias("added")))
 
         in_restaurants = additions.groupBy("restaurant_id", "term").agg(
             F.max("readers").alias("doc_count"), F.sum(F.col("added") * F.col("readers")).alias("total_count")
         )
         counted = in_restaurants.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("doc_count", "total_count")))
-        vocabulary = prune(counted, labelled.count(), POOLED_PRUNING)
+        vocabulary = prune(materialize(counted), labelled.count(), POOLED_PRUNING)
         documents = materialize(_running_documents(days, additions, vocabulary))
         return cls(vocabulary, documents, _fit_levels(_with_document(labelled, documents), vocabulary.count()))
 
@@ -101,17 +103,33 @@ def extreme_terms(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
 
 
 def _running_documents(days: DataFrame, additions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The unit TF-IDF row of each inspection day. A word's count holds from one addition until the next."""
+    """The unit TF-IDF row of each inspection day.
+
+    However many reviews a restaurant has, at most one row per inspection day and vocabulary word is left of them.
+    """
+
+    def accumulate(added: pa.Table) -> pa.Table:
+        countdowns, (terms, places) = added["countdown"].to_numpy(), np.unique(added["term_index"], return_inverse=True)
+        weights = np.zeros((countdowns.max(), len(terms)))
+        weights[-countdowns, places] = added["weight"]
+        weights = weights.cumsum(axis=0)
+        weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+        day_numbers, columns = np.nonzero(weights)
+        offsets = np.searchsorted(day_numbers, np.arange(len(weights) + 1)).astype(np.int32)
+        return pa.table(
+            {
+                "restaurant_id": pa.repeat(added["restaurant_id"][0], len(weights)),
+                "countdown": np.arange(len(weights), 0, -1),
+                "indices": pa.ListArray.from_arrays(offsets, terms[columns]),
+                "values": pa.ListArray.from_arrays(offsets, weights[day_numbers, columns]),
+            }
+        )
+
     known = lookup(additions, vocabulary, "term", spread_by="restaurant_id")
-    # At most one row per inspection day and vocabulary word is left of a restaurant, however many reviews it has.
-    in_time = Window.partitionBy("restaurant_id", "term_index").orderBy(F.desc("countdown"))
-    until = F.lead("countdown", 1, 0).over(in_time) + 1
-    running = known.repartition("restaurant_id").withColumns({"n": F.sum("added").over(in_time), "until": until})
-    entries = running.select(
-        "restaurant_id", "term_index", raw_weight().alias("weight"), F.explode(F.sequence("until", "countdown")).alias("countdown")
-    )
+    weighted = known.select("restaurant_id", "countdown", "term_index", (F.col("added") * F.col("idf")).alias("weight"))
+    schema = "restaurant_id string, countdown bigint, indices array<int>, values array<double>"
+    rows = spread(weighted, "restaurant_id").groupBy("restaurant_id").applyInArrow(accumulate, schema)
     countdown = F.row_number().over(Window.partitionBy("restaurant_id").orderBy(F.desc("inspection_date")))
-    rows = unit_rows(entries, ["restaurant_id", "countdown"])
     dated = rows.join(days.withColumn("countdown", countdown), ["restaurant_id", "countdown"])
     return dated.select(*INSPECTIONS.anchor_day, "indices", "values")
 

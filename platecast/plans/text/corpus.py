@@ -20,11 +20,6 @@ def texts(tables: Tables) -> DataFrame:
     return all_texts(tables).where(F.col("text").isNotNull())
 
 
-def count_texts(tables: Tables) -> int:
-    """The number of :func:`texts`, found without shuffling them."""
-    return delivered_posts(tables).where(F.col("text").isNotNull()).select("evidence_id").distinct().count()
-
-
 def review_texts(tables: Tables, *columns: str) -> DataFrame:
     """``review_id``, the chosen columns and ``text`` of the distinct reviews that have a text."""
     written = tables["reviews"].where(F.col("text").isNotNull())
@@ -68,5 +63,5 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word outside the lexicon, a word of the corpus that is one edit away and ten times as frequent."""
     tables = Tables(spark, data_dir)
-    counts = words.tokens(texts(tables)).dropna().groupBy("word").agg(F.count("*").alias("n"))
+    counts = words.tokens(words.word_lists(texts(tables))).dropna().groupBy("word").agg(F.count("*").alias("n"))
     return words.corrections(materialize(counts), tables["lexicon"])

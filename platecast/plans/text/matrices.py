@@ -3,7 +3,7 @@
 Vocabularies are fitted on the texts themselves, each once, before any pairing with inspections multiplies them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecast.functions import strings
-from platecast.functions.arrays import or_empty, scaled
+from platecast.functions.arrays import scaled
 from platecast.operators.learning.lsa import LatentSpace
 from platecast.operators.parallel import together
-from platecast.operators.text.terms import Pruning, count_terms, fit_vocabulary, ngrams, tfidf_entries, tfidf_rows
+from platecast.operators.text.terms import Ngrams, Pruning, fit_vocabulary, term_entries, term_rows
 from platecast.operators.text.words import content_words, lemmatise
-from platecast.plans.text.corpus import count_texts, review_texts, texts
+from platecast.plans.text.corpus import review_texts, texts
 from platecast.sources.storage import materialize
 from platecast.sources.tables import Tables
 from platecast.sources.workspace import Workspace
 
+WORDS, NGRAMS = Ngrams(longest=1), Ngrams(longest=3)
 WORD_PRUNING = Pruning(min_docs=2, max_share=0.9)
 NGRAM_PRUNING = Pruning(min_docs=2, max_share=0.9, max_terms=2_000_000)
 LSA_COMPONENTS = 100
@@ -62,11 +63,11 @@ class NgramStages:
     @cached_property
     def rows(self) -> DataFrame:
         """The sparse TF-IDF row of every document."""
-        return self.derived("tfidf_rows", lambda: tfidf_rows(lemma_ngrams(self.lemmas), self.vocabulary, sublinear=True))
+        return self.derived("tfidf_rows", lambda: ngram_rows(self.lemmas, self.vocabulary))
 
     def fit_vocabulary(self) -> DataFrame:
         """Fit :attr:`vocabulary` without storing it."""
-        return fit_vocabulary(lemma_ngrams(self.lemmas), self.lemmas.count(), NGRAM_PRUNING)
+        return fit_vocabulary(_lemma_lists(self.lemmas), NGRAMS, NGRAM_PRUNING)
 
     def components(self) -> DataFrame:
         """``n_terms`` and the latent ``components`` of every document."""
@@ -78,18 +79,14 @@ class NgramStages:
         return self.rows.select("evidence_id", F.size("indices").alias("n_terms"), space.components().alias("components"))
 
 
-def lemma_ngrams(lemmas: DataFrame) -> DataFrame:
-    """The 1- to 3-grams of lemma texts, without one-letter lemmas.
-
-    The compact texts are partitioned by id first, so that the far more numerous terms are counted without a shuffle.
-    """
-    listed = F.filter(F.split("lemma_text", " "), lambda lemma: F.length(lemma) > 1)
-    return ngrams(lemmas.repartition("evidence_id"), listed)
+def ngram_rows(lemmas: DataFrame, vocabulary: DataFrame, fields: Sequence[str] = ("indices", "values")) -> DataFrame:
+    """The sublinear TF-IDF rows of lemma texts."""
+    return term_rows(_lemma_lists(lemmas), vocabulary, NGRAMS, fields, sublinear=True)
 
 
 def word_vocabulary(tables: Tables) -> DataFrame:
     """The pruned vocabulary of single words, not lemmatised."""
-    return fit_vocabulary(content_words(texts(tables), tables["lexicon"]), count_texts(tables), WORD_PRUNING)
+    return fit_vocabulary(content_words(texts(tables), tables["lexicon"]), WORDS, WORD_PRUNING)
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +122,8 @@ def bag_of_words(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def count_new_texts(new_texts: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
     """Word counts of any ``evidence_id`` and ``text`` rows under the vocabulary saved in ``out_dir``."""
     vocabulary = Workspace(new_texts.sparkSession, out_dir).load("word_vocabulary")
-    counts = count_terms(content_words(new_texts, lexicon), vocabulary)
-    return counts.select("evidence_id", F.col("term").alias("word"), F.col("term_index").alias("word_index"), "n")
+    rows = term_rows(content_words(new_texts, lexicon), vocabulary, WORDS, ["terms", "indices", "counts"])
+    return term_entries(rows, terms="word", indices="word_index", counts="n")
 
 
 def text_lsa(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,32 +137,35 @@ def weighted_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews as separately weighted blocks: TF-IDF of a mail-like subject, latent components and size of the body."""
     subject, body = strings.subject_and_body(F.col("text"))
     parts = materialize(review_texts(Tables(spark, data_dir)).select("review_id", subject.alias("subject"), body.alias("body")))
-    n_reviews = parts.count()
 
-    def terms_of(rows: DataFrame, part: str, pruning: Pruning) -> tuple[DataFrame, DataFrame]:
-        occurrences = ngrams(rows.repartition("review_id"), strings.words(part, r"\p{L}{2,}"), 1, ["review_id"])
-        return occurrences, fit_vocabulary(occurrences, n_reviews, pruning, "review_id")
+    def lists(part: str) -> DataFrame:
+        return parts.select("review_id", strings.words(part).alias("words"))
 
     def subject_block() -> DataFrame:
-        entries = tfidf_entries(*terms_of(parts.where("subject != ''"), "subject", SUBJECT_PRUNING), False, "review_id")
-        return entries.groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
+        return term_rows(lists("subject"), fit_vocabulary(lists("subject"), WORDS, SUBJECT_PRUNING), WORDS, ["terms", "values"])
 
     def body_block() -> DataFrame:
-        occurrences, vocabulary = terms_of(parts, "body", Pruning())
-        rows = materialize(tfidf_rows(occurrences, vocabulary, keys=["review_id"]))
+        vocabulary = fit_vocabulary(lists("body"), WORDS, Pruning())
+        rows = materialize(term_rows(lists("body"), vocabulary, WORDS))
         return rows.select("review_id", LatentSpace.fit(rows, vocabulary.count(), BODY_COMPONENTS).components().alias("latent"))
 
     subjects, bodies = together(spark, subject_block, body_block)
     sizes = {"body_bytes": F.octet_length("body"), "body_stops": strings.full_stops("body")}
-    return parts.withColumns(sizes).join(bodies, "review_id").join(subjects, "review_id", "left").select(
+    blocks = bodies.join(parts.withColumns(sizes), "review_id").join(subjects, "review_id")
+    return blocks.select(
         "review_id",
         "subject",
-        or_empty("entries.term").alias("subject_terms"),
-        scaled(or_empty("entries.weight"), SUBJECT_WEIGHT).alias("subject_weights"),
+        F.col("terms").alias("subject_terms"),
+        scaled("values", SUBJECT_WEIGHT).alias("subject_weights"),
         scaled("latent", BODY_WEIGHT).alias("body_components"),
         *sizes,
     )
 
 
+def _lemma_lists(lemmas: DataFrame) -> DataFrame:
+    return lemmas.select("evidence_id", F.split("lemma_text", " ").alias("words"))
+
+
 def _weights(lemmas: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return tfidf_entries(lemma_ngrams(lemmas), vocabulary, sublinear=True).select("evidence_id", "term", "n", "weight")
+    rows = ngram_rows(lemmas, vocabulary, ["terms", "counts", "values"])
+    return term_entries(rows, terms="term", counts="n", values="weight")

@@ -83,7 +83,7 @@ class KeyedTable:
         return self._numbers(self._changes, "batch=")
 
     def _folded(self, snapshot_path: str | None) -> int:
-        """The last batch in a snapshot. Should the marker be missing, replaying earlier batches changes nothing."""
+        """The last batch that a snapshot holds; -1 for none."""
         return max(self._numbers(snapshot_path, "_through_"), default=-1) if snapshot_path else -1
 
     def _numbers(self, folder: str, prefix: str) -> list[int]:

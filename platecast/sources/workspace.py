@@ -10,7 +10,7 @@ from platecast.sources import storage
 
 _log = logging.getLogger(__name__)
 
-_FINISHED = "_SUCCESS"
+_FINISHED = "_FINISHED"
 
 
 @dataclass(frozen=True)

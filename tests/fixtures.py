@@ -1,0 +1,111 @@
+"""Fixtures: one Spark session, the data folders, and the outcomes of jobs."""
+
+import inspect
+import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import cache
+
+import pandas as pd
+import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
+
+from platecast.operators.bounded import small_table
+from platecast.session import build_session
+from platecast.sources.workspace import Workspace
+from tests.support import Expected
+from tests.town import build_town, write_tables
+
+_JOBS_AT_ONCE = 4
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a job returned and where it wrote."""
+
+    table: pa.Table
+    workspace: Workspace
+
+    def by(self, *keys: str) -> pd.DataFrame:
+        """The rows, indexed and sorted by columns that must be a key."""
+        return self.table.to_pandas().set_index(list(keys), verify_integrity=True).sort_index()
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "10g"})
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def shuffling(spark) -> SparkSession:
+    """A session that treats no table as small, so that joins take the way they would take on a cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@pytest.fixture
+def table(spark) -> Callable:
+    """Build a frame from a schema and rows."""
+    return lambda schema, *rows: small_table(spark, rows, schema)
+
+
+@pytest.fixture(scope="session")
+def folder_of(spark, tmp_path_factory) -> Callable[[str], str]:
+    """The folder of the made-up ``town``, or of a data set under ``TEST_DATA_DIR``.
+
+    Setting ``TEST_TABLES`` to the name of a data set runs every job test on that one instead.
+    """
+    town = write_tables(tmp_path_factory.mktemp("town"), build_town())
+
+    def folder(name: str) -> str:
+        name = os.environ.get("TEST_TABLES", name)
+        return town if name == "town" else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+    return folder
+
+
+@pytest.fixture(scope="session")
+def expected_in(folder_of) -> Callable[[str], Expected]:
+    return cache(lambda name: Expected(folder_of(name)))
+
+
+@pytest.fixture
+def expected(request, expected_in) -> Expected:
+    """DuckDB on the data of the test's job."""
+    marker = request.node.get_closest_marker("job")
+    return expected_in(marker.kwargs.get("data", "town") if marker else "town")
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark, shuffling, folder_of, tmp_path_factory):
+    """Starts the jobs of all selected tests, a few at a time: on small data a single job leaves most cores idle."""
+
+    def execute(job: Callable, out_dir: str, data: str = "town", shuffle: bool = False, **arguments) -> Outcome:
+        if "out_dir" in inspect.signature(job).parameters:
+            arguments["out_dir"] = out_dir
+        result = job(shuffling if shuffle else spark, folder_of(data), **arguments)
+        return Outcome(result.toArrow(), Workspace(spark, out_dir))
+
+    pool, futures = ThreadPoolExecutor(_JOBS_AT_ONCE), {}
+
+    def outcome_of(marker: pytest.Mark) -> Future:
+        if repr(marker) not in futures:
+            futures[repr(marker)] = pool.submit(execute, *marker.args, str(tmp_path_factory.mktemp("out")), **marker.kwargs)
+        return futures[repr(marker)]
+
+    for item in request.session.items:
+        for marker in item.iter_markers("job"):
+            outcome_of(marker)
+    yield outcome_of
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, outcomes) -> Outcome:
+    """The outcome of the job that the test's ``job`` marker names."""
+    return outcomes(request.node.get_closest_marker("job")).result()
