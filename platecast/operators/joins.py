@@ -57,7 +57,9 @@ def skew_join(
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
     keys, spark = list(keys), facts.sparkSession
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if facts.isStreaming or source_bytes(other) <= threshold or source_bytes(facts) <= threshold:
+    if source_bytes(other) <= threshold:
+        return facts.join(F.broadcast(other), keys, how)
+    if facts.isStreaming or source_bytes(facts) <= threshold:
         return facts.join(other, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

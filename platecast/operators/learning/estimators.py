@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import Classifier, OneVsRest, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, Model, classification, regression
+from pyspark.ml.classification import Classifier, OneVsRest, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -24,6 +23,20 @@ _COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL, "predictionCol": _OUTPUT
 _NO_SCORES = {"rawPredictionCol": "", "probabilityCol": ""}
 
 
+def _with_lazy_trees(estimator: type, model: type) -> type:
+    """The same MLlib ensemble, except that Python wraps its single trees only when asked for them.
+
+    PySpark otherwise wraps every tree as soon as the model exists, which for 500 trees takes longer than the fit.
+    """
+    lazy_model = type(model.__name__, (model,), {"trees": property(lambda self: model.trees.__get__(self))})
+    return type(estimator.__name__, (estimator,), {"_create_model": lambda _, fitted: lazy_model(fitted)})
+
+
+ForestClassifier = _with_lazy_trees(classification.RandomForestClassifier, classification.RandomForestClassificationModel)
+ForestRegressor = _with_lazy_trees(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
+BoostedRegressor = _with_lazy_trees(regression.GBTRegressor, regression.GBTRegressionModel)
+
+
 def forest(
     criterion: str = "gini", randomised: bool = False, trees: int = TREES, seed: int = SEED, **settings
 ) -> Estimator:
@@ -35,7 +48,7 @@ def forest(
     defaults = {"maxDepth": TREE_DEPTH}
     if randomised:
         defaults.update(bootstrap=False, maxBins=8)
-    kind = RandomForestRegressor if criterion == "variance" else RandomForestClassifier
+    kind = ForestRegressor if criterion == "variance" else ForestClassifier
     return kind(numTrees=trees, impurity=criterion, seed=seed, **{**defaults, **settings})
 
 
@@ -75,7 +88,7 @@ class TargetModel:
             nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
             label = index.cast("double").alias(_LABEL, metadata=nominal)
         columns = _COLUMNS | (_NO_SCORES if isinstance(estimator, ProbabilisticClassifier) else {})
-        settings = {estimator.getParam(name): value for name, value in columns.items() if estimator.getOrDefault(name) != value}
+        settings = {estimator.getParam(name): value for name, value in columns.items()}
         model = estimator.fit(train.select("*", _as_vector(train, features), label), settings)
         return cls(model, classes if is_classifier(estimator) else None)
 

@@ -51,9 +51,9 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(frame, keys, order, 1, "_position").drop("_position")
 
 
-def first_known(value: Column, order: Column | str) -> Column:
+def first_known(value: Column, order: Sequence[str]) -> Column:
     """Aggregate: the first non-null value in ``order``. Several of these may come from different rows."""
-    return F.min_by(value, F.when(value.isNotNull(), F.struct(order)))
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(*order)))
 
 
 def in_order(value: Column, order: str = "position") -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, once
+from platecast.operators.ordering import top_per_group
 
 FILLS = ("none", "zero", "mean", "median", "interpolate")
 
@@ -34,25 +35,45 @@ def pivot_ranks(
     aggregates. The median's state grows with the distinct values, so this suits ratings and counts.
     ``n_ranks`` counts a group's rows and ``n_values`` its values.
     """
-    unknown = set(fills.values()) - set(FILLS)
-    if unknown:
-        raise ValueError(f"unknown fill {sorted(unknown)}; choose from {FILLS}")
-    known = F.when(value.isNotNull(), F.struct(F.col(rank).alias("rank"), value.cast("double").alias("value")))
-    deep_rank = F.when(value.isNotNull() & (F.col(rank) >= depth), F.col(rank))
+    known, deep_rank = _known(value, rank), F.when(value.isNotNull() & (F.col(rank) >= depth), F.col(rank))
     groups = ranked.groupBy(*keys).agg(
-        F.count("*").alias("n_ranks"),
-        F.count(value).alias("n_values"),
+        *_statistics(value),
         F.sort_array(F.collect_list(F.when(F.col(rank) < depth, known))).alias("_head"),
         F.min_by(known, deep_rank).alias("_beyond"),
-        F.avg(value).alias("_mean"),
-        F.median(value).alias("_median"),
     )
+    return _arrays(groups, keys, depth, fills)
+
+
+def pivot_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, depth: int, fills: Mapping[str, str]
+) -> DataFrame:
+    """:func:`pivot_ranks` for rows that are not ranked yet. It ranks only the first ``depth``, so cannot interpolate."""
+    if "interpolate" in fills.values():
+        raise ValueError("interpolation needs the ranks of all rows")
+    first = top_per_group(rows, keys, order, depth, "_rank").withColumn("_rank", F.col("_rank") - 1)
+    heads = first.groupBy(*keys).agg(F.collect_list(_known(value, "_rank")).alias("_head"))
+    return _arrays(heads.join(rows.groupBy(*keys).agg(*_statistics(value)), list(keys)), keys, depth, fills)
+
+
+def _known(value: Column, rank: str) -> Column:
+    return F.when(value.isNotNull(), F.struct(F.col(rank).alias("rank"), value.cast("double").alias("value")))
+
+
+def _statistics(value: Column) -> list[Column]:
+    counts = [F.count("*").alias("n_ranks"), F.count(value).alias("n_values")]
+    return [*counts, F.avg(value).alias("_mean"), F.median(value).alias("_median")]
+
+
+def _arrays(groups: DataFrame, keys: Sequence[str], depth: int, fills: Mapping[str, str]) -> DataFrame:
     positions = constant_array(range(depth), "int")
-    slots = once(F.map_from_entries("_head"), lambda by_rank: F.transform(positions, lambda position: by_rank[position]))
-    return groups.select(*keys, "n_ranks", "n_values", *(_filled(slots, fill).alias(name) for name, fill in fills.items()))
+    slots = once(F.map_from_entries("_head"), lambda by_rank: F.transform(positions, lambda rank: by_rank[rank]))
+    filled = (_filled(slots, fill).alias(name) for name, fill in fills.items())
+    return groups.select(*keys, "n_ranks", "n_values", *filled)
 
 
 def _filled(slots: Column, fill: str) -> Column:
+    if fill not in FILLS:
+        raise ValueError(f"unknown fill {fill!r}; choose from {', '.join(FILLS)}")
     if fill == "none":
         return slots
     if fill == "zero":

@@ -3,10 +3,10 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platecast.operators.ordering import with_position
+from platecast.sources.storage import materialize
 
 VALUES_PER_TASK = 200_000
 _SKETCH_ACCURACY = 10_000
@@ -44,12 +44,22 @@ def fill_missing(frame: DataFrame, fillers: Mapping[str, float | None], default:
     )
 
 
-def large_group_medians(frame: DataFrame, group: Sequence[str], value: str, tie_break: str) -> DataFrame:
-    """The exact median of ``value`` per group, as column ``median``, by one sort that is spread over all tasks."""
-    numbered = with_position(frame.where(F.col(value).isNotNull()), [*group, value, tie_break], "_position")
-    ends = numbered.groupBy(*group).agg((F.min("_position") + F.max("_position")).alias("_ends"))
-    middle_two = F.array(F.shiftright("_ends", 1), F.shiftright(F.col("_ends") + 1, 1))
-    middles = numbered.join(ends.select(F.explode(middle_two).alias("_position")), "_position")
+def large_group_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of ``value`` in groups of any size.
+
+    Values are tallied and cut into sorted ranges. The totals of the ranges tell which of them holds a group's middle,
+    and only that one is searched.
+    """
+    tallies = frame.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    ranged = materialize(tallies.repartitionByRange(*group, value).withColumn("_range", F.spark_partition_id()))
+    n, before, whole = F.col("_n"), F.col("_before"), Window.partitionBy(*group)
+    holds_middle = F.col("_total").between(2 * before, 2 * (before + n))
+
+    ranges = ranged.groupBy(*group, "_range").agg(F.sum(n).alias("_n"))
+    ranges = ranges.withColumns({"_total": F.sum(n).over(whole), "_before": F.sum(n).over(whole.orderBy("_range")) - n})
+    searched = ranged.join(ranges.where(holds_middle).drop("_n"), [*group, "_range"])
+    in_range = Window.partitionBy(*group, "_range").orderBy(value)
+    middles = searched.withColumn("_before", before + F.sum(n).over(in_range) - n).where(holds_middle)
     return middles.groupBy(*group).agg(F.avg(value).alias("median"))
 
 

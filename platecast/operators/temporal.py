@@ -86,10 +86,10 @@ def summarise_past(
     minima: Mapping[str, Column] | None = None,
     roles: Roles = INSPECTIONS,
 ) -> DataFrame:
-    """Add sums and minima over each anchor's evidence in the span, without forming any anchor-evidence pair.
+    """Add sums over each anchor's evidence in the span, without forming any anchor-evidence pair.
 
-    Evidence is reduced to one row per entity and day before the shuffle, and a range window over those days does
-    the rest. Every anchor stays; without evidence its sums are 0 and its minima null.
+    Evidence is reduced to one row per entity and day before the shuffle, and running totals over those days do the
+    rest. Every anchor stays, with sums of 0 if it has no evidence. ``minima`` have no upper limit of age.
     """
     minima = minima or {}
     combiners = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(minima, F.min)}
@@ -104,12 +104,18 @@ def summarise_past(
         .groupBy(*roles.anchor_day)
         .agg(F.max("_asked").alias("_asked"), *(combine(name).alias(name) for name, combine in combiners.items()))
     )
-    oldest = Window.unboundedPreceding if span.max_age is None else -span.max_age
-    past = Window.partitionBy(roles.entity).orderBy(F.unix_date(roles.anchor_date)).rangeBetween(oldest, -span.min_age)
-    summaries = days.withColumns(
-        {name: or_zero(F.sum(name).over(past)) for name in sums} | {name: F.min(name).over(past) for name in minima}
-    )
-    return join_days(anchors, summaries.where("_asked").drop("_asked"), roles=roles)
+    in_time = Window.partitionBy(roles.entity).orderBy("_day")
+
+    def running(aggregate: Column, min_age: int) -> Column:
+        return aggregate.over(in_time.rangeBetween(Window.unboundedPreceding, -min_age))
+
+    def in_span(name: str) -> Column:
+        too_old = 0 if span.max_age is None else or_zero(running(F.sum(name), span.max_age + 1))
+        return or_zero(running(F.sum(name), span.min_age)) - too_old
+
+    columns = {name: in_span(name) for name in sums} | {name: running(F.min(name), span.min_age) for name in minima}
+    summaries = days.withColumn("_day", F.unix_date(roles.anchor_date)).withColumns(columns)
+    return join_days(anchors, summaries.where("_asked").drop("_asked", "_day"), roles=roles)
 
 
 def summarise_future(

@@ -126,7 +126,9 @@ def term_rows(
         rows, indices = cells >> 32, cells.astype(np.int32)
         weights = (1 + np.log(counts) if sublinear else counts) * idf[indices]
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        flat = {"terms": known.take(indices), "indices": indices, "counts": counts.astype(np.int32), "values": weights}
+        flat = {"indices": indices, "counts": counts.astype(np.int32), "values": weights}
+        if "terms" in fields:
+            flat["terms"] = known.take(indices)
         offsets = _offsets(rows, len(lists))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, flat[name]) for name in fields], fields)
 

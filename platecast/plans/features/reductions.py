@@ -79,8 +79,7 @@ def discriminant_projection(spark: SparkSession, data_dir: str, target: str = SC
 
 def _rating_matrix(tables: Tables) -> tuple[DataFrame, Moments]:
     """The stored median-filled ``ratings`` of the inspections that have any, and their moments."""
-    rated = rating_histories(tables, {"ratings": "median"}).where("n_ratings > 0")
-    rows = materialize(rated.select("inspection_id", "ratings"))
+    rows = materialize(rating_histories(tables).select("inspection_id", "ratings"))
     return rows, Moments.of(rows, "ratings") or Moments.of_zeros(PIVOT_DEPTH)
 
 

@@ -1,19 +1,26 @@
 """The year of evidence before each inspection: ranked, laid out side by side and pivoted."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platecast.functions.numbers import or_zero
-from platecast.operators.ordering import first_known
-from platecast.operators.pivot import pivot_ranks, side_by_side
-from platecast.operators.temporal import INSPECTIONS, LAST_YEAR, Timeline, anchor_days, join_days, summarise_past
+from platecast.operators.ordering import first_known, top_per_group
+from platecast.operators.pivot import pivot_first, pivot_ranks, side_by_side
+from platecast.operators.temporal import (
+    INSPECTIONS,
+    LAST_YEAR,
+    Timeline,
+    anchor_days,
+    join_days,
+    past_pairs,
+    summarise_past,
+)
 from platecast.plans.history.inspections import INSPECTION_KEYS
 from platecast.plans.records.evidence import evidence, stars_or_zero
 from platecast.sources.tables import SCORES, VOTES, Tables
 
 PIVOT_DEPTH = 20
+RECENCY = ("age_days", "evidence_id")
 
 
 def ranked_by_day(tables: Tables, *columns: Column | str) -> DataFrame:
@@ -21,10 +28,16 @@ def ranked_by_day(tables: Tables, *columns: Column | str) -> DataFrame:
     return Timeline.of(evidence(tables, *columns)).ranked(anchor_days(tables["inspections"]))
 
 
-def rating_histories(tables: Tables, fills: Mapping[str, str], depth: int = PIVOT_DEPTH) -> DataFrame:
-    """The inspections with look-back evidence, each with its latest ratings as one filled array per ``fills``."""
-    days = pivot_ranks(ranked_by_day(tables, "stars"), INSPECTIONS.anchor_day, F.col("stars"), depth, fills)
-    return join_days(tables["inspections"], days.withColumnRenamed("n_values", "n_ratings"))
+def paired_by_day(tables: Tables, *columns: Column | str) -> DataFrame:
+    """The same without ranks, which is far cheaper where only the first few in :data:`RECENCY` order matter."""
+    return past_pairs(anchor_days(tables["inspections"]), evidence(tables, *columns), LAST_YEAR)
+
+
+def rating_histories(tables: Tables, depth: int = PIVOT_DEPTH) -> DataFrame:
+    """The inspections that have look-back ratings, with the latest of them as the median-filled array ``ratings``."""
+    pairs = paired_by_day(tables, "stars")
+    days = pivot_first(pairs, INSPECTIONS.anchor_day, RECENCY, F.col("stars"), depth, {"ratings": "median"})
+    return join_days(tables["inspections"], days.where("n_values > 0"))
 
 
 def lookback_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,16 +74,19 @@ def lookback_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_evidence_wide(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Each inspection's latest pieces of evidence side by side, and the latest rating and author at any rank."""
     tables = Tables(spark, data_dir)
-    ranked = ranked_by_day(tables, "user_id", stars_or_zero(), "useful")
-    days = ranked.groupBy(*INSPECTIONS.anchor_day).agg(
-        *side_by_side(["evidence_id", "age_days", "stars", "useful"], depth),
-        first_known(F.nullifzero("stars"), "recency_rank").alias("latest_stars"),
-        first_known(F.col("user_id"), "recency_rank").alias("latest_user_id"),
+    pairs, day = paired_by_day(tables, "user_id", stars_or_zero(), "useful"), INSPECTIONS.anchor_day
+    latest = top_per_group(pairs, day, RECENCY, depth).withColumn("recency_rank", F.col("position") - 1)
+    wide = latest.groupBy(*day).agg(*side_by_side(["evidence_id", "age_days", "stars", "useful"], depth))
+    known = pairs.groupBy(*day).agg(
+        first_known(F.nullifzero("stars"), RECENCY).alias("latest_stars"),
+        first_known(F.col("user_id"), RECENCY).alias("latest_user_id"),
     )
-    return join_days(tables["inspections"].select(*INSPECTION_KEYS), days).drop(*INSPECTIONS.anchor_day)
+    return join_days(tables["inspections"].select(*INSPECTION_KEYS), wide.join(known, day)).drop(*day)
 
 
 def recency_pivot(spark: SparkSession, data_dir: str, depth: int = PIVOT_DEPTH) -> DataFrame:
     """Each inspection's ratings by recency, with gaps filled by zero, its mean, its median and interpolation."""
     fills = {"zero_filled": "zero", "mean_filled": "mean", "median_filled": "median", "interpolated": "interpolate"}
-    return rating_histories(Tables(spark, data_dir), fills, depth).select("inspection_id", "n_ratings", *fills)
+    tables = Tables(spark, data_dir)
+    days = pivot_ranks(ranked_by_day(tables, "stars"), INSPECTIONS.anchor_day, F.col("stars"), depth, fills)
+    return join_days(tables["inspections"], days).select("inspection_id", F.col("n_values").alias("n_ratings"), *fills)

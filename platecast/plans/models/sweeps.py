@@ -79,7 +79,7 @@ def pivot_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int]
     ``n_reaching`` counts the inspections with at least that much evidence. The pivot is built once, at full depth.
     """
     target, classifier, deepest = SCORES[0], forest(), max(depths)
-    histories = rating_histories(Tables(spark, data_dir), {"ratings": "median"}, deepest).where("n_ratings > 0")
+    histories = rating_histories(Tables(spark, data_dir), deepest)
     reach = F.least("n_ranks", F.lit(deepest)).alias("reach")
     with cached(histories.select(is_held_out().alias("held_out"), target, reach, "ratings")) as rows:
         classes = distinct_levels(rows.where("not held_out"), [target])[target]
