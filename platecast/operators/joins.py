@@ -11,6 +11,9 @@ from platecast.operators.bounded import small_table
 
 LOOKUP_BROADCAST_BYTES = 64 << 20
 
+_COUNTED_IN_FULL_BYTES = 1 << 30
+_PROBED_SHARE = 0.01
+_UNKNOWN_BYTES = 2**63 - 1
 _SMALLEST_SHARE_BYTES = 64 << 10
 _LARGEST_SHARE_BYTES = 16 << 20
 
@@ -63,7 +66,7 @@ def skew_join(
         return facts.join(other, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = _hot_keys(facts, key_hash)
+    hot_keys = _hot_keys(facts, key_hash, spread_by)
     if not hot_keys:
         return facts.join(other, keys, how)
     hot = F.broadcast(small_table(spark, hot_keys, "_hot_key bigint, _slices int"))
@@ -78,11 +81,15 @@ def skew_join(
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+def _hot_keys(facts: DataFrame, key_hash: Column, spread_by: Column | str) -> list[tuple[int, int]]:
     """The keys that would fill over a quarter of a shuffle partition, each with the number of slices it needs.
 
-    By that definition there are at most four per partition, whatever the size of the data.
+    By that definition there are at most four per partition, whatever the size of the data. In a large table they
+    show in a small share of the rows. That share is chosen by a filter, which unlike ``sample`` reaches the scan and so
+    also shrinks every shuffle on the way.
     """
+    if _COUNTED_IN_FULL_BYTES < source_bytes(facts) < _UNKNOWN_BYTES:
+        facts = facts.where(F.hash(spread_by, F.lit("probe")).between(0, int(_PROBED_SHARE * 2**32)))
     quarters = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.select(key_hash.alias("key")).rollup("key").agg(F.count("*").alias("n"))
     largest = counts.orderBy(F.desc("n")).limit(quarters + 1).collect()

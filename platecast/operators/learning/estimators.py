@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, classification, regression
+import numpy as np
+from pyspark.ml import Estimator, Model, Pipeline, classification, regression
 from pyspark.ml.classification import Classifier, OneVsRest, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -19,8 +20,6 @@ TREES = 10
 TREE_DEPTH = 5
 
 _VECTOR, _LABEL, _OUTPUT = "_model_input", "_model_label", "_model_output"
-_COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL, "predictionCol": _OUTPUT}
-_NO_SCORES = {"rawPredictionCol": "", "probabilityCol": ""}
 
 
 def _with_lazy_trees(estimator: type, model: type) -> type:
@@ -60,8 +59,8 @@ def sparse_vector(width: int, indices: Column | str = "indices", values: Column
 
 
 def is_classifier(estimator: Estimator) -> bool:
-    """Whether an estimator treats each value of its target as a class."""
-    return isinstance(estimator, (Classifier, OneVsRest))
+    """Whether an estimator, or the last stage of a pipeline, treats each value of its target as a class."""
+    return isinstance(_stages(estimator)[-1], (Classifier, OneVsRest))
 
 
 @dataclass(frozen=True)
@@ -80,16 +79,18 @@ class TargetModel:
         features: str = "features",
         classes: Sequence[int] | None = None,
     ) -> "TargetModel":
-        """Fit on an array or vector column. Passing a classifier's ``classes`` saves the pass that finds them."""
+        """Fit on an array or vector column. Passing a classifier's ``classes`` saves the pass that finds them.
+
+        The estimator may be a ``Pipeline`` of scalers, selectors or custom stages that ends in a model. No stage needs
+        its columns set: each is given the vectors of the one before.
+        """
         label = F.col(target).cast("double").alias(_LABEL)
         if is_classifier(estimator):
             classes = classes or distinct_levels(train, [target])[target]
             index = F.array_position(constant_array(classes, "int"), F.col(target)) - 1
             nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
             label = index.cast("double").alias(_LABEL, metadata=nominal)
-        columns = _COLUMNS | (_NO_SCORES if isinstance(estimator, ProbabilisticClassifier) else {})
-        settings = {estimator.getParam(name): value for name, value in columns.items()}
-        model = estimator.fit(train.select("*", _as_vector(train, features), label), settings)
+        model = _wired(estimator).fit(train.select("*", _as_vector(train, features), label))
         return cls(model, classes if is_classifier(estimator) else None)
 
     def predict(self, frame: DataFrame, output: str, features: str = "features") -> DataFrame:
@@ -98,7 +99,11 @@ class TargetModel:
         if self.classes is not None:
             prediction = F.get(constant_array(self.classes), prediction.cast("int"))
         predicted = self.model.transform(frame.select("*", _as_vector(frame, features)))
-        return predicted.withColumn(output, prediction).drop(_VECTOR, _OUTPUT, "rawPrediction")
+        return predicted.withColumn(output, prediction).drop(*set(predicted.columns).difference(frame.columns))
+
+    def feature_weights(self) -> np.ndarray:
+        """How much each feature matters: its importance in a tree model, its absolute weights in a linear one."""
+        return _weights(self.model)
 
 
 def predict_all(models: Mapping[str, TargetModel], frame: DataFrame, features: str = "features") -> DataFrame:
@@ -108,6 +113,33 @@ def predict_all(models: Mapping[str, TargetModel], frame: DataFrame, features: s
     return frame
 
 
+def _stages(estimator: Estimator) -> list:
+    return estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+
+
+def _wired(estimator: Estimator) -> Estimator:
+    """A copy that reads and writes this module's columns, so that one estimator can serve many fits at once."""
+
+    def connected(stage, source: str, **outputs: str):
+        columns = {"inputCol" if stage.hasParam("inputCol") else "featuresCol": source, **outputs}
+        return stage.copy({stage.getParam(name): column for name, column in columns.items()})
+
+    *steps, last = _stages(estimator)
+    vectors = [_VECTOR, *(f"{_VECTOR}_{number}" for number in range(len(steps)))]
+    no_scores = {"rawPredictionCol": "", "probabilityCol": ""} if isinstance(last, ProbabilisticClassifier) else {}
+    final = connected(last, vectors[-1], labelCol=_LABEL, predictionCol=_OUTPUT, **no_scores)
+    chain = [connected(step, source, outputCol=result) for step, source, result in zip(steps, vectors, vectors[1:])]
+    return Pipeline(stages=[*chain, final]) if steps else final
+
+
+def _weights(model: Model) -> np.ndarray:
+    if isinstance(model, classification.OneVsRestModel):
+        return sum(map(_weights, model.models))
+    if isinstance(model, classification.LogisticRegressionModel):
+        return np.abs(model.coefficientMatrix.toArray()).sum(axis=0)
+    return np.abs((model.coefficients if hasattr(type(model), "coefficients") else model.featureImportances).toArray())
+
+
 def _as_vector(frame: DataFrame, features: str) -> Column:
     is_vector = isinstance(frame.schema[features].dataType, VectorUDT)
     return (F.col(features) if is_vector else array_to_vector(F.col(features))).alias(_VECTOR)

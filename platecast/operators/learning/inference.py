@@ -64,8 +64,11 @@ def coefficient_table(frame: DataFrame, terms: Terms, targets: Sequence[str], co
     return small_table(frame.sparkSession, rows, schema)
 
 
-def variance_table(frame: DataFrame, terms: Terms, target: str) -> DataFrame:
-    """Type II analysis of variance: what each term, with all its columns, adds to the terms that do not contain it."""
+def variance_table(frame: DataFrame, terms: Terms, target: str, joint: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Type II analysis of variance: what each term, with all its columns, adds to the terms that do not contain it.
+
+    Each group of terms in ``joint`` is also tested as a whole, under their names joined by ``+``.
+    """
     design = terms.columns(frame)
     owners = [term for term, columns in design.items() for _ in columns]
     moments = Moments.of(frame, doubles([*(column for columns in design.values() for column in columns.values()), target]))
@@ -76,13 +79,13 @@ def variance_table(frame: DataFrame, terms: Terms, target: str) -> DataFrame:
 
     residual, rank = without()
     freedom, rows = (moments.n if moments else 0) - rank, []
-    for term in design:
-        containing = [f"{a}:{b}" for a, b in terms.products if term in (a, b)]
-        (larger, larger_rank), (smaller, smaller_rank) = without(*containing), without(term, *containing)
+    for tested in [*([term] for term in design), *joint]:
+        containing = {f"{a}:{b}" for a, b in terms.products if a in tested or b in tested}.difference(tested)
+        (larger, larger_rank), (smaller, smaller_rank) = without(*containing), without(*tested, *containing)
         df = larger_rank - smaller_rank
         gain = max(smaller - larger, 0.0) if df else 0.0
         f_value = gain / df / (residual / freedom) if df and freedom and residual else None
-        rows.append((term, gain, df, f_value, None if f_value is None else f_tail(f_value, df, freedom)))
+        rows.append(("+".join(tested), gain, df, f_value, None if f_value is None else f_tail(f_value, df, freedom)))
     rows.append(("residual", residual, freedom, None, None))
     return small_table(frame.sparkSession, rows, "term string, sum_sq double, df bigint, f_value double, p_value double")
 

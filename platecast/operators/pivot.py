@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, once
 from platecast.operators.ordering import top_per_group
+from platecast.operators.quantiles import large_group_medians
 
 FILLS = ("none", "zero", "mean", "median", "interpolate")
 
@@ -45,14 +46,27 @@ def pivot_ranks(
 
 
 def pivot_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, depth: int, fills: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    depth: int,
+    fills: Mapping[str, str],
+    few_values: bool = True,
 ) -> DataFrame:
-    """:func:`pivot_ranks` for rows that are not ranked yet. It ranks only the first ``depth``, so cannot interpolate."""
+    """:func:`pivot_ranks` for rows that are not ranked yet. Only the first ``depth`` get ranks, so no interpolation.
+
+    For a continuous value, turn off ``few_values``; medians then come from a distributed sort.
+    """
     if "interpolate" in fills.values():
         raise ValueError("interpolation needs the ranks of all rows")
     first = top_per_group(rows, keys, order, depth, "_rank").withColumn("_rank", F.col("_rank") - 1)
     heads = first.groupBy(*keys).agg(F.collect_list(_known(value, "_rank")).alias("_head"))
-    return _arrays(heads.join(rows.groupBy(*keys).agg(*_statistics(value)), list(keys)), keys, depth, fills)
+    groups = heads.join(rows.groupBy(*keys).agg(*_statistics(value)), list(keys))
+    if not few_values and "median" in fills.values():
+        medians = large_group_medians(rows.withColumn("_value", value), keys, "_value")
+        groups = groups.drop("_median").join(medians.withColumnRenamed("median", "_median"), list(keys), "left")
+    return _arrays(groups, keys, depth, fills)
 
 
 def _known(value: Column, rank: str) -> Column:

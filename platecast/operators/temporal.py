@@ -159,7 +159,8 @@ def masked_pairs(anchors: DataFrame, evidence: DataFrame, roles: Roles = INSPECT
     blanked = {name: F.when(visible, F.col(name)) for name in evidence_columns}
     pairs = skew_join(evidence, anchors, [roles.entity], spread_by=roles.evidence_id)
     pairs = pairs.withColumns({**blanked, "age_days": F.when(visible, roles.age)})
-    alone = anchors.join(evidence.select(roles.entity).distinct(), roles.entity, "left_anti")
+    written_about = evidence.select(roles.entity).distinct()
+    alone = skew_join(anchors, written_about, [roles.entity], "left_anti", spread_by=roles.anchor_id)
     return pairs.unionByName(alone, allowMissingColumns=True).select(*anchors.columns, *evidence_columns, "age_days")
 
 
@@ -181,14 +182,18 @@ class Timeline:
         order = [roles.entity, F.desc(roles.evidence_date), roles.evidence_id]
         return cls(with_position(dated, order, "timeline_position"), roles)
 
-    def ranked(self, anchors: DataFrame, span: Span = LAST_YEAR, keep_empty: bool = False) -> DataFrame:
+    def ranked(
+        self, anchors: DataFrame, span: Span = LAST_YEAR, keep_empty: bool = False, shown: DataFrame | None = None
+    ) -> DataFrame:
         """:func:`past_pairs` with ``recency_rank``, 0 for the newest, and the anchor's ``n_evidence``.
 
         With ``keep_empty``, an anchor without evidence in the span gives one row with null evidence columns.
+        ``shown`` is :attr:`rows` after any joins and filters, which are cheaper before the pairing; ranks still count
+        all evidence.
         """
         position = F.col("timeline_position")
         runs = summarise_past(anchors, self.rows, span, {"n_evidence": F.lit(1)}, {"_newest": position}, self.roles)
-        pairs = past_pairs(runs.where("n_evidence > 0"), self.rows, span, self.roles)
+        pairs = past_pairs(runs.where("n_evidence > 0"), self.rows if shown is None else shown, span, self.roles)
         if keep_empty:
             pairs = pairs.unionByName(runs.where("n_evidence = 0"), allowMissingColumns=True)
         rank = (position - F.col("_newest")).cast("int")

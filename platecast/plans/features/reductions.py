@@ -1,4 +1,4 @@
-"""Two numbers per inspection: reductions of its rating history, and discriminants of its features."""
+"""Two numbers per inspection: reductions of its rating or tone history, and discriminants of its features."""
 
 from collections.abc import Sequence
 
@@ -12,9 +12,11 @@ from platecast.operators.learning import reductions
 from platecast.operators.learning.blocks import map_dense
 from platecast.operators.learning.histories import full_depth_factors
 from platecast.operators.learning.moments import Affine, Moments
-from platecast.operators.temporal import INSPECTIONS, join_days
+from platecast.operators.pivot import pivot_first
+from platecast.operators.temporal import INSPECTIONS, LAST_YEAR, anchor_days, join_days, past_pairs
 from platecast.plans.features.numeric import FEATURES, feature_table
-from platecast.plans.history.lookback import PIVOT_DEPTH, ranked_by_day, rating_histories
+from platecast.plans.history.lookback import PIVOT_DEPTH, RECENCY, ranked_by_day, rating_histories
+from platecast.plans.text.tone import evidence_with_tone
 from platecast.sources.storage import materialize
 from platecast.sources.tables import SCORES, Tables
 
@@ -68,6 +70,26 @@ def pivot_sparse_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reduced_tone_history(
+    spark: SparkSession,
+    data_dir: str,
+    signal: str = "polarity",
+    depth: int = PIVOT_DEPTH,
+    fill: str = "mean",
+    method: str = "lsa",
+) -> DataFrame:
+    """Any sentiment score of each inspection's latest texts, pivoted, filled and reduced to two components.
+
+    ``fill`` is ``zero``, ``mean`` or ``median``, and ``method`` one of those of :func:`reductions.fit_reduction`.
+    """
+    tables = Tables(spark, data_dir)
+    inspections = tables["inspections"]
+    pairs = past_pairs(anchor_days(inspections), materialize(evidence_with_tone(tables, signal)), LAST_YEAR)
+    days = pivot_first(pairs, INSPECTIONS.anchor_day, RECENCY, F.col(signal), depth, {"history": fill}, few_values=False)
+    rows = materialize(join_days(inspections, days).select("inspection_id", "history"))
+    return _in_pairs(rows, reductions.fit_reduction(rows, "history", method).column("history"), ["component"])
+
+
 def discriminant_projection(spark: SparkSession, data_dir: str, target: str = SCORES[2]) -> DataFrame:
     """The inspection features on the two directions that best separate the counts of severe violations."""
     features = feature_table(Tables(spark, data_dir))

@@ -1,14 +1,14 @@
 """Sweeps over the parameters of features rather than of models."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platecast.functions.arrays import constant_array
+from platecast.functions.arrays import constant_array, doubles
 from platecast.functions.numbers import FixedBins
 from platecast.operators.bounded import distinct_levels, small_table
 from platecast.operators.learning import metrics
@@ -22,55 +22,64 @@ from platecast.operators.learning.validation import Matches
 from platecast.operators.parallel import in_parallel
 from platecast.operators.profiles import ranges
 from platecast.operators.splits import is_held_out
-from platecast.operators.temporal import LAST_YEAR, past_pairs, with_gap
+from platecast.operators.temporal import LAST_YEAR, UP_TO_THE_DAY, past_pairs, with_gap
 from platecast.plans.history.lookback import rating_histories
 from platecast.plans.models.baselines import ACCURACIES, PREDICTED
 from platecast.plans.records.evidence import evidence
-from platecast.plans.text.tone import text_tone
+from platecast.plans.text.corpus import texts
+from platecast.plans.text.meaning import hygiene_topics
+from platecast.plans.text.tone import evidence_with_tone
 from platecast.sources.storage import cached, materialize
 from platecast.sources.tables import SCORES, Tables
 
 BIN_WIDTHS = tuple(round(1 + 99 * step / 39) for step in range(40))
 PIVOT_DEPTHS = range(1, 100)
+TOPIC_DEPTHS = (0, 1, 2, 5)
+
+_FIGURES = ("n", *ACCURACIES, "wrmsle")
 
 
 def bin_width_sweep(spark: SparkSession, data_dir: str, widths: Sequence[int] = BIN_WIDTHS) -> DataFrame:
     """Bin widths for evidence age and inspection gap, ranked by the held-out error of a ridge classifier.
 
-    The classifier sees both bin codes and the text's polarity. One pass fits it for all widths, and one scores it.
+    The classifier sees both bin codes and the text's polarity.
     """
     tables = Tables(spark, data_dir)
     inspections = with_gap(tables["inspections"]).withColumn("held_out", is_held_out())
-    pairs = past_pairs(inspections, evidence(tables), LAST_YEAR).join(text_tone(tables, "polarity"), "evidence_id")
+    pairs = past_pairs(inspections, materialize(evidence_with_tone(tables, "polarity")), LAST_YEAR)
     observations = materialize(pairs.select("held_out", *SCORES, "age_days", "gap_days", "polarity"))
-    train, test = observations.where("not held_out"), observations.where("held_out")
+    train, listed = observations.where("not held_out"), constant_array(widths, "int")
 
-    spans, classes, listed = ranges(train, ["age_days", "gap_days"]), distinct_levels(train, SCORES), constant_array(widths, "int")
-    spans["gap_days"] = (spans["gap_days"][0] - 1, spans["gap_days"][1])
-    codes = {name: F.transform(listed, lambda width: FixedBins(*span, width).code(F.col(name))) for name, span in spans.items()}
-    features = F.concat(*codes.values(), F.array("polarity")).alias("features")
+    ages, (shortest_gap, longest_gap) = ranges(train, ["age_days", "gap_days"]).values()
+    spans = {"age_days": ages, "gap_days": (shortest_gap - 1, longest_gap)}
 
-    def summarise(batch: pa.RecordBatch) -> Moments:
-        return Moments.of_block(np.hstack([dense(batch["features"]), class_signs(classes)(batch)]))
+    def codes(name: str) -> Column:
+        return F.transform(listed, lambda width: FixedBins(*spans[name], width).code(F.col(name)))
 
-    moments, polarity = fold(train.select(features, *SCORES), summarise, operator.add), 2 * len(widths)
-    if moments is None:
-        raise ValueError("no training inspection has a text in its look-back")
-    inputs = [[place, len(widths) + place, polarity] for place in range(len(widths))]
-    models = [least_squares(moments, own, range(polarity + 1, len(moments.mean)), ridge=1.0) for own in inputs]
-
-    def predict(rows: np.ndarray) -> np.ndarray:
-        return np.hstack([best_classes(model(rows[:, own]), classes) for model, own in zip(models, inputs)])
-
-    outputs = (F.get("all", F.col("place") * len(SCORES) + offset).alias(name) for offset, name in enumerate(PREDICTED))
-    predicted = test.select(*SCORES, map_dense(predict, features).alias("all"))
-    by_width = predicted.select("*", F.posexplode(listed).alias("place", "width")).select("width", *SCORES, *outputs)
-    figures = ["n", *ACCURACIES, "wrmsle"]
-    results = metrics.score_each(by_width, "width int", widths, metrics.scorecard(PREDICTED, SCORES, figures))
+    coded = observations.withColumn("features", F.concat(*map(codes, spans), F.array("polarity")))
+    inputs = {width: [place, len(widths) + place, 2 * len(widths)] for place, width in enumerate(widths)}
+    results = _score_ridge_classifiers(coded, "width", inputs)
     for name, label in {"age_days": "n_age_bins", "gap_days": "n_gap_bins"}.items():
-        coded = train.select(name).distinct().select(F.inline(F.arrays_zip(listed, codes[name])).alias("width", "code"))
-        results = results.join(coded.groupBy("width").agg(F.count_distinct("code").cast("int").alias(label)), "width")
-    return metrics.leaderboard(results.select("width", "n_age_bins", "n_gap_bins", *figures), ["wrmsle", "width"])
+        used = train.select(name).distinct().select(F.inline(F.arrays_zip(listed, codes(name))).alias("width", "code"))
+        results = results.join(used.groupBy("width").agg(F.count_distinct("code").cast("int").alias(label)), "width")
+    return metrics.leaderboard(results.select("width", "n_age_bins", "n_gap_bins", *_FIGURES), ["wrmsle", "width"])
+
+
+def topic_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int] = TOPIC_DEPTHS) -> DataFrame:
+    """How many of a text's highest cosines per topic a ridge classifier should see, ranked by held-out error.
+
+    Every text is paired with each later inspection, and the classifier also sees the text's age and the inspection's
+    gap; at depth 0 it sees only these.
+    """
+    tables, deepest = Tables(spark, data_dir), max(depths)
+    space = hygiene_topics(tables)
+    tops = materialize(space.top_similarities(space.lemma_words(texts(tables), tables["lexicon"]), deepest))
+    inspections = with_gap(tables["inspections"]).withColumn("held_out", is_held_out())
+    pairs = past_pairs(inspections, tops.join(evidence(tables), "evidence_id"), UP_TO_THE_DAY)
+    described = pairs.withColumn("features", F.concat(doubles(["age_days", "gap_days"]), "similarities"))
+    places = 2 + np.arange(len(space.topics) * deepest).reshape(len(space.topics), deepest)
+    inputs = {depth: [0, 1, *places[:, :depth].ravel()] for depth in depths}
+    return metrics.leaderboard(_score_ridge_classifiers(described, "depth", inputs), ["wrmsle", "depth"])
 
 
 def pivot_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int] = PIVOT_DEPTHS) -> DataFrame:
@@ -97,3 +106,29 @@ def pivot_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int]
         for depth, tested in outcomes.items()
     ]
     return small_table(spark, results, "depth int, n_reaching bigint, n bigint, n_correct bigint, accuracy double, best boolean")
+
+
+def _score_ridge_classifiers(rows: DataFrame, setting: str, inputs: Mapping[int, Sequence[int]]) -> DataFrame:
+    """The held-out figures of a classifier per level for each setting, which names its places in ``features``.
+
+    One pass over the training rows fits them all, and one over the ``held_out`` rows scores them all.
+    """
+    train, width = rows.where("not held_out"), max(map(max, inputs.values())) + 1
+    classes = distinct_levels(train, SCORES)
+
+    def summarise(batch: pa.RecordBatch) -> Moments:
+        return Moments.of_block(np.hstack([dense(batch["features"]), class_signs(classes)(batch)]))
+
+    moments = fold(train.select("features", *SCORES), summarise, operator.add)
+    if moments is None:
+        raise ValueError("no training inspection has an earlier text")
+    models = [(least_squares(moments, own, range(width, len(moments.mean)), ridge=1.0), own) for own in inputs.values()]
+
+    def predict(features: np.ndarray) -> np.ndarray:
+        return np.hstack([best_classes(model(features[:, own]), classes) for model, own in models])
+
+    predicted = rows.where("held_out").select(*SCORES, map_dense(predict, "features").alias("all"))
+    by_setting = predicted.select("*", F.posexplode(constant_array(inputs, "int")).alias("place", setting))
+    outputs = {name: F.get("all", F.col("place") * len(SCORES) + offset) for offset, name in enumerate(PREDICTED)}
+    card = metrics.scorecard(PREDICTED, SCORES, _FIGURES)
+    return metrics.score_each(by_setting.withColumns(outputs), f"{setting} int", list(inputs), card)

@@ -14,13 +14,14 @@ from platecast.operators.learning import inference
 from platecast.operators.learning.linear import posterior_mode
 from platecast.operators.learning.moments import Moments
 from platecast.operators.parallel import in_parallel
-from platecast.operators.reshape import one_row_each
+from platecast.operators.reshape import one_row_each, stack
 from platecast.operators.temporal import LAST_YEAR, past_pairs
 from platecast.plans.features.numeric import FEATURES, feature_table
 from platecast.plans.records.evidence import evidence
 from platecast.plans.records.restaurants import merged_listings
-from platecast.plans.text.tone import text_tone
+from platecast.plans.text.tone import evidence_with_tone
 from platecast.sources.exports import write_lines
+from platecast.sources.storage import materialize
 from platecast.sources.tables import LEVELS, SCORES, Tables
 
 # What a minor, a major and a severe violation weigh in the severity score of the charts.
@@ -34,6 +35,13 @@ ANOVA_TERMS = inference.Terms(MAIN_EFFECTS, categories=["month", "weekday"])
 POISSON_FEATURES = ("gap_days", "log_checkins", "log_evidence", "mean_age", "mean_stars", "restaurant_stars")
 
 
+def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each violation count, each rating and each kind of evidence occurs. Null counts as a value."""
+    tables = Tables(spark, data_dir)
+    of_evidence = profiles.value_counts(evidence(tables, "kind", "stars"), ["kind", "stars"])
+    return stack([profiles.value_counts(tables["inspections"], SCORES), of_evidence])
+
+
 def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """A histogram of every feature, every violation count and the severity score."""
     return profiles.histograms(_with_severity(Tables(spark, data_dir)), [*FEATURES, *TARGETS], bins)
@@ -70,7 +78,7 @@ def bayesian_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     Coefficients have normal priors with deviation 10, and the noise ``sigma`` a half-normal prior with scale 1.
     """
     tables = Tables(spark, data_dir)
-    pairs = past_pairs(tables["inspections"], evidence(tables), LAST_YEAR).join(text_tone(tables, "neg"), "evidence_id")
+    pairs = past_pairs(tables["inspections"], materialize(evidence_with_tone(tables, "neg")), LAST_YEAR)
     moments = Moments.of(pairs, doubles(["age_days", "neg", SCORES[0]]))
     mode = moments and posterior_mode(moments, weight_scale=10.0, noise_scale=1.0)
     estimates = [*mode[0].tolist(), mode[1]] if mode else [None] * 4

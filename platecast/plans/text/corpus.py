@@ -65,3 +65,10 @@ def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     counts = words.tokens(words.word_lists(texts(tables))).dropna().groupBy("word").agg(F.count("*").alias("n"))
     return words.corrections(materialize(counts), tables["lexicon"])
+
+
+def corrected_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text as its lower-case words, joined by spaces, after applying the :func:`spelling_corrections`."""
+    fixes = materialize(spelling_corrections(spark, data_dir).select("word", F.col("correction").alias("replacement")))
+    corrected = words.rewrite_words(words.word_lists(texts(Tables(spark, data_dir))), fixes)
+    return corrected.select("evidence_id", F.array_join("words", " ").alias("corrected_text"))

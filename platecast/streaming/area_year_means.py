@@ -45,7 +45,7 @@ class AreaYearMeans:
 
     def _apply(self, areas: DataFrame, arrived: DataFrame, batch: int) -> None:
         day, firsts = INSPECTIONS.anchor_day, first_of_each_day(arrived)
-        held = self._counted.read(before=batch, matching=arrived).select(*day, F.struct("inspection_id", *SCORES).alias("held"))
+        held = self._counted.read(before=batch, matching=firsts).select(*day, F.struct("inspection_id", *SCORES).alias("held"))
         takes_over = F.col("held").isNull() | (F.col("inspection_id") < F.col("held.inspection_id"))
         winners = firsts.join(held, day, "left").where(takes_over)
 

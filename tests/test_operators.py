@@ -3,7 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
+from pyspark.ml.feature import MinMaxScaler, VarianceThresholdSelector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from platecast.operators import joins, ordering, profiles, reshape
@@ -16,6 +19,7 @@ from platecast.operators.learning.linear import least_squares
 from platecast.operators.learning.lsa import LatentSpace, sparse_principal_components
 from platecast.operators.learning.moments import Moments
 from platecast.operators.learning.reductions import fit_reduction
+from platecast.operators.learning.selection import eliminate_recursively
 from platecast.operators.learning.sparse_forest import SparseForests
 from tests.support import assert_same_rows, leading_directions
 
@@ -92,6 +96,21 @@ def test_any_mllib_classifier_predicts_target_values(table):
     assert set(predicted.select("y", "predicted_1").collect()) == {(70, 70.0), (3, 3.0)}
 
 
+def test_pipelines_are_wired_stage_to_stage(table):
+    rows = table("features array<double>, y int", *(([7.0, 100.0 * n], 3 * n + 1) for n in range(9))).coalesce(1)
+    pipeline = Pipeline(stages=[VarianceThresholdSelector(), MinMaxScaler(), LinearRegression()])
+    predicted = learners.per_target(pipeline)(rows, ["y"])(rows).toPandas()
+    assert list(predicted) == ["features", "y", "predicted_1"]
+    assert list(predicted.predicted_1) == pytest.approx(list(predicted.y))
+
+
+def test_elimination_works_with_linear_models_too(table):
+    values = np.random.default_rng(2).normal(size=(40, 3)).tolist()
+    rows = table("a double, b double, c double, y double", *((a, b, c, a - 5 * b) for a, b, c in values)).coalesce(1)
+    steps = eliminate_recursively(LinearRegression(), rows, ["a", "b", "c"], "y")
+    assert [survivors for survivors, _ in steps] == [["a", "b", "c"], ["a", "b"], ["b"]]
+
+
 @pytest.mark.parametrize("method", ["lsi", "pca", "kpca", "factor", "ica", "dict"])
 def test_every_reduction_copes_with_a_matrix_of_rank_one(method, table):
     rows = table("key int, row array<double>", *((n, [2.0 * n, n, 0.0]) for n in range(9))).coalesce(1)

@@ -84,6 +84,17 @@ def test_sparse_codes(run, expected):
     assert rows.loss.sum() <= ((matrix**2).sum() - (along**2).sum()) / 2
 
 
+@pytest.mark.parametrize(
+    "fill", [pytest.param(fill, marks=job(reductions.reduced_tone_history, fill=fill)) for fill in ("mean", "median")]
+)
+def test_reduced_tone_history(fill, run, expected):
+    texts = expected["lookback_frame"].merge(expected["text_polarity"]).sort_values("recency_rank")
+    texts["place"] = texts.groupby("inspection_id").cumcount()
+    pivot = texts.pivot(index="inspection_id", columns="place", values="polarity")
+    matrix = pivot.T[:20].fillna(pivot.agg(fill, axis=1)).T.to_numpy()
+    assert run.by("inspection_id").to_numpy() == pytest.approx(matrix @ leading_directions(matrix), abs=1e-8)
+
+
 @job(reductions.discriminant_projection)
 def test_discriminants(run, expected):
     rows = expected.features()

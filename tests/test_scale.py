@@ -35,7 +35,9 @@ def test_salted_joins_equal_plain_ones(how, shuffling):
     assert_same_rows(salted.toArrow(), facts.join(other, "key", how).toArrow())
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("counted_in_full_bytes", [1, 1 << 30])
+def test_a_hot_key_is_spread_over_the_tasks(counted_in_full_bytes, spark, monkeypatch):
+    monkeypatch.setattr(joins, "_COUNTED_IN_FULL_BYTES", counted_in_full_bytes)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
@@ -62,6 +64,16 @@ def test_medians_stay_exact_when_they_are_narrowed_first(spark):
     assert quantiles.exact_medians(rows, rows.columns, values_per_task=50) == wanted
 
 
+def test_medians_of_groups_that_span_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(4001).selectExpr(
+        "if(id < 2000, 0, id % 40) as key", "case when id % 7 > 0 then if(id % 40 > 30, id % 3, hash(id)) end as value"
+    )
+    wanted = rows.toPandas().groupby("key").value.median().to_dict()
+    assert dict(quantiles.large_group_medians(rows, ["key"], "value").collect()) == wanted
+
+
 def test_partial_sums_of_many_tasks_are_merged_in_a_tree(spark):
     rows = spark.range(0, 90, 1, blocks.FAN_IN + 3).where("id > 9").selectExpr("array(1e9d + id, 0.1d) as row")
     moments = Moments.of(rows, "row")

@@ -74,7 +74,8 @@ def test_models_without_a_unique_fit_give_nulls(table):
     assert inference.poisson_table(rows, ["a", "twice"], "y").dropna().count() == 0
     assert inference.poisson_table(rows, ["a"], "none").dropna().count() == 0
     assert inference.poisson_table(rows.selectExpr("a", "1 - flag as off", "y"), ["a", "off"], "y").dropna().count() == 0
-    assert inference.variance_table(rows, inference.Terms(["a", "twice"]), "y").first() == ("a", 0.0, 0, None, None)
+    alone, _, together, _ = inference.variance_table(rows, inference.Terms(["a", "twice"]), "y", [["a", "twice"]]).collect()
+    assert alone == ("a", 0.0, 0, None, None) and (together.term, together.df) == ("a+twice", 1)
     assert inference.correlation_table(rows, ["none", "a"]).collect() == [("a", "none", 12, None)]
 
 
