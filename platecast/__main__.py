@@ -29,7 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show its first rows. With ``--out``, its outputs and its ``result`` are stored there."""
     jobs = find_jobs()
     summaries = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser("platecast", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawTextHelpFormatter)
+    parser = argparse.ArgumentParser(
+        "platecast", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawTextHelpFormatter
+    )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
     parser.add_argument("data_dir", help="the folder of the source tables")
     parser.add_argument("--out", help="the folder to write to; give the same one again to resume a stopped run")

@@ -1,6 +1,6 @@
-"""The only ways in which rows leave or enter the cluster: small tables whose size is checked."""
+"""Small tables that leave or enter the cluster, with their size checked on the way out."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from platecast.operators.reshape import one_row_each
+
 MAX_LEVELS = 4096
 
 
@@ -26,6 +28,13 @@ def distinct_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list]
     return {column: sorted(row[column] for row in rows if row[column] is not None) for column in columns}
 
 
+def class_sizes(frame: DataFrame, targets: Mapping[int, str]) -> list[Row]:
+    """The sorted ``level``, ``label`` and ``size`` of each class, where ``targets`` names the column of each level."""
+    labels = frame.select(one_row_each("level", list(targets), label=list(targets.values())))
+    sizes = labels.groupBy("level", "label").agg(F.count("*").alias("size"))
+    return sorted(collect_at_most(sizes, MAX_LEVELS, "classes"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted coefficients, as a table that needs no Python workers to be read."""
     struct = StructType.fromDDL(schema)

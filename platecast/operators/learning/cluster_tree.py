@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.operators.learning.blocks import SparseRows, fold_sparse
+from platecast.operators.batches import SparseRows, fold_sparse
 
 # Rows closer together than the root of this are one point.
 _SAME_POINT = 1e-12
@@ -78,7 +78,9 @@ class ClusterTree:
     def _locate(self, block: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's leaf and its squared distance from that leaf's mean."""
         leaves, means = _route(block, self.cuts), np.array(list(self.means.values()))
-        products = np.bincount(block.row_numbers, block.values * means[leaves[block.row_numbers], block.indices], len(block))
+        products = np.bincount(
+            block.row_numbers, block.values * means[leaves[block.row_numbers], block.indices], len(block)
+        )
         return leaves, np.maximum(block.squared_lengths() - 2 * products + (means**2).sum(axis=1)[leaves], 0)
 
     def _first_cuts(self, rows: DataFrame) -> Cuts:

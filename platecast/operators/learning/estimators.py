@@ -31,7 +31,9 @@ def _with_lazy_trees(estimator: type, model: type) -> type:
     return type(estimator.__name__, (estimator,), {"_create_model": lambda _, fitted: lazy_model(fitted)})
 
 
-ForestClassifier = _with_lazy_trees(classification.RandomForestClassifier, classification.RandomForestClassificationModel)
+ForestClassifier = _with_lazy_trees(
+    classification.RandomForestClassifier, classification.RandomForestClassificationModel
+)
 ForestRegressor = _with_lazy_trees(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
 BoostedRegressor = _with_lazy_trees(regression.GBTRegressor, regression.GBTRegressionModel)
 

@@ -71,7 +71,9 @@ def variance_table(frame: DataFrame, terms: Terms, target: str, joint: Sequence[
     """
     design = terms.columns(frame)
     owners = [term for term, columns in design.items() for _ in columns]
-    moments = Moments.of(frame, doubles([*(column for columns in design.values() for column in columns.values()), target]))
+    moments = Moments.of(
+        frame, doubles([*(column for columns in design.values() for column in columns.values()), target])
+    )
 
     def without(*left_out: str) -> tuple[float, int]:
         kept = [place for place, owner in enumerate(owners) if owner not in left_out]
@@ -87,7 +89,9 @@ def variance_table(frame: DataFrame, terms: Terms, target: str, joint: Sequence[
         f_value = gain / df / (residual / freedom) if df and freedom and residual else None
         rows.append(("+".join(tested), gain, df, f_value, None if f_value is None else f_tail(f_value, df, freedom)))
     rows.append(("residual", residual, freedom, None, None))
-    return small_table(frame.sparkSession, rows, "term string, sum_sq double, df bigint, f_value double, p_value double")
+    return small_table(
+        frame.sparkSession, rows, "term string, sum_sq double, df bigint, f_value double, p_value double"
+    )
 
 
 def poisson_table(frame: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -98,7 +102,9 @@ def poisson_table(frame: DataFrame, features: Sequence[str], target: str) -> Dat
     moments, width = Moments.of(frame, doubles([*features, target])), len(features)
     figures = [(None, None, None)] * width
     if moments and moments.high[width] > 0 and whitener(moments[range(width)].gram).shape[1] == width:
-        poisson = GeneralizedLinearRegression(family="poisson", fitIntercept=False, tol=1e-9, maxIter=_MAX_POISSON_STEPS)
+        poisson = GeneralizedLinearRegression(
+            family="poisson", fitIntercept=False, tol=1e-9, maxIter=_MAX_POISSON_STEPS
+        )
         model = TargetModel.fit(poisson, frame.select(target, doubles(features).alias("features")), target).model
         summary = model.summary
         if summary.numIterations < _MAX_POISSON_STEPS:

@@ -13,8 +13,8 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecast.operators.batches import dense, fold, map_dense
 from platecast.operators.bounded import distinct_levels
-from platecast.operators.learning.blocks import dense, fold, map_dense
 from platecast.operators.learning.classifiers import Loss, class_signs, fit_classifiers
 from platecast.operators.learning.estimators import TargetModel, is_classifier, predict_all
 from platecast.operators.learning.linear import least_squares

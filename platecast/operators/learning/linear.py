@@ -31,7 +31,9 @@ def elastic_net(moments: Moments, features: Sequence[int], targets: Sequence[int
     covariance = moments.covariance
     curvature = covariance[np.ix_(features, features)] + l2 * np.eye(len(features))
     pull = covariance[np.ix_(targets, features)]
-    weights = sparse_minimum(np.broadcast_to(curvature, (len(targets), *curvature.shape)), pull, np.full(pull.shape, l1))
+    weights = sparse_minimum(
+        np.broadcast_to(curvature, (len(targets), *curvature.shape)), pull, np.full(pull.shape, l1)
+    )
     return _with_intercept(moments, features, targets, weights.T)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from platecast.operators.learning.blocks import dense, fold, map_dense
+from platecast.operators.batches import dense, fold, map_dense
 
 # An eigenvalue below this share of the largest is rounding noise.
 RANK_TOLERANCE = 1e-11

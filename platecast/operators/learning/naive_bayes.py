@@ -7,46 +7,51 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, zeros
-from platecast.operators.bounded import MAX_LEVELS, collect_at_most
+from platecast.operators.bounded import class_sizes
 from platecast.operators.joins import skew_join
-from platecast.operators.reshape import one_row_each
 from platecast.sources.storage import materialize
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The ``level``, ``label`` and ``log_prior`` of every class, and per ``term`` its ``log_odds`` in each of them."""
+    """The ``level``, ``label`` and ``log_prior`` of every class, and per ``term`` its ``log_shares`` in each of them."""
 
     classes: list[dict]
     terms: DataFrame
 
     @classmethod
-    def fit(cls, labels: DataFrame, counts: DataFrame, vocabulary: DataFrame, targets: Mapping[int, str]) -> "NaiveBayes":
+    def fit(
+        cls, labels: DataFrame, counts: DataFrame, vocabulary: DataFrame, targets: Mapping[int, str]
+    ) -> "NaiveBayes":
         """Fit one model per target, with add-one smoothing over the whole stored ``vocabulary``.
 
         ``labels`` has the targets of every training document, and ``counts`` has them beside each ``term`` and ``n``.
         """
-        sizes = labels.select(one_row_each("level", list(targets), label=list(targets.values()))).groupBy("level", "label")
-        classes = sorted(collect_at_most(sizes.count(), MAX_LEVELS, "classes"))
+        classes = class_sizes(labels, targets)
         n_docs = sum(size for _, _, size in classes) / len(targets)
         in_class = [f"double(sum(if(`{targets[level]}` = {label}, n, 0)))" for level, label, _ in classes]
         seen = counts.groupBy("term").agg(_array(in_class).alias("counts"))
         table = materialize(vocabulary.select("term").join(seen, "term", "left"))
 
-        totals = table.agg(_array([f"coalesce(sum(counts[{c}]), 0) + count(*)" for c in range(len(classes))])).first()[0]
+        smoothed = _array([f"coalesce(sum(counts[{c}]), 0) + count(*)" for c in range(len(classes))])
+        (totals,) = table.agg(smoothed).first()
         tallies = F.coalesce("counts", zeros(len(classes)))
-        log_odds = F.zip_with(tallies, constant_array(totals), lambda count, total: F.log((count + 1) / total))
-        priors = [{"level": level, "label": label, "log_prior": math.log(size / n_docs)} for level, label, size in classes]
-        return cls(priors, table.select("term", log_odds.alias("log_odds")))
+        log_shares = F.zip_with(tallies, constant_array(totals), lambda count, total: F.log((count + 1) / total))
+        priors = [
+            {"level": level, "label": label, "log_prior": math.log(size / n_docs)} for level, label, size in classes
+        ]
+        return cls(priors, table.select("term", log_shares.alias("log_shares")))
 
     def predict(self, documents: DataFrame, counts: DataFrame, key: str) -> DataFrame:
         """Add to rows of ``key`` and ``level`` the ``predicted`` class, ties to the lowest, and its ``log_score``."""
         known = skew_join(counts.select(key, "term", "n"), self.terms, ["term"], spread_by=key)
-        sums = known.groupBy(key).agg(_array([f"sum(n * log_odds[{c}])" for c in range(len(self.classes))]).alias("_sums"))
+        sums = known.groupBy(key).agg(
+            _array([f"sum(n * log_shares[{c}])" for c in range(len(self.classes))]).alias("_sums")
+        )
         scored = F.zip_with(
             constant_array(self.classes, "struct<level: int, label: int, log_prior: double>"),
             F.coalesce("_sums", zeros(len(self.classes))),
@@ -59,5 +64,5 @@ class NaiveBayes:
         )
 
 
-def _array(expressions: list[str]):
+def _array(expressions: list[str]) -> Column:
     return F.expr(f"cast(array({', '.join(expressions)}) as array<double>)")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.operators.learning.blocks import dense
+from platecast.operators.batches import dense
 from platecast.operators.learning.tiles import TILE_ROWS, nearest_in_blocks
 from platecast.operators.ordering import top_per_group
 from platecast.sources.storage import materialize

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from platecast.operators.learning.blocks import SparseRows, fold, map_sparse, uniform
+from platecast.operators.batches import SparseRows, fold, map_sparse, uniform
 from platecast.operators.learning.moments import reciprocal
 from platecast.operators.splits import SEED
 
@@ -76,7 +76,7 @@ class SparseForests:
         return reached - n_nodes
 
     def _histograms(self, batch: pa.RecordBatch, candidates: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
-        """Per forest, class weights by tree, node and cell: one per candidate and bin, and a last for the whole node."""
+        """Per forest, class weights by tree, node and cell: one per candidate and bin, then the node's total."""
         (trees, n_nodes, per_node), bins = candidates.shape, len(THRESHOLDS)
         columns = SparseRows.of(batch["indices"], batch["values"]).transposed(self.width)
         reached, cells = self._route(columns, batch.num_rows, n_nodes), per_node * bins + 1

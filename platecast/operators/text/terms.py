@@ -68,7 +68,7 @@ class Pruning:
 
 
 def fit_vocabulary(documents: DataFrame, ngrams: Ngrams, pruning: Pruning) -> DataFrame:
-    """The pruned vocabulary of documents with ``words``. Each batch is counted before the shuffle. See :func:`prune`."""
+    """Count the terms of documents with ``words``, each batch before the shuffle, and :func:`prune` them."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +88,7 @@ def fit_vocabulary(documents: DataFrame, ngrams: Ngrams, pruning: Pruning) -> Da
 
 
 def prune(counted: DataFrame, n_docs: int, pruning: Pruning) -> DataFrame:
-    """The terms of a stored table that stay, with their ``term_index`` in code-point order, both counts and the smoothed ``idf``."""
+    """The terms of a stored table that stay: ``term_index`` in code-point order, both counts and ``idf``."""
     kept = counted.where(F.col("doc_count").between(*pruning.doc_bounds(n_docs)))
     if pruning.max_terms is not None and kept.count() > pruning.max_terms:
         # A plain sort and limit would merge millions of terms from every partition in one task.
@@ -152,7 +152,9 @@ def _joined_rows(documents: DataFrame, vocabulary: DataFrame, ngrams: Ngrams, su
         F.col("count").cast("int").alias("counts"),
         weight.alias("values"),
     )
-    rows = known.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col("idf").isNotNull(), cell))).alias("_cells"))
+    rows = known.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(F.col("idf").isNotNull(), cell))).alias("_cells")
+    )
     return rows.select(*keys, *(f"_cells.{name}" for name in ROW_FIELDS)).withColumn("values", unit_length("values"))
 
 

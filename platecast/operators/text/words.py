@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from platecast.functions import strings
+from platecast.operators.batches import kept_elements
 from platecast.operators.joins import lookup, skew_join, table_for_tasks
-from platecast.operators.learning.blocks import kept_elements
 from platecast.operators.ordering import in_order
 
 KEY = "evidence_id"
@@ -33,7 +33,9 @@ def rewrite_words(documents: DataFrame, replacements: DataFrame, key: str = KEY)
     """
     table = table_for_tasks(replacements.select("word", "replacement"))
     if table is None:
-        joined = skew_join(tokens(documents), replacements.withColumn("_listed", F.lit(True)), ["word"], "left", spread_by=key)
+        joined = skew_join(
+            tokens(documents), replacements.withColumn("_listed", F.lit(True)), ["word"], "left", spread_by=key
+        )
         rewritten = in_order(F.when(F.col("_listed"), F.col("replacement")).otherwise(F.col("word")))
         return joined.groupBy(*documents.drop("words").columns).agg(rewritten.alias("words")).select(*documents.columns)
 
@@ -67,7 +69,9 @@ def lemmatise(texts: DataFrame, lexicon: DataFrame, key: str = KEY) -> DataFrame
     """Per text: its lemmas without stop words as ``lemma_text``, ``n_words`` and ``n_lemmas``."""
     counted = word_lists(texts.select(key, "text")).withColumn("n_words", F.size("words"))
     lemmas = rewrite_words(counted, lemma_table(lexicon), key)
-    return lemmas.select(key, F.array_join("words", " ").alias("lemma_text"), "n_words", F.size("words").alias("n_lemmas"))
+    return lemmas.select(
+        key, F.array_join("words", " ").alias("lemma_text"), "n_words", F.size("words").alias("n_lemmas")
+    )
 
 
 def distinct_sentences(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def distinct_sentences(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def stem_table(texts: DataFrame, key: str = KEY, endings: Sequence[str] = strings.STEM_ENDINGS) -> DataFrame:
-    """Per word: its ``stem`` and count, the stem's count, and the stem's first word in key order as ``display_word``."""
+    """Per word: its count and ``stem``, and the stem's count and first word in key order, ``display_word``."""
     per_text = tokens(word_lists(texts.select(key, "text"))).dropna().groupBy(key, "word")
     firsts = per_text.agg(F.count("*").alias("n"), F.min("position").alias("position"))
     words = firsts.groupBy("word").agg(F.sum("n").alias("n"), F.min(F.struct(key, "position")).alias("first"))
@@ -115,7 +119,9 @@ def corrections(counts: DataFrame, lexicon: DataFrame, min_length: int = 4, min_
     offers = suspects.select("word", "n", _patterns()).join(best, "pattern")
     good = offers.where((-F.col("best.rarity") >= min_ratio * F.col("n")) & (F.col("best.word") != F.col("word")))
     chosen = good.groupBy("word", "n").agg(F.min("best").alias("best"))
-    return chosen.select("word", F.col("best.word").alias("correction"), "n", (-F.col("best.rarity")).alias("correction_n"))
+    return chosen.select(
+        "word", F.col("best.word").alias("correction"), "n", (-F.col("best.rarity")).alias("correction_n")
+    )
 
 
 def _around(words: DataFrame) -> GroupedData:
@@ -129,6 +135,8 @@ def _patterns() -> Column:
 
     def starred(skipped: int) -> Column:
         places = F.sequence(F.lit(0), F.col("length") - skipped)
-        return F.transform(places, lambda at: F.concat(F.left("word", at), F.lit("*"), F.substr("word", at + 1 + skipped)))
+        return F.transform(
+            places, lambda at: F.concat(F.left("word", at), F.lit("*"), F.substr("word", at + 1 + skipped))
+        )
 
     return F.explode(F.concat(starred(1), starred(0))).alias("pattern")

@@ -25,10 +25,12 @@ SELECT inspection_id, feature, sum(amount) AS amount
 FROM (
     SELECT inspection_id, name AS feature, x AS amount FROM inspection_values WHERE NOT is_target
     UNION ALL
-    SELECT inspection_id, name || '=' || level, 1 FROM levels UNPIVOT (level FOR name IN (COLUMNS(* EXCLUDE (inspection_id))))
+    SELECT inspection_id, name || '=' || level, 1 FROM levels
+        UNPIVOT (level FOR name IN (COLUMNS(* EXCLUDE (inspection_id))))
     UNION ALL
     SELECT inspection_id, name, amount
-    FROM (FROM amounts UNPIVOT (amount FOR name IN (COLUMNS(* EXCLUDE (restaurant_id))))) JOIN inspections USING (restaurant_id)
+    FROM (FROM amounts UNPIVOT (amount FOR name IN (COLUMNS(* EXCLUDE (restaurant_id)))))
+        JOIN inspections USING (restaurant_id)
     UNION ALL
     SELECT inspection_id, 'category=' || unnest(categories), 1 FROM described
     UNION ALL

@@ -28,7 +28,9 @@ def with_lookback_features(tables: Tables, inspections: DataFrame) -> DataFrame:
     """Add the log count and the mean stars, age and useful votes of the last year's evidence; means may be null."""
     day = F.unix_date("evidence_date")
     sums = {"n": F.lit(1), "rated": F.col("stars").isNotNull().cast("int"), "stars": F.col("stars"), "days": day}
-    summed = summarise_past(inspections, evidence(tables, "stars", "useful"), LAST_YEAR, sums | {"useful": F.col("useful")})
+    summed = summarise_past(
+        inspections, evidence(tables, "stars", "useful"), LAST_YEAR, sums | {"useful": F.col("useful")}
+    )
     return summed.select(
         *inspections.columns,
         F.log1p("n").alias("log_evidence"),

@@ -3,7 +3,8 @@
 SELECT
     restaurant_id,
     list_resize(categories, 7) AS category_slots,
-    list_resize(list_sort([list_position(all_categories, c) - 1 FOR c IN categories[:7]]), 7, -1)::INT[] AS category_codes,
+    list_resize(list_sort([list_position(all_categories, c) - 1 FOR c IN categories[:7]]), 7,
+        -1)::INT[] AS category_codes,
     list_resize(areas, 3) AS neighborhood_slots,
     list_resize(list_sort([list_position(all_areas, a) - 1 FOR a IN areas[:3]]), 3, -1)::INT[] AS neighborhood_codes
 FROM (

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import doubles
+from platecast.operators.batches import map_dense
 from platecast.operators.bounded import distinct_levels
 from platecast.operators.learning import reductions
-from platecast.operators.learning.blocks import map_dense
 from platecast.operators.learning.histories import full_depth_factors
 from platecast.operators.learning.moments import Affine, Moments
 from platecast.operators.pivot import pivot_first
@@ -85,7 +85,9 @@ def reduced_tone_history(
     tables = Tables(spark, data_dir)
     inspections = tables["inspections"]
     pairs = past_pairs(anchor_days(inspections), materialize(evidence_with_tone(tables, signal)), LAST_YEAR)
-    days = pivot_first(pairs, INSPECTIONS.anchor_day, RECENCY, F.col(signal), depth, {"history": fill}, few_values=False)
+    days = pivot_first(
+        pairs, INSPECTIONS.anchor_day, RECENCY, F.col(signal), depth, {"history": fill}, few_values=False
+    )
     rows = materialize(join_days(inspections, days).select("inspection_id", "history"))
     return _in_pairs(rows, reductions.fit_reduction(rows, "history", method).column("history"), ["component"])
 

@@ -1,7 +1,8 @@
 -- Ratings over twenty recency positions, filled in four ways.
 -- Uses: lookback_frame
 WITH grid AS (
-    SELECT inspection_id, unnest(range(greatest(count(*), 20))) AS recency_rank FROM lookback_frame GROUP BY inspection_id
+    SELECT inspection_id, unnest(range(greatest(count(*), 20))) AS recency_rank FROM lookback_frame
+        GROUP BY inspection_id
 ), cells AS (
     SELECT
         inspection_id, recency_rank AS place, rating,

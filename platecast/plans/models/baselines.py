@@ -31,7 +31,9 @@ def with_baselines(inspections: DataFrame) -> DataFrame:
     back to ``mean``, the mean over the inspections that are not held out.
     """
     overall = inspections.where(~is_held_out()).agg(*map(F.avg, SCORES)).first()
-    days = inspections.groupBy(*INSPECTIONS.anchor_day).agg(F.count("*").alias("n"), *(F.sum(s).alias(s) for s in SCORES))
+    days = inspections.groupBy(*INSPECTIONS.anchor_day).agg(
+        F.count("*").alias("n"), *(F.sum(s).alias(s) for s in SCORES)
+    )
     in_time = Window.partitionBy("restaurant_id").orderBy("inspection_date")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     predictions = {}
@@ -69,7 +71,9 @@ def rank_weighted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     members = [F.array(*(f"{name}_{level}" for name in BASELINES)) for level in LEVELS]
     by_level = one_row_each("level", LEVELS, actual=SCORES, members=members)
     rows = with_baselines(Tables(spark, data_dir)["inspections"]).select("inspection_id", by_level)
-    blends = fit_blends(rows.where(bucket().between(HELD_OUT_PERCENT, FIRST_TRAINING_BUCKET - 1)), LEVELS, len(BASELINES))
+    blends = fit_blends(
+        rows.where(bucket().between(HELD_OUT_PERCENT, FIRST_TRAINING_BUCKET - 1)), LEVELS, len(BASELINES)
+    )
     blended = apply_blends(rows.where(is_held_out()), blends)
     return blended.select("inspection_id", "level", "plain", "weighted", "choice", "predicted")
 
@@ -79,7 +83,9 @@ def grouped_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     inspections = Tables(spark, data_dir)["inspections"]
     truths = {score: [F.least(score, F.lit(SCORE_CLASSES - 1)) == c for c in range(SCORE_CLASSES)] for score in SCORES}
     tallies = {f"{score}_{c}": flag.cast("int") for score, flags in truths.items() for c, flag in enumerate(flags)}
-    forecasts = summarise_past(inspections, inspections, BEFORE_THE_DAY, tallies, roles=Roles(evidence_date="inspection_date"))
+    forecasts = summarise_past(
+        inspections, inspections, BEFORE_THE_DAY, tallies, roles=Roles(evidence_date="inspection_date")
+    )
 
     groups = [f"level_{level}" for level in LEVELS]
     losses = forecasts.agg(
@@ -89,7 +95,9 @@ def grouped_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
             for group, score in zip(groups, SCORES)
         ),
     )
-    by_group = one_row_each("label_group", [*groups, "all"], log_loss=[*groups, total(map(F.col, groups)) / len(groups)])
+    by_group = one_row_each(
+        "label_group", [*groups, "all"], log_loss=[*groups, total(map(F.col, groups)) / len(groups)]
+    )
     return losses.select("n", by_group).select("label_group", "n", "log_loss")
 
 

@@ -40,7 +40,9 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_and_test(best_design_features(Tables(spark, data_dir)))
     kinds = {"regressed": forest("variance", **WIDE_TREES), "classified": forest(**WIDE_TREES)}
     fits = [(kind, level) for kind in kinds for level in LEVELS]
-    models = in_parallel(spark, lambda fit: TargetModel.fit(kinds[fit[0]], train, SCORES[fit[1] - 1], f"best_{fit[1]}"), fits)
+    models = in_parallel(
+        spark, lambda fit: TargetModel.fit(kinds[fit[0]], train, SCORES[fit[1] - 1], f"best_{fit[1]}"), fits
+    )
     for (kind, level), model in zip(fits, models):
         test = model.predict(test, f"{kind}_{level}", f"best_{level}")
 
@@ -83,7 +85,9 @@ def forest_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables, target = Tables(spark, data_dir), SCORES[0]
     workspace = tables.workspace("grid_search", out_dir)
     grid = [(bootstrap, criterion) for bootstrap in (True, False) for criterion in ("gini", "entropy")]
-    trials = {(bootstrap, criterion): Trial(forest(criterion, bootstrap=bootstrap), target) for bootstrap, criterion in grid}
+    trials = {
+        (bootstrap, criterion): Trial(forest(criterion, bootstrap=bootstrap), target) for bootstrap, criterion in grid
+    }
     dealt = with_turn(feature_table(tables), [target])
     with cached(dealt.select(target, fold_of(folds).alias("fold"), doubles(FEATURES).alias("features"))) as rows:
         outcomes = cross_validate(rows, trials, folds)
@@ -93,7 +97,13 @@ def forest_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_lines(workspace, "classes", list(map(str, refitted.classes)))
 
     results = [
-        (*setting, [fold.n for fold in tested], [fold.accuracy for fold in tested], *mean_and_deviation(tested), setting == best)
+        (
+            *setting,
+            [fold.n for fold in tested],
+            [fold.accuracy for fold in tested],
+            *mean_and_deviation(tested),
+            setting == best,
+        )
         for setting, tested in outcomes.items()
     ]
     schema = (
@@ -110,8 +120,11 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables, measures = Tables(spark, data_dir), [*ACCURACIES, "wrmsle"]
     addresses = listing_profiles(spark, data_dir).select("restaurant_id", "street", "zipcode")
-    inspections = with_lookback_features(tables, tables["inspections"]).withColumns({"held_out": is_held_out(), **date_levels()})
-    card, classifier = metrics.scorecard(PREDICTED, SCORES, ["n", *measures]), forest(minWeightFractionPerNode=_MIN_LEAF_SHARE)
+    inspections = with_lookback_features(tables, tables["inspections"]).withColumns(
+        {"held_out": is_held_out(), **date_levels()}
+    )
+    card = metrics.scorecard(PREDICTED, SCORES, ["n", *measures])
+    classifier = forest(minWeightFractionPerNode=_MIN_LEAF_SHARE)
 
     with cached(skew_join(inspections, addresses, ["restaurant_id"], "left", spread_by="inspection_id")) as rows:
         rows = fill_missing(rows, exact_medians(rows, BASE_FEATURES), default=0.0)
@@ -121,7 +134,9 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
         def run(trial: tuple[str, str]) -> Row:
             features = F.concat(base, _candidate_features(train, *trial))
             fitted = train.withColumn("features", features)
-            models = {name: TargetModel.fit(classifier, fitted, s, classes=classes[s]) for name, s in zip(PREDICTED, SCORES)}
+            models = {
+                name: TargetModel.fit(classifier, fitted, s, classes=classes[s]) for name, s in zip(PREDICTED, SCORES)
+            }
             return predict_all(models, rows.where("held_out").withColumn("features", features)).agg(*card).collect()[0]
 
         trials = [("base", "none"), ("street", "one_hot"), ("zipcode", "one_hot")]
@@ -130,11 +145,15 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
         scores = in_parallel(spark, run, trials)
 
     results = [(*trial, *score, _improvements(score, scores[0], measures)) for trial, score in zip(trials, scores)]
-    accepted = {name: [f"{candidate} as {form}" for candidate, form, *_, wins in results if name in wins] for name in measures}
+    accepted = {
+        name: [f"{candidate} as {form}" for candidate, form, *_, wins in results if name in wins] for name in measures
+    }
     lines = [f"{name}: {', '.join(winners)}" for name, winners in accepted.items()]
     write_lines(tables.workspace("screening", out_dir), "accepted", lines)
     figures = ", ".join(f"{name} double" for name in measures)
-    return small_table(spark, results, f"candidate string, form string, n bigint, {figures}, accepted_for array<string>")
+    return small_table(
+        spark, results, f"candidate string, form string, n bigint, {figures}, accepted_for array<string>"
+    )
 
 
 def _candidate_features(train: DataFrame, candidate: str, form: str) -> Column:

@@ -8,7 +8,8 @@ FROM (
         FILTER (other.actual IS NOT NULL), 0) AS share
     FROM inspection_scores AS own
     LEFT JOIN inspection_scores AS other
-        ON other.restaurant_id = own.restaurant_id AND other.level = own.level AND other.inspection_date < own.inspection_date
+        ON other.restaurant_id = own.restaurant_id AND other.level = own.level
+            AND other.inspection_date < own.inspection_date
     GROUP BY ALL
 )
 GROUP BY ROLLUP (level)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import or_empty
 from platecast.functions.numbers import floor_at_zero
+from platecast.operators.batches import SparseRows, fold, map_sparse
 from platecast.operators.bounded import small_table
 from platecast.operators.joins import lookup, spread
-from platecast.operators.learning.blocks import SparseRows, fold, map_sparse
 from platecast.operators.learning.linear import least_squares, mean_squared_errors
 from platecast.operators.learning.moments import Affine, Moments, reciprocal
 from platecast.operators.ordering import top_per_group
@@ -58,12 +58,16 @@ class PooledTextModel:
         lists = word_lists(written.join(reviews.where("countdown > 0"), "evidence_id"))
         long_words = tokens(lists).where(F.length("word") > 1)
         words = lookup(long_words, tables["lexicon"].where("is_stop"), "word", "left_anti", spread_by="evidence_id")
-        additions = materialize(words.groupBy("restaurant_id", *later, F.col("word").alias("term")).agg(F.count("*").alias("added")))
+        additions = materialize(
+            words.groupBy("restaurant_id", *later, F.col("word").alias("term")).agg(F.count("*").alias("added"))
+        )
 
         in_restaurants = additions.groupBy("restaurant_id", "term").agg(
             F.max("readers").alias("doc_count"), F.sum(F.col("added") * F.col("readers")).alias("total_count")
         )
-        counted = in_restaurants.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("doc_count", "total_count")))
+        counted = in_restaurants.groupBy("term").agg(
+            *(F.sum(name).alias(name) for name in ("doc_count", "total_count"))
+        )
         vocabulary = prune(materialize(counted), labelled.count(), POOLED_PRUNING)
         documents = materialize(_running_documents(days, additions, vocabulary))
         return cls(vocabulary, documents, _fit_levels(_with_document(labelled, documents), vocabulary.count()))
@@ -83,7 +87,9 @@ def flat_text_submission(spark: SparkSession, data_dir: str, out_dir: str | None
     template = tables["submission_template"].drop(*SCORES)
     counted = summarise_past(template, evidence_with_text(tables, REVIEWS_ONLY), BEFORE_THE_DAY, {"n_texts": F.lit(1)})
     scores = (F.col(name).cast("int").alias(score) for name, score in zip(PREDICTED, SCORES))
-    predictions = PooledTextModel.fit(tables, template).predict(counted).select("inspection_id", "n_texts", *PREDICTED, *scores)
+    predictions = PooledTextModel.fit(tables, template).predict(counted).select(
+        "inspection_id", "n_texts", *PREDICTED, *scores
+    )
     return submit(tables.workspace("flat_text_submission", out_dir), template, predictions)
 
 
@@ -135,7 +141,9 @@ def _running_documents(days: DataFrame, additions: DataFrame, vocabulary: DataFr
 
 
 def _with_document(inspections: DataFrame, documents: DataFrame) -> DataFrame:
-    return join_days(inspections, documents, "left").withColumns({name: or_empty(name) for name in ("indices", "values")})
+    return join_days(inspections, documents, "left").withColumns(
+        {name: or_empty(name) for name in ("indices", "values")}
+    )
 
 
 def _fit_levels(rows: DataFrame, width: int) -> Affine:

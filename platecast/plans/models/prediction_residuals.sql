@@ -10,7 +10,8 @@ WITH earlier AS (
     SELECT
         inspection_id, level, actual, unnest(['zero', 'mean', 'previous', 'history']) AS predictor,
         unnest([0, mean, coalesce(previous, mean), coalesce(history, mean)]) AS predicted
-    FROM (SELECT *, coalesce(avg(actual) FILTER (NOT held_out) OVER (PARTITION BY level), 0) AS mean FROM inspection_scores)
+    FROM (SELECT *, coalesce(avg(actual) FILTER (NOT held_out) OVER (PARTITION BY level), 0) AS mean
+        FROM inspection_scores)
     LEFT JOIN (
         SELECT inspection_id, level, avg(actual) FILTER (is_latest) AS previous, avg(actual) AS history
         FROM earlier GROUP BY ALL

@@ -9,7 +9,8 @@ ranks AS (
     GROUP BY level, predictor
 ), blends AS (
     SELECT
-        inspection_id, level, held_out, actual, avg(predicted) AS plain, sum(weight * predicted) / sum(weight) AS weighted,
+        inspection_id, level, held_out, actual, avg(predicted) AS plain,
+            sum(weight * predicted) / sum(weight) AS weighted,
         arg_max(predicted, weight) AS best, max(error) AS worst_error
     FROM members JOIN ranks USING (level, predictor)
     GROUP BY ALL
@@ -22,7 +23,8 @@ ranks AS (
 )
 SELECT
     inspection_id, level, plain, weighted,
-    CASE WHEN weighted_error >= worst_error THEN 'member' WHEN weighted_error < plain_error THEN 'weighted' ELSE 'plain' END
+    CASE WHEN weighted_error >= worst_error THEN 'member' WHEN weighted_error < plain_error THEN 'weighted'
+        ELSE 'plain' END
         AS choice,
     CASE choice WHEN 'member' THEN best WHEN 'weighted' THEN weighted ELSE plain END AS predicted
 FROM judged

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, doubles
 from platecast.functions.numbers import FixedBins
+from platecast.operators.batches import dense, fold, map_dense
 from platecast.operators.bounded import distinct_levels, small_table
 from platecast.operators.learning import metrics
-from platecast.operators.learning.blocks import dense, fold, map_dense
 from platecast.operators.learning.classifiers import class_signs
 from platecast.operators.learning.estimators import TargetModel, forest
 from platecast.operators.learning.learners import best_classes
@@ -102,10 +102,19 @@ def pivot_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int]
         outcomes = dict(zip(depths, in_parallel(spark, try_depth, depths)))
     best = max(depths, key=lambda depth: (outcomes[depth].n_correct, -depth))
     results = [
-        (depth, sum(n for reached, n in reaches if reached >= depth), tested.n, tested.n_correct, tested.accuracy, depth == best)
+        (
+            depth,
+            sum(n for reached, n in reaches if reached >= depth),
+            tested.n,
+            tested.n_correct,
+            tested.accuracy,
+            depth == best,
+        )
         for depth, tested in outcomes.items()
     ]
-    return small_table(spark, results, "depth int, n_reaching bigint, n bigint, n_correct bigint, accuracy double, best boolean")
+    return small_table(
+        spark, results, "depth int, n_reaching bigint, n bigint, n_correct bigint, accuracy double, best boolean"
+    )
 
 
 def _score_ridge_classifiers(rows: DataFrame, setting: str, inputs: Mapping[int, Sequence[int]]) -> DataFrame:

@@ -46,7 +46,9 @@ def posts(tables: Tables, *columns: Column | str, kinds: tuple[str, ...] = REVIE
     collapse before the shuffle.
     """
     chosen = reviews_as_posts(tables["reviews"]).select("evidence_id", *columns).distinct()
-    return chosen.unionByName(tips_as_posts(tables["tips"]).select("evidence_id", *columns)) if "tip" in kinds else chosen
+    if "tip" in kinds:
+        chosen = chosen.unionByName(tips_as_posts(tables["tips"]).select("evidence_id", *columns))
+    return chosen
 
 
 def evidence(tables: Tables, *columns: Column | str, kinds: tuple[str, ...] = REVIEWS_AND_TIPS) -> DataFrame:

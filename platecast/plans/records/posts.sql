@@ -1,7 +1,8 @@
 -- Distinct reviews and all tips, whatever business they are about.
 SELECT
     * EXCLUDE (date),
-    CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d') AND date >= '0001' THEN try_cast(date AS DATE) END AS evidence_date
+    CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d')
+        AND date >= '0001' THEN try_cast(date AS DATE) END AS evidence_date
 FROM (
     SELECT DISTINCT
         'r:' || review_id AS evidence_id, 'review' AS kind, business_id, user_id, date, stars, text,

@@ -1,7 +1,8 @@
 -- The flags and labels of each restaurant.
 -- Uses: business_owners
 WITH members AS (
-    SELECT business_id, entry.key, entry.value, unnest(json_keys(if(json_valid(entry.value), entry.value, '{}'))) AS member
+    SELECT business_id, entry.key, entry.value,
+        unnest(json_keys(if(json_valid(entry.value), entry.value, '{}'))) AS member
     FROM (SELECT business_id, unnest(map_entries(attributes)) AS entry FROM businesses)
 ), objects AS (
     SELECT business_id, map(list(key), list(members)) AS true_members

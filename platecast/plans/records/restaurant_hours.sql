@@ -1,9 +1,11 @@
 -- The latest valid opening and closing time of each weekday.
 -- Uses: business_owners
 WITH times AS (
-    SELECT business_id, day, side, try_cast(split_part(time, ':', 1) AS INT) + try_cast(right(time, 2) AS INT) / 60 AS hour
+    SELECT business_id, day, side,
+        try_cast(split_part(time, ':', 1) AS INT) + try_cast(right(time, 2) AS INT) / 60 AS hour
     FROM (
-        SELECT business_id, entry.key AS day, unnest(['open', 'close']) AS side, unnest([entry.value.open, entry.value.close]) AS time
+        SELECT business_id, entry.key AS day, unnest(['open', 'close']) AS side,
+            unnest([entry.value.open, entry.value.close]) AS time
         FROM (SELECT business_id, unnest(map_entries(hours)) AS entry FROM businesses)
     )
     WHERE regexp_full_match(time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')

@@ -138,8 +138,12 @@ def exploration_report(
         return name, stored.count(), sorted(stored.columns)
 
     write_lines(workspace, "description", [description])
-    return small_table(spark, in_parallel(spark, write, charts), "report string, n_rows bigint, column_names array<string>")
+    return small_table(
+        spark, in_parallel(spark, write, charts), "report string, n_rows bigint, column_names array<string>"
+    )
 
 
 def _with_severity(tables: Tables) -> DataFrame:
-    return feature_table(tables).withColumn("severity", weighted_sum([F.col(name) for name in SCORES], SEVERITY_WEIGHTS))
+    return feature_table(tables).withColumn(
+        "severity", weighted_sum([F.col(name) for name in SCORES], SEVERITY_WEIGHTS)
+    )

@@ -3,7 +3,8 @@
 WITH described AS (
     SELECT
         level, actual, coalesce(printf('%.2f', restaurant_stars), '(none)') AS stars,
-        coalesce(ambience, '(none)') AS ambience, if(len(categories) > 0, list_distinct(categories), ['(none)']) AS categories
+        coalesce(ambience, '(none)') AS ambience,
+            if(len(categories) > 0, list_distinct(categories), ['(none)']) AS categories
     FROM inspection_scores
     LEFT JOIN restaurant_profiles USING (restaurant_id)
     LEFT JOIN restaurant_attributes USING (restaurant_id)

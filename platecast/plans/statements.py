@@ -12,11 +12,7 @@ _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 
 def statement(name: str) -> str:
     """The SQL of a named result, complete with everything that it uses."""
-    return with_definitions(_text(name))
-
-
-def with_definitions(sql: str) -> str:
-    """Any statement with the results that it uses defined in front of it."""
+    sql = _text(name)
     definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{_text(name)})" for name in _used_by(sql))
     return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if definitions else sql
 

@@ -28,7 +28,9 @@ def review_texts(tables: Tables, *columns: str) -> DataFrame:
 
 def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text in Unicode form NFKD and trimmed, the same in ASCII only, and its original bytes and full stops."""
-    cleaned = all_texts(Tables(spark, data_dir)).withColumn("clean_text", strings.stripped(strings.normalised(F.col("text"))))
+    cleaned = all_texts(Tables(spark, data_dir)).withColumn(
+        "clean_text", strings.stripped(strings.normalised(F.col("text")))
+    )
     return cleaned.select(
         "evidence_id",
         "clean_text",

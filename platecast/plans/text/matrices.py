@@ -76,7 +76,9 @@ class NgramStages:
             return LatentSpace.fit(self.rows, self.vocabulary.count(), LSA_COMPONENTS).to_table(self.tables.spark)
 
         space = LatentSpace.from_table(self.fitted("latent_space", fit), LSA_COMPONENTS)
-        return self.rows.select("evidence_id", F.size("indices").alias("n_terms"), space.components().alias("components"))
+        return self.rows.select(
+            "evidence_id", F.size("indices").alias("n_terms"), space.components().alias("components")
+        )
 
 
 def ngram_rows(lemmas: DataFrame, vocabulary: DataFrame, fields: Sequence[str] = ("indices", "values")) -> DataFrame:
@@ -136,18 +138,24 @@ def text_lsa(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def weighted_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews as separately weighted blocks: TF-IDF of a mail-like subject, latent components and size of the body."""
     subject, body = strings.subject_and_body(F.col("text"))
-    parts = materialize(review_texts(Tables(spark, data_dir)).select("review_id", subject.alias("subject"), body.alias("body")))
+    parts = materialize(
+        review_texts(Tables(spark, data_dir)).select("review_id", subject.alias("subject"), body.alias("body"))
+    )
 
     def lists(part: str) -> DataFrame:
         return parts.select("review_id", strings.words(part).alias("words"))
 
     def subject_block() -> DataFrame:
-        return term_rows(lists("subject"), fit_vocabulary(lists("subject"), WORDS, SUBJECT_PRUNING), WORDS, ["terms", "values"])
+        return term_rows(
+            lists("subject"), fit_vocabulary(lists("subject"), WORDS, SUBJECT_PRUNING), WORDS, ["terms", "values"]
+        )
 
     def body_block() -> DataFrame:
         vocabulary = fit_vocabulary(lists("body"), WORDS, Pruning())
         rows = materialize(term_rows(lists("body"), vocabulary, WORDS))
-        return rows.select("review_id", LatentSpace.fit(rows, vocabulary.count(), BODY_COMPONENTS).components().alias("latent"))
+        return rows.select(
+            "review_id", LatentSpace.fit(rows, vocabulary.count(), BODY_COMPONENTS).components().alias("latent")
+        )
 
     subjects, bodies = together(spark, subject_block, body_block)
     sizes = {"body_bytes": F.octet_length("body"), "body_stops": strings.full_stops("body")}

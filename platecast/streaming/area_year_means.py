@@ -45,12 +45,16 @@ class AreaYearMeans:
 
     def _apply(self, areas: DataFrame, arrived: DataFrame, batch: int) -> None:
         day, firsts = INSPECTIONS.anchor_day, first_of_each_day(arrived)
-        held = self._counted.read(before=batch, matching=firsts).select(*day, F.struct("inspection_id", *SCORES).alias("held"))
+        held = self._counted.read(before=batch, matching=firsts).select(
+            *day, F.struct("inspection_id", *SCORES).alias("held")
+        )
         takes_over = F.col("held").isNull() | (F.col("inspection_id") < F.col("held.inspection_id"))
         winners = firsts.join(held, day, "left").where(takes_over)
 
         differences = ((F.col(score) - or_zero(f"held.{score}")).alias(score) for score in SCORES)
-        changes = area_year_totals(winners.select(*day, F.col("held").isNull().cast("int").alias("n"), *differences), areas)
+        changes = area_year_totals(
+            winners.select(*day, F.col("held").isNull().cast("int").alias("n"), *differences), areas
+        )
         summed = changes.unionByName(self._totals.read(before=batch, matching=changes)).groupBy(*_KEYS)
         self._totals.upsert_from_stream(summed.agg(*(F.sum(name).alias(name) for name in _SUMS)), batch)
         self._counted.upsert_from_stream(winners.drop("held"), batch)

@@ -95,7 +95,9 @@ def outcomes(request, spark, shuffling, folder_of, tmp_path_factory):
 
     def outcome_of(marker: pytest.Mark) -> Future:
         if repr(marker) not in futures:
-            futures[repr(marker)] = pool.submit(execute, *marker.args, str(tmp_path_factory.mktemp("out")), **marker.kwargs)
+            futures[repr(marker)] = pool.submit(
+                execute, *marker.args, str(tmp_path_factory.mktemp("out")), **marker.kwargs
+            )
         return futures[repr(marker)]
 
     for item in request.session.items:

@@ -104,7 +104,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     """Both tables have the same columns and, in any order, the same rows."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [
+        field.name
+        for field in actual.schema
+        if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     left, right = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         if not left[name].equals(right[name]):

@@ -29,7 +29,9 @@ def test_dates_are_parsed_strictly(each):
 
 
 def test_clock_hours(each):
-    assert each(dates.clock_hours, "string", "17:30", "00:00", "9:45", "24:00", "1:5", "") == [17.5, 0, 9.75] + [None] * 3
+    assert each(
+        dates.clock_hours, "string", "17:30", "00:00", "9:45", "24:00", "1:5", ""
+    ) == [17.5, 0, 9.75] + [None] * 3
 
 
 def test_status_years_can_ignore_the_future(each):
@@ -60,18 +62,26 @@ def test_flags(each):
 def test_token_rules(each):
     text = "Don't pay $5 for B2 in Paris"
     assert each(strings.words, "string", text) == [["don", "t", "pay", "for", "b", "in", "paris"]]
-    assert each(lambda x: strings.words(x, strings.ALPHABETIC_TOKENS), "string", text) == [["pay", "for", "in", "paris"]]
-    assert each(lambda x: strings.words(x, strings.TOKENS_WITH_A_LETTER), "string", text)[0][:4] == ["don't", "pay", "for", "b2"]
+    assert each(
+        lambda x: strings.words(x, strings.ALPHABETIC_TOKENS), "string", text
+    ) == [["pay", "for", "in", "paris"]]
+    assert each(
+        lambda x: strings.words(x, strings.TOKENS_WITH_A_LETTER), "string", text
+    )[0][:4] == ["don't", "pay", "for", "b2"]
     assert each(strings.common_words, "string", text) == [["t", "pay", "for", "in"]]
 
 
 def test_address_parts(each):
     addresses = ("12 Elm St\nTown, ZZ 02135", "12\n")
-    assert each(lambda x: F.array(strings.street(x), strings.postal_code(x)), "string", *addresses) == [["Elm St", "02135"], [None] * 2]
+    assert each(
+        lambda x: F.array(strings.street(x), strings.postal_code(x)), "string", *addresses
+    ) == [["Elm St", "02135"], [None] * 2]
 
 
 def test_arrays(each):
-    assert each(lambda x: arrays.padded(x, 3, -1), "array<int>", [5], [1, 2, 3, 4], None) == [[5, -1, -1], [1, 2, 3], [-1] * 3]
+    assert each(
+        lambda x: arrays.padded(x, 3, -1), "array<int>", [5], [1, 2, 3, 4], None
+    ) == [[5, -1, -1], [1, 2, 3], [-1] * 3]
     assert each(arrays.commonest, "array<int>", [3, 1, 3, 1, 2], [2, 9, 9], []) == [1, 9, None]
     assert each(lambda x: arrays.cosine(x, F.lit([1.0, 0.0])), "array<float>", [3.0, 4.0], [0.0, 0.0]) == [0.6, None]
     assert each(arrays.unit_length, "array<double>", [3.0, 4.0], []) == [[0.6, 0.8], []]
@@ -85,7 +95,9 @@ def test_null_can_be_a_level_of_its_own(each):
 def test_weights_apply_before_the_logarithm(table):
     rows = table("p array<int>, a array<int>", ([1, 0, 0], [1, 1, 0]), ([2, 1, 1], [4, 0, 0]))
     predicted, actual = ([F.col(name)[place] for place in range(3)] for name in "pa")
-    assert rows.agg(metrics.weighted_rmsle(predicted, actual, [1, 2, 5])).first()[0] == pytest.approx(0.693147, abs=1e-6)
+    assert rows.agg(
+        metrics.weighted_rmsle(predicted, actual, [1, 2, 5])
+    ).first()[0] == pytest.approx(0.693147, abs=1e-6)
     with pytest.raises(ValueError, match="expected 3 weights"):
         metrics.weighted_rmsle(predicted, actual, [1, 2])
 

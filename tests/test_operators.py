@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from platecast.operators import joins, ordering, profiles, reshape
+from platecast.operators.batches import map_sparse
 from platecast.operators.learning import classifiers, learners
 from platecast.operators.learning.blending import apply_blends, fit_blends
-from platecast.operators.learning.blocks import map_sparse
 from platecast.operators.learning.cluster_tree import ClusterTree
 from platecast.operators.learning.estimators import TargetModel
 from platecast.operators.learning.linear import least_squares
@@ -42,21 +42,31 @@ def stacked(frame, column) -> np.ndarray:
 def test_the_comparison_of_tables_notices_differences():
     rows = pa.table({"key": [1, 2], "values": [[0.5], None]})
     assert_same_rows(rows, rows.take([1, 0]))
-    for other in (rows.slice(1), pa.table({"key": [1, 2], "values": [[0.5001], None]}), pa.table({"key": [1, 2], "values": [[0.5], []]})):
+    for other in (
+        rows.slice(1),
+        pa.table({"key": [1, 2], "values": [[0.5001], None]}),
+        pa.table({"key": [1, 2], "values": [[0.5], []]}),
+    ):
         with pytest.raises(AssertionError):
             assert_same_rows(rows, other)
 
 
 def test_safe_names(table):
-    assert reshape.with_safe_names(table("`Take-out` int, `a.B` int"), "place").columns == ["place_take_out", "place_a_b"]
+    assert reshape.with_safe_names(table("`Take-out` int, `a.B` int"), "place").columns == [
+        "place_take_out", "place_a_b"
+    ]
     with pytest.raises(ValueError, match="wi_fi"):
         reshape.with_safe_names(table("`Wi-Fi` int, `wi fi` int"))
 
 
 def test_value_counts(table):
     rows = table("a int", (1,), (1,), (2,), (None,))
-    assert set(profiles.value_counts(rows, ["a"]).collect()) == {("a", "1", 2, 0.5), ("a", "2", 1, 0.25), ("a", None, 1, 0.25)}
-    assert set(profiles.value_counts(rows, ["a"], keep_null=False).collect()) == {("a", "1", 2, 2 / 3), ("a", "2", 1, 1 / 3)}
+    assert set(profiles.value_counts(rows, ["a"]).collect()) == {
+        ("a", "1", 2, 0.5), ("a", "2", 1, 0.25), ("a", None, 1, 0.25)
+    }
+    assert set(profiles.value_counts(rows, ["a"], keep_null=False).collect()) == {
+        ("a", "1", 2, 2 / 3), ("a", "2", 1, 1 / 3)
+    }
 
 
 def test_once_per_value_and_first_per_key(table):
@@ -84,9 +94,15 @@ def test_batched_sparse_logistic_fits_agree_with_mllib(table):
     features = random.normal(size=(400, 4))
     labels = (features @ [1.5, -0.5, 0, 0] + random.logistic(size=400) > 0.4).astype(int)
     rows = table("features array<double>, y int", *zip(features.tolist(), labels.tolist())).coalesce(1)
-    ours = classifiers.fit_classifiers(rows, classifiers.class_signs({"y": [1]}), classifiers.logistic_loss, np.full((1, 4), 0.04), tolerance=1e-12)
-    theirs = TargetModel.fit(LogisticRegression(regParam=0.04, elasticNetParam=1, standardization=False, tol=1e-10), rows, "y").model
-    assert [*ours.weights[:, 0], *ours.offset] == pytest.approx([*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4)
+    ours = classifiers.fit_classifiers(
+        rows, classifiers.class_signs({"y": [1]}), classifiers.logistic_loss, np.full((1, 4), 0.04), tolerance=1e-12
+    )
+    theirs = TargetModel.fit(
+        LogisticRegression(regParam=0.04, elasticNetParam=1, standardization=False, tol=1e-10), rows, "y"
+    ).model
+    assert [*ours.weights[:, 0], *ours.offset] == pytest.approx(
+        [*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4
+    )
     assert not ours.weights[2:].any()
 
 

@@ -114,14 +114,18 @@ def test_final_matrix_holds_the_design_features(run, expected):
     assert rows.n_evidence.to_dict() == expected["lookback_frame"].inspection_id.value_counts().to_dict()
     assert (rows[Y] == expected.features().loc[rows.index, Y]).all(axis=None)
     assert list(map(list, rows.names)) == list(design.feature.agg(list)[rows.index])
-    assert np.concatenate(list(rows.amounts)) == pytest.approx(np.concatenate(list(design.amount.agg(list)[rows.index])))
+    assert np.concatenate(list(rows.amounts)) == pytest.approx(
+        np.concatenate(list(design.amount.agg(list)[rows.index]))
+    )
     assert np.stack(rows.lsa).shape[1] == 100 and 0 < np.linalg.norm(np.stack(rows.lsa), axis=1).max() <= 1 + 1e-9
     assert run.workspace.load("feature_names").dropna().count() == len(rows.factors.iloc[0]) + 100
 
 
 @job(build_final_matrix)
 def test_final_matrix_reduces_every_signal_in_order(run, expected):
-    signals = expected["lookback_frame"].merge(expected["inspection_text_signals"], "left").merge(expected["author_trust"])
+    signals = expected["lookback_frame"].merge(expected["inspection_text_signals"], "left").merge(
+        expected["author_trust"]
+    )
     n_topics = int(expected["lexicon"].is_topic.sum())
     hits = np.stack([row if isinstance(row, np.ndarray) else np.full(n_topics, np.nan) for row in signals.hits])
     plain = "stars age_days useful polarity subjectivity neg neu pos compound n_bytes vote_score activity anger trust"
@@ -133,7 +137,9 @@ def test_final_matrix_reduces_every_signal_in_order(run, expected):
     for place, values in enumerate(columns.T):
         series = pd.Series(values, index)
         pivot = series[signals.recency_rank.to_numpy() < 20].unstack().reindex(columns=range(20)).to_numpy()
-        filled = np.where(np.isnan(pivot), series.groupby("inspection_id").median().fillna(0).to_numpy()[:, None], pivot)
+        filled = np.where(
+            np.isnan(pivot), series.groupby("inspection_id").median().fillna(0).to_numpy()[:, None], pivot
+        )
         wanted = (filled - filled.mean(axis=0)) @ factor_weights(np.cov(filled.T, ddof=0))
         lengths = np.linalg.norm(factors[:, 2 * place : 2 * place + 2], axis=1)
         assert lengths == pytest.approx(np.linalg.norm(wanted, axis=1), abs=1e-3), place
@@ -141,7 +147,10 @@ def test_final_matrix_reduces_every_signal_in_order(run, expected):
 
 @pytest.mark.parametrize(
     "recipe",
-    [pytest.param(r, marks=job(evidence_matrix.build_evidence_matrix, data="sf0.001", recipe=r)) for r in evidence_matrix.RECIPES],
+    [
+        pytest.param(r, marks=job(evidence_matrix.build_evidence_matrix, data="sf0.001", recipe=r))
+        for r in evidence_matrix.RECIPES
+    ],
 )
 def test_recipes_assemble_named_vectors(recipe, run, spark):
     names = dict(run.workspace.load("feature_names").select("code", "feature").collect())
@@ -151,4 +160,6 @@ def test_recipes_assemble_named_vectors(recipe, run, spark):
         wanted, stored = described.loc[row.inspection_id, row.evidence_id], row.features.toArray()
         dense = [*wanted.numbers, *wanted.topic_tops]
         assert list(stored[: len(dense)]) == dense and [names[code] for code in range(len(numbers))] == list(numbers)
-        assert {names[code]: n for code, n in enumerate(stored) if n and code >= len(dense)} == Counter(wanted.indicators)
+        assert {
+            names[code]: n for code, n in enumerate(stored) if n and code >= len(dense)
+        } == Counter(wanted.indicators)

@@ -3,12 +3,11 @@
 import re
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from platecast.operators import joins, ordering, quantiles
-from platecast.operators.learning import blocks, histories
+from platecast.operators import batches, joins, ordering, quantiles
+from platecast.operators.learning import histories
 from platecast.operators.learning.moments import Moments
 from platecast.operators.learning.neighbors import nearest_neighbors
 from platecast.operators.text import terms, words
@@ -28,7 +27,9 @@ def plan_of(frame) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_ones(how, shuffling):
-    facts = shuffling.range(3000).selectExpr("id", "int(case when id % 2 = 0 then 0 when id % 3 > 0 then id % 50 end) as key")
+    facts = shuffling.range(3000).selectExpr(
+        "id", "int(case when id % 2 = 0 then 0 when id % 3 > 0 then id % 50 end) as key"
+    )
     other = shuffling.range(60).selectExpr("id % 40 as key", "id as value")
     salted = joins.skew_join(facts, other, ["key"], how, spread_by="id")
     assert "_slice" in plan_of(salted)
@@ -57,7 +58,10 @@ def test_positions_run_across_partitions(spark):
 
 def test_medians_stay_exact_when_they_are_narrowed_first(spark):
     rows = spark.range(30_000).selectExpr(
-        "hash(id) / 7 as spread", "if(id % 9 = 0, null, id) as odd", "id % 2 as halves", "if(id < 15000, 0, id) as step",
+        "hash(id) / 7 as spread",
+        "if(id % 9 = 0, null, id) as odd",
+        "id % 2 as halves",
+        "if(id < 15000, 0, id) as step",
         "double(null) as empty",
     )
     wanted = rows.toPandas().median().replace(np.nan, None).to_dict()
@@ -75,7 +79,7 @@ def test_medians_of_groups_that_span_partitions(spark):
 
 
 def test_partial_sums_of_many_tasks_are_merged_in_a_tree(spark):
-    rows = spark.range(0, 90, 1, blocks.FAN_IN + 3).where("id > 9").selectExpr("array(1e9d + id, 0.1d) as row")
+    rows = spark.range(0, 90, 1, batches.FAN_IN + 3).where("id > 9").selectExpr("array(1e9d + id, 0.1d) as row")
     moments = Moments.of(rows, "row")
     assert (moments.n, moments.mean[1], moments.scatter[1, 1]) == (80, 0.1, 0)
     assert moments.deviation[0] == pytest.approx(np.arange(80).std())
@@ -122,7 +126,9 @@ def test_neighbours_are_exact_across_cells_and_among_copies(table):
     known, queries = random.normal(size=(600, 3)).round(1), random.normal(size=(80, 3))
     known[:200], queries[:30] = known[0], known[0]
     frames = (table("id bigint, features array<double>", *enumerate(rows.tolist())) for rows in (queries, known))
-    found = nearest_neighbors(*frames, k=5, cell_rows=12).toPandas().pivot(index="id", columns="position", values="neighbor")
+    found = nearest_neighbors(*frames, k=5, cell_rows=12).toPandas().pivot(
+        index="id", columns="position", values="neighbor"
+    )
     distances = np.linalg.norm(queries[:, None] - known, axis=2)
     assert np.take_along_axis(distances, found.to_numpy(), axis=1) == pytest.approx(np.sort(distances)[:, :5])
     assert (found.nunique(axis=1) == 5).all()
@@ -132,7 +138,10 @@ def test_a_crowd_of_near_copies_is_searched_in_tiles(table):
     vectors = 1 + np.random.default_rng(4).uniform(size=(90, 30)) / 3
     vectors[:20] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows = table("key int, indices array<int>, values array<double>", *((n, list(range(30)), v) for n, v in enumerate(vectors.tolist())))
+    rows = table(
+        "key int, indices array<int>, values array<double>",
+        *((n, list(range(30)), v) for n, v in enumerate(vectors.tolist())),
+    )
     found = similar_documents(rows, "key", k=3, tile_rows=16).toPandas().sort_values(["key", "distance"])
     wanted = np.sort(1 - vectors @ vectors.T + np.eye(90))[:, :3]
     assert found.distance.to_numpy().reshape(90, 3) == pytest.approx(wanted, abs=1e-12)
@@ -140,7 +149,14 @@ def test_a_crowd_of_near_copies_is_searched_in_tiles(table):
 
 
 @pytest.mark.parametrize(
-    "job", [evidence.evidence_enriched, inspections.prior_mean_stars, lookback.recency_pivot, tone.text_valence, meaning.topic_hits]
+    "job",
+    [
+        evidence.evidence_enriched,
+        inspections.prior_mean_stars,
+        lookback.recency_pivot,
+        tone.text_valence,
+        meaning.topic_hits,
+    ],
 )
 def test_plans_have_no_cross_join_row_udf_or_single_task(job, spark, folder_of):
     plan = plan_of(job(spark, folder_of("sf0.001")))

@@ -75,13 +75,17 @@ def test_city_files_keep_their_values_and_order(workspace, tmp_path):
         ("test", 8, date(2015, 1, 1), " 1e5 ", None, None, None, 0),
         ("test", 4, date(2015, 1, 2), "R", 0, 0, 0, 1),
     }
-    assert set(workspace.load("crosswalk").collect()) == {("Z", None, "x", None, None, 0), ("A", "y", None, None, None, 1)}
+    assert set(workspace.load("crosswalk").collect()) == {
+        ("Z", None, "x", None, None, 0), ("A", "y", None, None, None, 1)
+    }
 
 
 def test_vector_text(workspace, tmp_path):
     (tmp_path / "vectors").write_text("2 2\nCafé 3 4 \n7 1e-2 0\n")
     loaded = load_vector_text(workspace, str(tmp_path / "vectors"))
-    assert {row.word: (*row.vector, row.norm) for row in loaded.collect()} == {"Café": (3, 4, 5), "7": pytest.approx((0.01, 0, 0.01))}
+    assert {row.word: (*row.vector, row.norm) for row in loaded.collect()} == {
+        "Café": (3, 4, 5), "7": pytest.approx((0.01, 0, 0.01))
+    }
 
 
 # These broken files are made up for the test.
@@ -95,8 +99,11 @@ def test_vector_text_that_contradicts_its_header_is_refused(content, workspace,
 
 @job(training_tables.build_training_tables, shuffle=True)
 def test_training_tables_reload_and_hide_the_future(run, spark):
-    chosen = training_tables.load_training_table(spark, run.workspace.folder, "test", ["wi_fi", "monday_open", "gap_days"])
-    assert {"inspection_id", "age_days", "score_lvl_1"} < set(chosen.columns) and chosen.columns[-2:] == ["wi_fi", "monday_open"]
+    chosen = training_tables.load_training_table(
+        spark, run.workspace.folder, "test", ["wi_fi", "monday_open", "gap_days"]
+    )
+    assert {"inspection_id", "age_days", "score_lvl_1"} < set(chosen.columns)
+    assert chosen.columns[-2:] == ["wi_fi", "monday_open"]
     stored = training_tables.load_training_table(spark, run.workspace.folder, "train")
     blanked = stored.where("evidence_id is null").select(*run.workspace.load("evidence").drop("restaurant_id").columns)
     assert blanked.count() > 0 and blanked.dropna(how="all").count() == 0

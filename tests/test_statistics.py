@@ -42,18 +42,24 @@ def test_regression_table(run, expected):
 @job(exploration.anova_table)
 def test_anova_table(run, expected):
     rows, table = expected.features(), run.by("term")
-    terms = {name: rows[[name]] for name in exploration.MAIN_EFFECTS} | {n: pd.get_dummies(rows[n]) for n in ("month", "weekday")}
+    terms = {name: rows[[name]] for name in exploration.MAIN_EFFECTS} | {
+        n: pd.get_dummies(rows[n]) for n in ("month", "weekday")
+    }
 
     def fit_without(left_out: str) -> tuple[float, int]:
         design = with_ones(np.hstack([columns for name, columns in terms.items() if name != left_out]))
-        return ((design @ least_squares(design, rows.score_lvl_1) - rows.score_lvl_1) ** 2).sum(), np.linalg.matrix_rank(design)
+        return (
+            (design @ least_squares(design, rows.score_lvl_1) - rows.score_lvl_1) ** 2
+        ).sum(), np.linalg.matrix_rank(design)
 
     residual, rank = fit_without("")
     assert list(table.loc["residual"][:2]) == pytest.approx([residual, len(rows) - rank]) and len(table) == 7
     for term in terms:
         squares, smaller_rank = fit_without(term)
         f_value = (squares - residual) / (rank - smaller_rank) / (residual / (len(rows) - rank))
-        wanted = [squares - residual, rank - smaller_rank, f_value, f_tail(f_value, rank - smaller_rank, len(rows) - rank)]
+        wanted = [
+            squares - residual, rank - smaller_rank, f_value, f_tail(f_value, rank - smaller_rank, len(rows) - rank)
+        ]
         assert list(table.loc[term]) == pytest.approx(wanted, abs=1e-6)
 
 
@@ -65,7 +71,9 @@ def test_poisson_regression_is_at_the_maximum(run, expected):
     covariance = np.linalg.inv(design.T * means @ design)
     assert table.std_error.to_numpy() == pytest.approx(np.sqrt(np.diag(covariance)), rel=1e-5)
     assert np.abs(covariance @ design.T @ (counts - means) / table.std_error).max() < 1e-5
-    assert table.deviance.to_numpy() == pytest.approx(2 * (counts * np.log(np.maximum(counts, 1) / means) - counts + means).sum())
+    assert table.deviance.to_numpy() == pytest.approx(
+        2 * (counts * np.log(np.maximum(counts, 1) / means) - counts + means).sum()
+    )
 
 
 def test_models_without_a_unique_fit_give_nulls(table):
@@ -73,8 +81,12 @@ def test_models_without_a_unique_fit_give_nulls(table):
     assert inference.coefficient_table(rows, inference.Terms(["a", "twice"]), ["y"]).dropna().count() == 0
     assert inference.poisson_table(rows, ["a", "twice"], "y").dropna().count() == 0
     assert inference.poisson_table(rows, ["a"], "none").dropna().count() == 0
-    assert inference.poisson_table(rows.selectExpr("a", "1 - flag as off", "y"), ["a", "off"], "y").dropna().count() == 0
-    alone, _, together, _ = inference.variance_table(rows, inference.Terms(["a", "twice"]), "y", [["a", "twice"]]).collect()
+    assert inference.poisson_table(
+        rows.selectExpr("a", "1 - flag as off", "y"), ["a", "off"], "y"
+    ).dropna().count() == 0
+    alone, _, together, _ = inference.variance_table(
+        rows, inference.Terms(["a", "twice"]), "y", [["a", "twice"]]
+    ).collect()
     assert alone == ("a", 0.0, 0, None, None) and (together.term, together.df) == ("a+twice", 1)
     assert inference.correlation_table(rows, ["none", "a"]).collect() == [("a", "none", 12, None)]
 
@@ -110,7 +122,9 @@ def test_penalised_fits_are_at_their_minima(run, expected):
         weights = fit.estimate[X]
         slopes = train[X].T @ errors / len(train) - l2 * weights
         assert errors.mean() == pytest.approx(0, abs=1e-9) and slopes.abs().max() <= l1 + 1e-7
-        assert slopes[weights != 0].to_numpy() == pytest.approx(l1 * np.sign(weights[weights != 0]).to_numpy(), abs=1e-7)
+        assert slopes[weights != 0].to_numpy() == pytest.approx(
+            l1 * np.sign(weights[weights != 0]).to_numpy(), abs=1e-7
+        )
         assert fit.test_mse.to_numpy() == pytest.approx(((test[score] - with_ones(test[X]) @ fit.estimate) ** 2).mean())
 
 
@@ -118,18 +132,24 @@ def test_penalised_fits_are_at_their_minima(run, expected):
 def test_subset_search(run, expected):
     (train, test), table = expected.train_and_test(), run.by("position")
     assert list(table.index) == list(range(1, 512))
-    assert list(table.features) == list(table.sort_values(["accuracy", "features"], ascending=[False, True]).features.unique())
+    assert list(table.features) == list(
+        table.sort_values(["accuracy", "features"], ascending=[False, True]).features.unique()
+    )
     for row in table.itertuples():
         names = row.features.split("+")
         predicted = with_ones(test[names]) @ least_squares(with_ones(train[names]), train.score_lvl_1)
-        wanted = len(names), ((predicted - test.score_lvl_1) ** 2).mean(), (np.rint(predicted.clip(0)) == test.score_lvl_1).mean()
+        wanted = len(names), ((predicted - test.score_lvl_1) ** 2).mean(), (
+            np.rint(predicted.clip(0)) == test.score_lvl_1
+        ).mean()
         assert (row.n_features, row.mse, row.accuracy) == pytest.approx(wanted)
 
 
 @job(selection.univariate_feature_ranking)
 def test_univariate_ranking(run, expected):
     train, _ = expected.train_and_test()
-    design = expected["design_matrix"].pivot(index="inspection_id", columns="feature", values="amount").fillna(0).loc[train.index]
+    design = expected["design_matrix"].pivot(
+        index="inspection_id", columns="feature", values="amount"
+    ).fillna(0).loc[train.index]
     design = design.loc[:, design.min() < design.max()]
     for level, score in enumerate(Y, start=1):
         table, fitted = run.by("level", "feature").loc[level], design.groupby(train[score]).transform("mean")

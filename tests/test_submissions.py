@@ -21,35 +21,50 @@ def checked_submission(run, expected) -> pd.DataFrame:
     """The returned rows, after checking them and the file against the template."""
     rows, template = run.by("inspection_id"), expected["submission_template"].set_index("inspection_id").sort_index()
     keys = ["line_no", "inspection_date", "restaurant_id"]
-    assert (rows[keys] == template[keys]).all(axis=None) and rows.notna().all(axis=None) and (rows[Y] >= 0).all(axis=None)
+    assert (rows[keys] == template[keys]).all(axis=None)
+    assert rows.notna().all(axis=None)
+    assert (rows[Y] >= 0).all(axis=None)
     written = pd.concat(map(pd.read_csv, sorted(Path(run.workspace.path("submission")).glob("*.csv"))))
     assert list(written.columns) == ["id", "date", "restaurant_id", "*", "**", "***"]
-    assert written[["id", "*", "**", "***"]].values.tolist() == rows.sort_values("line_no")[Y].reset_index().values.tolist()
+    assert written[
+        ["id", "*", "**", "***"]
+    ].values.tolist() == rows.sort_values("line_no")[Y].reset_index().values.tolist()
     return rows
 
 
 def assert_follows_restaurants(predicted: pd.Series, rows: pd.DataFrame, expected) -> None:
-    assert predicted.corr(rows.restaurant_id.map(expected["inspections"].groupby("restaurant_id").score_lvl_1.mean())) > 0.25
+    assert predicted.corr(
+        rows.restaurant_id.map(expected["inspections"].groupby("restaurant_id").score_lvl_1.mean())
+    ) > 0.25
 
 
 def pooled_model(expected) -> tuple[pd.DataFrame, np.ndarray, list[int]]:
     """Coefficients by word, template predictions and template text counts, from documents that are really pooled."""
     words = expected.review_words().map(lambda listed: Counter(word for word in listed if len(word) > 1))
     reviews = expected["evidence_union"].query("kind == 'review'").dropna(subset=["text", "evidence_date"])
-    written = {key: list(zip(rows.evidence_date, words[rows.evidence_id.str[2:]])) for key, rows in reviews.groupby("restaurant_id")}
+    written = {
+        key: list(zip(rows.evidence_date, words[rows.evidence_id.str[2:]]))
+        for key, rows in reviews.groupby("restaurant_id")
+    }
 
     def earlier_texts(inspections: pd.DataFrame) -> list[list[Counter]]:
-        return [[c for day, c in written.get(row.restaurant_id, []) if day < row.inspection_date] for row in inspections.itertuples()]
+        return [
+            [c for day, c in written.get(row.restaurant_id, []) if day < row.inspection_date]
+            for row in inspections.itertuples()
+        ]
 
     def pooled(texts: list[Counter]) -> Counter:
         return Counter(word for counts in texts for word in counts.elements())
 
-    labelled, asked = expected["inspections"], earlier_texts(expected["submission_template"].sort_values("inspection_id"))
+    labelled = expected["inspections"]
+    asked = earlier_texts(expected["submission_template"].sort_values("inspection_id"))
     documents = list(map(pooled, earlier_texts(labelled)))
     totals = pooled(documents)
     terms = sorted(totals, key=lambda word: (-totals[word], word))[:1500]
     design = with_ones(tfidf(documents, terms))
-    weights = np.linalg.solve(design.T @ design + np.diag([0] + [pooled_text.RIDGE] * len(terms)), design.T @ labelled[Y])
+    weights = np.linalg.solve(
+        design.T @ design + np.diag([0] + [pooled_text.RIDGE] * len(terms)), design.T @ labelled[Y]
+    )
     predicted = with_ones(tfidf(list(map(pooled, asked)), terms, documents)) @ weights
     return pd.DataFrame(weights[1:], terms, [1, 2, 3]), predicted.clip(0), list(map(len, asked))
 
@@ -66,10 +81,14 @@ def test_flat_text_submission(run, expected):
 def test_extreme_terms(run, expected):
     weights, table = pooled_model(expected)[0], run.by("level", "direction", "position")
     for (level, direction), listed in table.groupby(["level", "direction"]):
-        assert list(listed.weight) == pytest.approx(list(weights[level].sort_values(ascending=direction == "fewer")[:100]), abs=1e-6)
+        assert list(listed.weight) == pytest.approx(
+            list(weights[level].sort_values(ascending=direction == "fewer")[:100]), abs=1e-6
+        )
         assert list(listed.weight) == pytest.approx(list(weights[level][listed.word]), abs=1e-6)
     assert (table.in_all_levels == (table.groupby(["direction", "word"]).word.transform("size") == 3)).all()
-    topical = table.word.isin(expected["lexicon"].query("is_topic").word) & (table.index.get_level_values("position") <= 50)
+    topical = table.word.isin(expected["lexicon"].query("is_topic").word) & (
+        table.index.get_level_values("position") <= 50
+    )
     assert topical[1, "more"].sum() > topical[1, "fewer"].sum()
 
 
@@ -79,14 +98,18 @@ def test_word_count_submission(run, expected):
     texts = expected["evidence_union"].dropna(subset=["text", "evidence_date"])
     pairs = expected["submission_template"].merge(texts).query("evidence_date <= inspection_date")
     assert rows.n_texts[rows.n_texts > 0].to_dict() == pairs.inspection_id.value_counts().to_dict()
-    assert (rows[Y].to_numpy() == np.rint(rows[means].to_numpy())).all() and len(rows[rows.n_texts == 0][means].drop_duplicates()) == 1
+    assert (rows[Y].to_numpy() == np.rint(rows[means].to_numpy())).all()
+    assert len(rows[rows.n_texts == 0][means].drop_duplicates()) == 1
     assert_follows_restaurants(rows.mean_1, rows, expected)
 
 
 @job(submissions.word_count_submission)
 def test_weighted_texts_fit_like_one_row_per_pair(run, expected):
     texts = expected["evidence_union"].dropna(subset=["text", "evidence_date"])
-    train, test = (expected[name].merge(texts).query("evidence_date <= inspection_date") for name in ("inspections", "submission_template"))
+    train, test = (
+        expected[name].merge(texts).query("evidence_date <= inspection_date")
+        for name in ("inspections", "submission_template")
+    )
     counts = expected["bag_of_words"].pivot(index="evidence_id", columns="word", values="n")
     fitted, asked = (with_ones(counts.reindex(pairs.evidence_id).fillna(0)) for pairs in (train, test))
     weights = np.linalg.solve(fitted.T @ fitted + 1e-3 * np.eye(fitted.shape[1]), fitted.T @ train.score_lvl_1)
@@ -100,7 +123,9 @@ def test_cell_model_submission(run, expected):
     pairs = expected["training_pairs"].dropna(subset=["age_days"])
     ages = pairs.age_days[pairs.split == "train"]
     pairs["age_bin"] = pd.cut(pairs.age_days, np.arange(ages.min(), ages.max(), 50)).cat.codes
-    visits = pairs[pairs.split == "test"].merge(cells.reset_index(), on=["age_bin", "stars"]).groupby("inspection_id")["index"].agg(set)
+    visits = pairs[pairs.split == "test"].merge(
+        cells.reset_index(), on=["age_bin", "stars"]
+    ).groupby("inspection_id")["index"].agg(set)
     assert rows.n_cells[rows.n_cells > 0].to_dict() == visits.map(len).to_dict()
     scored = rows.loc[visits.index, Y]
     assert all(scored[score].isin(cells[f"median_{level}"]).all() for level, score in enumerate(Y, start=1))
@@ -124,10 +149,14 @@ def test_the_saved_model_scores_other_data_without_refitting(run, expected, spar
     tables = {name: expected.sql(f"FROM {name}").to_pylist() for name in SCHEMAS if name != "inspections"}
     # Restaurants keep all their rows, because an inspection's gap depends on the one before it.
     chosen = {row["restaurant_id"] for row in tables["submission_template"][:8]}
-    template = tables["submission_template"] = [row for row in tables["submission_template"] if row["restaurant_id"] in chosen]
+    template = tables["submission_template"] = [
+        row for row in tables["submission_template"] if row["restaurant_id"] in chosen
+    ]
     before = sorted(Path(run.workspace.folder).glob("*/*"))
     scored = submissions.score_with_final_model(spark, write_tables(tmp_path, tables), run.workspace.folder).toPandas()
-    assert scored[PREDICTED].to_numpy() == pytest.approx(run.by("inspection_id").loc[scored.inspection_id, PREDICTED].to_numpy())
+    assert scored[PREDICTED].to_numpy() == pytest.approx(
+        run.by("inspection_id").loc[scored.inspection_id, PREDICTED].to_numpy()
+    )
     assert len(scored) == len(template) and sorted(Path(run.workspace.folder).glob("*/*")) == before
 
 

@@ -15,7 +15,9 @@ ROLES = temporal.Roles("entity", "anchor", "day", "id", "written")
 @pytest.fixture
 def anchors(table):
     days = {10: date(2014, 3, 1), 11: date(2014, 3, 11), 12: date(2014, 3, 11)}
-    return table("anchor int, entity string, day date", *((key, "A", day) for key, day in days.items()), (13, "B", days[10]))
+    return table(
+        "anchor int, entity string, day date", *((key, "A", day) for key, day in days.items()), (13, "B", days[10])
+    )
 
 
 @pytest.fixture
@@ -37,23 +39,33 @@ def test_a_year_includes_both_its_ends(anchors, evidence):
     }
 
 
-@pytest.mark.parametrize("span", [temporal.BEFORE_THE_DAY, temporal.LAST_YEAR, temporal.Span(6, 10), temporal.Span(0, 0)])
+@pytest.mark.parametrize(
+    "span", [temporal.BEFORE_THE_DAY, temporal.LAST_YEAR, temporal.Span(6, 10), temporal.Span(0, 0)]
+)
 def test_summaries_agree_with_pairs(span, anchors, evidence):
     pairs = temporal.past_pairs(anchors, evidence, span, ROLES).toPandas()
     past = temporal.summarise_past(anchors, evidence, span, {"total": F.col("stars")}, roles=ROLES)
     future = temporal.summarise_future(evidence, anchors, span, {"total": F.col("anchor")}, ROLES)
     assert len(pairs) > 0 and past.count() == 4
-    assert dict(past.where("total > 0").select("anchor", "total").collect()) == pairs.groupby("anchor").stars.sum().to_dict()
+    assert dict(
+        past.where("total > 0").select("anchor", "total").collect()
+    ) == pairs.groupby("anchor").stars.sum().to_dict()
     assert dict(future.where("total > 0").select("id", "total").collect()) == pairs.groupby("id").anchor.sum().to_dict()
 
 
 def test_anchors_of_one_day_share_a_gap(anchors):
-    assert dict(temporal.with_gap(anchors, ROLES).select("anchor", "gap_days").collect()) == {10: 0, 11: 10, 12: 10, 13: 0}
+    assert dict(
+        temporal.with_gap(anchors, ROLES).select("anchor", "gap_days").collect()
+    ) == {10: 0, 11: 10, 12: 10, 13: 0}
 
 
 def test_future_evidence_keeps_its_row_but_is_blank(anchors, evidence):
-    masked = temporal.masked_pairs(anchors, evidence, ROLES).where("anchor in (10, 13)").select("anchor", "id", "age_days")
-    assert set(masked.collect()) == {(10, 1, 366), (10, 2, 365), (10, 3, 0), (10, None, None), (10, 5, None), (13, None, None)}
+    masked = temporal.masked_pairs(anchors, evidence, ROLES).where("anchor in (10, 13)").select(
+        "anchor", "id", "age_days"
+    )
+    assert set(masked.collect()) == {
+        (10, 1, 366), (10, 2, 365), (10, 3, 0), (10, None, None), (10, 5, None), (13, None, None)
+    }
 
 
 @pytest.mark.parametrize("part_bytes", [1, 4, 1000])
@@ -68,7 +80,9 @@ def test_documents_are_whole_however_they_are_cut(part_bytes, anchors, evidence)
 
 
 def test_gaps_are_filled_from_all_ranks_before_the_cut(table):
-    ranked = table("key int, recency_rank int, value int", *((1, rank, value) for rank, value in enumerate([None, 5, None, 1, 0])))
+    ranked = table(
+        "key int, recency_rank int, value int", *((1, rank, value) for rank, value in enumerate([None, 5, None, 1, 0]))
+    )
     fills = {fill: fill for fill in FILLS}
     short, long = (pivot_ranks(ranked, ["key"], F.col("value"), depth, fills).first() for depth in (3, 6))
     assert short[3:] == ([None, 5, None], [0, 5, 0], [2, 5, 2], [1, 5, 1], [None, 5, 3])

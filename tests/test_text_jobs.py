@@ -10,7 +10,6 @@ from pyspark.ml.clustering import KMeansModel
 
 from platecast.plans.features.signals import inspection_lsa_means
 from platecast.plans.records.evidence import column_profile
-from platecast.plans.statements import with_definitions
 from platecast.plans.text import clusters, corpus, matrices, meaning
 from platecast.sources.tables import Tables
 from tests.support import job, leading_directions, stem_of, tfidf, words_of
@@ -57,7 +56,9 @@ def test_clean_texts(run, expected):
 
 @job(column_profile)
 def test_column_profile(run, expected):
-    stages = {"after": expected["evidence_union"], "before": expected["posts"].merge(expected["business_owners"], "left")}
+    stages = {
+        "after": expected["evidence_union"], "before": expected["posts"].merge(expected["business_owners"], "left")
+    }
     profile = run.by("stage", "column_name")
     assert len(profile) == 20
     for (stage, name), row in profile.iterrows():
@@ -101,7 +102,9 @@ def test_weighted_text_blocks(run, expected):
     assert list(rows.subject) == list(subjects)
     assert list(zip(rows.body_bytes, rows.body_stops)) == [(len(body.encode()), body.count(".")) for body in bodies]
 
-    in_subjects, in_bodies = ([Counter(w for w in words_of(t) if len(w) > 1) for t in part] for part in (subjects, bodies))
+    in_subjects, in_bodies = (
+        [Counter(w for w in words_of(t) if len(w) > 1) for t in part] for part in (subjects, bodies)
+    )
     terms = np.array(sorted(term for term, n in Counter(t for c in in_subjects for t in c).items() if n >= 50))
     assert len(terms) > 0
     for weights, row in zip(tfidf(in_subjects, terms), rows.itertuples()):
@@ -115,9 +118,13 @@ def test_weighted_text_blocks(run, expected):
 def test_a_saved_vocabulary_weighs_new_texts(run, expected, spark, table):
     post = expected["posts"].set_index("evidence_id").loc[run.table["evidence_id"][0].as_py()]
     new_texts = table("evidence_id string, text string", ("new", post.text.upper() + " unheardofword"), ("none", "?"))
-    weights = matrices.weigh_new_texts(new_texts, Tables(spark, expected.folder)["lexicon"], run.workspace.folder).toPandas()
+    weights = matrices.weigh_new_texts(
+        new_texts, Tables(spark, expected.folder)["lexicon"], run.workspace.folder
+    ).toPandas()
     assert set(weights.evidence_id) == {"new"}
-    assert dict(zip(weights.term, weights.weight)) == pytest.approx(run.by("evidence_id", "term").weight[post.name].to_dict())
+    assert dict(zip(weights.term, weights.weight)) == pytest.approx(
+        run.by("evidence_id", "term").weight[post.name].to_dict()
+    )
 
 
 @job(clusters.similar_reviews)
@@ -175,7 +182,9 @@ def test_review_map_is_classical_scaling(run, expected):
 
 @job(clusters.review_topic_model)
 def test_topics_differ_and_leave_out_names(run, expected):
-    holders = Counter(stem for words in expected.review_words(lower=False) for stem in {stem_of(w) for w in words if w == w.lower()})
+    holders = Counter(
+        stem for words in expected.review_words(lower=False) for stem in {stem_of(w) for w in words if w == w.lower()}
+    )
     rows = run.by("topic", "position")
     assert list(rows.index) == [(topic, position) for topic in range(5) for position in range(1, 21)]
     assert list(rows.doc_count) == [holders[stem] for stem in rows.stem]

@@ -91,7 +91,9 @@ def _posts(random, dirt: np.ndarray) -> tuple[list[dict], list[dict]]:
                 "user_id": None if number % 50 == 7 else f"u{0 if number % 3 == 1 else random.integers(45)}",
                 "date": _day(500 if number % 12 == 0 else random.integers(1500)).isoformat(),
                 "text": "Great food and good staff!" if number % 11 == 5 else text,
-                "stars": None if number % 30 == 4 else int(np.clip(random.normal(5.3 - 4 * dirt[restaurant], 0.9), 1, 5)),
+                "stars": None if number % 30 == 4 else int(
+                    np.clip(random.normal(5.3 - 4 * dirt[restaurant], 0.9), 1, 5)
+                ),
             }
         )
     for place, text in enumerate(ODD_TEXTS * 2):
@@ -103,7 +105,9 @@ def _posts(random, dirt: np.ndarray) -> tuple[list[dict], list[dict]]:
         post | {"review_id": f"{'aZé_'[n % 4]}{n}", "votes": votes[random.integers(4)], "type": "review"}
         for n, post in enumerate(posts[:2000])
     ]
-    tips = [post | {"tip_no": 7 * n, "likes": [None, 0, 3][n % 3], "type": "tip"} for n, post in enumerate(posts[2000:])]
+    tips = [
+        post | {"tip_no": 7 * n, "likes": [None, 0, 3][n % 3], "type": "tip"} for n, post in enumerate(posts[2000:])
+    ]
     return reviews + reviews[:30] + [reviews[3]] * 200, tips
 
 
@@ -163,7 +167,10 @@ def _listings(random, dirt: np.ndarray) -> dict[str, list[dict]]:
 
     businesses = [listing(f"b{n}", n, dirt[n]) for n in range(RESTAURANTS) if n != 11]
     businesses += [listing("b1-twin", 62, dirt[1] / 2), listing("elsewhere", 63, 0.5)]
-    crosswalk = [{"restaurant_id": _restaurant_id(n), f"external_id_{n % 2}": f"b{n}", "line_no": 2 * n} for n in range(RESTAURANTS)]
+    crosswalk = [
+        {"restaurant_id": _restaurant_id(n), f"external_id_{n % 2}": f"b{n}", "line_no": 2 * n}
+        for n in range(RESTAURANTS)
+    ]
     crosswalk[0]["external_id_3"] = "b1-twin"
     crosswalk[1] |= {"external_id_2": "b1-twin", "external_id_3": "b1-twin"}
     crosswalk[2]["external_id_2"] = "unlisted"
@@ -172,7 +179,9 @@ def _listings(random, dirt: np.ndarray) -> dict[str, list[dict]]:
     return {
         "businesses": businesses,
         "crosswalk": [*crosswalk, {"restaurant_id": "NOSLOTS", "line_no": 999}],
-        "checkins": [{"business_id": name, "checkin_info": counts[n % 4], "type": "checkin"} for n, name in enumerate(checked)],
+        "checkins": [
+            {"business_id": name, "checkin_info": counts[n % 4], "type": "checkin"} for n, name in enumerate(checked)
+        ],
     }
 
 
@@ -235,7 +244,10 @@ def _delivery() -> list[dict]:
         ("review", json.dumps(review) + "," + json.dumps(review)),
         ("review", f"[{json.dumps(review)}]"),
         ("review", "{'review_id': 'x', 'business_id': 'b2'}"),
-        *(("tip", line) for line in ("", "  ", "null", "7", "{}", ' {"business_id": "b1", "likes": 3, "stars": "n/a"} ')),
+        *(
+            ("tip", line)
+            for line in ("", "  ", "null", "7", "{}", ' {"business_id": "b1", "likes": 3, "stars": "n/a"} ')
+        ),
         ("user", '{"user_id": "u1", "average_stars": 4, "elite": [2009], "votes": {"useful": 9}}'),
         ("user", '{"user_id": "u1", "elite": ["soon"]}'),
         ("user", '{"user_id": "u1", "average_stars": "NaN"}'),
