@@ -18,7 +18,7 @@ from platecast.sources.storage import materialize
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The ``level``, ``label`` and ``log_prior`` of every class, and per ``term`` its ``log_shares`` in each of them."""
+    """The ``level``, ``label`` and ``log_prior`` of every class, and each ``term``'s ``log_shares`` in them."""
 
     classes: list[dict]
     terms: DataFrame

@@ -90,7 +90,7 @@ def violations_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of inspections, and the spread of each score, by stars, ambience, both of these, and category."""
     inspections = Tables(spark, data_dir)["inspections"]
     places = merged_listings(spark, data_dir).select("restaurant_id", "restaurant_stars", "ambience", "categories")
-    stars = F.coalesce(F.col("restaurant_stars").cast("decimal(5, 2)").cast("string"), F.lit(NO_LABEL))
+    stars = F.coalesce(F.format_number("restaurant_stars", 2), F.lit(NO_LABEL))
     ambience = F.coalesce("ambience", F.lit(NO_LABEL))
     factors = {
         "stars": F.array(stars),
