@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST_COUNT = 2**31 - 1
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, with null replaced by 0."""
@@ -38,7 +40,7 @@ def floor_at_zero(value: Column) -> Column:
 
 def as_count(prediction: Column) -> Column:
     """A prediction as a count: floored at 0 and rounded half to even."""
-    return F.rint(floor_at_zero(prediction)).cast("int")
+    return F.when(prediction > _LARGEST_COUNT, _LARGEST_COUNT).otherwise(F.rint(floor_at_zero(prediction)).cast("int"))
 
 
 def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column:

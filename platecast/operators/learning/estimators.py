@@ -90,7 +90,10 @@ class TargetModel:
         if is_classifier(estimator):
             classes = classes or distinct_levels(train, [target])[target]
             index = F.array_position(constant_array(classes, "int"), F.col(target)) - 1
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+            # A forest of exactly two classes holds on to the session, and cannot be sent to tasks once that has used
+            # an Observation. A third class that never occurs changes nothing else.
+            fewest = 3 if isinstance(_stages(estimator)[-1], classification.RandomForestClassifier) else 2
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), fewest)}}
             label = index.cast("double").alias(_LABEL, metadata=nominal)
         model = _wired(estimator).fit(train.select("*", _as_vector(train, features), label))
         return cls(model, classes if is_classifier(estimator) else None)

@@ -1,6 +1,6 @@
 """Scores of predictions, as aggregate expressions, so that any number of models is scored in one ``groupBy``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,17 @@ from platecast.operators.bounded import collect_at_most, small_table
 ERROR_WEIGHTS = (1, 2, 5)
 MAX_TRIALS = 1 << 16
 
+Mean = Callable[[Column], Column]
 
-def accuracy(predicted: str, actual: str) -> Column:
+
+def mean_with_repeats(repeats: str) -> Mean:
+    """The mean over rows that each stand for as many equal ones as a column says."""
+    return lambda value: F.sum(value * F.col(repeats)) / F.sum(repeats)
+
+
+def accuracy(predicted: str, actual: str, mean: Mean = F.avg) -> Column:
     """The share of predictions that equal the truth once they are floored at 0 and rounded half to even."""
-    return F.avg((as_count(F.col(predicted)) == F.col(actual)).cast("int"))
+    return mean((as_count(F.col(predicted)) == F.col(actual)).cast("int"))
 
 
 def mean_squared_error(predicted: Column | str, actual: str) -> Column:
@@ -32,17 +39,19 @@ def r_squared(predicted: str, actual: str) -> Column:
 
 
 def weighted_rmsle(
-    predicted: Sequence[Column], actual: Sequence[Column], weights: Sequence[float] | None = None
+    predicted: Sequence[Column], actual: Sequence[Column], weights: Sequence[float] | None = None, mean: Mean = F.avg
 ) -> Column:
     """The root mean squared log error of the weighted totals. Weights apply before the logarithm and default to 1."""
     weights = [1] * len(actual) if weights is None else weights
     error = F.log1p(weighted_sum(predicted, weights)) - F.log1p(weighted_sum(actual, weights))
-    return F.sqrt(F.avg(error * error))
+    return F.sqrt(mean(error * error))
 
 
-def count_error(predicted: Sequence[str], actual: Sequence[str], weights: Sequence[float] = ERROR_WEIGHTS) -> Column:
+def count_error(
+    predicted: Sequence[str], actual: Sequence[str], weights: Sequence[float] = ERROR_WEIGHTS, mean: Mean = F.avg
+) -> Column:
     """:func:`weighted_rmsle` of predictions turned into counts, as a submission would state them."""
-    return weighted_rmsle([as_count(F.col(name)) for name in predicted], [F.col(name) for name in actual], weights)
+    return weighted_rmsle([as_count(F.col(name)) for name in predicted], list(map(F.col, actual)), weights, mean)
 
 
 def scorecard(

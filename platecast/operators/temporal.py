@@ -71,14 +71,18 @@ def join_days(anchors: DataFrame, days: DataFrame, how: str = "inner", roles: Ro
     return skew_join(anchors, days, roles.anchor_day, how, spread_by=roles.anchor_id)
 
 
-def with_gap(anchors: DataFrame, roles: Roles = INSPECTIONS) -> DataFrame:
-    """Add ``gap_days``: the days since the entity's previous distinct anchor date, 0 for its first."""
+def gap_days(roles: Roles = INSPECTIONS) -> Column:
+    """On a table of anchor days: the days since the entity's previous one, 0 for its first."""
     previous = F.lag(roles.anchor_date).over(Window.partitionBy(roles.entity).orderBy(roles.anchor_date))
-    gap = or_zero(F.datediff(roles.anchor_date, previous)).alias("gap_days")
-    return join_days(anchors, anchor_days(anchors, roles).select(*roles.anchor_day, gap), roles=roles)
+    return or_zero(F.datediff(roles.anchor_date, previous)).alias("gap_days")
 
 
-def summarise_past(
+def with_gap(anchors: DataFrame, roles: Roles = INSPECTIONS) -> DataFrame:
+    """Add :func:`gap_days` to anchors; those of one day share it."""
+    return join_days(anchors, anchor_days(anchors, roles).select(*roles.anchor_day, gap_days(roles)), roles=roles)
+
+
+def summarise_days(
     anchors: DataFrame,
     evidence: DataFrame,
     span: Span,
@@ -86,10 +90,10 @@ def summarise_past(
     minima: Mapping[str, Column] | None = None,
     roles: Roles = INSPECTIONS,
 ) -> DataFrame:
-    """Add sums over each anchor's evidence in the span, without forming any anchor-evidence pair.
+    """The :func:`anchor_days` with sums over their evidence in the span, without forming any pair.
 
     Evidence is reduced to one row per entity and day before the shuffle, and running totals over those days do the
-    rest. Every anchor stays, with sums of 0 if it has no evidence. ``minima`` have no upper limit of age.
+    rest. Every day stays, with sums of 0 if it has no evidence. ``minima`` have no upper limit of age.
     """
     minima = minima or {}
     combiners = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(minima, F.min)}
@@ -102,7 +106,7 @@ def summarise_past(
     days = (
         measured.unionByName(asked, allowMissingColumns=True)
         .groupBy(*roles.anchor_day)
-        .agg(F.max("_asked").alias("_asked"), *(combine(name).alias(name) for name, combine in combiners.items()))
+        .agg(F.count("_asked").alias("n_anchors"), *(combine(name).alias(name) for name, combine in combiners.items()))
     )
     in_time = Window.partitionBy(roles.entity).orderBy("_day")
 
@@ -115,7 +119,15 @@ def summarise_past(
 
     columns = {name: in_span(name) for name in sums} | {name: running(F.min(name), span.min_age) for name in minima}
     summaries = days.withColumn("_day", F.unix_date(roles.anchor_date)).withColumns(columns)
-    return join_days(anchors, summaries.where("_asked").drop("_asked", "_day"), roles=roles)
+    return summaries.where("n_anchors > 0").drop("_day")
+
+
+def summarise_past(
+    anchors: DataFrame, evidence: DataFrame, span: Span, sums: Mapping[str, Column], roles: Roles = INSPECTIONS
+) -> DataFrame:
+    """Add the sums of :func:`summarise_days` to every anchor."""
+    days = summarise_days(anchors, evidence, span, sums, roles=roles)
+    return join_days(anchors, days.drop("n_anchors"), roles=roles)
 
 
 def summarise_future(
@@ -191,10 +203,20 @@ class Timeline:
         ``shown`` is :attr:`rows` after any joins and filters, which are cheaper before the pairing; ranks still count
         all evidence.
         """
-        position = F.col("timeline_position")
-        runs = summarise_past(anchors, self.rows, span, {"n_evidence": F.lit(1)}, {"_newest": position}, self.roles)
-        pairs = past_pairs(runs.where("n_evidence > 0"), self.rows if shown is None else shown, span, self.roles)
-        if keep_empty:
-            pairs = pairs.unionByName(runs.where("n_evidence = 0"), allowMissingColumns=True)
-        rank = (position - F.col("_newest")).cast("int")
+        runs = join_days(anchors, self._runs(anchors, span).drop("n_anchors"), roles=self.roles)
+        pairs = self._pairs(runs, self.rows if shown is None else shown, span)
+        empty = runs.where("n_evidence = 0").drop("_newest")
+        return pairs.unionByName(empty, allowMissingColumns=True) if keep_empty else pairs
+
+    def ranked_by_day(self, anchors: DataFrame, span: Span = LAST_YEAR) -> DataFrame:
+        """:meth:`ranked` for the :func:`anchor_days`."""
+        return self._pairs(self._runs(anchors, span), self.rows, span)
+
+    def _runs(self, anchors: DataFrame, span: Span) -> DataFrame:
+        start = {"_newest": F.col("timeline_position")}
+        return summarise_days(anchors, self.rows, span, {"n_evidence": F.lit(1)}, start, self.roles)
+
+    def _pairs(self, runs: DataFrame, rows: DataFrame, span: Span) -> DataFrame:
+        rank = (F.col("timeline_position") - F.col("_newest")).cast("int")
+        pairs = past_pairs(runs.where("n_evidence > 0"), rows, span, self.roles)
         return pairs.withColumn("recency_rank", rank).drop("_newest", "timeline_position")

@@ -2,7 +2,7 @@
 -- Uses: lookback_frame, author_tenure, text_polarity
 SELECT
     inspection_id, recency_rank, evidence_id, 1 - subjectivity AS objectivity,
-    ln(1 + 3 * useful + 2 * funny + cool) AS vote_score, activity, activity / (average_stars + 0.1) AS anger,
+    ln(1 + 3.0 * useful + 2.0 * funny + cool) AS vote_score, activity, activity / (average_stars + 0.1) AS anger,
     (1 - subjectivity) * activity AS trust
 FROM (
     SELECT

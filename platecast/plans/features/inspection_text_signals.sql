@@ -2,7 +2,7 @@
 -- Uses: lookback_frame, text_polarity, text_valence, topic_hits, posts
 SELECT
     inspection_id, recency_rank, evidence_id, polarity, subjectivity, neg, neu, pos, compound, n_bytes, hits,
-    ln(1 + age_days) AS log_age, ln(1 + useful) AS log_useful
+    ln(1 + age_days) AS log_age, ln(1.0 + useful) AS log_useful
 FROM lookback_frame
 JOIN text_polarity USING (evidence_id)
 JOIN text_valence USING (evidence_id)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import doubles, euclidean_length
+from platecast.functions.dates import calendar_parts
 from platecast.functions.numbers import ratio_or_zero
-from platecast.operators.joins import skew_join
 from platecast.operators.quantiles import exact_medians, fill_missing
 from platecast.operators.reshape import one_row_each
 from platecast.operators.scaling import Scale, fit_scales, with_rank_share
-from platecast.operators.temporal import LAST_YEAR, summarise_past
-from platecast.plans.history.inspections import INSPECTION_KEYS, with_gap_and_calendar
+from platecast.operators.temporal import INSPECTIONS, LAST_YEAR, gap_days, join_days, summarise_days
+from platecast.plans.history.inspections import INSPECTION_KEYS
 from platecast.plans.records.evidence import evidence
 from platecast.plans.records.restaurants import restaurant_profiles
 from platecast.sources.storage import materialize
@@ -24,19 +24,21 @@ FEATURES = (
 COORDINATES = ("latitude", "longitude")
 
 
-def with_lookback_features(tables: Tables, inspections: DataFrame) -> DataFrame:
-    """Add the log count and the mean stars, age and useful votes of the last year's evidence; means may be null."""
-    day = F.unix_date("evidence_date")
-    sums = {"n": F.lit(1), "rated": F.col("stars").isNotNull().cast("int"), "stars": F.col("stars"), "days": day}
-    summed = summarise_past(
-        inspections, evidence(tables, "stars", "useful"), LAST_YEAR, sums | {"useful": F.col("useful")}
-    )
-    return summed.select(
-        *inspections.columns,
-        F.log1p("n").alias("log_evidence"),
-        F.try_divide("stars", "rated").alias("mean_stars"),
-        F.try_divide(F.col("n") * F.unix_date("inspection_date") - F.col("days"), F.col("n")).alias("mean_age"),
-        F.try_divide("useful", "n").alias("mean_useful"),
+def lookback_features(tables: Tables, inspections: DataFrame) -> DataFrame:
+    """By restaurant and inspection day: the last year's log count, and its mean stars, age and useful votes or null."""
+    sums = {
+        "n": F.lit(1),
+        "rated": F.col("stars").isNotNull().cast("int"),
+        "stars": F.col("stars"),
+        "days": F.unix_date("evidence_date"),
+        "useful": F.col("useful"),
+    }
+    return summarise_days(inspections, evidence(tables, "stars", "useful"), LAST_YEAR, sums).selectExpr(
+        *INSPECTIONS.anchor_day,
+        "log1p(n) as log_evidence",
+        "try_divide(stars, rated) as mean_stars",
+        "try_divide(n * unix_date(inspection_date) - days, n) as mean_age",
+        "try_divide(useful, n) as mean_useful",
     )
 
 
@@ -49,9 +51,9 @@ def features_with_gaps(tables: Tables, inspections: DataFrame) -> DataFrame:
         F.log1p("checkins").alias("log_checkins"),
         *COORDINATES,
     )
-    dated = with_lookback_features(tables, with_gap_and_calendar(inspections))
-    placed = skew_join(dated, places, ["restaurant_id"], "left", spread_by="inspection_id")
-    return placed.select(*INSPECTION_KEYS, *SCORES, *FEATURES)
+    days = lookback_features(tables, inspections).select("*", gap_days()).join(places, "restaurant_id", "left")
+    dated = join_days(inspections, days).withColumns(calendar_parts(F.col("inspection_date")))
+    return dated.select(*INSPECTION_KEYS, *SCORES, *FEATURES)
 
 
 def feature_table(tables: Tables) -> DataFrame:

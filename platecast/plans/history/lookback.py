@@ -13,7 +13,7 @@ from platecast.operators.temporal import (
     anchor_days,
     join_days,
     past_pairs,
-    summarise_past,
+    summarise_days,
 )
 from platecast.plans.history.inspections import INSPECTION_KEYS
 from platecast.plans.records.evidence import evidence, stars_or_zero
@@ -25,7 +25,7 @@ RECENCY = ("age_days", "evidence_id")
 
 def ranked_by_day(tables: Tables, *columns: Column | str) -> DataFrame:
     """The ranked look-back evidence of each restaurant and inspection day, with the chosen evidence columns."""
-    return Timeline.of(evidence(tables, *columns)).ranked(anchor_days(tables["inspections"]))
+    return Timeline.of(evidence(tables, *columns)).ranked_by_day(tables["inspections"])
 
 
 def paired_by_day(tables: Tables, *columns: Column | str) -> DataFrame:
@@ -63,7 +63,7 @@ def lookback_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     inspections = tables["inspections"]
     daily = evidence(tables).groupBy("restaurant_id", "evidence_date").count()
-    days = summarise_past(anchor_days(inspections), daily, LAST_YEAR, {"recent": F.col("count")})
+    days = summarise_days(inspections, daily, LAST_YEAR, {"recent": F.col("count")})
     lost = F.max("recent").over(Window.partitionBy("restaurant_id")) == 0
     totals = daily.groupBy("restaurant_id").agg(F.sum("count").alias("n_evidence"))
     empty_days = days.withColumn("restaurant_lost", lost).where("recent = 0").join(totals, "restaurant_id", "left")

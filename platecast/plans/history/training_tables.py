@@ -16,6 +16,7 @@ from platecast.plans.history.inspections import by_split, first_of_each_day
 from platecast.plans.records import restaurants
 from platecast.plans.records.evidence import AUTHOR_COLUMNS, evidence, stars_or_zero, with_tenure
 from platecast.sources.exports import report, write_manifest
+from platecast.sources.listings import HOURS
 from platecast.sources.storage import materialize
 from platecast.sources.tables import SCORES, VOTES, Tables
 from platecast.sources.workspace import Workspace
@@ -91,8 +92,8 @@ def _evidence_with_authors(tables: Tables) -> DataFrame:
 
 
 def _restaurant_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    listed = restaurants.merged_listings(spark, data_dir)
+    listed = restaurants.merged_listings(spark, data_dir, hours=True)
     listed = fill_missing(listed, {"price_range": restaurants.median_price_range(listed)})
     attributes = (*restaurants.ATTRIBUTE_FLAGS, *restaurants.ATTRIBUTE_LABELS, "price_range")
-    chosen = listed.select("restaurant_id", "restaurant_stars", "city", "zipcode", *attributes, *restaurants.HOURS)
+    chosen = listed.select("restaurant_id", "restaurant_stars", "city", "zipcode", *attributes, *HOURS)
     return chosen.join(restaurants.restaurant_checkins(spark, data_dir), "restaurant_id", "full")

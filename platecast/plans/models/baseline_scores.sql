@@ -8,7 +8,7 @@ by_level AS (
     FROM tested
     GROUP BY predictor, level
 ), errors AS (
-    SELECT predictor, ln(1 + sum(rounded * [1, 2, 5][level])) - ln(1 + sum(actual * [1, 2, 5][level])) AS error
+    SELECT predictor, ln(1 + sum(rounded * [1.0, 2, 5][level])) - ln(1 + sum(actual * [1.0, 2, 5][level])) AS error
     FROM tested
     GROUP BY predictor, inspection_id
 )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, doubles
 from platecast.operators.bounded import distinct_levels, small_table
-from platecast.operators.joins import skew_join
 from platecast.operators.learning import metrics
 from platecast.operators.learning.estimators import TargetModel, forest, predict_all
 from platecast.operators.learning.validation import Trial, cross_validate, mean_and_deviation
@@ -15,8 +14,9 @@ from platecast.operators.parallel import in_parallel
 from platecast.operators.quantiles import exact_medians, fill_missing
 from platecast.operators.reshape import one_row_each
 from platecast.operators.splits import fold_of, is_held_out, train_and_test, with_turn
+from platecast.operators.temporal import join_days
 from platecast.plans.features.categorical import DATE_LEVELS, date_levels
-from platecast.plans.features.numeric import FEATURES, feature_table, with_lookback_features
+from platecast.plans.features.numeric import FEATURES, feature_table, lookback_features
 from platecast.plans.models.baselines import ACCURACIES, PREDICTED
 from platecast.plans.models.selection import best_design_features
 from platecast.plans.records.restaurants import listing_profiles
@@ -120,13 +120,12 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables, measures = Tables(spark, data_dir), [*ACCURACIES, "wrmsle"]
     addresses = listing_profiles(spark, data_dir).select("restaurant_id", "street", "zipcode")
-    inspections = with_lookback_features(tables, tables["inspections"]).withColumns(
-        {"held_out": is_held_out(), **date_levels()}
-    )
+    inspections = tables["inspections"].withColumns({"held_out": is_held_out(), **date_levels()})
+    days = lookback_features(tables, inspections).join(addresses, "restaurant_id", "left")
     card = metrics.scorecard(PREDICTED, SCORES, ["n", *measures])
     classifier = forest(minWeightFractionPerNode=_MIN_LEAF_SHARE)
 
-    with cached(skew_join(inspections, addresses, ["restaurant_id"], "left", spread_by="inspection_id")) as rows:
+    with cached(join_days(inspections, days)) as rows:
         rows = fill_missing(rows, exact_medians(rows, BASE_FEATURES), default=0.0)
         train, base = rows.where("not held_out"), doubles(BASE_FEATURES)
         classes = distinct_levels(train, SCORES)

@@ -22,7 +22,7 @@ from platecast.operators.learning.validation import Matches
 from platecast.operators.parallel import in_parallel
 from platecast.operators.profiles import ranges
 from platecast.operators.splits import is_held_out
-from platecast.operators.temporal import LAST_YEAR, UP_TO_THE_DAY, past_pairs, with_gap
+from platecast.operators.temporal import LAST_YEAR, past_pairs, with_gap
 from platecast.plans.history.lookback import rating_histories
 from platecast.plans.models.baselines import ACCURACIES, PREDICTED
 from platecast.plans.records.evidence import evidence
@@ -68,14 +68,14 @@ def bin_width_sweep(spark: SparkSession, data_dir: str, widths: Sequence[int] =
 def topic_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int] = TOPIC_DEPTHS) -> DataFrame:
     """How many of a text's highest cosines per topic a ridge classifier should see, ranked by held-out error.
 
-    Every text is paired with each later inspection, and the classifier also sees the text's age and the inspection's
-    gap; at depth 0 it sees only these.
+    Each look-back text is a row. The classifier also sees the text's age and the inspection's gap; at depth 0 it sees
+    only these.
     """
     tables, deepest = Tables(spark, data_dir), max(depths)
     space = hygiene_topics(tables)
     tops = materialize(space.top_similarities(space.lemma_words(texts(tables), tables["lexicon"]), deepest))
     inspections = with_gap(tables["inspections"]).withColumn("held_out", is_held_out())
-    pairs = past_pairs(inspections, tops.join(evidence(tables), "evidence_id"), UP_TO_THE_DAY)
+    pairs = past_pairs(inspections, tops.join(evidence(tables), "evidence_id"), LAST_YEAR)
     described = pairs.withColumn("features", F.concat(doubles(["age_days", "gap_days"]), "similarities"))
     places = 2 + np.arange(len(space.topics) * deepest).reshape(len(space.topics), deepest)
     inputs = {depth: [0, 1, *places[:, :depth].ravel()] for depth in depths}

@@ -5,37 +5,25 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import map_total
 from platecast.functions.dates import clock_hours
-from platecast.functions.records import STRICT_JSON, is_json_object, last_true_label, merged_flag, safe_name
+from platecast.functions.records import last_true_label, safe_name
 from platecast.functions.strings import postal_code, street
 from platecast.operators.quantiles import fill_missing
-from platecast.sources.tables import ID_SLOTS, Tables
-
-# The keys of a listing's attributes, by the kind of value that they hold, and the members of those that are objects.
-FLAG_KEYS = (
-    "Accepts Credit Cards", "BYOB", "By Appointment Only", "Caters", "Coat Check", "Corkage", "Delivery",
-    "Dogs Allowed", "Drive-Thru", "Good For Dancing", "Good For Groups", "Good For Kids", "Happy Hour", "Has TV",
-    "Open 24 Hours", "Order at Counter", "Outdoor Seating", "Take-out", "Takes Reservations", "Waiter Service",
-    "Wheelchair Accessible",
+from platecast.sources.listings import (
+    FLAG_KEYS,
+    FLAG_OBJECTS,
+    HOURS,
+    LABEL_OBJECTS,
+    WORD_KEYS,
+    with_attribute_leaves,
+    with_hour_leaves,
 )
-WORD_KEYS = ("Ages Allowed", "Alcohol", "Attire", "BYOB/Corkage", "Noise Level", "Smoking", "Wi-Fi")
-FLAG_OBJECTS = {
-    "Good For": ("breakfast", "brunch", "dessert", "dinner", "latenight", "lunch"),
-    "Dietary Restrictions": ("dairy-free", "gluten-free", "halal", "kosher", "soy-free", "vegan", "vegetarian"),
-    "Payment Types": ("amex", "cash_only", "discover", "mastercard", "visa"),
-}
-LABEL_OBJECTS = {
-    "Ambience": ("casual", "classy", "divey", "hipster", "intimate", "romantic", "touristy", "trendy", "upscale"),
-    "Music": ("background_music", "dj", "jukebox", "karaoke", "live", "video"),
-    "Parking": ("garage", "lot", "street", "valet", "validated"),
-}
-WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+from platecast.sources.tables import ID_SLOTS, Tables
 
 ATTRIBUTE_FLAGS = (
     *map(safe_name, FLAG_KEYS),
     *(safe_name(key, member) for key, members in FLAG_OBJECTS.items() for member in members),
 )
 ATTRIBUTE_LABELS = tuple(map(safe_name, (*LABEL_OBJECTS, *WORD_KEYS)))
-HOURS = {safe_name(day, end): (day, end) for day in WEEKDAYS for end in ("open", "close")}
 
 _MERGED_BY_MAXIMUM = (
     "name", "full_address", "city", "latitude", "longitude", "review_count", "open", "categories", "neighborhoods",
@@ -63,15 +51,14 @@ def restaurant_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkins.groupBy("restaurant_id").agg(F.sum(map_total("checkin_info")).alias("checkins"))
 
 
-def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile, attribute and opening-hour columns of each listed restaurant, from one aggregation.
+def merged_listings(spark: SparkSession, data_dir: str, hours: bool = False) -> DataFrame:
+    """The profile and attributes of each listed restaurant, and on request its ``hours``, from one aggregation.
 
     Callers select what they need, and Spark prunes the rest down to the scan. ``price_range`` still has its gaps.
     """
-    objects = {f"_{safe_name(key)}": _members(key, members) for key, members in (FLAG_OBJECTS | LABEL_OBJECTS).items()}
-    listings = _of_restaurants(spark, data_dir, "businesses").withColumns(objects)
-    merged = listings.groupBy("restaurant_id").agg(*_profile_columns(), *_attribute_columns(), *_hour_columns())
-    return _with_address_parts(merged)
+    listings = with_hour_leaves(with_attribute_leaves(_of_restaurants(spark, data_dir, "businesses")))
+    columns = [*_profile_columns(), *_attribute_columns(), *(_hour_columns() if hours else ())]
+    return _with_address_parts(listings.groupBy("restaurant_id").agg(*columns))
 
 
 def listing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +93,8 @@ def median_price_range(restaurants: DataFrame) -> float | None:
 
 def restaurant_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing times of each weekday as fractional hours, the latest over a restaurant's listings."""
-    return _of_restaurants(spark, data_dir, "businesses").groupBy("restaurant_id").agg(*_hour_columns())
+    listings = with_hour_leaves(_of_restaurants(spark, data_dir, "businesses"))
+    return listings.groupBy("restaurant_id").agg(*_hour_columns())
 
 
 def _of_restaurants(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -125,29 +113,16 @@ def _with_address_parts(profiles: DataFrame) -> DataFrame:
 
 
 def _hour_columns() -> list[Column]:
-    return [F.max(clock_hours(F.col("hours")[day][end])).alias(name) for name, (day, end) in HOURS.items()]
-
-
-def _members(key: str, members: tuple[str, ...]) -> Column:
-    text, schema = F.col("attributes")[key], ", ".join(f"`{member}` boolean" for member in members)
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT_JSON))
+    return [F.max(clock_hours(F.col(name))).alias(name) for name in HOURS]
 
 
 def _attribute_columns() -> list[Column]:
-    attributes = F.col("attributes")
-
-    def flags_of(key: str, members: tuple[str, ...]) -> dict[str, Column]:
-        return {member: F.col(f"_{safe_name(key)}")[member] for member in members}
-
-    flags = {safe_name(key): attributes[key] == "true" for key in FLAG_KEYS}
-    flags["good_for_kids"] = merged_flag(flags["good_for_kids"], attributes["Good for Kids"] == "true")
-    for key, members in FLAG_OBJECTS.items():
-        flags.update({safe_name(key, member): flag for member, flag in flags_of(key, members).items()})
-    labels = {safe_name(key): last_true_label(flags_of(key, members)) for key, members in LABEL_OBJECTS.items()}
-    labels.update({safe_name(key): attributes[key] for key in WORD_KEYS})
-    price = attributes["Price Range"]
+    labels = {
+        safe_name(key): last_true_label({member: F.col(safe_name(key, member)) for member in members})
+        for key, members in LABEL_OBJECTS.items()
+    }
     return [
-        *(F.bool_or(flag.eqNullSafe(True)).alias(name) for name, flag in flags.items()),
+        *(F.expr(f"bool_or({name} is true) as {name}") for name in ATTRIBUTE_FLAGS),
         *(F.max(label).alias(name) for name, label in labels.items()),
-        F.max(F.when(price.rlike(r"\A-?[0-9]+\z"), price.try_cast("int"))).alias("price_range"),
+        *(F.max(name).alias(name) for name in (*map(safe_name, WORD_KEYS), "price_range")),
     ]

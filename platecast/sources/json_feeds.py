@@ -10,6 +10,7 @@ from platecast.functions.records import STRICT_JSON, is_json_object, leaves
 from platecast.operators.ordering import with_position
 from platecast.operators.reshape import stack_labelled
 from platecast.sources.csv_files import place_in_file
+from platecast.sources.listings import with_attribute_leaves, with_hour_leaves
 from platecast.sources.tables import SCHEMAS
 
 
@@ -67,8 +68,13 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The good lines of :func:`parse_feed` as a flat table: ``line_no`` and one column per leaf field."""
-    return parsed.where("status = 'ok'").select("line_no", *leaves(F.col("record"), parsed.schema["record"].dataType))
+    """The good lines of :func:`parse_feed` as a flat table: ``line_no`` and one column per leaf field.
+
+    Lists and check-in counts stay whole. A listing also keeps its ``attributes`` map, for the keys that are not known.
+    """
+    fields = leaves(F.col("record"), parsed.schema["record"].dataType)
+    flat = parsed.where("status = 'ok'").select("line_no", *fields)
+    return with_hour_leaves(with_attribute_leaves(flat)).drop("hours") if "attributes" in flat.columns else flat
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Pretrained word vectors in their common text format."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import euclidean_length
@@ -13,37 +13,25 @@ def load_vector_text(workspace: Workspace, path: str) -> DataFrame:
     """Store a vector file, or a folder of its pieces, as table ``word_vectors``: ``word``, ``vector`` and ``norm``.
 
     One line holds the number of words and the dimension; each other holds a word and its numbers, separated by
-    single spaces. The file is checked against that header while it is written, and a table that fails the check is
-    never marked finished.
+    single spaces. The written table is checked against that header, and is never marked finished if it fails.
     """
-    fields = F.split(F.rtrim("value"), " ")
-    lines = workspace.spark.read.text(path).select(F.col("value").rlike(_HEADER).alias("is_header"), fields.alias("f"))
-    numbers = F.transform(F.slice("f", 2, F.size("f")), lambda number: number.try_cast("float"))
-    parsed = lines.select("is_header", F.get("f", 0).alias("word"), numbers.alias("vector"))
-
-    is_word, found = ~F.col("is_header"), Observation()
-    observed = parsed.observe(
-        found,
-        F.count_if("is_header").alias("headers"),
-        F.max(F.when(~is_word, F.col("word").try_cast("long"))).alias("declared_words"),
-        F.max(F.when(~is_word, F.get("vector", 0))).alias("declared_dimension"),
-        F.count_if(is_word).alias("words"),
-        F.min(F.when(is_word, F.size(F.array_compact("vector")))).alias("fewest_numbers"),
-        F.max(F.when(is_word, F.size("vector"))).alias("most_fields"),
-    )
-    vectors = observed.where(is_word).select("word", "vector", euclidean_length("vector").alias("norm"))
+    spark = workspace.spark
+    lines, is_header = spark.read.text(path), F.col("value").rlike(_HEADER)
+    headers = lines.where(is_header).take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{path} must have exactly one header line")
+    n_words, dimension = map(int, headers[0].value.split())
+
+    fields = lines.where(~is_header).select(F.split(F.rtrim("value"), " ", 2).alias("fields"))
+    numbers = F.split(F.get("fields", 1), " ").try_cast("array<float>")
+    vectors = fields.select(F.get("fields", 0).alias("word"), numbers.alias("vector"))
+    vectors = vectors.withColumn("norm", euclidean_length("vector"))
 
     def write_checked(target: str) -> None:
         vectors.write.parquet(target)
-        _check_against_header(path, **found.get)
+        is_whole = (F.size("vector") == dimension) & F.col("norm").isNotNull()
+        found, whole = spark.read.schema(vectors.schema).parquet(target).agg(F.count("*"), F.count_if(is_whole)).first()
+        if not found == whole == n_words:
+            raise ValueError(f"{path} declares {n_words} words of {dimension} numbers; {whole} of its {found} are such")
 
-    return workspace.spark.read.schema(vectors.schema).parquet(workspace.write("word_vectors", write_checked))
-
-
-def _check_against_header(path, headers, declared_words, declared_dimension, words, fewest_numbers, most_fields):
-    if headers != 1:
-        raise ValueError(f"{path} has {headers} header lines instead of one")
-    if words != declared_words:
-        raise ValueError(f"{path} declares {declared_words} words but holds {words}")
-    if words and not fewest_numbers == most_fields == declared_dimension:
-        raise ValueError(f"{path} declares dimension {declared_dimension:.0f}, but not every word has as many numbers")
+    return spark.read.schema(vectors.schema).parquet(workspace.write("word_vectors", write_checked))

@@ -65,6 +65,7 @@ def test_every_line_gets_its_status_and_fields(_, run, expected):
 @job(ingest_json_drop, data="town")
 def test_feeds_are_stored_flat_and_rejects_verbatim(run, expected):
     assert {"votes_useful", "compliments_writer", "elite"} < set(run.workspace.load("reviewers").columns)
+    assert {("parking_lot", "boolean"), ("monday_open", "string")} < set(run.workspace.load("businesses").dtypes)
     assert dict(run.workspace.load("checkins").dtypes)["checkin_info"] == "map<string,bigint>"
     quarantined = {(row.raw_line, row.status) for row in run.workspace.load("quarantine").collect()}
     assert quarantined == {(line["raw_line"], status) for line, status, _ in parsed_lines(expected) if status != "ok"}

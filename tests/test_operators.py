@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import MinMaxScaler, VarianceThresholdSelector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from platecast.operators import joins, ordering, profiles, reshape
@@ -14,7 +15,7 @@ from platecast.operators.batches import map_sparse
 from platecast.operators.learning import classifiers, learners
 from platecast.operators.learning.blending import apply_blends, fit_blends
 from platecast.operators.learning.cluster_tree import ClusterTree
-from platecast.operators.learning.estimators import TargetModel
+from platecast.operators.learning.estimators import TargetModel, forest
 from platecast.operators.learning.linear import least_squares
 from platecast.operators.learning.lsa import LatentSpace, sparse_principal_components
 from platecast.operators.learning.moments import Moments
@@ -112,6 +113,14 @@ def test_any_mllib_classifier_predicts_target_values(table):
     assert set(predicted.select("y", "predicted_1").collect()) == {(70, 70.0), (3, 3.0)}
 
 
+def test_two_class_forests_predict_in_a_session_that_has_observed(spark):
+    session, observation = spark.newSession(), Observation()
+    rows = session.range(0, 20, 1, 1).selectExpr("array(double(id % 2)) as features", "int(id % 2 * 5) as y")
+    rows.observe(observation, F.count("*")).collect()
+    predicted = TargetModel.fit(forest(), rows, "y").predict(rows, "predicted")
+    assert set(predicted.select("y", "predicted").collect()) == {(0, 0.0), (5, 5.0)}
+
+
 def test_pipelines_are_wired_stage_to_stage(table):
     rows = table("features array<double>, y int", *(([7.0, 100.0 * n], 3 * n + 1) for n in range(9))).coalesce(1)
     pipeline = Pipeline(stages=[VarianceThresholdSelector(), MinMaxScaler(), LinearRegression()])
