@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import unit_length
+from platecast.operators.bounded import collect_at_most
 from platecast.operators.joins import skew_join, table_for_tasks
 from platecast.operators.ordering import with_position
 from platecast.sources.storage import materialize
@@ -19,22 +20,32 @@ from platecast.sources.storage import materialize
 # What a row of the matrix can say about its terms, as parallel arrays in vocabulary order.
 ROW_FIELDS = {"terms": "string", "indices": "int", "counts": "int", "values": "double"}
 
+_MAX_COMMON_WORDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Ngrams:
-    """Terms are runs of 1 to ``longest`` consecutive words, after dropping the words with under ``min_letters``."""
+    """Terms are runs of 1 to ``longest`` consecutive words, after dropping the words with under ``min_letters``.
+
+    If ``only`` lists words, a run that holds any other word is no term.
+    """
 
     longest: int = 1
     min_letters: int = 2
+    only: tuple[str, ...] | None = None
 
     def occurrences(self, lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """For a batch of word lists, the row and the text of every occurrence of a term."""
         long_enough = pc.utf8_length(lists.flatten()).to_numpy() >= self.min_letters
         words = lists.flatten().filter(long_enough)
         rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))[long_enough]
+        stretches = rows
+        if self.only is not None:
+            allowed = np.asarray(pc.is_in(words, pa.array(self.only, words.type)))
+            words, rows, stretches = words.filter(allowed), rows[allowed], (rows + np.cumsum(~allowed))[allowed]
         owners, terms = [rows], [words]
         for extra in range(1, self.longest):
-            starts = np.flatnonzero(rows[:-extra] == rows[extra:])
+            starts = np.flatnonzero(stretches[:-extra] == stretches[extra:])
             owners.append(rows[starts])
             parts = (words.take(starts + step) for step in range(extra + 1))
             terms.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
@@ -68,23 +79,18 @@ class Pruning:
 
 
 def fit_vocabulary(documents: DataFrame, ngrams: Ngrams, pruning: Pruning) -> DataFrame:
-    """Count the terms of documents with ``words``, each batch before the shuffle, and :func:`prune` them."""
+    """Count the terms of documents with ``words``, and :func:`prune` them."""
+    return prune(*_count_terms(documents, ngrams, pruning.min_docs), pruning)
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, terms = ngrams.occurrences(batch["words"])
-            encoded = terms.dictionary_encode()
-            codes = encoded.indices.to_numpy().astype(np.int64)
-            pairs, _ = np.unique(codes * len(batch) + rows, return_counts=True)
-            counts = {"doc_count": np.bincount(pairs // len(batch)), "total_count": np.bincount(codes)}
-            yield pa.record_batch({"term": encoded.dictionary, **counts})
-            # The empty term is in every document, and so counts them.
-            yield pa.record_batch({"term": pa.array([""], terms.type), **dict.fromkeys(counts, [len(batch)])})
 
-    partial = documents.select("words").mapInArrow(count_batches, "term string, doc_count bigint, total_count bigint")
-    summed = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("doc_count", "total_count")))
-    counted = materialize(summed.where(F.col("doc_count") >= pruning.min_docs))
-    return prune(counted.where("term != ''"), counted.agg(F.max("doc_count")).first()[0] or 0, pruning)
+def of_common_words(documents: DataFrame, ngrams: Ngrams, pruning: Pruning) -> Ngrams:
+    """The same rule for only the words that enough documents hold, which gives the same vocabulary.
+
+    No n-gram is in more documents than its words. Under a high ``min_share``, nearly all n-grams are then never formed.
+    """
+    counted, n_docs = _count_terms(documents, replace(ngrams, longest=1), pruning.min_docs)
+    common = counted.where(F.col("doc_count") >= pruning.doc_bounds(n_docs)[0])
+    return replace(ngrams, only=tuple(row.term for row in collect_at_most(common, _MAX_COMMON_WORDS, "common words")))
 
 
 def prune(counted: DataFrame, n_docs: int, pruning: Pruning) -> DataFrame:
@@ -141,6 +147,26 @@ def term_entries(rows: DataFrame, **names: str) -> DataFrame:
     return rows.select(*rows.drop(*names).columns, F.inline(entries))
 
 
+def _count_terms(documents: DataFrame, ngrams: Ngrams, min_docs: int) -> tuple[DataFrame, int]:
+    """The stored counts of the terms, and the number of documents. Each batch is counted before the shuffle."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, terms = ngrams.occurrences(batch["words"])
+            encoded = terms.dictionary_encode()
+            codes = encoded.indices.to_numpy().astype(np.int64)
+            pairs, _ = np.unique(codes * len(batch) + rows, return_counts=True)
+            counts = {"doc_count": np.bincount(pairs // len(batch)), "total_count": np.bincount(codes)}
+            yield pa.record_batch({"term": encoded.dictionary, **counts})
+            # The empty term is in every document, and so counts them.
+            yield pa.record_batch({"term": pa.array([""], terms.type), **dict.fromkeys(counts, [len(batch)])})
+
+    partial = documents.select("words").mapInArrow(count_batches, "term string, doc_count bigint, total_count bigint")
+    summed = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("doc_count", "total_count")))
+    counted = materialize(summed.where(F.col("doc_count") >= min_docs))
+    return counted.where("term != ''"), counted.agg(F.max("doc_count")).first()[0] or 0
+
+
 def _joined_rows(documents: DataFrame, vocabulary: DataFrame, ngrams: Ngrams, sublinear: bool) -> DataFrame:
     keys = documents.drop("words").columns
     occurrences = documents.select(*keys, F.explode_outer(ngrams.column()).alias("term"))

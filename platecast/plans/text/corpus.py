@@ -12,7 +12,9 @@ from platecast.sources.tables import Tables
 
 def all_texts(tables: Tables) -> DataFrame:
     """``evidence_id`` and ``text`` of every distinct review and tip, partitioned by id for the work that follows."""
-    return delivered_posts(tables).select("evidence_id", "text").dropDuplicates(["evidence_id"])
+    # Ids are never null. Saying so gives all users in one plan the same filter, and hence one shared shuffle.
+    identified = delivered_posts(tables).where(F.col("evidence_id").isNotNull())
+    return identified.select("evidence_id", "text").dropDuplicates(["evidence_id"])
 
 
 def texts(tables: Tables) -> DataFrame:

@@ -86,9 +86,10 @@ def ngram_rows(lemmas: DataFrame, vocabulary: DataFrame, fields: Sequence[str] =
     return term_rows(_lemma_lists(lemmas), vocabulary, NGRAMS, fields, sublinear=True)
 
 
-def word_vocabulary(tables: Tables) -> DataFrame:
-    """The pruned vocabulary of single words, not lemmatised."""
-    return fit_vocabulary(content_words(texts(tables), tables["lexicon"]), WORDS, WORD_PRUNING)
+def words_and_vocabulary(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The stored ``words`` of every text, neither stop words nor lemmatised, and their pruned vocabulary."""
+    documents = materialize(content_words(texts(tables), tables["lexicon"]))
+    return documents, fit_vocabulary(documents, WORDS, WORD_PRUNING)
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +118,14 @@ def bag_of_words(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """How often each vocabulary word occurs in each text. Writes ``word_vocabulary`` and ``word_counts``."""
     tables = Tables(spark, data_dir)
     workspace = tables.workspace("bag_of_words", out_dir)
-    workspace.stage("word_vocabulary", lambda: word_vocabulary(tables))
-    return workspace.stage("word_counts", lambda: count_new_texts(texts(tables), tables["lexicon"], workspace.folder))
+    documents, vocabulary = words_and_vocabulary(tables)
+    return workspace.save("word_counts", _counts(documents, workspace.save("word_vocabulary", vocabulary)))
 
 
 def count_new_texts(new_texts: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
     """Word counts of any ``evidence_id`` and ``text`` rows under the vocabulary saved in ``out_dir``."""
     vocabulary = Workspace(new_texts.sparkSession, out_dir).load("word_vocabulary")
-    rows = term_rows(content_words(new_texts, lexicon), vocabulary, WORDS, ["terms", "indices", "counts"])
-    return term_entries(rows, terms="word", indices="word_index", counts="n")
+    return _counts(content_words(new_texts, lexicon), vocabulary)
 
 
 def text_lsa(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -170,6 +170,11 @@ def weighted_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _counts(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    rows = term_rows(documents, vocabulary, WORDS, ["terms", "indices", "counts"])
+    return term_entries(rows, terms="word", indices="word_index", counts="n")
+
+
 def _lemma_lists(lemmas: DataFrame) -> DataFrame:
     return lemmas.select("evidence_id", F.split("lemma_text", " ").alias("words"))
 
