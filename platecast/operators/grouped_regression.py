@@ -1,5 +1,6 @@
 """A separate two-variable regression for every group, from one aggregation."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from platecast.operators.reshape import one_row_each
 
+# The predictors are u and v, and the target is y.
+_PRODUCTS = ("uu", "uv", "vv", "uy", "vy", "yy")
+
 
 def planes_by_group(
     frame: DataFrame, group: str, predictors: tuple[str, str], targets: Mapping[object, str], weight: str
@@ -17,27 +21,16 @@ def planes_by_group(
     decimals, so that a group whose points lie on one line is recognised without a tolerance; its fit is null.
     ``r2`` is also null for a constant target.
     """
-    u, v = predictors
-
-    def total(*factors: str) -> Column:
-        product = F.lit(1).cast("long")
-        for factor in factors:
-            product = product * F.col(factor)
-        return F.sum(F.col(weight).cast("decimal(18, 0)") * product)
+    by_target = one_row_each("target", list(targets), y=list(targets.values()))
+    points = frame.select(group, weight, *predictors, by_target).toDF(group, "weight", "u", "v", "target", "y")
 
-    per_target = {"y": (), "uy": (u,), "vy": (v,)}
-    sums = frame.groupBy(group).agg(
-        total().alias("n"),
-        *(total(*(dict(u=u, v=v)[letter] for letter in name)).alias(name) for name in ("u", "v", "uu", "uv", "vv")),
-        *(F.array(*(total(y, *others) for y in targets.values())).alias(name) for name, others in per_target.items()),
-        F.array(*(total(y, y) for y in targets.values())).alias("yy"),
-    )
-    unpacked = {name: [F.col(name)[place] for place in range(len(targets))] for name in (*per_target, "yy")}
-    rows = sums.select(group, "n", "u", "v", "uu", "uv", "vv", one_row_each("target", list(targets), **unpacked))
+    def weighted_sum(factors: str) -> Column:
+        """For ``"uy"``, the weighted sum of u times y."""
+        product = math.prod(map(F.col, factors), start=F.lit(1).cast("long"))
+        return F.sum(F.col("weight").cast("decimal(18, 0)") * product).alias(factors or "n")
 
-    centred = rows.withColumns(
-        {ab: F.col("n") * F.col(ab) - F.col(ab[0]) * F.col(ab[1]) for ab in ("uu", "uv", "vv", "uy", "vy", "yy")}
-    )
+    rows = points.groupBy(group, "target").agg(*map(weighted_sum, ("", "u", "v", "y", *_PRODUCTS)))
+    centred = rows.withColumns({ab: F.col("n") * F.col(ab) - F.col(ab[0]) * F.col(ab[1]) for ab in _PRODUCTS})
     determinant = _minor("uu", "vv", "uv", "uv")
     fitted = centred.withColumns(
         {

@@ -1,19 +1,21 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platecast.operators.bounded import small_table
 
 LOOKUP_BROADCAST_BYTES = 64 << 20
 
+# Beyond this size, hot keys are looked for in a share of the rows.
 _COUNTED_IN_FULL_BYTES = 1 << 30
 _PROBED_SHARE = 0.01
 _UNKNOWN_BYTES = 2**63 - 1
+
+# How much of its source one partition of ``spread`` should get.
 _SMALLEST_SHARE_BYTES = 64 << 10
 _LARGEST_SHARE_BYTES = 16 << 20
 
@@ -30,7 +32,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would size the partitions by the bytes shuffled, which says nothing about that work.
     """
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, source_bytes(frame)
-    most = max(cores, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most = max(cores, _shuffle_partitions(frame))
     wanted = max(min(cores, size // _SMALLEST_SHARE_BYTES), size // _LARGEST_SHARE_BYTES)
     return frame.repartition(min(max(wanted, 1), most), *keys)
 
@@ -48,53 +50,44 @@ def table_for_tasks(table: DataFrame) -> pa.Table | None:
 
 
 def skew_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Column | str
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    spread_other_by: str | None = None,
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``keys``, spreading the hot keys of ``facts`` over many tasks.
 
     A hot key is cut into slices in proportion to its rows. Each fact goes to the slice given by the hash of its
     ``spread_by`` value, which a retried task repeats exactly, and only that key's rows of ``other`` are copied to
-    every slice. Inputs within Spark's broadcast threshold need none of this, nor do the micro-batches of a stream.
+    every slice. With ``spread_other_by``, an inner join does the same for the hot keys of ``other``.
+
+    Finding the hot keys takes a pass over the key columns; ``count_on`` may name a cheaper frame whose keys are
+    distributed like those of ``facts``. Inputs within Spark's broadcast threshold need none of this, nor do the
+    micro-batches of a stream.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in (("inner",) if spread_other_by else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
-    keys, spark = list(keys), facts.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    keys = list(keys)
+    threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if source_bytes(other) <= threshold:
         return facts.join(F.broadcast(other), keys, how)
     if facts.isStreaming or source_bytes(facts) <= threshold:
         return facts.join(other, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = _hot_keys(facts, key_hash, spread_by)
-    if not hot_keys:
-        return facts.join(other, keys, how)
-    hot = F.broadcast(small_table(spark, hot_keys, "_hot_key bigint, _slices int"))
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(side: DataFrame, choice: Column) -> DataFrame:
-        marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_slice", choice).drop("_hot_key", "_slices")
-
-    left = sliced(facts, F.pmod(F.hash(spread_by, F.lit("slice")), slices))
-    right = sliced(other, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
-
-
-def _hot_keys(facts: DataFrame, key_hash: Column, spread_by: Column | str) -> list[tuple[int, int]]:
-    """The keys that would fill over a quarter of a shuffle partition, each with the number of slices it needs.
-
-    By that definition there are at most four per partition, whatever the size of the data. In a large table they
-    show in a small share of the rows. That share is chosen by a filter, which unlike ``sample`` reaches the scan and so
-    also shrinks every shuffle on the way.
-    """
-    if _COUNTED_IN_FULL_BYTES < source_bytes(facts) < _UNKNOWN_BYTES:
-        facts = facts.where(F.hash(spread_by, F.lit("probe")).between(0, int(_PROBED_SHARE * 2**32)))
-    quarters = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.select(key_hash.alias("key")).rollup("key").agg(F.count("*").alias("n"))
-    largest = counts.orderBy(F.desc("n")).limit(quarters + 1).collect()
-    slices = [(row.key, math.ceil(quarters * row.n / largest[0].n)) for row in largest if row.key is not None]
-    return [(key, count) for key, count in slices if count > 1]
+    hot_facts = _hot_keys(facts if count_on is None else count_on, key_hash, spread_by)
+    hot_others = _hot_keys(other, key_hash, spread_other_by) if spread_other_by else []
+    if hot_facts:
+        facts, other = _salted(facts, other, key_hash, hot_facts, spread_by, "_slice")
+        keys.append("_slice")
+    if hot_others:
+        other, facts = _salted(other, facts, key_hash, hot_others, spread_other_by, "_other_slice")
+        keys.append("_other_slice")
+    return facts.join(other, keys, how).drop("_slice", "_other_slice")
 
 
 def expand_aliases(frame: DataFrame, column: str, aliases: DataFrame, *, spread_by: str) -> DataFrame:
@@ -110,3 +103,37 @@ def once_per_value(frame: DataFrame, column: str, results: dict[str, Column], *,
     """Add costly expressions of one column, evaluating them once per distinct value. Null gives nulls."""
     values = frame.select(column).dropna().distinct().withColumns(results)
     return skew_join(frame, values, [column], "left", spread_by=spread_by)
+
+
+def _hot_keys(frame: DataFrame, key_hash: Column, spread_by: str) -> list[Row]:
+    """The keys that would fill over a quarter of a shuffle partition, each with the number of slices it needs.
+
+    By that definition there are at most four per partition, whatever the size of the data. In a large table they
+    show in a small share of the rows. That share is chosen by a filter, which unlike ``sample`` reaches the scan and so
+    also shrinks every shuffle on the way.
+    """
+    if _COUNTED_IN_FULL_BYTES < source_bytes(frame) < _UNKNOWN_BYTES:
+        frame = frame.where(F.hash(spread_by, F.lit("probe")).between(0, int(_PROBED_SHARE * 2**32)))
+    quarters = 4 * _shuffle_partitions(frame)
+    counts = frame.groupBy(key_hash).agg(F.count("*").alias("n"))
+    slices = F.ceil(quarters * F.col("n") / counts.agg(F.sum("n")).scalar())
+    return counts.withColumn("n", slices).where("n > 1").collect()
+
+
+def _salted(
+    divided: DataFrame, copied: DataFrame, key_hash: Column, hot_keys: list[Row], spread_by: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a slice number as column ``name``: one for each row of ``divided``, all for ``copied``."""
+    hot = F.broadcast(small_table(divided.sparkSession, hot_keys, "_hot_key bigint, _slices int"))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn(name, number).drop("_hot_key", "_slices")
+
+    own, every = F.pmod(F.hash(spread_by, F.lit(name)), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    return with_slice(divided, own), with_slice(copied, every)
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

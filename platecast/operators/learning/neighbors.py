@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from platecast.operators.batches import dense
 from platecast.operators.learning.tiles import TILE_ROWS, nearest_in_blocks
 from platecast.operators.ordering import top_per_group
+from platecast.operators.splits import SEED
 from platecast.sources.storage import materialize
 
 _MAX_DEPTH = 16
@@ -24,8 +25,10 @@ def nearest_neighbors(queries: DataFrame, known: DataFrame, k: int, cell_rows: i
     can be, and then only the other cells within that reach. Of identical known rows, ``k`` stand for all.
     """
     distinct = materialize(top_per_group(known, ["features"], ["id"], k).select("id", "features"))
-    depth = min(math.ceil(math.log2(max(distinct.count() / cell_rows, 1))), _MAX_DEPTH)
-    sample = distinct.orderBy(F.xxhash64("id")).limit(_SAMPLE_PER_CELL << depth).select("features")
+    n_known = max(distinct.count(), 1)
+    depth = min(math.ceil(math.log2(max(n_known / cell_rows, 1))), _MAX_DEPTH)
+    # The sample only balances the cells; the neighbours do not depend on it.
+    sample = distinct.select("features").sample(min((_SAMPLE_PER_CELL << depth) / n_known, 1.0), SEED)
     cells = _Cells.fit(dense(sample.toArrow()["features"]), depth)
     candidates = distinct.withColumns({"is_query": F.lit(False), "block": cells.own("features")})
 

@@ -156,8 +156,7 @@ def past_pairs(anchors: DataFrame, evidence: DataFrame, span: Span, roles: Roles
         anchors = anchors.withColumn("_bucket", F.explode(buckets))
         evidence = evidence.withColumn("_bucket", F.floor(F.unix_date(roles.evidence_date) / width))
         keys.append("_bucket")
-    identity = roles.evidence_id if roles.evidence_id in evidence.columns else roles.evidence_date
-    pairs = skew_join(evidence, anchors, keys, spread_by=identity).drop("_bucket")
+    pairs = _pair_up(evidence, anchors, keys, roles).drop("_bucket")
     return pairs.withColumn("age_days", roles.age).where(span.holds(F.col("age_days")))
 
 
@@ -169,7 +168,7 @@ def masked_pairs(anchors: DataFrame, evidence: DataFrame, roles: Roles = INSPECT
     evidence_columns = [name for name in evidence.columns if name != roles.entity]
     visible = F.coalesce(roles.age >= 0, F.lit(True))
     blanked = {name: F.when(visible, F.col(name)) for name in evidence_columns}
-    pairs = skew_join(evidence, anchors, [roles.entity], spread_by=roles.evidence_id)
+    pairs = _pair_up(evidence, anchors, [roles.entity], roles)
     pairs = pairs.withColumns({**blanked, "age_days": F.when(visible, roles.age)})
     written_about = evidence.select(roles.entity).distinct()
     alone = skew_join(anchors, written_about, [roles.entity], "left_anti", spread_by=roles.anchor_id)
@@ -220,3 +219,10 @@ class Timeline:
         rank = (F.col("timeline_position") - F.col("_newest")).cast("int")
         pairs = past_pairs(runs.where("n_evidence > 0"), rows, span, self.roles)
         return pairs.withColumn("recency_rank", rank).drop("_newest", "timeline_position")
+
+
+def _pair_up(evidence: DataFrame, anchors: DataFrame, keys: list[str], roles: Roles) -> DataFrame:
+    """An entity may be busy on either side. A side without ids has been reduced to days already."""
+    piece = roles.evidence_id if roles.evidence_id in evidence.columns else roles.evidence_date
+    anchor = roles.anchor_id if roles.anchor_id in anchors.columns else None
+    return skew_join(evidence, anchors, keys, spread_by=piece, spread_other_by=anchor)

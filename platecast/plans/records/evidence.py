@@ -36,24 +36,27 @@ def tips_as_posts(tips: DataFrame) -> DataFrame:
 
 def delivered_posts(tables: Tables) -> DataFrame:
     """All reviews and tips as they were delivered, repeats included."""
-    return reviews_as_posts(tables["reviews"]).unionByName(tips_as_posts(tables["tips"]))
+    return stack(_posts_by_kind(tables, REVIEWS_AND_TIPS).values())
 
 
-def posts(tables: Tables, *columns: Column | str, kinds: tuple[str, ...] = REVIEWS_AND_TIPS) -> DataFrame:
-    """``evidence_id`` and the chosen columns of every distinct review and every tip, whatever business it is about.
-
-    The columns are chosen before repeated reviews are dropped, so nothing else is read or shuffled, and copies
-    collapse before the shuffle.
-    """
-    chosen = reviews_as_posts(tables["reviews"]).select("evidence_id", *columns).distinct()
-    if "tip" in kinds:
-        chosen = chosen.unionByName(tips_as_posts(tables["tips"]).select("evidence_id", *columns))
-    return chosen
+def posts(tables: Tables, *columns: Column | str) -> DataFrame:
+    """``evidence_id`` and the chosen columns of every distinct review and every tip, whatever business it is about."""
+    return _distinct_posts(_posts_by_kind(tables, REVIEWS_AND_TIPS), columns)
 
 
-def evidence(tables: Tables, *columns: Column | str, kinds: tuple[str, ...] = REVIEWS_AND_TIPS) -> DataFrame:
+def evidence(
+    tables: Tables, *columns: Column | str, kinds: tuple[str, ...] = REVIEWS_AND_TIPS, keep_unmapped: bool = False
+) -> DataFrame:
     """The :func:`posts` about the city's restaurants, with ``restaurant_id`` and ``evidence_date``."""
-    return _with_restaurant(tables, posts(tables, "business_id", "evidence_date", *columns, kinds=kinds), "inner")
+    delivered = _posts_by_kind(tables, kinds)
+    return skew_join(
+        _distinct_posts(delivered, ("business_id", "evidence_date", *columns)),
+        resolve_business_ids(tables.spark, tables.folder).drop("n_restaurants"),
+        ["business_id"],
+        "left" if keep_unmapped else "inner",
+        spread_by="evidence_id",
+        count_on=stack(delivered.values()),
+    ).drop("business_id")
 
 
 def evidence_with_text(tables: Tables, kinds: tuple[str, ...] = REVIEWS_AND_TIPS) -> DataFrame:
@@ -69,13 +72,13 @@ def stars_or_zero() -> Column:
 
 def with_authors(tables: Tables, rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Add the :data:`AUTHOR_COLUMNS`, ``signup_date`` and any further author columns to evidence with ``user_id``."""
-    return _join_authors(rows, _authors(tables, *columns))
+    return _join_authors(tables, rows, _authors(tables, *columns))
 
 
 def with_tenure(tables: Tables, rows: DataFrame, *columns: Column | str) -> DataFrame:
     """:func:`with_authors` plus ``tenure_days`` and ``repaired``; ``rows`` must be all evidence."""
     first_posts = rows.groupBy("user_id").agg(F.min("evidence_date").alias("_first_post"))
-    joined = _join_authors(rows, _authors(tables, *columns).join(first_posts, "user_id"))
+    joined = _join_authors(tables, rows, _authors(tables, *columns).join(first_posts, "user_id"))
     repaired = F.coalesce(F.col("signup_date") > F.col("evidence_date"), F.lit(False))
     since = F.when(repaired, F.col("_first_post")).otherwise(F.col("signup_date"))
     tenured = joined.withColumns({"tenure_days": F.datediff("evidence_date", since), "repaired": repaired})
@@ -127,15 +130,20 @@ def author_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, filled values and estimated distinct values of each evidence column, before and after id mapping."""
-    tables = Tables(spark, data_dir)
-    everything = posts(tables, "business_id", "evidence_date", "kind", "user_id", "stars", "text", *VOTES)
-    mapped = _with_restaurant(tables, everything, "left").select(*EVIDENCE_COLUMNS)
+    everything = evidence(Tables(spark, data_dir), "kind", "user_id", "stars", "text", *VOTES, keep_unmapped=True)
+    mapped = everything.select(*EVIDENCE_COLUMNS)
     return profile_columns(mapped, {"before": F.lit(True), "after": F.col("restaurant_id").isNotNull()})
 
 
-def _with_restaurant(tables: Tables, rows: DataFrame, how: str) -> DataFrame:
-    owners = resolve_business_ids(tables.spark, tables.folder).drop("n_restaurants")
-    return skew_join(rows, owners, ["business_id"], how, spread_by="evidence_id").drop("business_id")
+def _posts_by_kind(tables: Tables, kinds: tuple[str, ...]) -> dict[str, DataFrame]:
+    readers = {"review": lambda: reviews_as_posts(tables["reviews"]), "tip": lambda: tips_as_posts(tables["tips"])}
+    return {kind: readers[kind]() for kind in kinds}
+
+
+def _distinct_posts(delivered: dict[str, DataFrame], columns: tuple[Column | str, ...]) -> DataFrame:
+    """Only reviews repeat. Columns are chosen first, so no others are read; copies collapse before the shuffle."""
+    chosen = {kind: rows.select("evidence_id", *columns) for kind, rows in delivered.items()}
+    return stack(rows.distinct() if kind == "review" else rows for kind, rows in chosen.items())
 
 
 def _authors(tables: Tables, *columns: Column | str) -> DataFrame:
@@ -150,7 +158,7 @@ def _authors(tables: Tables, *columns: Column | str) -> DataFrame:
     )
 
 
-def _join_authors(rows: DataFrame, authors: DataFrame) -> DataFrame:
-    joined = skew_join(rows, authors, ["user_id"], "left", spread_by="evidence_id")
+def _join_authors(tables: Tables, rows: DataFrame, authors: DataFrame) -> DataFrame:
+    joined = skew_join(rows, authors, ["user_id"], "left", spread_by="evidence_id", count_on=delivered_posts(tables))
     elite_gap = years_since_status(F.col("elite"), F.col("evidence_date"))
     return joined.withColumns({"elite_gap": elite_gap, "ever_elite": elite_gap.isNotNull()})

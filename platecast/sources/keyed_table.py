@@ -53,9 +53,10 @@ class KeyedTable:
 
         def scan(paths: list[str], **options: str) -> DataFrame:
             schema = f"{self.schema}, batch bigint"
-            rows = spark.read.schema(schema).options(**options).parquet(*paths) if paths else None
-            rows = small_table(spark, [], schema) if rows is None else rows
-            return rows if matching is None else rows.join(matching, list(self.keys), "left_semi").select(*rows.columns)
+            rows = spark.read.load(paths, "parquet", schema, **options) if paths else small_table(spark, [], schema)
+            if matching is None:
+                return rows
+            return rows.join(matching, list(self.keys), "left_semi").select(*rows.columns)
 
         snapshot = scan([snapshot_path] if snapshot_path else [])
         changes = scan([f"{self._changes}/batch={n}" for n in batches], basePath=self._changes)

@@ -19,6 +19,11 @@ from tests.support import Expected
 from tests.town import build_town, write_tables
 
 _JOBS_AT_ONCE = 4
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "10g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class Outcome:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "10g"})
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -36,6 +36,14 @@ def test_salted_joins_equal_plain_ones(how, shuffling):
     assert_same_rows(salted.toArrow(), facts.join(other, "key", how).toArrow())
 
 
+def test_both_sides_of_a_join_can_be_salted(shuffling):
+    facts = shuffling.range(300).selectExpr("id", "if(id % 2 = 0, 0, id % 50) as key")
+    other = shuffling.range(200).selectExpr("id as value", "if(id % 3 < 2, id % 3, id) as key")
+    salted = joins.skew_join(facts, other, ["key"], spread_by="id", spread_other_by="value")
+    assert "_other_slice" in plan_of(salted)
+    assert_same_rows(salted.toArrow(), facts.join(other, "key").toArrow())
+
+
 @pytest.mark.parametrize("counted_in_full_bytes", [1, 1 << 30])
 def test_a_hot_key_is_spread_over_the_tasks(counted_in_full_bytes, spark, monkeypatch):
     monkeypatch.setattr(joins, "_COUNTED_IN_FULL_BYTES", counted_in_full_bytes)
