@@ -7,7 +7,7 @@ from platecast.functions.arrays import map_total
 from platecast.operators.ordering import first_per_key
 from platecast.operators.parallel import in_parallel, together
 from platecast.operators.reshape import stack
-from platecast.sources.json_feeds import FEEDS, accepted_records, parse_feed, rejected_lines
+from platecast.sources.json_feeds import FEEDS, accepted_records, parse_lines, rejected_lines
 from platecast.sources.keyed_table import KeyedTable
 from platecast.sources.storage import materialize
 from platecast.sources.tables import VOTES, Tables
@@ -28,16 +28,15 @@ def load_delivery(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
     Returns a receipt with one row per line: its status and, for accepted lines, their main fields.
     """
+    parsed = materialize(parse_lines(lines))
 
-    def load(feed: str) -> tuple[DataFrame, DataFrame]:
-        parsed = materialize(parse_feed(lines, feed))
-        typed = workspace.save(FEEDS[feed].table, accepted_records(parsed))
+    def load(feed: str) -> DataFrame:
+        typed = workspace.save(FEEDS[feed].table, accepted_records(parsed, feed))
         receipt = typed.withColumns({"feed": F.lit(feed), "status": F.lit("ok"), **_derived_fields(typed.columns)})
-        return receipt.select(*(name for name in _RECEIPT if name in receipt.columns)), rejected_lines(parsed)
+        return receipt.select(*(name for name in _RECEIPT if name in receipt.columns))
 
-    receipts, rejects = zip(*in_parallel(workspace.spark, load, FEEDS))
-    quarantine = workspace.save("quarantine", stack(rejects))
-    return stack([*receipts, quarantine]).select(*_RECEIPT)
+    receipts = in_parallel(workspace.spark, load, FEEDS)
+    return stack([*receipts, workspace.save("quarantine", rejected_lines(parsed))]).select(*_RECEIPT)
 
 
 def merge_review_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,14 +51,15 @@ def merge_review_drop(spark: SparkSession, data_dir: str, out_dir: str | None =
     initial = tables["reviews"].select(*_REVIEW_FIELDS, "votes.*").distinct()
     store = KeyedTable(workspace, "reviews", ["review_id"], initial.schema.toDDL())
     _, parsed = together(
-        spark, lambda: store.seed(initial), lambda: materialize(parse_feed(tables["drop_lines"], "review"))
+        spark, lambda: store.seed(initial), lambda: materialize(parse_lines(tables["drop_lines"], ["review"]))
     )
-    latest = first_per_key(accepted_records(parsed), ["review_id"], [F.desc("line_no")])
+    accepted = accepted_records(parsed, "review")
+    latest = first_per_key(accepted, ["review_id"], [F.desc("line_no")])
     changes = latest.select(*_REVIEW_FIELDS, *(F.col(f"votes_{vote}").alias(vote) for vote in VOTES))
     batch = store.next_batch()
     together(spark, lambda: store.upsert(changes, batch), lambda: workspace.save("quarantine", rejected_lines(parsed)))
 
-    changed = accepted_records(parsed).select("review_id").distinct()
+    changed = accepted.select("review_id").distinct()
     known = store.read(before=batch, matching=changed).select("review_id", F.lit("updated").alias("action"))
     actions = changed.join(known, "review_id", "left").fillna("inserted", "action")
     return store.read(before=batch + 1).join(actions, "review_id", "left").fillna("kept", "action")

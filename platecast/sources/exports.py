@@ -1,6 +1,7 @@
 """Small outputs for people and other tools: reports, manifests, the experiment log and keyed JSON."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -38,9 +39,12 @@ def write_manifest(workspace: Workspace, name: str, table: DataFrame) -> None:
 
 
 def append_to_log(path: str, results: DataFrame) -> None:
-    """Add the few rows of an experiment, stamped with the time, to a CSV log. Earlier runs stay."""
+    """Add the few rows of an experiment, stamped with the time, to a CSV log.
+
+    Each run writes its own partition of the log, so runs can neither replace nor disturb each other.
+    """
     stamped = results.select(F.current_timestamp().alias("logged_at"), "*")
-    stamped.coalesce(1).write.csv(path, mode="append", header=True)
+    stamped.coalesce(1).write.csv(f"{path}/run={uuid.uuid4()}", header=True)
 
 
 def write_keyed_json(workspace: Workspace, name: str, table: DataFrame, key: str, fields: Sequence[str]) -> None:

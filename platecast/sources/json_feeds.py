@@ -1,6 +1,6 @@
 """The five JSON-lines feeds of a delivery: parsing against declared schemas, validation and flattening."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,40 +41,36 @@ def read_delivery(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     return numbered.select("line_no", "feed", "raw_line")
 
 
-def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines of one feed with a ``status`` and, if that is ``ok``, the typed ``record``.
+def parse_lines(lines: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
+    """The lines of some feeds with a ``status`` and, if that is ``ok``, the typed record in their feed's column.
 
     The other statuses are ``malformed`` (not one JSON object), ``bad_type`` (a value does not fit its declared
     type) and ``no_key`` (a needed id is missing). Only such lines keep their ``raw_line``.
     """
-    schema = f"{SCHEMAS[FEEDS[feed].table]}, _misfit string"
-    parsed = F.from_json("raw_line", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"})
-    record = F.col("record")
-    status = (
-        F.when(~is_json_object(F.col("raw_line")), "malformed")
-        .when(record["_misfit"].isNotNull(), "bad_type")
-        .when(F.concat(*(record[key] for key in FEEDS[feed].keys)).isNull(), "no_key")
-        .otherwise("ok")
-    )
-    accepted = F.col("status") == "ok"
-    return (
-        lines.where(F.col("feed") == feed)
-        .withColumn("record", parsed)
-        .withColumn("status", status)
-        .withColumns(
-            {"record": F.when(accepted, record.dropFields("_misfit")), "raw_line": F.when(~accepted, F.col("raw_line"))}
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
+    records, status = {}, F.when(~is_json_object(F.col("raw_line")), "malformed")
+    for feed in feeds:
+        belongs, record = F.col("feed") == feed, F.col(feed)
+        records[feed] = F.when(
+            belongs, F.from_json("raw_line", f"{SCHEMAS[FEEDS[feed].table]}, _misfit string", options)
         )
-    )
+        status = status.when(record["_misfit"].isNotNull(), "bad_type")
+        status = status.when(belongs & F.concat(*(record[key] for key in FEEDS[feed].keys)).isNull(), "no_key")
+
+    judged = lines.where(F.col("feed").isin(*feeds)).withColumns(records).withColumn("status", status.otherwise("ok"))
+    accepted = F.col("status") == "ok"
+    kept = {feed: F.when(accepted, F.col(feed).dropFields("_misfit")) for feed in feeds}
+    return judged.withColumns({**kept, "raw_line": F.when(~accepted, F.col("raw_line"))})
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The good lines of :func:`parse_feed` as a flat table: ``line_no`` and one column per leaf field.
+def accepted_records(parsed: DataFrame, feed: str) -> DataFrame:
+    """One feed's good lines from :func:`parse_lines` as a flat table: ``line_no`` and one column per leaf field.
 
     Lists and check-in counts stay whole. A listing also keeps its ``attributes`` map, for the keys that are not known.
     """
-    fields = leaves(F.col("record"), parsed.schema["record"].dataType)
-    flat = parsed.where("status = 'ok'").select("line_no", *fields)
-    return with_hour_leaves(with_attribute_leaves(flat)).drop("hours") if "attributes" in flat.columns else flat
+    fields = leaves(F.col(feed), parsed.schema[feed].dataType)
+    flat = parsed.where((F.col("feed") == feed) & (F.col("status") == "ok")).select("line_no", *fields)
+    return with_hour_leaves(with_attribute_leaves(flat)).drop("hours") if feed == "business" else flat
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
