@@ -69,7 +69,8 @@ class FixedBins:
         """The number of the value's bin, from 0; null stays null."""
         code = F.ceil((value - self.low) / self.width) - 1
         if self.cover_all:
-            inside, code = value.between(self.low, self.high), F.greatest(code, F.lit(0))
+            inside = value.between(self.low, self.high)
+            code = F.greatest(code, F.lit(0))
         else:
             inside = (value > self.low) & (self.low + (code + 1) * self.width < self.high)
         return F.when(inside, code).when(value.isNotNull(), -1).cast("int")

@@ -74,7 +74,8 @@ def full_stops(text: Column | str) -> Column:
 def subject_and_body(text: Column) -> tuple[Column, Column]:
     """Split mail-like text at its first blank line; without a ``Subject:`` header all of it is body."""
     parts = F.split(text, "\n\n", 2)
-    header, subject_line = F.get(parts, 0), r"(?:\A|\n)Subject:([^\n]*)"
+    header = F.get(parts, 0)
+    subject_line = r"(?:\A|\n)Subject:([^\n]*)"
     is_mail = text.contains("Subject:") & (F.size(parts) == 2) & header.rlike(subject_line)
     subject = F.when(is_mail, F.regexp_extract(header, subject_line, 1)).otherwise("")
     return subject, F.when(is_mail, F.get(parts, 1)).otherwise(text)

@@ -73,7 +73,8 @@ class SparseRows:
     def of(cls, indices: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> "SparseRows":
         """From parallel list columns."""
         if isinstance(indices, pa.ChunkedArray):
-            indices, values = indices.combine_chunks(), values.combine_chunks()
+            indices = indices.combine_chunks()
+            values = values.combine_chunks()
         offsets = indices.offsets.to_numpy()
         return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
 
@@ -108,7 +109,8 @@ class SparseRows:
         return matrix
 
     def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
-        product, values = np.zeros((len(self), matrix.shape[1]), matrix.dtype), self.values.astype(matrix.dtype)
+        product = np.zeros((len(self), matrix.shape[1]), matrix.dtype)
+        values = self.values.astype(matrix.dtype)
         for rows, entries in by_length(self.offsets):
             product[rows] = (values[entries][:, None, :] @ matrix[self.indices[entries]])[:, 0]
         return product

@@ -56,5 +56,6 @@ def planes_by_group(
 def _minor(a: str, b: str, c: str, d: str) -> Column:
     """``a * b - c * d``: exact while it fits 38 digits, else in doubles with cancellation noise taken for zero."""
     exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d)).cast("double")
-    left, right = F.col(a).cast("double") * F.col(b), F.col(c).cast("double") * F.col(d)
+    left = F.col(a).cast("double") * F.col(b)
+    right = F.col(c).cast("double") * F.col(d)
     return F.coalesce(exact, F.when(F.abs(left - right) > 1e-14 * F.abs(left), left - right).otherwise(0.0))

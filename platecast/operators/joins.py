@@ -31,7 +31,8 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would size the partitions by the bytes shuffled, which says nothing about that work.
     """
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, source_bytes(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = source_bytes(frame)
     most = max(cores, _shuffle_partitions(frame))
     wanted = max(min(cores, size // _SMALLEST_SHARE_BYTES), size // _LARGEST_SHARE_BYTES)
     return frame.repartition(min(max(wanted, 1), most), *keys)
@@ -131,7 +132,8 @@ def _salted(
         marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn(name, number).drop("_hot_key", "_slices")
 
-    own, every = F.pmod(F.hash(spread_by, F.lit(name)), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    own = F.pmod(F.hash(spread_by, F.lit(name)), slices)
+    every = F.explode(F.sequence(F.lit(0), slices - 1))
     return with_slice(divided, own), with_slice(copied, every)
 
 

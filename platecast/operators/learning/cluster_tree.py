@@ -77,7 +77,8 @@ class ClusterTree:
 
     def _locate(self, block: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's leaf and its squared distance from that leaf's mean."""
-        leaves, means = _route(block, self.cuts), np.array(list(self.means.values()))
+        leaves = _route(block, self.cuts)
+        means = np.array(list(self.means.values()))
         products = np.bincount(
             block.row_numbers, block.values * means[leaves[block.row_numbers], block.indices], len(block)
         )

@@ -19,7 +19,9 @@ from platecast.operators.splits import SEED
 TREES = 10
 TREE_DEPTH = 5
 
-_VECTOR, _LABEL, _OUTPUT = "_model_input", "_model_label", "_model_output"
+_VECTOR = "_model_input"
+_LABEL = "_model_label"
+_OUTPUT = "_model_output"
 
 
 def _with_lazy_trees(estimator: type, model: type) -> type:

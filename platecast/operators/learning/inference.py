@@ -42,16 +42,19 @@ def coefficient_table(frame: DataFrame, terms: Terms, targets: Sequence[str], co
     All four are null if terms are collinear or no degrees of freedom are left.
     """
     design = {name: column for columns in terms.columns(frame).values() for name, column in columns.items()}
-    moments, features = Moments.of(frame, doubles([*design.values(), *targets])), range(len(design))
+    moments = Moments.of(frame, doubles([*design.values(), *targets]))
+    features = range(len(design))
     white = None if moments is None else whitener(moments[features].scatter)
     solvable = white is not None and white.shape[1] == len(design) < moments.n - 1
 
     def figures(target: int) -> list[list[float | None]]:
         if not solvable:
             return [[None] * 4] * (len(design) + 1)
-        fit, (squares, rank) = least_squares(moments, features, [target]), residual_squares(moments, features, target)
+        fit = least_squares(moments, features, [target])
+        squares, rank = residual_squares(moments, features, target)
         leverage = np.append(1 / moments.n + ((moments[features].mean @ white) ** 2).sum(), (white**2).sum(axis=1))
-        estimate, error = np.append(fit.offset, fit.weights), np.sqrt(leverage * squares / (moments.n - rank))
+        estimate = np.append(fit.offset, fit.weights)
+        error = np.sqrt(leverage * squares / (moments.n - rank))
         reach = t_critical(confidence, moments.n - rank) * error
         return np.column_stack([estimate, error, estimate - reach, estimate + reach]).tolist()
 
@@ -83,7 +86,8 @@ def variance_table(frame: DataFrame, terms: Terms, target: str, joint: Sequence[
     freedom, rows = (moments.n if moments else 0) - rank, []
     for tested in [*([term] for term in design), *joint]:
         containing = {f"{a}:{b}" for a, b in terms.products if a in tested or b in tested}.difference(tested)
-        (larger, larger_rank), (smaller, smaller_rank) = without(*containing), without(*tested, *containing)
+        larger, larger_rank = without(*containing)
+        smaller, smaller_rank = without(*tested, *containing)
         df = larger_rank - smaller_rank
         gain = max(smaller - larger, 0.0) if df else 0.0
         f_value = gain / df / (residual / freedom) if df and freedom and residual else None
@@ -99,7 +103,8 @@ def poisson_table(frame: DataFrame, features: Sequence[str], target: str) -> Dat
 
     They are null if the likelihood has no unique finite maximum. The frame is read several times.
     """
-    moments, width = Moments.of(frame, doubles([*features, target])), len(features)
+    moments = Moments.of(frame, doubles([*features, target]))
+    width = len(features)
     figures = [(None, None, None)] * width
     if moments and moments.high[width] > 0 and whitener(moments[range(width)].gram).shape[1] == width:
         poisson = GeneralizedLinearRegression(

@@ -68,7 +68,8 @@ def one_against_the_rest(loss: Loss, l2: float = 1.0) -> Learner:
     """A linear classifier per class, with all classes of all targets fitted in the same passes."""
 
     def learn(train: DataFrame, targets: Sequence[str]) -> Predictor:
-        classes, width = distinct_levels(train, targets), len(train.first().features)
+        classes = distinct_levels(train, targets)
+        width = len(train.first().features)
         no_l1 = np.zeros((sum(map(len, classes.values())), width))
         model = fit_classifiers(train.select("features", *targets), class_signs(classes), loss, no_l1, l2)
         return _predictor(model, targets, classes)
@@ -79,7 +80,8 @@ def one_against_the_rest(loss: Loss, l2: float = 1.0) -> Learner:
 def gaussian_kernel_features(width: int, count: int = 300, seed: int = SEED) -> RowMap:
     """Random features whose products approximate ``exp(-distance**2 / width)`` (Rahimi and Recht 2007)."""
     random = np.random.default_rng(seed)
-    frequencies, phases = random.normal(0, np.sqrt(2 / width), (width, count)), random.uniform(0, 2 * np.pi, count)
+    frequencies = random.normal(0, np.sqrt(2 / width), (width, count))
+    phases = random.uniform(0, 2 * np.pi, count)
     return lambda rows: np.sqrt(2 / count) * np.cos(rows @ frequencies + phases)
 
 

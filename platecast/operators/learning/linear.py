@@ -14,7 +14,8 @@ def least_squares(moments: Moments, features: Sequence[int], targets: Sequence[i
 
     Among equally good fits the one with the shortest coefficient vector is taken.
     """
-    scatter, cross = moments.scatter[np.ix_(features, features)], moments.scatter[np.ix_(features, targets)]
+    scatter = moments.scatter[np.ix_(features, features)]
+    cross = moments.scatter[np.ix_(features, targets)]
     if ridge:
         weights = np.linalg.solve(scatter + ridge * np.eye(len(features)), cross)
     else:
@@ -39,7 +40,8 @@ def elastic_net(moments: Moments, features: Sequence[int], targets: Sequence[int
 
 def sparse_minimum(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Minimise ``w'Cw / 2 - pull'w + l1'|w|`` for a stack of small problems, by coordinate descent."""
-    weights, diagonal = np.zeros(pull.shape), np.diagonal(curvature, axis1=1, axis2=2)
+    weights = np.zeros(pull.shape)
+    diagonal = np.diagonal(curvature, axis1=1, axis2=2)
     inverse = reciprocal(diagonal)
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
@@ -60,7 +62,8 @@ def mean_squared_errors(moments: Moments, model: Affine) -> np.ndarray:
 def residual_squares(moments: Moments, features: Sequence[int], target: int) -> tuple[float, int]:
     """The residual sum of squares of a least-squares fit with intercept, and the rank of that model."""
     white = whitener(moments.scatter[np.ix_(features, features)])
-    total, explained = moments.scatter[target, target], white.T @ moments.scatter[list(features), target]
+    total = moments.scatter[target, target]
+    explained = white.T @ moments.scatter[list(features), target]
     residual = float(total - explained @ explained)
     return (residual if residual > RANK_TOLERANCE * total else 0.0), white.shape[1] + 1
 

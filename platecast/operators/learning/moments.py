@@ -51,7 +51,8 @@ class Moments:
         """Merge about the joint mean (Chan, Golub and LeVeque 1979), which keeps small variances of large values."""
         n, shift = self.n + other.n, other.mean - self.mean
         scatter = self.scatter + other.scatter + shift[..., :, None] * shift[..., None, :] * (self.n * other.n / n)
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        low = np.minimum(self.low, other.low)
+        high = np.maximum(self.high, other.high)
         return Moments(n, self.mean + shift * (other.n / n), scatter, low, high)
 
     def __getitem__(self, columns: Sequence[int]) -> "Moments":

@@ -58,7 +58,9 @@ class _Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> "_Cells":
-        axes, cuts, parts = np.zeros(1 << depth, int), np.full(1 << depth, np.inf), {1: sample}
+        axes = np.zeros(1 << depth, int)
+        cuts = np.full(1 << depth, np.inf)
+        parts = {1: sample}
         for node in range(1, 1 << depth):
             rows = parts.pop(node)
             if len(rows):
@@ -93,19 +95,24 @@ class _Cells:
 
     def _spread(self, points: np.ndarray, squared_reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and another cell within its reach, tracking the gap to the cell along each axis."""
-        owners, nodes, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(points.shape)
+        owners = np.arange(len(points))
+        nodes = np.ones(len(points), np.int64)
+        gaps = np.zeros(points.shape)
         for _ in range(self.depth):
             axes = self.axes[nodes]
             beyond = points[owners, axes] - self.cuts[nodes]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(owners)), axes] = np.abs(beyond)
-            reached, near = (far_gaps**2).sum(axis=1) < squared_reach[owners], 2 * nodes + (beyond > 0)
-            owners, nodes = np.append(owners, owners[reached]), np.append(near, near[reached] ^ 1)
+            reached = (far_gaps**2).sum(axis=1) < squared_reach[owners]
+            near = 2 * nodes + (beyond > 0)
+            owners = np.append(owners, owners[reached])
+            nodes = np.append(near, near[reached] ^ 1)
             gaps = np.vstack([gaps, far_gaps[reached]])
         order = len(points) + np.argsort(owners[len(points) :], kind="stable")
         return owners[order], nodes[order]
 
 
 def _euclidean(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
-    left, right = dense(queries["features"]), dense(candidates["features"])
+    left = dense(queries["features"])
+    right = dense(candidates["features"])
     return np.sqrt(np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0))

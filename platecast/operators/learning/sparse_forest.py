@@ -43,7 +43,8 @@ class SparseForests:
         weight, and a second sparse row in ``tally_indices`` and ``tally_values``: how often the row occurs with each
         class of each forest, the forests' classes being numbered one after the other.
         """
-        shape, random = (len(classes), trees, 1 << depth), np.random.default_rng(seed)
+        shape = (len(classes), trees, 1 << depth)
+        random = np.random.default_rng(seed)
         forests = cls(width, np.zeros(shape, int), np.full(shape, np.inf), [np.ones((trees, 1, n)) for n in classes])
         for level in range(depth):
             candidates = random.integers(width, size=(trees, 1 << level, min(math.isqrt(width), _MAX_CANDIDATES)))
@@ -77,25 +78,21 @@ class SparseForests:
 
     def _histograms(self, batch: pa.RecordBatch, candidates: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
         """Per forest, class weights by tree, node and cell: one per candidate and bin, then the node's total."""
-        (trees, n_nodes, per_node), bins = candidates.shape, len(THRESHOLDS)
+        trees, n_nodes, per_node = candidates.shape
         columns = SparseRows.of(batch["indices"], batch["values"]).transposed(self.width)
-        reached, cells = self._route(columns, batch.num_rows, n_nodes), per_node * bins + 1
+        reached = self._route(columns, batch.num_rows, n_nodes)
+        cells = per_node * len(THRESHOLDS) + 1
         repeats = np.searchsorted(_POISSON_CDF, uniform(batch["key"].to_numpy(), trees, seed))
         sizes = [shares.shape[2] for shares in self.leaf_shares]
         counts = SparseRows.of(batch["tally_indices"], batch["tally_values"]).dense(sum(sizes))
         tallies = np.split(counts.astype(np.float32), np.cumsum(sizes)[:-1], axis=1)
         histograms = tuple(np.zeros((trees, n_nodes * cells, size), np.float32) for size in sizes)
 
-        for tree, features in enumerate(candidates.reshape(trees, -1)):
-            lengths = np.diff(columns.offsets)[features]
-            slots = np.repeat(np.arange(len(features)), lengths)
-            entries = np.arange(len(slots)) + (columns.offsets[features] - np.cumsum(lengths) + lengths)[slots]
-            nodes, rows = slots // per_node, columns.indices[entries]
-            places = slots * bins + nodes + np.searchsorted(THRESHOLDS[1:], columns.values[entries])
-            order = np.argsort(places, kind="stable")
-            nodes, rows, places = nodes[order], rows[order], places[order]
+        for tree in range(trees):
+            nodes, rows, places = _candidate_entries(columns, candidates[tree], cells)
             for tally, histogram, at in zip(tallies, histograms, reached[:, tree]):
-                weights, here = tally * repeats[:, tree, None].astype(np.float32), at[rows] == nodes
+                weights = tally * repeats[:, tree, None].astype(np.float32)
+                here = at[rows] == nodes
                 filled, starts = np.unique(places[here], return_index=True)
                 histogram[tree, filled] = np.add.reduceat(weights[rows[here]], starts)
                 histogram[tree, cells - 1 :: cells] = (at == np.arange(n_nodes)[:, None]).astype(np.float32) @ weights
@@ -105,10 +102,12 @@ class SparseForests:
         """Give each node of the deepest level its best split. Without a useful one, all its rows go left."""
         trees, n_nodes, per_node = candidates.shape
         cells = histogram.astype(float).reshape(trees, n_nodes, -1, histogram.shape[-1])
-        whole, by_bin = cells[:, :, -1:], cells[:, :, :-1].reshape(trees, n_nodes, per_node, len(THRESHOLDS), -1)
+        whole = cells[:, :, -1:]
+        by_bin = cells[:, :, :-1].reshape(trees, n_nodes, per_node, len(THRESHOLDS), -1)
         right = by_bin[:, :, :, ::-1].cumsum(axis=3)[:, :, :, ::-1].reshape(cells[:, :, :-1].shape)
         gain = _purity(right) + _purity(np.maximum(whole - right, 0)) - _purity(whole)
-        best, useful = gain.argmax(axis=2)[..., None], gain.max(axis=2) > 1e-9 * whole.sum(axis=(2, 3))
+        best = gain.argmax(axis=2)[..., None]
+        useful = gain.max(axis=2) > 1e-9 * whole.sum(axis=(2, 3))
 
         level = (forest, slice(None), slice(n_nodes, 2 * n_nodes))
         self.features[level] = np.take_along_axis(candidates, best // len(THRESHOLDS), axis=2)[..., 0]
@@ -118,6 +117,19 @@ class SparseForests:
         self.leaf_shares[forest] = children * reciprocal(children.sum(axis=2, keepdims=True))
 
 
+def _candidate_entries(columns: SparseRows, candidates: np.ndarray, cells: int) -> tuple[np.ndarray, ...]:
+    """The node, row and histogram cell of every non-zero entry of each node's candidate features, in cell order."""
+    features = candidates.ravel()
+    lengths = columns.offsets[features + 1] - columns.offsets[features]
+    slots = np.repeat(np.arange(len(features)), lengths)
+    entries = np.arange(len(slots)) + (columns.offsets[features + 1] - np.cumsum(lengths))[slots]
+    nodes, candidate_numbers = np.divmod(slots, candidates.shape[1])
+    bins = np.searchsorted(THRESHOLDS[1:], columns.values[entries])
+    places = nodes * cells + candidate_numbers * len(THRESHOLDS) + bins
+    order = np.argsort(places, kind="stable")
+    return nodes[order], columns.indices[entries][order], places[order]
+
+
 def _purity(weights: np.ndarray) -> np.ndarray:
     """Total weight times one minus the Gini impurity."""
     return (weights**2).sum(axis=-1) * reciprocal(weights.sum(axis=-1))

@@ -1,4 +1,4 @@
-"""Numbering and top-k selection that never bring a whole group into one task."""
+"""Numbering, running totals and top-k selection that never bring a whole group into one task."""
 
 from collections.abc import Sequence
 
@@ -24,7 +24,8 @@ def with_position(
     stored = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     ranges = sorted(stored.groupBy("_range").agg(F.min(name), F.count("*")).collect())
 
-    shifts, rows_before = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 0)
+    rows_before = 0
     for index, first_id, size in ranges:
         shifts[index] = rows_before - first_id
         rows_before += size
@@ -35,6 +36,22 @@ def with_position(
     return numbered.select(*frame.columns, name)
 
 
+def with_running_total(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column, name: str
+) -> DataFrame:
+    """Add the summed ``weight`` of the rows that come before each row of its group in a total ``order``.
+
+    The table is cut into sorted ranges of even size. A row's total is that of its group in the earlier ranges plus a
+    running sum inside its own, so no window is larger than one range.
+    """
+    ranged = materialize(frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    block = [*group, "_range"]
+    totals = ranged.groupBy(*block).agg(F.sum(weight).alias(name))
+    starts = totals.withColumn(name, F.sum(name).over(Window.partitionBy(*group).orderBy("_range")) - F.col(name))
+    inside = F.sum(weight).over(Window.partitionBy(*block).orderBy(*order)) - weight
+    return ranged.join(starts, block).withColumn(name, F.col(name) + inside).drop("_range")
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, name: str = "position"
 ) -> DataFrame:

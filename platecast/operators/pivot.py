@@ -36,7 +36,8 @@ def pivot_ranks(
     aggregates. The median's state grows with the distinct values, so this suits ratings and counts.
     ``n_ranks`` counts a group's rows and ``n_values`` its values.
     """
-    known, deep_rank = _known(value, rank), F.when(value.isNotNull() & (F.col(rank) >= depth), F.col(rank))
+    known = _known(value, rank)
+    deep_rank = F.when(value.isNotNull() & (F.col(rank) >= depth), F.col(rank))
     groups = ranked.groupBy(*keys).agg(
         *_statistics(value),
         F.sort_array(F.collect_list(F.when(F.col(rank) < depth, known))).alias("_head"),

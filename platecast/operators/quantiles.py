@@ -52,7 +52,9 @@ def large_group_medians(frame: DataFrame, group: Sequence[str], value: str) -> D
     """
     tallies = frame.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("_n"))
     ranged = materialize(tallies.repartitionByRange(*group, value).withColumn("_range", F.spark_partition_id()))
-    n, before, whole = F.col("_n"), F.col("_before"), Window.partitionBy(*group)
+    n = F.col("_n")
+    before = F.col("_before")
+    whole = Window.partitionBy(*group)
     holds_middle = F.col("_total").between(2 * before, 2 * (before + n))
 
     ranges = ranged.groupBy(*group, "_range").agg(F.sum(n).alias("_n"))

@@ -49,6 +49,7 @@ def sentiment(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = (KEY,)
         or_zero(F.sum(F.when(valence > 0, valence + 1))).alias("pos"),
         or_zero(F.sum(valence)).alias("compound"),
     )
-    mass, summed = F.col("neg") + F.col("neu") + F.col("pos"), F.col("compound")
+    mass = F.col("neg") + F.col("neu") + F.col("pos")
+    summed = F.col("compound")
     shares = {name: ratio_or_zero(F.col(name), mass) for name in ("neg", "neu", "pos")}
     return sums.withColumns({**shares, "compound": summed / F.sqrt(summed * summed + COMPOUND_DAMPING)})

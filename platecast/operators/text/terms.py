@@ -118,11 +118,13 @@ def term_rows(
     to unit length. A small vocabulary is shipped to the tasks and nothing is shuffled; a larger one is joined. The
     first column must identify a document.
     """
-    carried, table = documents.drop("words").columns, table_for_tasks(vocabulary.select("term_index", "term", "idf"))
+    carried = documents.drop("words").columns
+    table = table_for_tasks(vocabulary.select("term_index", "term", "idf"))
     if table is None:
         return _joined_rows(documents, vocabulary, ngrams, sublinear).select(*carried, *fields)
     table = table.sort_by("term_index")
-    known, idf = table["term"].combine_chunks(), table["idf"].to_numpy()
+    known = table["term"].combine_chunks()
+    idf = table["idf"].to_numpy()
 
     @F.arrow_udf(", ".join(f"`{name}` array<{ROW_FIELDS[name]}>" for name in fields))
     def weigh(lists: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from platecast.operators.profiles import ranges
 from platecast.operators.temporal import INSPECTIONS, UP_TO_THE_DAY, past_pairs
 from platecast.plans.records.evidence import REVIEWS_AND_TIPS, REVIEWS_ONLY, evidence, stars_or_zero
 from platecast.sources.storage import materialize
-from platecast.sources.tables import LEVELS, SCORES, Tables
+from platecast.sources.tables import SCORE_OF_LEVEL, SCORES, Tables
 
 AGE_BIN_DAYS = 50
 
@@ -24,12 +24,13 @@ def fit_cells(inspections: DataFrame, ratings: DataFrame, width: int = AGE_BIN_D
     """The table of :func:`age_star_cells` and the age bins that it was made with."""
     pairs = _weighted_pairs(inspections, ratings)
     tallies = materialize(pairs.groupBy("age_days", "stars", *SCORES).agg(F.sum("weight").alias("weight")))
-    bins, weight = FixedBins(*ranges(tallies, ["age_days"])["age_days"], width), F.col("weight")
-    by_level = dict(zip(LEVELS, SCORES))
+    bins = FixedBins(*ranges(tallies, ["age_days"])["age_days"], width)
+    weight = F.col("weight")
+    scores = SCORE_OF_LEVEL.items()
     cells = tallies.groupBy(bins.code(F.col("age_days")).alias("age_bin"), "stars").agg(
         F.sum(weight).alias("n"),
-        *((F.sum(weight * F.col(score)) / F.sum(weight)).alias(f"mean_{level}") for level, score in by_level.items()),
-        *(F.percentile(score, 0.5, weight).cast("int").alias(f"median_{level}") for level, score in by_level.items()),
+        *((F.sum(weight * F.col(score)) / F.sum(weight)).alias(f"mean_{level}") for level, score in scores),
+        *(F.percentile(score, 0.5, weight).cast("int").alias(f"median_{level}") for level, score in scores),
     )
     return cells, bins
 
@@ -44,7 +45,7 @@ def per_restaurant_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every restaurant and level, a least-squares fit of violations on the age and stars of earlier reviews."""
     tables = Tables(spark, data_dir)
     pairs = _weighted_pairs(tables["inspections"], daily_ratings(tables, REVIEWS_ONLY).where("stars > 0"))
-    fits = planes_by_group(pairs, "restaurant_id", ("age_days", "stars"), dict(zip(LEVELS, SCORES)), "weight")
+    fits = planes_by_group(pairs, "restaurant_id", ("age_days", "stars"), SCORE_OF_LEVEL, "weight")
     return fits.withColumnsRenamed({"target": "level", "slope_1": "age_slope", "slope_2": "stars_slope"})
 
 

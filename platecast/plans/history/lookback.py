@@ -46,7 +46,8 @@ def lookback_frame(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``ranked_evidence``, and ``inspections`` with the scores of those that have any.
     """
     tables = Tables(spark, data_dir)
-    workspace, inspections = tables.workspace("lookback_frame", out_dir), tables["inspections"]
+    workspace = tables.workspace("lookback_frame", out_dir)
+    inspections = tables["inspections"]
     timeline = Timeline.of(evidence(tables, "user_id", stars_or_zero(), *VOTES))
     columns = ("inspection_id", "recency_rank", "restaurant_id", "evidence_id", "user_id", "age_days", "stars", *VOTES)
     ranked = workspace.save("ranked_evidence", timeline.ranked(inspections.select(*INSPECTION_KEYS)).select(*columns))
@@ -74,7 +75,8 @@ def lookback_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_evidence_wide(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Each inspection's latest pieces of evidence side by side, and the latest rating and author at any rank."""
     tables = Tables(spark, data_dir)
-    pairs, day = paired_by_day(tables, "user_id", stars_or_zero(), "useful"), INSPECTIONS.anchor_day
+    pairs = paired_by_day(tables, "user_id", stars_or_zero(), "useful")
+    day = INSPECTIONS.anchor_day
     latest = top_per_group(pairs, day, RECENCY, depth).withColumn("recency_rank", F.col("position") - 1)
     wide = latest.groupBy(*day).agg(*side_by_side(["evidence_id", "age_days", "stars", "useful"], depth))
     known = pairs.groupBy(*day).agg(

@@ -37,7 +37,8 @@ def build_training_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     ``out_dir`` and data reuses the stages that had finished. Returns the main columns of both tables.
     """
     tables = Tables(spark, data_dir)
-    workspace, splits = tables.workspace("training_tables", out_dir), by_split(tables)
+    workspace = tables.workspace("training_tables", out_dir)
+    splits = by_split(tables)
     enriched, places = together(
         spark,
         lambda: workspace.stage("evidence", lambda: _evidence_with_authors(tables)),
@@ -66,7 +67,8 @@ def build_flat_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     megabytes, and reports how many pairs were flattened. Returns each document's size and checksum.
     """
     tables = Tables(spark, data_dir)
-    workspace, splits = tables.workspace("flat_documents", out_dir), by_split(tables)
+    workspace = tables.workspace("flat_documents", out_dir)
+    splits = by_split(tables)
     texts = materialize(evidence(tables, "text").dropna(subset=["text", "evidence_date"]))
     days = stack_labelled({split: first_of_each_day(rows) for split, rows in splits.items()}, "split")
     parts, sized = together(

@@ -9,17 +9,13 @@ from platecast.functions.arrays import doubles
 from platecast.functions.numbers import as_count, total
 from platecast.operators.learning import metrics
 from platecast.operators.learning.blending import apply_blends, fit_blends
-from platecast.operators.learning.learners import prediction_columns
 from platecast.operators.reshape import one_row_each
 from platecast.operators.splits import HELD_OUT_PERCENT, bucket, is_held_out
 from platecast.operators.temporal import BEFORE_THE_DAY, INSPECTIONS, Roles, join_days, summarise_past
+from platecast.plans.models.conventions import FIRST_TRAINING_BUCKET, PREDICTED
 from platecast.sources.tables import LEVELS, SCORES, Tables
 
-PREDICTED = prediction_columns(SCORES)
-ACCURACIES = tuple(f"accuracy_{level}" for level in LEVELS)
 BASELINES = ("history", "mean", "previous", "zero")
-# Ensembles train from this bucket on; the buckets between the held-out ones and it judge their members.
-FIRST_TRAINING_BUCKET = 40
 # A score of 0, 1, 2, or 3 and more.
 SCORE_CLASSES = 4
 

@@ -1,5 +1,6 @@
 """Random forests: held-out predictions, cross-validation, a grid search and the screening of further features."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,15 +18,13 @@ from platecast.operators.splits import fold_of, is_held_out, train_and_test, wit
 from platecast.operators.temporal import join_days
 from platecast.plans.features.categorical import DATE_LEVELS, date_levels
 from platecast.plans.features.numeric import FEATURES, feature_table, lookback_features
-from platecast.plans.models.baselines import ACCURACIES, PREDICTED
+from platecast.plans.models.conventions import ACCURACIES, PREDICTED, WIDE_TREES
 from platecast.plans.models.selection import best_design_features
 from platecast.plans.records.restaurants import listing_profiles
 from platecast.sources.exports import report, write_lines
 from platecast.sources.storage import cached, materialize
-from platecast.sources.tables import LEVELS, SCORES, Tables
+from platecast.sources.tables import LEVELS, SCORE_OF_LEVEL, SCORES, Tables
 
-# Trees on many sparse features need more depth to meet the informative ones.
-WIDE_TREES = {"maxDepth": 7, "minInstancesPerNode": 5}
 BASE_FEATURES = ("log_evidence", "mean_stars", "mean_age")
 
 # A leaf of a screening forest holds at least this share of the rows.
@@ -39,11 +38,13 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = train_and_test(best_design_features(Tables(spark, data_dir)))
     kinds = {"regressed": forest("variance", **WIDE_TREES), "classified": forest(**WIDE_TREES)}
-    fits = [(kind, level) for kind in kinds for level in LEVELS]
-    models = in_parallel(
-        spark, lambda fit: TargetModel.fit(kinds[fit[0]], train, SCORES[fit[1] - 1], f"best_{fit[1]}"), fits
-    )
-    for (kind, level), model in zip(fits, models):
+    tasks = list(itertools.product(kinds, LEVELS))
+
+    def fit(task: tuple[str, int]) -> TargetModel:
+        kind, level = task
+        return TargetModel.fit(kinds[kind], train, SCORE_OF_LEVEL[level], f"best_{level}")
+
+    for (kind, level), model in zip(tasks, in_parallel(spark, fit, tasks)):
         test = model.predict(test, f"{kind}_{level}", f"best_{level}")
 
     outputs = {kind: [f"{kind}_{level}" for level in LEVELS] for kind in kinds}
@@ -62,13 +63,14 @@ def forest_cross_validation(spark: SparkSession, data_dir: str, folds: int = 10)
     fold_columns = (F.max(F.when(F.col("level") == level, F.col("fold"))).alias(f"fold_{level}") for level in LEVELS)
     features = feature_table(tables).select("inspection_id", *SCORES, doubles(FEATURES).alias("features"))
 
-    trials = {level: Trial(forest(), score, f"fold_{level}") for level, score in zip(LEVELS, SCORES)}
+    trials = {level: Trial(forest(), score, f"fold_{level}") for level, score in SCORE_OF_LEVEL.items()}
     with cached(features.join(dealt.groupBy("inspection_id").agg(*fold_columns), "inspection_id")) as rows:
         outcomes = cross_validate(rows, trials, folds)
     commonest = dealt.groupBy("level", "fold", "score").count().groupBy("level", "fold").max("count").collect()
     results = []
     for level, fold, majority in sorted(commonest):
-        matches, overall = outcomes[level][fold], mean_and_deviation(outcomes[level])
+        matches = outcomes[level][fold]
+        overall = mean_and_deviation(outcomes[level])
         results.append((level, fold, matches.n, majority / matches.n, matches.n_correct, matches.accuracy, *overall))
     schema = (
         "level int, fold int, n bigint, majority_share double, n_correct bigint, accuracy double, "
@@ -118,7 +120,8 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     ``accepted_for`` names the measures in which a trial beats the base. Writes these as the text file ``accepted``.
     """
-    tables, measures = Tables(spark, data_dir), [*ACCURACIES, "wrmsle"]
+    tables = Tables(spark, data_dir)
+    measures = [*ACCURACIES, "wrmsle"]
     addresses = listing_profiles(spark, data_dir).select("restaurant_id", "street", "zipcode")
     inspections = tables["inspections"].withColumns({"held_out": is_held_out(), **date_levels()})
     days = lookback_features(tables, inspections).join(addresses, "restaurant_id", "left")

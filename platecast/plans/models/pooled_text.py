@@ -20,7 +20,7 @@ from platecast.operators.reshape import one_row_each, stack
 from platecast.operators.temporal import BEFORE_THE_DAY, INSPECTIONS, join_days, summarise_future, summarise_past
 from platecast.operators.text.terms import Pruning, prune
 from platecast.operators.text.words import tokens, word_lists
-from platecast.plans.models.baselines import PREDICTED
+from platecast.plans.models.conventions import PREDICTED
 from platecast.plans.records.evidence import REVIEWS_ONLY, evidence_with_text
 from platecast.plans.text.corpus import review_texts
 from platecast.sources.csv_files import submit
@@ -115,7 +115,8 @@ def _running_documents(days: DataFrame, additions: DataFrame, vocabulary: DataFr
     """
 
     def accumulate(added: pa.Table) -> pa.Table:
-        countdowns, (terms, places) = added["countdown"].to_numpy(), np.unique(added["term_index"], return_inverse=True)
+        countdowns = added["countdown"].to_numpy()
+        terms, places = np.unique(added["term_index"], return_inverse=True)
         weights = np.zeros((countdowns.max(), len(terms)))
         weights[-countdowns, places] = added["weight"]
         weights = weights.cumsum(axis=0)

@@ -24,7 +24,7 @@ from platecast.operators.profiles import ranges
 from platecast.operators.splits import is_held_out
 from platecast.operators.temporal import LAST_YEAR, past_pairs, with_gap
 from platecast.plans.history.lookback import rating_histories
-from platecast.plans.models.baselines import ACCURACIES, PREDICTED
+from platecast.plans.models.conventions import ACCURACIES, PREDICTED
 from platecast.plans.records.evidence import evidence
 from platecast.plans.text.corpus import texts
 from platecast.plans.text.meaning import hygiene_topics
@@ -48,7 +48,8 @@ def bin_width_sweep(spark: SparkSession, data_dir: str, widths: Sequence[int] =
     inspections = with_gap(tables["inspections"]).withColumn("held_out", is_held_out())
     pairs = past_pairs(inspections, materialize(evidence_with_tone(tables, "polarity")), LAST_YEAR)
     observations = materialize(pairs.select("held_out", *SCORES, "age_days", "gap_days", "polarity"))
-    train, listed = observations.where("not held_out"), constant_array(widths, "int")
+    train = observations.where("not held_out")
+    listed = constant_array(widths, "int")
 
     ages, (shortest_gap, longest_gap) = ranges(train, ["age_days", "gap_days"]).values()
     spans = {"age_days": ages, "gap_days": (shortest_gap - 1, longest_gap)}
@@ -122,7 +123,8 @@ def _score_ridge_classifiers(rows: DataFrame, setting: str, inputs: Mapping[int,
 
     One pass over the training rows fits them all, and one over the ``held_out`` rows scores them all.
     """
-    train, width = rows.where("not held_out"), max(map(max, inputs.values())) + 1
+    train = rows.where("not held_out")
+    width = max(map(max, inputs.values())) + 1
     classes = distinct_levels(train, SCORES)
 
     def summarise(batch: pa.RecordBatch) -> Moments:

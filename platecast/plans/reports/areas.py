@@ -8,7 +8,7 @@ from platecast.operators.profiles import every_day
 from platecast.plans.history.inspections import first_of_each_day
 from platecast.plans.records.restaurants import listing_profiles
 from platecast.sources.exports import write_keyed_json
-from platecast.sources.tables import LEVELS, SCORES, Tables
+from platecast.sources.tables import LEVELS, SCORE_OF_LEVEL, SCORES, Tables
 
 # Inspections began late in this year, so its means are left off the map.
 PARTIAL_YEAR = 2006
@@ -55,6 +55,6 @@ def daily_violation_series(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = by_day.agg(
         F.count("*").alias("n_inspections"),
         F.count_distinct("restaurant_id").alias("n_restaurants"),
-        *(F.sum(score).alias(f"total_{level}") for level, score in zip(LEVELS, SCORES)),
+        *(F.sum(score).alias(f"total_{level}") for level, score in SCORE_OF_LEVEL.items()),
     )
     return every_day(daily, "day")

@@ -122,7 +122,8 @@ def exploration_report(
     ``description`` is stored as the comment of each table's first column, and in a text file beside the tables.
     """
     tables = Tables(spark, data_dir)
-    workspace, rows = tables.workspace("exploration", out_dir), _with_severity(tables)
+    workspace = tables.workspace("exploration", out_dir)
+    rows = _with_severity(tables)
     charts = {
         "feature_histograms": lambda: profiles.histograms(rows, [*features, *TARGETS]),
         "feature_target_density": lambda: profiles.densities(rows, features, TARGETS),

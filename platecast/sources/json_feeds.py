@@ -48,7 +48,8 @@ def parse_lines(lines: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> DataFr
     type) and ``no_key`` (a needed id is missing). Only such lines keep their ``raw_line``.
     """
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
-    records, status = {}, F.when(~is_json_object(F.col("raw_line")), "malformed")
+    records = {}
+    status = F.when(~is_json_object(F.col("raw_line")), "malformed")
     for feed in feeds:
         belongs, record = F.col("feed") == feed, F.col(feed)
         records[feed] = F.when(

@@ -47,7 +47,8 @@ class KeyedTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of just ``before`` a batch; with ``matching``, only the keys that it holds."""
-        spark, snapshot_path = self.workspace.spark, self.workspace.find(self._snapshots)
+        spark = self.workspace.spark
+        snapshot_path = self.workspace.find(self._snapshots)
         folded = self._folded(snapshot_path)
         batches = [n for n in self._batches() if n > folded and (before is None or n < before)]
 

@@ -38,7 +38,8 @@ def with_hour_leaves(listings: DataFrame) -> DataFrame:
 
 def with_attribute_leaves(listings: DataFrame) -> DataFrame:
     """Add a column per known attribute and member, such as ``wi_fi`` and ``parking_lot``; null if unreadable."""
-    attributes, objects = F.col("attributes"), FLAG_OBJECTS | LABEL_OBJECTS
+    attributes = F.col("attributes")
+    objects = FLAG_OBJECTS | LABEL_OBJECTS
     price = attributes["Price Range"]
     leaves = {safe_name(key): _flag(key) for key in FLAG_KEYS}
     leaves["good_for_kids"] = merged_flag(leaves["good_for_kids"], _flag("Good for Kids"))

@@ -10,6 +10,7 @@ from platecast.sources.workspace import Workspace
 
 LEVELS = (1, 2, 3)
 SCORES = tuple(f"score_lvl_{level}" for level in LEVELS)
+SCORE_OF_LEVEL = dict(zip(LEVELS, SCORES))
 ID_SLOTS = tuple(f"external_id_{slot}" for slot in range(4))
 VOTES = ("cool", "funny", "useful")
 COMPLIMENTS = ("cool", "cute", "funny", "hot", "list", "more", "note", "photos", "plain", "profile", "writer")

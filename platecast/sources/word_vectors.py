@@ -16,7 +16,8 @@ def load_vector_text(workspace: Workspace, path: str) -> DataFrame:
     single spaces. The written table is checked against that header, and is never marked finished if it fails.
     """
     spark = workspace.spark
-    lines, is_header = spark.read.text(path), F.col("value").rlike(_HEADER)
+    lines = spark.read.text(path)
+    is_header = F.col("value").rlike(_HEADER)
     headers = lines.where(is_header).take(2)
     if len(headers) != 1:
         raise ValueError(f"{path} must have exactly one header line")

@@ -55,13 +55,15 @@ def test_a_hot_key_is_spread_over_the_tasks(counted_in_full_bytes, spark, monkey
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6000
 
 
-def test_positions_run_across_partitions(spark):
+def test_positions_and_totals_run_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(5000).selectExpr("if(id % 3 > 0, 0, id % 7) as key", "md5(string(id)) as value")
     numbered = ordering.with_position(rows, ["value"], within=["key"]).toPandas().sort_values("value")
     assert (numbered.position == numbered.groupby("key").cumcount()).all() and len(numbered) == 5000
     assert ordering.with_position(rows.where("key < 0"), ["value"]).count() == 0
+    summed = ordering.with_running_total(rows, ["key"], ["value"], F.lit(3), "before").toPandas().sort_values("value")
+    assert list(summed.before) == list(3 * numbered.position)
 
 
 def test_medians_stay_exact_when_they_are_narrowed_first(spark):
