@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 State = TypeVar("State")
 
-FAN_IN = 32
+# How many partial states, and how many bytes of them, are merged in one place.
+FAN_IN = 16
+_MERGED_BYTES = 256 << 20
+
 _ENTRIES_PER_STEP = 1 << 14
 
 
@@ -145,10 +148,12 @@ def fold(
     frame: DataFrame,
     summarise: Callable[[pa.RecordBatch], State],
     merge: Callable[[State, State], State] = add_each,
+    state_bytes: int = 1,
 ) -> State | None:
     """Reduce all rows to statistics of fixed size; ``None`` if there are no rows.
 
-    Each task sends on one state. Beyond :data:`FAN_IN` tasks the states are merged in a tree on the executors.
+    Each task sends on one state. Beyond :data:`FAN_IN` tasks, or fewer if ``state_bytes`` says that the states are
+    large, they are merged in a tree on the executors.
     """
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +167,13 @@ def fold(
 
     partials = frame.mapInArrow(fold_partition, "state binary")
     tasks = partials.rdd.getNumPartitions()
-    if tasks <= FAN_IN:
+    fan_in = min(max(_MERGED_BYTES // state_bytes, 2), FAN_IN)
+    if tasks <= fan_in:
         return reduce(merge_known, (pickle.loads(state.as_buffer()) for state in partials.toArrow()["state"]), None)
     states = partials.rdd.map(lambda row: pickle.loads(row.state))
-    return states.treeAggregate(None, merge_known, merge_known, depth=math.ceil(math.log(tasks, FAN_IN)))
+    return states.treeAggregate(None, merge_known, merge_known, depth=math.ceil(math.log(tasks, fan_in)))
 
 
-def fold_sparse(frame: DataFrame, summarise: Callable[[SparseRows], State], merge=add_each) -> State | None:
+def fold_sparse(frame: DataFrame, summarise: Callable[[SparseRows], State], **options) -> State | None:
     """:func:`fold` over the ``indices`` and ``values`` columns."""
-    return fold(frame.select("indices", "values"), lambda batch: summarise(SparseRows.of(*batch.columns)), merge)
+    return fold(frame.select("indices", "values"), lambda batch: summarise(SparseRows.of(*batch.columns)), **options)

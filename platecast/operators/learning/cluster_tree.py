@@ -101,7 +101,7 @@ class ClusterTree:
             return {path: max(left.get(path, ()), right.get(path, ())) for path in left | right}
 
         cuts = {}
-        for path, (square, indices, values) in (fold_sparse(rows, farthest, farther) or {}).items():
+        for path, (square, indices, values) in (fold_sparse(rows, farthest, merge=farther) or {}).items():
             if square > _SAME_POINT:
                 normal = -self.means[path]
                 normal[indices] += values

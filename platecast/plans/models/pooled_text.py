@@ -21,7 +21,7 @@ from platecast.operators.temporal import BEFORE_THE_DAY, INSPECTIONS, join_days,
 from platecast.operators.text.terms import Pruning, prune
 from platecast.operators.text.words import tokens, word_lists
 from platecast.plans.models.conventions import PREDICTED
-from platecast.plans.records.evidence import REVIEWS_ONLY, evidence_with_text
+from platecast.plans.records.evidence import REVIEWS_ONLY, evidence, evidence_with_text
 from platecast.plans.text.corpus import review_texts
 from platecast.sources.csv_files import submit
 from platecast.sources.exports import report_figures
@@ -51,17 +51,7 @@ class PooledTextModel:
         labelled = tables["inspections"]
         marked = stack([labelled.withColumn("labelled", F.lit(1)), *unlabelled])
         days = marked.groupBy(*INSPECTIONS.anchor_day).agg(F.count("labelled").alias("labelled"))
-        # A day's countdown is 1 for the restaurant's last inspection day, 2 for the one before, and so on.
-        later = {"countdown": F.lit(1), "readers": F.col("labelled")}
-        reviews = summarise_future(evidence_with_text(tables, REVIEWS_ONLY), days, BEFORE_THE_DAY, later)
-        written = review_texts(tables).withColumn("evidence_id", F.concat(F.lit("r:"), "review_id"))
-        lists = word_lists(written.join(reviews.where("countdown > 0"), "evidence_id"))
-        long_words = tokens(lists).where(F.length("word") > 1)
-        words = lookup(long_words, tables["lexicon"].where("is_stop"), "word", "left_anti", spread_by="evidence_id")
-        additions = materialize(
-            words.groupBy("restaurant_id", *later, F.col("word").alias("term")).agg(F.count("*").alias("added"))
-        )
-
+        additions = materialize(_additions(tables, days))
         in_restaurants = additions.groupBy("restaurant_id", "term").agg(
             F.max("readers").alias("doc_count"), F.sum(F.col("added") * F.col("readers")).alias("total_count")
         )
@@ -108,6 +98,22 @@ def extreme_terms(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
     return listed.select("level", "direction", "position", "word", "weight", everywhere.alias("in_all_levels"))
 
 
+def _additions(tables: Tables, days: DataFrame) -> DataFrame:
+    """How often each ``term`` is ``added`` to a restaurant's document just before each of its inspection days.
+
+    A day's ``countdown`` is 1 for the last, 2 for the one before, and so on. ``readers`` counts the labelled
+    inspections from that day on, all of which will see the addition.
+    """
+    later = {"countdown": F.lit(1), "readers": F.col("labelled")}
+    reviews = summarise_future(evidence(tables, kinds=REVIEWS_ONLY), days, BEFORE_THE_DAY, later).where("countdown > 0")
+    keyed = reviews.withColumn("review_id", F.substr("evidence_id", F.lit(3)))
+    # A merge join leaves the texts in the partitions that they already have.
+    written = review_texts(tables).join(keyed.hint("merge"), "review_id")
+    long_words = tokens(word_lists(written)).where("length(word) > 1")
+    words = lookup(long_words, tables["lexicon"].where("is_stop"), "word", "left_anti", spread_by="review_id")
+    return words.groupBy("restaurant_id", *later, F.col("word").alias("term")).agg(F.count("*").alias("added"))
+
+
 def _running_documents(days: DataFrame, additions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The unit TF-IDF row of each inspection day.
 

@@ -74,7 +74,7 @@ def topic_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int]
     """
     tables, deepest = Tables(spark, data_dir), max(depths)
     space = hygiene_topics(tables)
-    tops = materialize(space.top_similarities(space.lemma_words(texts(tables), tables["lexicon"]), deepest))
+    tops = materialize(space.top_similarities(texts(tables), tables["lexicon"], deepest))
     inspections = with_gap(tables["inspections"]).withColumn("held_out", is_held_out())
     pairs = past_pairs(inspections, tops.join(evidence(tables), "evidence_id"), LAST_YEAR)
     described = pairs.withColumn("features", F.concat(doubles(["age_days", "gap_days"]), "similarities"))

@@ -13,6 +13,7 @@ from platecast.operators.learning.neighbors import nearest_neighbors
 from platecast.operators.text import terms, words
 from platecast.operators.text.similarity import similar_documents
 from platecast.plans.features.numeric import features_with_gaps
+from platecast.plans.features.signals import text_signals
 from platecast.plans.history import inspections, lookback
 from platecast.plans.records import evidence
 from platecast.plans.text import corpus, meaning, tone
@@ -116,7 +117,7 @@ def test_text_tables_too_large_to_ship_are_joined(shuffling, folder_of, monkeypa
 
     def results() -> list:
         rows = terms.term_rows(words.word_lists(texts), vocabulary, ngrams, list(terms.ROW_FIELDS), sublinear=True)
-        tops = topics.top_similarities(topics.lemma_words(texts, lexicon), depth=2)
+        tops = topics.top_similarities(texts, lexicon, depth=2)
         return [frame.toArrow() for frame in (words.lemmatise(texts, lexicon), rows, tops)]
 
     shipped = results()
@@ -178,5 +179,12 @@ def test_numeric_features_never_read_the_texts(spark, folder_of):
     assert not re.search(r"\b(text|attributes|hours)#", plan_of(features_with_gaps(tables, tables["inspections"])))
 
 
+def test_tone_and_topic_hits_share_one_shuffle_of_the_texts(spark, folder_of):
+    tables = Tables(spark, folder_of("sf0.001"))
+    signals = text_signals(tables, meaning.hygiene_topics(tables))
+    signals.collect()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(evidence_id", plan_of(signals))
+
+
 def test_sentiment_shuffles_texts_once_and_words_never(spark, folder_of):
     assert plan_of(tone.text_valence(spark, folder_of("sf0.001"))).count("Exchange hashpartitioning") == 1

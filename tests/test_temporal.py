@@ -3,6 +3,7 @@
 import hashlib
 from datetime import date
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,23 @@ def test_summaries_agree_with_pairs(span, anchors, evidence):
     assert dict(future.where("total > 0").select("id", "total").collect()) == pairs.groupby("id").anchor.sum().to_dict()
 
 
+def test_the_operators_work_on_any_event_table(spark, folder_of):
+    path = f"{folder_of('sf0.01')}/events.parquet"
+    events = spark.read.parquet(path).withColumn("day", F.to_date("ts"))
+    roles, is_error = temporal.Roles("user_id", "event_id", "day", "event_id", "day"), F.col("event_type") == "error"
+    week = temporal.Span(max_age=7)
+    counted = temporal.summarise_past(events.where(is_error), events.where(~is_error), week, {"n": F.lit(1)}, roles)
+    wanted = duckdb.sql(
+        f"""
+        SELECT a.event_id, count(e.event_id) FROM '{path}' AS a
+        LEFT JOIN '{path}' AS e
+            ON e.user_id = a.user_id AND e.event_type <> 'error' AND a.ts::DATE - e.ts::DATE BETWEEN 0 AND 7
+        WHERE a.event_type = 'error' GROUP BY a.event_id
+        """
+    )
+    assert sorted(counted.select("event_id", "n").collect()) == sorted(wanted.fetchall())
+
+
 def test_anchors_of_one_day_share_a_gap(anchors):
     assert dict(
         temporal.with_gap(anchors, ROLES).select("anchor", "gap_days").collect()
