@@ -26,6 +26,17 @@ def source_bytes(frame: DataFrame) -> int:
     return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of a stored table, or of the table that a frame only filters and selects from.
+
+    A join, an aggregate or an exploded column may be of any size, so such a frame counts as huge.
+    """
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "ResolvedHint"):
+        plan = plan.child()
+    return int(plan.stats().sizeInBytes()) if plan.children().isEmpty() else _UNKNOWN_BYTES
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition compact rows by ``keys`` ahead of work that multiplies them.
 
@@ -40,7 +51,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
     """Join a stored, narrow table such as a lexicon: by broadcast while its files are small, else by shuffle."""
-    if source_bytes(table) <= LOOKUP_BROADCAST_BYTES:
+    if stored_bytes(table) <= LOOKUP_BROADCAST_BYTES:
         return facts.join(F.broadcast(table), key, how)
     return skew_join(facts, table, [key], how, spread_by=spread_by)
 
@@ -74,7 +85,7 @@ def skew_join(
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
     keys = list(keys)
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if source_bytes(other) <= threshold:
+    if stored_bytes(other) <= threshold:
         return facts.join(F.broadcast(other), keys, how)
     if facts.isStreaming or source_bytes(facts) <= threshold:
         return facts.join(other, keys, how)

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without and get a temporary one."""
@@ -30,12 +32,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives any executor, has an exact size for the planner, and is read by column.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
+    folder = new_folder(frame.sparkSession, "scratch")
+    stored = _store(frame, folder)
+    file_system, path = _locate(frame.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return stored
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables last only for the block, in a new folder of their own."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda frame: _store(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
@@ -77,6 +89,11 @@ def size_and_time(spark: SparkSession, location: str) -> tuple[int, int] | None:
     return file_system.getContentSummary(path).getLength(), file_system.getFileStatus(path).getModificationTime()
 
 
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that every store Spark can write to works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

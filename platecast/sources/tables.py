@@ -1,6 +1,5 @@
 """The source tables and their declared schemas."""
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +67,7 @@ class Tables:
         """Where a job on these tables writes: ``out_dir``, or else a new folder in the session's shared folder."""
         if out_dir is None:
             return Workspace(self.spark, storage.new_folder(self.spark, job))
-        state = [(self._path(name), storage.size_and_time(self.spark, self._path(name))) for name in SCHEMAS]
-        return Workspace(self.spark, out_dir, inputs=hashlib.sha256(repr(state).encode()).hexdigest()[:12])
+        return Workspace.of(self.spark, out_dir, map(self._path, SCHEMAS))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -1,7 +1,8 @@
 """The output folder of a job: named tables, models and files, with restartable stages."""
 
+import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,12 @@ class Workspace:
     folder: str
     inputs: str = ""
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, sources: Iterable[str]) -> "Workspace":
+        """The workspace of a job that reads the files or folders ``sources`` as they are now."""
+        state = [(source, storage.size_and_time(spark, source)) for source in sources]
+        return cls(spark, folder, inputs=hashlib.sha256(repr(state).encode()).hexdigest()[:12])
+
     def write(self, name: str, writer: Callable[[str], None]) -> str:
         """Have ``writer`` fill a new version of an output, mark it finished and return its path."""
         numbers = [int(version[1:].partition("-")[0]) for version in self._versions(name)]
