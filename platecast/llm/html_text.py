@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,9 +13,8 @@ from platecast.llm.steps import whole_text
 
 # HTML elements by what they mean for the text of a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object option script select style svg template textarea title video".split()
-)
+_RAW_TEXT = frozenset("script style textarea title".split())
+_UNREAD = frozenset("audio button canvas iframe noscript object option select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _GROUPING = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
@@ -39,10 +38,20 @@ _FURNITURE_WORDS = _COMMENT_WORDS.union(
     """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header login masthead
     menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended related
-    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    """.split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# A comment, a tag with its slash, name and attributes, or a declaration. The page may end in the middle of any of them.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+    | <(?:[!?/][^>]*+>?|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -78,10 +87,7 @@ def extract_main_text(html: str) -> str:
     discounted by their share of link text. The best container is kept, the first of equals, with those of its siblings
     that read like more of it. Markup may be unclosed, cut off or nested to any depth.
     """
-    page = _Page()
-    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    page.close()
-    page.end_paragraph()
+    page = _Page(html)
     paragraphs = _without_furniture(page)
     if not paragraphs:
         return ""
@@ -142,50 +148,63 @@ class _OpenTag:
     unread: bool
 
 
-class _Page(HTMLParser):
-    """Collects the block elements and the paragraphs of a page, both in page order."""
+class _Page:
+    """The block elements and the paragraphs of a page, both in page order."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.elements, self.paragraphs = [_Element("body", None)], []
         self._open, self._open_counts = [_OpenTag("body", self.elements[0], 0, False, False)], Counter()
-        self._pieces, self._link_chars = [], 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID or tag in ("html", "head", "body"):
-            if tag in ("br", "hr") and not self._open[-1].unread:
-                self.end_paragraph()
-            return
-        labels, hidden = _describe(dict(attrs)) if attrs else (frozenset(), False)
+        self._pieces, self._link_chars, position = [], 0, 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            slash, name, attributes = markup.groups("")
+            tag, position = name.lower(), markup.end()
+            if slash:
+                self._end_tag(tag)
+            elif tag in ("br", "hr") and not self._open[-1].unread:
+                self._end_paragraph()
+            elif tag in _VOID or tag in ("", "html", "head", "body") or attributes.endswith("/") and tag != "a":
+                continue
+            elif tag in _RAW_TEXT:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+            else:
+                self._start_tag(tag, attributes)
+        self._add_text(html[position:])
+        self._close_from(1)
+        self._end_paragraph()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        labels, hidden, leads_away = _describe(attributes) if attributes else (frozenset(), False, False)
         if tag in _BLOCKS:
             self._close_implied(tag)
         above = self._open[-1]
         block, depth, unread = above.block, above.block_depth, above.unread or hidden or tag in _UNREAD
         if tag in _BLOCKS:
             if not unread:
-                self.end_paragraph()
+                self._end_paragraph()
             block, depth = _Element(tag, block, labels, block.article), len(self._open)
             block.article = block.article or (block if tag == "article" else None)
             self.elements.append(block)
         elif not (self._open_counts["pre"] or self._open_counts["code"]):
             unread = unread or not labels.isdisjoint(_FURNITURE_WORDS)
-        in_link = above.in_link or tag == "a" and any(name == "href" for name, _ in attrs)
+        in_link = above.in_link or tag == "a" and leads_away
         self._open.append(_OpenTag(tag, block, depth, in_link, unread))
         self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._open_counts[tag]:
             while self._close_last() != tag:
                 pass
         elif tag in _HEADINGS and self._open[-1].block.tag in _HEADINGS:
             self._close_from(self._open[-1].block_depth)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) * self._open[-1].in_link
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].unread:
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if self._open[-1].in_link:
+                self._link_chars += len(self._pieces[-1].strip())
 
-    def end_paragraph(self) -> None:
+    def _end_paragraph(self) -> None:
         """File the text gathered so far under the innermost open block."""
         text = " ".join("".join(self._pieces).split())
         if text:
@@ -210,18 +229,18 @@ class _Page(HTMLParser):
 
     def _close_last(self) -> str:
         if self._open[-1].tag in _BLOCKS and not self._open[-1].unread:
-            self.end_paragraph()
+            self._end_paragraph()
         tag = self._open.pop().tag
         self._open_counts[tag] -= 1
         return tag
 
 
-def _describe(attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
-    """The words that label an element, and whether it is hidden."""
-    labels = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    invisible = _INVISIBLE.search(attributes.get("style") or "") is not None
-    return frozenset(map(str.lower, _LABEL_WORD.findall(labels))), hidden or invisible
+def _describe(attributes: str) -> tuple[frozenset[str], bool, bool]:
+    """The words that label an element, whether it is hidden, and whether it leads to another page."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    return frozenset(map(str.lower, _LABEL_WORD.findall(labels))), bool(hidden), "href" in values
 
 
 def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
@@ -239,7 +258,7 @@ def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
 
 
 def _without_furniture(page: _Page) -> list[_Paragraph]:
-    """A form or a label such as "with-sidebar" may also wrap the whole page, and an article's header holds its title."""
+    """A form or a label such as "with-sidebar" may also wrap the whole page; an article's header holds its title."""
     _measure(page.elements, page.paragraphs)
     body = page.elements[0]
     for element in page.elements[1:]:
