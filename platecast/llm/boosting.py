@@ -35,7 +35,10 @@ class BoostedTrees:
 def fit_boosted_trees(
     rows: np.ndarray, labels: np.ndarray, *, trees: int = 60, depth: int = 4, bins: int = 128, rate: float = 0.15
 ) -> BoostedTrees:
-    """Fit the logistic loss by Newton steps, splitting on histograms of quantile bins. No rows give one half."""
+    """Fit the logistic loss by Newton steps, splitting on histograms of binned features. No rows give one half.
+
+    Each tree may use a seeded random half of the features, so that no verdict rests on one of them alone.
+    """
     width, prior = 1 << depth, float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     shape = (trees, width)
     model = BoostedTrees(prior, np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape))
@@ -46,12 +49,12 @@ def fit_boosted_trees(
     binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
     margins, everyone = np.full(len(rows), prior), np.arange(len(rows))
     for tree in range(trees):
-        fitted = _logistic(margins)
+        fitted, offered = _logistic(margins), np.random.default_rng(tree).permutation(len(edges))[::2]
         slopes, curvatures, nodes = labels - fitted, fitted * (1 - fitted), np.ones(len(rows), np.intp)
         for first in (1 << level for level in range(depth)):
-            cells = (nodes - first) * bins + binned
+            cells = (nodes - first) * bins + binned[offered]
             gains = _gains(*(_histograms(cells, weights, first, bins) for weights in (slopes, curvatures)))
-            features, cuts = np.divmod(gains.argmax(axis=1), bins)
+            features, cuts = offered[gains.argmax(axis=1) // bins], gains.argmax(axis=1) % bins
             model.features[tree, first : 2 * first] = features
             model.thresholds[tree, first : 2 * first] = np.where(gains.max(axis=1) > 0, edges[features, cuts], np.inf)
             nodes = 2 * nodes + (rows[everyone, model.features[tree, nodes]] > model.thresholds[tree, nodes])
@@ -66,9 +69,14 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """The upper edges of bins of equal counts, each halfway between two values that occur."""
+    """The upper edges of the bins, each halfway between two values that occur.
+
+    Half of them divide the rows evenly and half the range, so that a gap between two clusters always gets an edge.
+    """
     values = np.append(np.unique(column), np.inf)
-    below = np.searchsorted(values, np.quantile(column, np.arange(1, bins + 1) / bins, method="lower"))
+    by_rows = np.quantile(column, np.linspace(0, 1, bins // 2))
+    marks = np.append(by_rows, np.linspace(values[0], values[-2], bins - len(by_rows)))
+    below = np.searchsorted(values, np.sort(marks), "right") - 1
     return (values[below] + values[below + 1]) / 2
 
 
