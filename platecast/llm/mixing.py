@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import once
+from platecast.functions.numbers import or_zero
 from platecast.llm.steps import DOCUMENT, SPACE, WORD, keyed, quotient, restored, stored_steps
 from platecast.operators.joins import lookup
-from platecast.operators.ordering import with_position, with_running_total
+from platecast.operators.ordering import with_running_total
 from platecast.sources.storage import Store, materialize
 
 _SHUFFLE_PASSES = 32
@@ -39,7 +40,8 @@ class Mixture:
         """The mixed ``documents``: a row for each pass that takes from one, with ``text`` cut to the words taken."""
         keys = [*DOCUMENT, "source_key"]
         passes = self.spans.groupBy(*keys, "row", "size", "epoch").agg(
-            F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("first_word", "length"))).alias("spans")
+            F.sum("length").alias("taken"),
+            F.sort_array(F.collect_list(F.struct("first_word", "length"))).alias("spans"),
         )
 
         def cut(words: Column) -> Column:
@@ -75,7 +77,8 @@ def mix_sources(
     sources for its ``shard_blocks`` slots. A source's n-th draw takes the block that a permutation, new for each pass,
     maps n to, and blocks are joined to their documents by that index. So that chance does not move the totals, a source
     leaves the mix at its target and closing shards take what others still owe: each gives its target, to the word.
-    Everything derives from hashes of ``seed`` and the data, so reruns agree however the input is partitioned.
+    Everything derives from hashes of ``seed`` and the data, so reruns agree however the input is partitioned. A
+    source's documents are placed by range partitions; only tables with one row per source meet in one task.
 
     Null and blank texts have size 0 and give nothing; a long text spans many blocks. Null is a source of its own, and a
     source whose weight is null or not positive gives nothing. Rows with a null or repeated id are documents like any
@@ -132,8 +135,9 @@ def _with_source_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source_key", F.coalesce(named, F.lit("1")))
 
 
-def _before(sources: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
-    return with_running_total(sources, [], order, F.col(amount), f"{amount}_before")
+def _before(amount: str, *order: Column | str) -> Column:
+    """On a table with one row per source: the sum of ``amount`` over the sources that come earlier."""
+    return F.sum(amount).over(Window.orderBy(*order, "source_key")) - F.col(amount)
 
 
 def _with_targets(sized: DataFrame, weight: Column, max_epochs: int) -> DataFrame:
@@ -144,16 +148,15 @@ def _with_targets(sized: DataFrame, weight: Column, max_epochs: int) -> DataFram
     """
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     name = F.when(F.col("source_key") != "1", F.substr("source_key", F.lit(2)))
-    sources = with_position(sizes, ["source_key"], "source_rank").withColumn("source", name)
+    sources = sizes.withColumns({"source": name, "source_rank": F.row_number().over(Window.orderBy("source_key")) - 1})
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    sources = sources.withColumn("limit", F.col("source_size") * max_epochs)
-    words, weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
+    sources = sources.withColumn("limit", (F.col("source_size") * max_epochs).cast("double"))
 
-    order = ["full_at", "source_key"]
-    weighted = sources.where("weight > 0").withColumn("full_at", F.col("limit") / F.col("weight"))
-    levels = F.try_divide(F.lit(words) - F.col("limit_before"), F.lit(weights) - F.col("weight_before"))
-    (level,) = _before(_before(weighted, order, "limit"), order, "weight").agg(F.max(levels)).first()
-    return sources.withColumn("target", F.least(F.col("limit").cast("double"), F.col("weight") * (level or 0.0)))
+    everything, full_at = Window.partitionBy(), F.try_divide("limit", "weight").asc_nulls_last()
+    words_left = F.sum("source_size").over(everything) - _before("limit", full_at)
+    weight_left = F.sum("weight").over(everything) - _before("weight", full_at)
+    sources = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
+    return sources.withColumn("target", F.least("limit", F.col("weight") * or_zero(F.max("level").over(everything))))
 
 
 def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
@@ -173,7 +176,7 @@ def _draws(sources: DataFrame, shard_blocks: int, seed: int, store: Store) -> Da
     width = slots // _TICKET_RANGES + 1
     first, last = F.col("draws_before"), F.col("draws_before") + F.col("draws") - 1
     ranges = F.explode(F.sequence(quotient(first, width), quotient(last, width)))
-    holders = store(_before(drawing, ["source_key"], "draws").withColumn("range", ranges))
+    holders = store(drawing.withColumn("draws_before", _before("draws")).withColumn("range", ranges))
     ticket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(slots, 1)))
     picks = sources.sparkSession.range(slots).withColumn("range", quotient(ticket, width))
     picks = lookup(picks, holders, "range", spread_by="id").where(ticket.between(first, last))
@@ -185,7 +188,7 @@ def _draws(sources: DataFrame, shard_blocks: int, seed: int, store: Store) -> Da
 
     totals = counts.groupBy("source_key").agg(F.sum("count").alias("drawn"))
     owing = drawing.join(totals, "source_key", "left").fillna({"drawn": 0}).withColumn("owed", F.expr("draws - drawn"))
-    closing = _before(owing.where("owed > 0"), ["source_key"], "owed")
+    closing = owing.where("owed > 0").withColumn("owed_before", _before("owed"))
     closing = closing.withColumn("draw", F.explode(F.sequence("drawn", F.col("draws") - 1)))
     shard = -(-slots // shard_blocks) + quotient(F.expr("owed_before + draw - drawn"), shard_blocks)
     return drawn.select("source_key", "draw", "shard").union(closing.select("source_key", "draw", shard))
