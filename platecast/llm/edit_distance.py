@@ -91,9 +91,11 @@ def _banded_distance(longer: Column, shorter: Column, edits: int) -> Column:
         return once(rows, lambda window: F.transform(columns, lambda character, place: bits(window, character, place)))
 
     def next_step(before: Column, start: Column) -> Column:
-        return F.when(before["distance"] > edits, before).otherwise(F.aggregate(matches_from(start), before, next_column))
+        after = F.aggregate(matches_from(start), before, next_column)
+        return F.when(before["distance"] > edits, before).otherwise(after)
 
     surplus = F.length(longer) - F.length(shorter)
     first = state(F.lit((1 << band) - (1 << edits)).cast("long"), F.lit(0).cast("long"), surplus, surplus + edits)
     starts = F.sequence(F.lit(0), F.length(shorter) - 1, F.lit(_COLUMNS_PER_STEP))
-    return F.when((surplus > edits) | (shorter == ""), surplus).otherwise(F.aggregate(starts, first, next_step)["distance"])
+    last = F.aggregate(starts, first, next_step)
+    return F.when((surplus > edits) | (shorter == ""), surplus).otherwise(last["distance"])

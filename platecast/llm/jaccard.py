@@ -80,15 +80,16 @@ def find_near_copies(
         candidates = _sharing_a_key(nodes, store).join(nodes.select("node", "size", "bitmap"), "node")
         clusters = connected_components(_link(store(candidates), similarity, block_rows, store), store)
 
-        members = nodes.join(clusters, "node").select(*DOCUMENT, F.col("component").alias("leader"), "node", "size", "bitmap")
-        members = rows.select(*DOCUMENT, "text").join(members, DOCUMENT).dropDuplicates([*DOCUMENT, "node"]).drop(*DOCUMENT)
+        members = nodes.select(*DOCUMENT, "node", "size", "bitmap").join(clusters.toDF("node", "leader"), "node")
+        members = rows.select(*DOCUMENT, "text").join(members, DOCUMENT).dropDuplicates(DOCUMENT).drop(*DOCUMENT)
         members = _described(members, width, lambda sets: [_binary(sets.values, sets.offsets)], "shingles binary")
         groups = connected_components(_link(store(members), similarity, block_rows, store), store)
 
         own = F.struct("id_key", "text_key", "doc_id")
         first = F.coalesce("lowest", own)
         texts = nodes.join(lowest_in_component(groups, nodes, own), "node", "left")
-        texts = texts.select("id_key", *_TEXT, "size", first["doc_id"].alias("component_id"), (first == own).alias("leads"))
+        texts = texts.withColumns({"component_id": first["doc_id"], "leads": first == own})
+        texts = texts.select("id_key", *_TEXT, "size", "component_id", "leads")
         return NearCopies(documents, materialize(texts))
 
 
@@ -140,7 +141,8 @@ def _sharing_a_key(nodes: DataFrame, store: Store) -> DataFrame:
     entries = nodes.select("node", F.explode("keys").alias("key"))
     ends = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = store(ends.where("leader < last").select("key", "leader"))
-    return skew_join(entries, shared.hint("shuffle_hash"), ["key"], spread_by="node").select("leader", "node").distinct()
+    sharing = skew_join(entries, shared.hint("shuffle_hash"), ["key"], spread_by="node")
+    return sharing.select("leader", "node").distinct()
 
 
 def _link(members: DataFrame, similarity: Fraction, block_rows: int, store: Store) -> DataFrame:
@@ -151,7 +153,8 @@ def _link(members: DataFrame, similarity: Fraction, block_rows: int, store: Stor
     """
     words = F.col("size") if "shingles" in members.columns else F.length("bitmap") / 8
     wanted = F.greatest(F.count("*") / block_rows, F.least(F.sum(words) / _BLOCK_WORDS, F.count("*") / 2))
-    large = store(members.groupBy("leader").agg(F.ceil(wanted).alias("blocks"), F.count("*").alias("rows")).where("blocks > 1"))
+    sizes = members.groupBy("leader").agg(F.ceil(wanted).alias("blocks"), F.count("*").alias("rows"))
+    large = store(sizes.where("blocks > 1"))
     members = skew_join(members, large, ["leader"], "left", spread_by="node").fillna({"blocks": 1})
 
     def own(blocks: str) -> Column:
@@ -159,17 +162,21 @@ def _link(members: DataFrame, similarity: Fraction, block_rows: int, store: Stor
 
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     home = F.explode(F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array(own("blocks"))))
-    links = store(_search(members.withColumns({"block": home, "probe_block": F.lit(0), "probes": F.lit(True)}), similarity))
+    links = store(_search(_in_tiles(members, F.lit(0), home, probes=True), similarity))
     if large.isEmpty():
         return links
 
     crowded = members.where("blocks > 1")
     loose = store(crowded.join(links.where("other = leader"), ["leader", "node"], "left_anti").where("node != leader"))
-    shares = loose.groupBy("leader").agg(F.ceil(F.sum(F.col("blocks") / F.col("rows"))).alias("probe_blocks"))
-    probes, targets = (skew_join(side, store(shares), ["leader"], spread_by="node") for side in (loose, crowded))
-    probes = probes.withColumns({"block": each_below("blocks"), "probe_block": own("probe_blocks"), "probes": F.lit(True)})
-    targets = targets.withColumns({"block": own("blocks"), "probe_block": each_below("probe_blocks"), "probes": F.lit(False)})
-    return links.union(_search(probes.unionByName(targets), similarity))
+    shares = store(loose.groupBy("leader").agg(F.ceil(F.sum(F.col("blocks") / F.col("rows"))).alias("probe_blocks")))
+    visitors, hosts = (skew_join(side, shares, ["leader"], spread_by="node") for side in (loose, crowded))
+    visitors = _in_tiles(visitors, own("probe_blocks"), each_below("blocks"), probes=True)
+    hosts = _in_tiles(hosts, each_below("probe_blocks"), own("blocks"), probes=False)
+    return links.union(_search(visitors.unionByName(hosts), similarity))
+
+
+def _in_tiles(members: DataFrame, probe_block: Column, block: Column, probes: bool) -> DataFrame:
+    return members.withColumns({"probe_block": probe_block, "block": block, "probes": F.lit(probes)})
 
 
 def _search(tiles: DataFrame, similarity: Fraction) -> DataFrame:

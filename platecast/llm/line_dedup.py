@@ -10,6 +10,7 @@ from platecast.operators.joins import skew_join
 from platecast.sources.storage import Store, materialize
 
 _PLACE = [*DOCUMENT, "line_no"]
+_BLOCK = ["segment", "block"]
 
 
 def remove_repeated_lines(
@@ -27,8 +28,8 @@ def remove_repeated_lines(
     are compared, in semi-joins that stop at the first match and never emit pairs. The lines of a common segment are
     dealt into blocks of about ``block_lines``; only those without a match in their own block visit the others.
 
-    A null text stays null and has no lines. Rows without an id come last, rows that share an id are ordered by a hash of
-    the text, and repeated rows are one document and get the same result. An empty table gives no rows.
+    A null text stays null and has no lines. Rows without an id come last, rows that share an id are ordered by a hash
+    of the text, and repeated rows are one document and get the same result. An empty table gives no rows.
     """
     if min_chars <= 2 * max_edits:
         raise ValueError("min_chars must be more than twice max_edits, so that no segment is empty")
@@ -56,8 +57,8 @@ def _first_occurrences(rows: DataFrame, edits: int, min_chars: int) -> DataFrame
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
     lines = lines.where(~is_blank(text)).withColumn("length", F.length(text))
     segments = F.when(length >= min_chars, _segments(text, length, edits))
-    described = lines.select(F.xxhash64(text).alias("hash"), "length", segments.alias("segments"), F.struct(*_PLACE).alias("place"))
-    firsts = described.groupBy("hash", "length", "segments").agg(F.min("place").alias("place"))
+    described = lines.withColumns({"hash": F.xxhash64(text), "segments": segments})
+    firsts = described.groupBy("hash", "length", "segments").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return firsts.select(F.monotonically_increasing_id().alias("line"), "place.*", "length", "segments")
 
 
@@ -110,7 +111,7 @@ def _near_repeats(candidates: DataFrame, edits: int, store: Store) -> DataFrame:
     blocked = candidates.withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
 
     def matched(probes: DataFrame) -> DataFrame:
-        later, earlier = deal(probes, "segment", "block").alias("later"), deal(blocked, "segment", "block").alias("earlier")
+        later, earlier = deal(probes, *_BLOCK).alias("later"), deal(blocked, *_BLOCK).alias("earlier")
         close = (
             F.expr("later.segment = earlier.segment AND later.block = earlier.block AND later.place > earlier.place")
             & (F.abs(F.col("later.length") - F.col("earlier.length")) <= edits)
@@ -119,7 +120,8 @@ def _near_repeats(candidates: DataFrame, edits: int, store: Store) -> DataFrame:
         return store(later.join(earlier, close, "left_semi").select("line").distinct())
 
     at_home = matched(blocked)
-    visitors = candidates.where("blocks > 1").join(at_home, "line", "left_anti").withColumn("block", each_below("blocks"))
+    unmatched = candidates.where("blocks > 1").join(at_home, "line", "left_anti")
+    visitors = unmatched.withColumn("block", each_below("blocks"))
     return at_home.union(matched(visitors.where(F.col("block") != F.pmod(F.xxhash64("line"), "blocks"))))
 
 

@@ -19,8 +19,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, tie_break: Sequence[Column | s
 
     A sequence is filled greedily, longest piece first. Then its shortest piece gives way to two unpacked ones if they
     fill the gap more tightly. Only lengths matter for that, so the whole corpus is planned at once from the number of
-    pieces of each ``length``: ``capacity`` counts, however many pieces there are. Pieces take the places of their length
-    in the order of a hash of ``tie_break``, which keeps neighbours apart and makes reruns agree.
+    pieces of each ``length``: ``capacity`` counts, however many pieces there are. Pieces take the places of their
+    length in the order of a hash of ``tie_break``, which keeps neighbours apart and makes reruns agree.
 
     A piece whose length is null, not positive or above the capacity gets a null place. Repeated rows each get their
     own. All columns are kept, but for any that has the name of one of the two added. An empty table gives no rows.

@@ -45,7 +45,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its own label was held out from learning."""
     score = quality_score(standard_quality_model(spark, data_dir))
-    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    documents = read_table(spark, data_dir, "documents")
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 

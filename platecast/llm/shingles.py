@@ -26,7 +26,8 @@ class ShingleSets:
         n_words = np.diff(words.offsets)
 
         # Empty slots after each text keep its shingles from reaching into the next.
-        slots, text_starts = np.zeros((2, len(words.hashes) + (width - 1) * (len(n_words) + 1)), np.uint64), offsets_of(n_words + width - 1)
+        text_starts = offsets_of(n_words + width - 1)
+        slots = np.zeros((2, text_starts[-1] + width), np.uint64)
         filled = np.arange(len(words.hashes)) + (width - 1) * owners_of(n_words)
         slots[0, filled], slots[1, filled] = words.hashes, words.lengths
         hashes, lengths = np.zeros((2, text_starts[-1]), np.uint64)
@@ -80,8 +81,8 @@ def similar_groups(
     """Compare each of the first ``probes`` sets with all later ones; return the first set that each is connected with.
 
     Every bit in which two bitmaps differ needs a shingle that only one set has, which bounds their overlap from above.
-    Pairs within that bound are intersected exactly if the ``sets`` are given, and otherwise count as similar. Pairs that
-    are connected already are not compared, so a group of near copies costs one comparison per member.
+    Pairs within that bound are intersected exactly if the ``sets`` are given, and otherwise count as similar. Pairs
+    that are connected already are not compared, so a group of near copies costs one comparison per member.
     """
     words = min(map(len, bitmaps))
     folded = np.array([own if len(own) == words else np.bitwise_xor.reduce(own.reshape(-1, words)) for own in bitmaps])
@@ -97,7 +98,9 @@ def similar_groups(
         overlap_bounds = (totals - np.maximum(differences, np.abs(sizes[others] - sizes[probe]))) // 2
         for other in others[enough(overlap_bounds, totals)].tolist():
             low, high = sorted((roots[probe], roots[other]))
-            if low != high and (sets is None or enough(_overlap(sets[probe], sets[other]), sizes[probe] + sizes[other])):
+            if low == high:
+                continue
+            if sets is None or enough(_overlap(sets[probe], sets[other]), sizes[probe] + sizes[other]):
                 roots[roots == high] = low
     return roots
 

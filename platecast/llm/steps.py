@@ -23,7 +23,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """The :data:`DOCUMENT` keys, ``doc_id`` and non-null ``text`` of each row, and the whole row as struct ``original``.
+    """The :data:`DOCUMENT` keys, ``doc_id`` and non-null ``text`` of each row, and the whole row as ``original``.
 
     Inside that struct no column of the caller's can clash with a working column. ``id_key`` sorts null ids last.
     """

@@ -36,8 +36,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 400, *, group_p
     Only the pieces whose gram occurs twice have their bytes moved, and equal pieces are merged before the sort. A gram
     with more than ``group_pieces`` distinct pieces is split by ever longer grams until its parts are small enough.
 
-    A null text is empty, and a text shorter than the window is kept whole. Repeated rows are repeats of each other. Rows
-    with a null or repeated id are treated like any other. Other columns are ignored; an empty table gives no rows.
+    A null text is empty, and a text shorter than the window is kept whole. Repeated rows are repeats of each other.
+    Rows with a null or repeated id are treated like any other. Other columns are ignored; an empty table gives no rows.
     """
     if not 0 < window <= _WINDOWS_PER_STEP:
         raise ValueError(f"the window must have from 1 to {_WINDOWS_PER_STEP} bytes")
@@ -67,7 +67,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 400, *, group_p
 
 
 def _anchored(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """Every piece as ``start``, ``low``, ``high`` and its gram's ``key``; ``copies`` of it follow each other directly."""
+    """Every piece as ``start``, ``low``, ``high`` and its gram's ``key``; ``copies`` of it follow each other."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = _WINDOWS_PER_STEP + window
@@ -150,12 +150,12 @@ def _repeated_offsets(pieces: DataFrame, window: int, offsets: int, group_pieces
     fewer = -(-offsets // _PARTS_PER_SPLIT)
     parts = store(_split(crowd, window, fewer))
     found = store(_repeated_offsets(parts, window, fewer, group_pieces, store))
-    in_parts = skew_join(parts.select(*_PIECE, "whole"), found, _PIECE, spread_by="whole").select("whole.*", "first", "last")
-    return _sorted_out(calm, window).union(in_parts)
+    in_parts = skew_join(parts.select(*_PIECE, "whole"), found, _PIECE, spread_by="whole")
+    return _sorted_out(calm, window).union(in_parts.select("whole.*", "first", "last"))
 
 
 def _split(pieces: DataFrame, window: int, offsets: int) -> DataFrame:
-    """Cut pieces at multiples of ``offsets``. The new key covers all the bytes common to the windows of such a range."""
+    """Cut pieces at multiples of ``offsets``. The new key covers all bytes common to the windows of such a range."""
     ranges = F.explode(F.sequence(quotient("low", offsets), quotient("high", offsets)))
     range_low = (F.col("range") * offsets).cast("int")
     range_high = range_low + (offsets - 1)
@@ -183,7 +183,8 @@ def _sorted_out(distinct: DataFrame, window: int) -> DataFrame:
             runs = {"first": edges[::2].astype(np.int32), "last": edges[1::2].astype(np.int32) - 1}
             yield pa.record_batch({name: pieces[name].take(rows[::2]) for name in _PIECE} | runs)
 
-    return deal(distinct, "key").sortWithinPartitions("key").mapInArrow(search, "key long, piece long, first int, last int")
+    grouped = deal(distinct, "key").sortWithinPartitions("key")
+    return grouped.mapInArrow(search, "key long, piece long, first int, last int")
 
 
 def _repeated_windows(pieces: pa.RecordBatch, group_sizes: np.ndarray, window: int) -> np.ndarray:
@@ -194,9 +195,10 @@ def _repeated_windows(pieces: pa.RecordBatch, group_sizes: np.ndarray, window: i
     repeated = held & (pieces["copies"].to_numpy() > 1)
 
     rivals, sizes = np.flatnonzero(np.repeat(group_sizes > 1, group_sizes)), group_sizes[group_sizes > 1]
-    forwards = sort_suffixes(content.data, anchors[rivals], window - lows[rivals], sizes)
-    backwards = sort_suffixes(content.data[::-1].copy(), len(content.data) - anchors[rivals], highs[rivals], sizes)
-    (after, common_after), (before, common_before) = ((np.argsort(order), common) for order, common in (forwards, backwards))
+    mirrored = content.data[::-1].copy()
+    forwards, common_after = sort_suffixes(content.data, anchors[rivals], window - lows[rivals], sizes)
+    backwards, common_before = sort_suffixes(mirrored, len(mirrored) - anchors[rivals], highs[rivals], sizes)
+    after, before = np.argsort(forwards), np.argsort(backwards)
     for offset in range(len(offsets)):
         # Suffixes that agree for some length are a run in sorted order, so a window is a pair of such runs.
         holders = np.flatnonzero(held[offset, rivals])
@@ -211,7 +213,7 @@ def _merged(spans: Column) -> Column:
     """Sorted spans, none inside another, with those that overlap or touch joined."""
     opening = F.filter(spans, lambda span, n: F.coalesce(span["start"] > F.get(spans, n - 1)["end"], F.lit(True)))
     closing = F.filter(spans, lambda span, n: F.coalesce(span["end"] < F.get(spans, n + 1)["start"], F.lit(True)))
-    return F.zip_with(opening, closing, lambda one, other: F.struct(one["start"].alias("start"), other["end"].alias("end")))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
 def _outside(spans: Column) -> Column:

@@ -117,8 +117,8 @@ def _search_tile(queries: pa.Table, items: pa.Table, width: int, k: int) -> pa.T
         bounds = left_bounds[active] @ right_bounds[start:stop].T
         rows, columns = np.nonzero(bounds >= (to_beat - _SLACK * reach)[active, None])
         found = [best]
-        for first in range(0, len(rows), _PAIRS_PER_STEP):
-            query, item = active[rows[first : first + _PAIRS_PER_STEP]], start + columns[first : first + _PAIRS_PER_STEP]
+        for step in (slice(first, first + _PAIRS_PER_STEP) for first in range(0, len(rows), _PAIRS_PER_STEP)):
+            query, item = active[rows[step]], start + columns[step]
             scores = np.einsum("ij,ij->i", left[query], right[item])
             counts = (scores >= to_beat[query]) & (query_ids[query] != item_ids[item])
             found.append(np.stack([query, -scores, item_ids[item]])[:, counts])
