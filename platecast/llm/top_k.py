@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.llm.buffers import matrix_of, places_in
-from platecast.llm.steps import deal, each_below, quotient
+from platecast.llm.steps import deal, quotient
 from platecast.operators.ordering import top_per_group, with_position
 from platecast.sources.storage import materialize
 
@@ -53,22 +53,25 @@ def top_inner_products(
     query_blocks = F.lit(max(math.ceil(count / query_rows), 1))
     queries = queries.withColumn("query_block", F.pmod(F.xxhash64("query_row"), query_blocks))
 
-    def search(visitors: DataFrame, visited: DataFrame) -> DataFrame:
-        copies = visited.withColumn("query_block", each_below(query_blocks))
-        tiles = deal(visitors, *_TILE).groupBy(*_TILE).cogroup(deal(copies, *_TILE).groupBy(*_TILE))
-        return tiles.applyInArrow(lambda left, right: _search_tile(left, right, width, k), _FOUND)
+    def search(visitors: DataFrame, first_block: int) -> DataFrame:
+        """Each query searches from ``first_block`` to its ``last_block``; items go only where a query awaits them."""
+        visited = F.explode(F.sequence(F.lit(first_block).cast("long"), "last_block")).alias("item_block")
+        farthest = visitors.groupBy("query_block").agg(F.max("last_block").alias("last_block"))
+        copies = items.join(farthest.select("query_block", visited), "item_block").select(*_TILE, *ranked.columns)
+        sides = visitors.select("*", visited), copies.toDF(*copies.columns)
+        left, right = (deal(side, *_TILE).groupBy(*_TILE) for side in sides)
+        return left.cogroup(right).applyInArrow(lambda asking, offered: _search_tile(asking, offered, width, k), _FOUND)
 
     @F.arrow_udf("long")
-    def blocks_in_reach(norm: pa.Array, to_beat: pa.Array) -> pa.Array:
+    def last_in_reach(norm: pa.Array, to_beat: pa.Array) -> pa.Array:
         needed = to_beat.to_numpy() / np.maximum(norm.to_numpy(), 1) * (1 - _SLACK)
-        return pa.array(np.maximum(np.searchsorted(-longest, -needed, "right"), 1))
+        return pa.array(np.searchsorted(-longest, -needed, "right") - 1)
 
-    opening = queries.withColumns({"item_block": F.lit(0).cast("long"), "to_beat": F.lit(_NO_SCORE)})
-    found = materialize(search(opening, items.where("item_block = 0")))
+    found = materialize(search(queries.withColumns({"last_block": F.lit(0), "to_beat": F.lit(_NO_SCORE)}), 0))
     bars = found.groupBy("query_row").agg(F.when(F.count("*") >= k, F.min("score")).alias("to_beat"))
     onward = queries.join(bars, "query_row", "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(_NO_SCORE)))
-    onward = onward.withColumn("item_block", each_below(blocks_in_reach("norm", "to_beat")))
-    found = found.union(search(onward.where("item_block > 0"), items.where("item_block > 0")))
+    onward = materialize(onward.withColumn("last_block", last_in_reach("norm", "to_beat")))
+    found = found.union(search(onward.where("last_block > 0"), 1))
     best = top_per_group(found, ["query_row"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
