@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platecast.llm.buffers import matrix_of
 from platecast.llm.components import connected_components, lowest_in_component, roots_of
-from platecast.llm.steps import deal, each_below, stored_steps
+from platecast.llm.steps import deal, each_below, hashed_sample, stored_steps
 from platecast.operators.batches import as_lists, dense
 from platecast.operators.joins import lookup, skew_join
 from platecast.sources.storage import materialize
@@ -99,10 +99,7 @@ def _fit_centres(nodes: DataFrame, max_sample: int) -> np.ndarray:
     if not count:
         return np.ones((1, 1))
     cells = max(min(math.isqrt(count), max_sample // _SAMPLED_PER_CELL), 1)
-    wanted = cells * _SAMPLED_PER_CELL
-    # Hashes lie evenly in their range, so the lowest ones can be found among a few rows of each task.
-    likely = nodes.where(F.xxhash64("vector") / 2.0**64 + 0.5 <= 4 * wanted / count)
-    sample = _scaled(likely.orderBy(F.xxhash64("vector")).limit(wanted).select("vector").toArrow()["vector"], width)
+    sample = _scaled(hashed_sample(nodes, "vector", cells * _SAMPLED_PER_CELL).toArrow()["vector"], width)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     centres = sample[:cells].copy()
     for _ in range(_ITERATIONS):

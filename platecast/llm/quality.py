@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platecast.llm.boosting import BoostedTrees, fit_boosted_trees
 from platecast.llm.buffers import GOLDEN, Texts, in_chunks, owners_of, run_offsets, sort_each
-from platecast.llm.steps import stored_steps, whole_text
+from platecast.llm.steps import hashed_sample, stored_steps, whole_text
 from platecast.operators.batches import as_lists, dense
 
 # The kinds of bytes whose shares of a text are statistics.
@@ -44,7 +44,7 @@ def fit_quality_model(
     known = known.agg(F.avg(F.col("quality").cast("int")).alias("label"))
     present = known.join(texts.select("doc_id").distinct(), "doc_id")
     with stored_steps(documents.sparkSession) as store:
-        chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+        chosen = F.broadcast(hashed_sample(store(present), "doc_id", max_labelled))
         examples = texts.join(chosen, "doc_id").select("doc_id", "label", _statistics_column().alias("statistics"))
         sample = store(examples.distinct()).orderBy(F.xxhash64("doc_id"), "statistics").limit(max_labelled).toArrow()
     return fit_boosted_trees(dense(sample["statistics"]), sample["label"].to_numpy(), **boosting)

@@ -61,6 +61,15 @@ def quotient(dividend: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def hashed_sample(frame: DataFrame, column: str, size: int) -> DataFrame:
+    """Up to ``size`` rows of a stored table: those whose unique ``column`` has the lowest hashes, in that order.
+
+    Hashes lie evenly in their range, so each task has to offer only a few rows more than its share of the sample.
+    """
+    share = (2 * size + 100) / max(frame.count(), 1)
+    return frame.where(F.xxhash64(column) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(column)).limit(size)
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """A way to store the steps of one operator in the shared folder, where they outlive any executor.
