@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -13,6 +14,10 @@ from tokenizers import Tokenizer
 from platecast.llm.buffers import in_chunks, offsets_of, owners_of, places_in
 from platecast.llm.steps import whole_text
 
+# A plain word is made of these Latin letters, perhaps followed by this punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?"
+
 _REMEMBERED_BYTES = 64 << 20
 _TEXT_BYTES_PER_STEP = 6 << 20
 _WORDS_PER_CALL = 256
@@ -28,8 +33,9 @@ def token_pieces(
     little-endian unsigned 32-bit integers. ``tokenizer_file`` is a local file for the ``tokenizers`` library, and is
     shipped to the executors.
 
-    Set ``by_word`` for a tokenizer that drops white space and never joins across it. Each worker then encodes a
-    distinct word once and remembers up to 64 MB of them, which gives the same ids several times faster.
+    Set ``by_word`` for an uncased tokenizer that drops white space, splits there and before punctuation, and adds
+    nothing to a word. Each worker then encodes a distinct word once and remembers up to 64 MB of them, which gives the
+    same ids several times faster.
 
     A null or empty text is one piece of just ``end_id``. Rows with a null or repeated id are encoded like any other.
     Other columns are ignored, and an empty table gives no rows.
@@ -56,6 +62,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def by_text(self, texts: pa.Array) -> pa.LargeListArray:
@@ -64,9 +71,18 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> pa.LargeListArray:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._recall(words.dictionary.cast(pa.large_string())).take(words.indices)
+        ids = self._in_two_parts(words.dictionary.cast(pa.large_string())).take(words.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
+    def _in_two_parts(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of words. A plain one is looked up in lower case and apart from its punctuation."""
+        tails = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.binary_length(pc.ascii_rtrim(tails, _PUNCTUATION)), 0)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _PUNCTUATION)), words)
+        parts = pa.concat_arrays([heads, pc.if_else(is_plain, tails, pa.scalar("", words.type))]).dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.LargeListArray.from_arrays(ids.offsets[::2], ids.values)
+
     def _recall(self, distinct: pa.Array) -> pa.LargeListArray:
         """The ids of distinct words. Common words come early, so a full memory forgets its later half."""
         while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
@@ -74,17 +90,25 @@ class _Encoder:
         wanted_at = pc.index_in(self._words, distinct)
         places = np.full(len(distinct), -1)
         places[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learnt = [self._encode(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learnt])
+
+        # Normalising and splitting cost more than the model itself, and leave a word of the letters a to z as it is.
+        is_bare = pc.binary_length(pc.ascii_ltrim(distinct, string.ascii_lowercase)).to_numpy() == 0
+        words, ids = [self._words], [self._ids]
+        for tokenizer, chosen in ((self._bare_model, is_bare), (self._tokenizer, ~is_bare)):
+            new = np.flatnonzero(chosen & (places < 0))
+            places[new] = sum(map(len, words)) + np.arange(len(new))
+            words.append(distinct.take(new))
+            ids.extend(_encode_words(tokenizer, words[-1]))
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
         return self._ids.take(places)
 
-    def _encode(self, words: pa.Array) -> pa.LargeListArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.LargeListArray]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        listed = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(listed) + 1))
+        yield pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.LargeListArray, end_id: int, max_length: int) -> pa.RecordBatch:

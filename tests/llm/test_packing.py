@@ -81,6 +81,14 @@ def test_sequences_give_back_every_document(name, by_word, shuffling):
     assert len(sequences) <= first_fit_decreasing([len(piece[3]) // 4 for piece in found.elements()], 64)
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts():
+    choices = random.Random(0)
+    signs = [*"aSsÉéßÿµİJ×÷.,;:!?'-1 \t\n", "\u030c", "\xa0", "'ll", "<|endoftext|>"]
+    texts = pa.array(["".join(choices.choices(signs, k=40)) for _ in range(3000)])
+    encoder = tokens._Encoder(Tokenizer.from_file(tokenizer_file()).to_str())
+    assert encoder.by_word(texts).equals(encoder.by_text(texts))
+
+
 def test_a_full_word_memory_forgets_without_changing_the_ids(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
     encoder = tokens._Encoder(Tokenizer.from_file(tokenizer_file()).to_str())
