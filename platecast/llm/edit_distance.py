@@ -1,16 +1,19 @@
-"""A banded bit-parallel edit distance test (Myers 1999; Hyyro 2003), as a column expression."""
+"""A banded bit-parallel edit distance test (Myers 1999; Hyyro 2003), as a column expression.
 
-from collections.abc import Callable
-from functools import reduce
+Strings are compared in UTF-32, where any character can be reached at once.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import once
+from platecast.functions.numbers import total
 
 MAX_EDITS = 30
 
-_COLUMNS_PER_STEP = 12
+_CHARACTER_BYTES = 4
+_NO_CHARACTER = b"\xff" * _CHARACTER_BYTES
+_COLUMNS_PER_STEP = 16
 
 
 def within_edits(left: Column, right: Column, edits: int) -> Column:
@@ -22,30 +25,38 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be from 0 to {MAX_EDITS}")
-    middles = _without_common(F.right, F.left, _without_common(F.left, F.right, F.array(left, right)))
 
-    def compare(pair: Column) -> Column:
-        ordered = F.when(F.length(pair[0]) >= F.length(pair[1]), pair).otherwise(F.reverse(pair))
-        return once(ordered, lambda both: _banded_distance(both[0], both[1], edits) <= edits)
+    def longer_first(pair: Column) -> Column:
+        return F.when(F.length(pair[0]) >= F.length(pair[1]), pair).otherwise(F.reverse(pair))
 
-    return once(middles, compare)
+    ordered = once(F.array(F.encode(left, "UTF-32"), F.encode(right, "UTF-32")), longer_first)
+    middles = _without_common(_without_common(ordered, at_end=False), at_end=True)
+    return once(middles, lambda pair: _banded_distance(pair[0], pair[1], edits) <= edits)
 
 
-def _without_common(end: Callable, other_end: Callable, pair: Column) -> Column:
-    """Two strings without what they have in common at one end, whose length is found by binary search."""
+def _size(text: Column) -> Column:
+    return (F.length(text) / _CHARACTER_BYTES).cast("int")
+
+
+def _characters(text: Column, start: Column | int, count: Column | int = 1) -> Column:
+    return F.substr(text, F.lit(start * _CHARACTER_BYTES + 1), F.lit(count * _CHARACTER_BYTES))
+
+
+def _without_common(pair: Column, at_end: bool) -> Column:
+    """A longer and a shorter string without what they share at one end, whose length is found by binary search."""
+
+    def edge(text: Column, count: Column, last: bool) -> Column:
+        return _characters(text, _size(text) - count if last else 0, count)
 
     def trim(both: Column) -> Column:
         def halve(bounds: Column, _: Column) -> Column:
             middle = F.shiftright(bounds[0] + bounds[1] + 1, 1)
-            agree = end(both[0], middle) == end(both[1], middle)
+            agree = edge(both[0], middle, at_end) == edge(both[1], middle, at_end)
             return F.when(agree, F.array(middle, bounds[1])).otherwise(F.array(bounds[0], middle - 1))
 
-        def search(most: Column) -> Column:
-            steps = F.sequence(F.lit(0), F.floor(F.log2(most + 1)).cast("int"))
-            return F.aggregate(steps, F.array(F.lit(0), most), halve)[0]
-
-        common = once(F.least(F.length(both[0]), F.length(both[1])), search)
-        return once(common, lambda size: F.transform(both, lambda text: other_end(text, F.length(text) - size)))
+        steps = F.sequence(F.lit(0), F.log2(_size(both[1]) + 1).cast("int"))
+        common = F.aggregate(steps, F.array(F.lit(0), _size(both[1])), halve)[0]
+        return once(common, lambda count: F.transform(both, lambda text: edge(text, _size(text) - count, not at_end)))
 
     return once(pair, trim)
 
@@ -56,11 +67,11 @@ def _banded_distance(longer: Column, shorter: Column, edits: int) -> Column:
     Bit ``k`` of a column's vectors is the cell ``k - edits`` rows below the main diagonal. ``up`` and ``down`` mark the
     cells that are one more, or one less, than the cell above.
     """
-    band = 2 * edits + 1
+    band, surplus = 2 * edits + 1, _size(longer) - _size(shorter)
     all_bits = F.lit((1 << band) - 1).cast("long")
 
-    def state(up: Column, down: Column, distance: Column, last_diagonal: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), distance.alias("distance"), last_diagonal.alias("diagonal"))
+    def state(up: Column, down: Column, distance: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"), distance.alias("distance"))
 
     def neither(first: Column, second: Column) -> Column:
         return F.bitwise_not(first.bitwiseOR(second)).bitwiseAND(all_bits)
@@ -70,32 +81,27 @@ def _banded_distance(longer: Column, shorter: Column, edits: int) -> Column:
 
         def advance(level: Column) -> Column:
             more, less, below = down.bitwiseOR(neither(level, up)), level.bitwiseAND(up), F.shiftright(level, 1)
-            distance = before["distance"] + 1 - F.getbit(level, before["diagonal"])
-            return state(less.bitwiseOR(neither(below, more)), below.bitwiseAND(more), distance, before["diagonal"])
+            distance = before["distance"] + 1 - F.getbit(level, surplus + edits)
+            return state(less.bitwiseOR(neither(below, more)), below.bitwiseAND(more), distance)
 
         # The cells that equal their upper left neighbour.
-        level = (matches.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(matches).bitwiseOR(down).bitwiseAND(all_bits)
-        return F.when(before["distance"] > edits, before).otherwise(once(level, advance))
-
-    def matches_from(start: Column) -> Column:
-        """For some characters of ``shorter``, the bits of the band's rows that hold the same character."""
-        first_row = F.greatest(start - edits, F.lit(0))
-        rows = F.split(F.substr(longer, first_row + 1, F.lit(_COLUMNS_PER_STEP + band)), "")
-        rows = F.concat(F.array_repeat(F.lit(""), first_row - start + edits), rows)
-        columns = F.split(F.substr(shorter, start + 1, F.lit(_COLUMNS_PER_STEP)), "")
-
-        def bits(window: Column, character: Column, place: Column) -> Column:
-            each = (F.when(F.get(window, place + k) == character, 1 << k).otherwise(0) for k in range(band))
-            return reduce(lambda total, bit: total + bit, each, F.lit(0).cast("long"))
-
-        return once(rows, lambda window: F.transform(columns, lambda character, place: bits(window, character, place)))
-
-    def next_step(before: Column, start: Column) -> Column:
-        after = F.aggregate(matches_from(start), before, next_column)
-        return F.when(before["distance"] > edits, before).otherwise(after)
-
-    surplus = F.length(longer) - F.length(shorter)
-    first = state(F.lit((1 << band) - (1 << edits)).cast("long"), F.lit(0).cast("long"), surplus, surplus + edits)
-    starts = F.sequence(F.lit(0), F.length(shorter) - 1, F.lit(_COLUMNS_PER_STEP))
-    last = F.aggregate(starts, first, next_step)
-    return F.when((surplus > edits) | (shorter == ""), surplus).otherwise(last["distance"])
+        level = (matches.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(matches).bitwiseOR(down)
+        return once(level.bitwiseAND(all_bits), advance)
+
+    def scan(rows: Column) -> Column:
+        def read_character(before: Column, place: Column) -> Column:
+            equal = (_characters(rows, place + k) == _characters(shorter, place) for k in range(band))
+            matches = total(F.shiftleft(bit.cast("long"), k) for k, bit in enumerate(equal))
+            after = once(matches, lambda bits: next_column(before, bits))
+            return F.when(before["distance"] > edits, before).otherwise(after)
+
+        def read_stretch(before: Column, start: Column) -> Column:
+            places = F.sequence(start, F.least(start + _COLUMNS_PER_STEP, _size(shorter)) - 1)
+            return F.when(before["distance"] > edits, before).otherwise(F.aggregate(places, before, read_character))
+
+        first = state(F.lit((1 << band) - (1 << edits)).cast("long"), F.lit(0).cast("long"), surplus)
+        starts = F.sequence(F.lit(0), _size(shorter) - 1, F.lit(_COLUMNS_PER_STEP))
+        return F.aggregate(starts, first, read_stretch)["distance"]
+
+    scanned = once(F.concat(F.lit(_NO_CHARACTER * edits), longer), scan)
+    return F.when((surplus > edits) | (_size(shorter) == 0), surplus).otherwise(scanned)

@@ -52,6 +52,12 @@ def test_the_bit_parallel_test_agrees_with_the_plain_distance(edits, table):
     assert set(counts) == {(True, True), (False, False)} and min(counts.values()) > 400
 
 
+def test_very_long_lines_that_differ_at_both_ends_are_compared_in_linear_time(spark):
+    middle = F.repeat(F.lit("\ufeffwörd "), 150_000)
+    one, other = F.concat(F.lit("a"), middle, F.col("id").cast("string")), F.concat(middle, F.lit("b"))
+    assert spark.range(1).select(within_edits(one, other, 2), within_edits(one, other, 1)).first() == (True, False)
+
+
 @pytest.mark.parametrize("edits", [2, 3])
 def test_removed_lines_match_brute_force(edits, shuffling):
     choices = random.Random(edits)
