@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecast.functions.arrays import once
 from platecast.llm.buffers import GOLDEN, Texts, in_chunks, run_offsets, whole_groups
 from platecast.llm.steps import DOCUMENT, deal, keyed, quotient, stored_steps
 from platecast.llm.suffix_sort import powers_of, prefix_hashes, sort_suffixes
@@ -62,7 +63,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 400, *, group_p
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.when(F.col("spans").isNull(), F.col("text")).otherwise(_outside(F.col("spans"))).alias("kept"),
+        F.when(F.col("spans").isNull(), F.col("text")).otherwise(once(F.col("text"), _outside_spans)).alias("kept"),
     )
 
 
@@ -130,10 +131,14 @@ def _with_content(candidates: DataFrame, rows: DataFrame, window: int) -> DataFr
     own = F.sort_array(F.collect_set(F.struct("start", "low", "high", "copies", "key")))
     wanted = candidates.groupBy(*DOCUMENT).agg(own.alias("wanted"))
 
-    def fill(piece: Column) -> Column:
-        return piece.withField("content", F.substr("text", piece["start"] + 1, piece["high"] - piece["low"] + window))
+    def filled(text: Column) -> Column:
+        def fill(piece: Column) -> Column:
+            return piece.withField("content", F.substr(text, piece["start"] + 1, piece["high"] - piece["low"] + window))
 
-    return _identified(rows.join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(F.transform("wanted", fill))))
+        return F.transform("wanted", fill)
+
+    # Spark copies a binary value each time that it is read from its row, so the text is read just once.
+    return _identified(rows.join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(once(F.col("text"), filled))))
 
 
 def _repeated_offsets(pieces: DataFrame, window: int, offsets: int, group_pieces: int, store: Store) -> DataFrame:
@@ -216,8 +221,8 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def _outside(spans: Column) -> Column:
-    """The bytes of ``text`` between the spans. Casting to a string and back leaves any bytes as they are."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("text"))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start).cast("string"))
+def _outside_spans(text: Column) -> Column:
+    """The bytes between the ``spans``. Casting to a string and back leaves any bytes as they are."""
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(text))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
     return F.array_join(parts, "").cast("binary")
