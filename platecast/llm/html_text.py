@@ -104,7 +104,7 @@ def extract_main_text(html: str) -> str:
 
 @dataclass(eq=False)
 class _Element:
-    """A block element, with totals over all the paragraphs inside it."""
+    """A block element, with totals over all the paragraphs inside it; ``own_points`` are from its own ones."""
 
     tag: str
     parent: "_Element | None"
@@ -113,7 +113,9 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0
+    own_points: float = 0
     holds_content: bool = False
+    holds_title: bool = False
     dropped: bool = False
     title_only: bool = False
     kept: bool = False
@@ -124,8 +126,12 @@ class _Element:
 
     @property
     def is_content(self) -> bool:
-        named = not self.labels.isdisjoint(_CONTENT_WORDS) and self.labels.isdisjoint(_FURNITURE_WORDS)
-        return self.tag in ("article", "main") or named and self.tag not in _PROSE
+        named = self.tag not in _PROSE and not self.labels.isdisjoint(_CONTENT_WORDS)
+        return self.tag in ("article", "main") or named and (self.holds_title or not self.is_furniture)
+
+    @property
+    def is_furniture(self) -> bool:
+        return self.tag in _FURNITURE or self.tag not in _HEADINGS and not self.labels.isdisjoint(_FURNITURE_WORDS)
 
     @property
     def score(self) -> float:
@@ -255,22 +261,20 @@ def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
             element.parent.link_chars += element.link_chars
             element.holds_content = element.holds_content or element.is_content
             element.parent.holds_content |= element.holds_content
+            element.parent.holds_title |= element.holds_title or element.tag == "h1"
 
 
 def _without_furniture(page: _Page) -> list[_Paragraph]:
-    """A form or a label such as "with-sidebar" may also wrap the whole page; an article's header holds its title."""
+    """Of the header of an article only the headings stay."""
     _measure(page.elements, page.paragraphs)
-    body = page.elements[0]
     for element in page.elements[1:]:
         element.dropped, element.title_only = element.parent.dropped, element.parent.title_only
-        if element.dropped or element.tag not in _FURNITURE and element.labels.isdisjoint(_FURNITURE_WORDS):
+        if element.dropped or not element.is_furniture:
             continue
-        holds_most = 2 * (element.chars - element.link_chars) > body.chars - body.link_chars
-        may_wrap = element.tag not in _FURNITURE - {"form"} and element.labels.isdisjoint(_COMMENT_WORDS)
         if element.parent.article and "header" in (element.tag, *element.labels):
             element.title_only = True
         else:
-            element.dropped = not (may_wrap and element.holds_content and holds_most)
+            element.dropped = not _wraps_the_article(element, page.elements[0])
     return [
         paragraph
         for paragraph in page.paragraphs
@@ -278,6 +282,16 @@ def _without_furniture(page: _Page) -> list[_Paragraph]:
     ]
 
 
+def _wraps_the_article(element: _Element, body: _Element) -> bool:
+    """A form, or an element labelled like "with-sidebar", is no furniture if it shows two signs of holding the text."""
+    if element.tag in _FURNITURE - {"form"} or element.labels & _COMMENT_WORDS and not element.holds_title:
+        return False
+    if element.chars - element.link_chars < _PARAGRAPH_CHARS and element.chars < body.chars:
+        return False
+    holds_most = 2 * (element.chars - element.link_chars) > body.chars - body.link_chars
+    return element.holds_content + element.holds_title + holds_most >= 2
+
+
 def _award_points(paragraphs: list[_Paragraph]) -> None:
     """Lists, tables and quotations only group paragraphs, so points pass through them to a real container."""
     containers = {None: None}
@@ -300,26 +314,32 @@ def _award_points(paragraphs: list[_Paragraph]) -> None:
             if (element := container_of(element)) is None:
                 break
             element.points += share * points
+            element.own_points += points * (share == 1)
             element = element.parent
 
 
 def _best_container(elements: list[_Element]) -> _Element:
-    """What a page marks as its content is favoured, and a part of an article stands for all of it."""
+    """What is marked as content or has the title is favoured, and a part of an article stands for all of it."""
+    titled = {element.parent for element in elements if element.tag == "h1" and element.chars} - {elements[0]}
 
     def merit(element: _Element) -> float:
-        bonus = 10 if element.article else 5 if element.is_content else 0
+        bonus = (10 if element.article else 5 * element.is_content) + 5 * (element in titled)
         return element.score * (1 + bonus / 10) + bonus * (1 - element.link_density)
 
     best = max((element for element in elements if element.points), key=merit)
     if best.article:
         return best.article
-    while best.parent and best.parent.chars == best.chars:
-        best.parent.points, best = best.points, best.parent
+    # An element that only wraps another stands for it among its own siblings.
+    for element in reversed(elements[1:]):
+        if element.chars == element.parent.chars:
+            element.parent.points = max(element.parent.points, element.points)
+            element.parent.own_points += element.own_points
+            best = element.parent if element is best else best
     return best
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
-    """Whether a sibling of the best container belongs to the same text."""
+    """Whether a sibling of the best container belongs to the same text, as a list of separate posts does not."""
     if sibling.tag == "h1":
         return True
     if sibling.link_density > _MOSTLY_LINKS / 2:
@@ -329,4 +349,4 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     if best.article:
         return sibling.tag == "article" and sibling.score >= best.score / 2
     alike = sibling.tag == best.tag and sibling.labels == best.labels and (best.labels or best.tag == "section")
-    return bool(alike) or sibling.score >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)
+    return bool(alike) or sibling.own_points >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)

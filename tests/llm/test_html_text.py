@@ -21,6 +21,7 @@ LAYOUTS = {
     "labelled divisions": f'<div id="topNav">{NOTICE}</div><div class="post-body">{PARAGRAPHS}</div>'
     f'<div id="comments"><article class="content">{CHATTER}</article></div>',
     "no labels": f"<div><ul>{LINKS}</ul></div><div>{NOTICE}</div><div>{PARAGRAPHS}</div><div>(c) Nobody</div>",
+    "unlabelled comments": f"<div><div>{PARAGRAPHS}</div></div><div>{CHATTER[: CHATTER.index('<div>', 1000)]}</div>",
     "a table": f"<table><tr><td><ul>{LINKS}</ul><td>{PARAGRAPHS}<tr><td colspan=2>(c) Nobody</table>",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div>{'<br><br>'.join(ARTICLE)}</div><div>(c) Nobody</div>",
     "a division per paragraph": f"<div>Welcome</div><div>{''.join(f'<div>{text}</div>' for text in ARTICLE)}</div>",
@@ -43,6 +44,11 @@ def test_only_the_article_is_kept(layout):
     assert extract_main_text(LAYOUTS[layout]) == "\n".join(ARTICLE)
 
 
+def test_the_title_marks_the_article_against_longer_chatter():
+    page = f'<form><div class="entry has-comments"><h1 id="search">Title</h1>{PARAGRAPHS}</div><div>{CHATTER}'
+    assert extract_main_text(page) == "\n".join(["Title", *ARTICLE])
+
+
 def test_headings_lists_links_and_short_blocks_of_an_article_stay():
     page = (
         "<article><header><h1>A &amp; B</h1><div>by someone</div></header><p> caf&eacute;\n\t&#x1F600;&nbsp;&lt;b&gt; "
