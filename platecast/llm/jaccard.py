@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platecast.llm.buffers import Texts, in_chunks, whole_groups
 from platecast.llm.components import connected_components, lowest_in_component
-from platecast.llm.shingles import ShingleSets, commonness_of, similar_groups
+from platecast.llm.shingles import ShingleSets, Tile, commonness_of
 from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, restored, stored_steps
 from platecast.operators.batches import fold
 from platecast.operators.joins import skew_join
@@ -32,11 +32,11 @@ class NearCopies:
     texts: DataFrame
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id reachable by links."""
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable) and any ``n_links``."""
         rows = _fingerprinted(self.documents).select("doc_id", *_TEXT)
-        joined = skew_join(rows, self.texts.select(*_TEXT, "size", "component_id"), _TEXT, spread_by="doc_id")
+        joined = skew_join(rows, self.texts.drop("id_key", "leads"), _TEXT, spread_by="doc_id").drop(*_TEXT)
         component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        return joined.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+        return joined.withColumn("component_id", component).withColumnRenamed("size", "n_shingles")
 
     def representatives(self) -> DataFrame:
         """One whole row of each group, the one with the lowest id, and the distinct rows without words."""
@@ -47,7 +47,13 @@ class NearCopies:
 
 
 def find_near_copies(
-    documents: DataFrame, *, width: int = 5, threshold: float = 0.8, block_rows: int = 512, counters: int = 1 << 18
+    documents: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_rows: int = 512,
+    counters: int = 1 << 18,
 ) -> NearCopies:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -58,7 +64,9 @@ def find_near_copies(
     3. Those tiles hold only bitmaps, whose bit counts rule out nearly all pairs. The pairs left form clusters.
     4. The sorted arrays of each cluster go to its own tiles, where pairs that pass the bitmaps are intersected.
 
-    A tile has up to two blocks of about ``block_rows`` sets, and sends on one link per set, never its pairs.
+    A tile has up to two blocks of about ``block_rows`` sets, and sends on one link per set, never its pairs. With
+    ``count_links`` each row also learns how many others it is linked with directly. The groups need about one
+    comparison per text, but that count needs one per pair of a cluster's distinct texts.
 
     A text of fewer than ``width`` words is one shingle. A null or blank text has none and links with nothing. Repeated
     rows are copies of each other. A row without an id links like any other but leads a group only if no member has an
@@ -83,14 +91,20 @@ def find_near_copies(
         members = nodes.select(*DOCUMENT, "node", "size", "bitmap").join(clusters.toDF("node", "leader"), "node")
         members = rows.select(*DOCUMENT, "text").join(members, DOCUMENT).dropDuplicates(DOCUMENT).drop(*DOCUMENT)
         members = _described(members, width, lambda sets: [_binary(sets.values, sets.offsets)], "shingles binary")
-        groups = connected_components(_link(store(members), similarity, block_rows, store), store)
+        members = store(members)
+        groups = connected_components(_link(members, similarity, block_rows, store), store)
 
         own = F.struct("id_key", "text_key", "doc_id")
         first = F.coalesce("lowest", own)
         texts = nodes.join(lowest_in_component(groups, nodes, own), "node", "left")
-        texts = texts.withColumns({"component_id": first["doc_id"], "leads": first == own})
-        texts = texts.select("id_key", *_TEXT, "size", "component_id", "leads")
-        return NearCopies(documents, materialize(texts))
+        results = {"component_id": first["doc_id"], "leads": first == own}
+        if count_links:
+            copies = rows.groupBy(*_TEXT).agg(F.count("*").alias("copies")).join(nodes, _TEXT)
+            copies = store(copies.where("size > 0").select("node", "copies"))
+            linked = _count_links(members.join(copies, "node"), similarity, block_rows, store)
+            texts = texts.join(copies, "node", "left").join(linked, "node", "left")
+            results["n_links"] = F.coalesce("linked", "copies", F.lit(1)) - 1
+        return NearCopies(documents, materialize(texts.withColumns(results).select("id_key", *_TEXT, "size", *results)))
 
 
 def _fingerprinted(documents: DataFrame) -> DataFrame:
@@ -151,49 +165,78 @@ def _link(members: DataFrame, similarity: Fraction, block_rows: int, store: Stor
     A large group is cut into blocks, and each is first searched together with the leader. The members which that
     connects with the leader need no comparing with each other, so only the rest go on to meet every block.
     """
-    words = F.col("size") if "shingles" in members.columns else F.length("bitmap") / 8
-    wanted = F.greatest(F.count("*") / block_rows, F.least(F.sum(words) / _BLOCK_WORDS, F.count("*") / 2))
-    sizes = members.groupBy("leader").agg(F.ceil(wanted).alias("blocks"), F.count("*").alias("rows"))
-    large = store(sizes.where("blocks > 1"))
-    members = skew_join(members, large, ["leader"], "left", spread_by="node").fillna({"blocks": 1})
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
-
+    members, is_crowded = _with_blocks(members, block_rows, store)
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    home = F.explode(F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array(own("blocks"))))
+    home = F.explode(F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array(_own("blocks"))))
     links = store(_search(_in_tiles(members, F.lit(0), home, probes=True), similarity))
-    if large.isEmpty():
+    if not is_crowded:
         return links
 
     crowded = members.where("blocks > 1")
     loose = store(crowded.join(links.where("other = leader"), ["leader", "node"], "left_anti").where("node != leader"))
     shares = store(loose.groupBy("leader").agg(F.ceil(F.sum(F.col("blocks") / F.col("rows"))).alias("probe_blocks")))
     visitors, hosts = (skew_join(side, shares, ["leader"], spread_by="node") for side in (loose, crowded))
-    visitors = _in_tiles(visitors, own("probe_blocks"), each_below("blocks"), probes=True)
-    hosts = _in_tiles(hosts, each_below("probe_blocks"), own("blocks"), probes=False)
+    visitors = _in_tiles(visitors, _own("probe_blocks"), each_below("blocks"), probes=True)
+    hosts = _in_tiles(hosts, each_below("probe_blocks"), _own("blocks"), probes=False)
     return links.union(_search(visitors.unionByName(hosts), similarity))
 
 
+def _count_links(members: DataFrame, similarity: Fraction, block_rows: int, store: Store) -> DataFrame:
+    """Per ``node``, as ``linked``, the summed ``copies`` of the similar sets in its group, itself included."""
+    members, _ = _with_blocks(members, block_rows, store)
+    visitors = _in_tiles(members, _own("blocks"), each_below("blocks"), probes=True)
+    hosts = _in_tiles(members, each_below("blocks"), _own("blocks"), probes=False)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, _TILE):
+            copies, linked = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+            for places, tile, probes in _tiles_of(rows, offsets, similarity):
+                linked[places][:probes] = tile.linked_weights(probes, copies[places])
+            yield pa.record_batch({"node": rows["node"], "linked": linked}).filter(linked > 0)
+
+    counts = _tile_by_tile(visitors.unionByName(hosts)).mapInArrow(count, "node long, linked long")
+    return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
+def _with_blocks(members: DataFrame, block_rows: int, store: Store) -> tuple[DataFrame, bool]:
+    """The members with the number of ``blocks`` that their group fills, and whether any group fills several."""
+    words = F.col("size") if "shingles" in members.columns else F.length("bitmap") / 8
+    wanted = F.greatest(F.count("*") / block_rows, F.least(F.sum(words) / _BLOCK_WORDS, F.count("*") / 2))
+    sizes = members.groupBy("leader").agg(F.ceil(wanted).alias("blocks"), F.count("*").alias("rows"))
+    large = store(sizes.where("blocks > 1"))
+    return skew_join(members, large, ["leader"], "left", spread_by="node").fillna({"blocks": 1}), not large.isEmpty()
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
 def _in_tiles(members: DataFrame, probe_block: Column, block: Column, probes: bool) -> DataFrame:
     return members.withColumns({"probe_block": probe_block, "block": block, "probes": F.lit(probes)})
 
 
+def _tile_by_tile(tiles: DataFrame) -> DataFrame:
+    """The rows of each tile together: the leader, the other sets that probe, then the rest."""
+    dealt = deal(tiles.drop("blocks", "probe_blocks", "rows"), *_TILE)
+    return dealt.sortWithinPartitions(*_TILE, ~F.col("probes"), F.col("node") != F.col("leader"))
+
+
+def _tiles_of(rows: pa.RecordBatch, offsets: np.ndarray, similarity: Fraction) -> Iterator[tuple[slice, Tile, int]]:
+    """The places, the sets and the number of probes of each tile in a batch."""
+    sizes, probes = rows["size"].to_numpy(), rows["probes"].to_numpy(zero_copy_only=False)
+    bitmaps, arrays = _arrays(rows["bitmap"]), _arrays(rows["shingles"]) if "shingles" in rows.schema.names else []
+    for places in map(slice, offsets[:-1].tolist(), offsets[1:].tolist()):
+        yield places, Tile(sizes[places], bitmaps[places], arrays[places], similarity), probes[places].sum()
+
+
 def _search(tiles: DataFrame, similarity: Fraction) -> DataFrame:
-    """Link each set of a tile to the first one it is connected with, where the leader comes first of all."""
-    payload = [name for name in ("size", "bitmap", "shingles") if name in tiles.columns]
+    """Link each set of a tile to the first one that it is connected with."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, _TILE):
-            sizes, probes = rows["size"].to_numpy(), rows["probes"].to_numpy(zero_copy_only=False)
-            bitmaps, sets = _arrays(rows["bitmap"]), _arrays(rows["shingles"]) if "shingles" in payload else None
-            roots = np.empty(len(rows), np.int64)
-            for tile in map(slice, offsets[:-1].tolist(), offsets[1:].tolist()):
-                found = similar_groups(sizes[tile], bitmaps[tile], sets and sets[tile], probes[tile].sum(), similarity)
-                roots[tile] = tile.start + found
+            found = _tiles_of(rows, offsets, similarity)
+            roots = np.concatenate([places.start + tile.groups(probes) for places, tile, probes in found])
             linked = rows.select(["leader", "node"]).append_column("other", rows["node"].take(roots))
             yield linked.filter(roots != np.arange(len(rows)))
 
-    dealt = deal(tiles.select(*_TILE, "node", "probes", *payload), *_TILE)
-    ordered = dealt.sortWithinPartitions(*_TILE, ~F.col("probes"), F.col("node") != F.col("leader"))
-    return ordered.mapInArrow(search, "leader long, node long, other long")
+    return _tile_by_tile(tiles).mapInArrow(search, "leader long, node long, other long")

@@ -75,38 +75,51 @@ def commonness_of(counters: np.ndarray) -> np.ndarray:
     return np.log2(1 + np.maximum(counters - usual, 0) / noise).astype(np.uint8)
 
 
-def similar_groups(
-    sizes: np.ndarray, bitmaps: list[np.ndarray], sets: list[np.ndarray] | None, probes: int, threshold: Fraction
-) -> np.ndarray:
-    """Compare each of the first ``probes`` sets with all later ones; return the first set that each is connected with.
-
-    Every bit in which two bitmaps differ needs a shingle that only one set has, which bounds their overlap from above.
-    Pairs within that bound are intersected exactly if the ``sets`` are given, and otherwise count as similar. Pairs
-    that are connected already are not compared, so a group of near copies costs one comparison per member.
-    """
-    words = min(map(len, bitmaps))
-    folded = np.array([own if len(own) == words else np.bitwise_xor.reduce(own.reshape(-1, words)) for own in bitmaps])
-    roots = np.arange(len(sizes))
-
-    def enough(overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return overlap * threshold.denominator >= (total - overlap) * threshold.numerator
-
-    for probe in range(min(probes, len(sizes) - 1)):
-        others = probe + np.flatnonzero(roots[probe:] != roots[probe])
-        totals = sizes[others] + sizes[probe]
-        differences = np.bitwise_count((folded[others] ^ folded[probe]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-        overlap_bounds = (totals - np.maximum(differences, np.abs(sizes[others] - sizes[probe]))) // 2
-        for other in others[enough(overlap_bounds, totals)].tolist():
-            low, high = sorted((roots[probe], roots[other]))
-            if low == high:
-                continue
-            if sets is None or enough(_overlap(sets[probe], sets[other]), sizes[probe] + sizes[other]):
-                roots[roots == high] = low
-    return roots
-
-
-def _overlap(left: np.ndarray, right: np.ndarray) -> int:
-    return np.count_nonzero(left[np.searchsorted(left[:-1], right)] == right)
+class Tile:
+    """Sets that are compared with each other, by their bitmaps and, if their sorted arrays are given, exactly."""
+
+    def __init__(self, sizes: np.ndarray, bitmaps: list[np.ndarray], arrays: list[np.ndarray], threshold: Fraction):
+        words = min(map(len, bitmaps))
+        folded = [own if len(own) == words else np.bitwise_xor.reduce(own.reshape(-1, words)) for own in bitmaps]
+        self._bitmaps = np.array(folded).view(np.uint64)
+        self._sizes, self._arrays, self._threshold = sizes, arrays, threshold
+
+    def groups(self, probes: int) -> np.ndarray:
+        """Compare each of the first ``probes`` sets with all later ones; return the first that each is connected with.
+
+        Pairs that are connected already are skipped, so a group of near copies costs one comparison per member.
+        """
+        roots = np.arange(len(self._sizes))
+        for probe in range(min(probes, len(roots) - 1)):
+            for other in self._candidates(probe, probe + np.flatnonzero(roots[probe:] != roots[probe])):
+                low, high = sorted((roots[probe], roots[other]))
+                if low != high and self._confirmed(probe, other):
+                    roots[roots == high] = low
+        return roots
+
+    def linked_weights(self, probes: int, weights: np.ndarray) -> list[int]:
+        """For each of the first ``probes`` sets, the summed weights of the similar ones among the rest."""
+        rest = np.arange(probes, len(weights))
+        return [
+            sum(weights[other] for other in self._candidates(probe, rest) if self._confirmed(probe, other))
+            for probe in range(probes)
+        ]
+
+    def _candidates(self, probe: int, others: np.ndarray) -> list[int]:
+        """Each bit in which two bitmaps differ needs a shingle that only one set has, which bounds their overlap."""
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        totals, surplus = self._sizes[others] + self._sizes[probe], np.abs(self._sizes[others] - self._sizes[probe])
+        return others[self._is_enough((totals - np.maximum(differing, surplus)) // 2, totals)].tolist()
+
+    def _confirmed(self, probe: int, other: int) -> bool:
+        if not self._arrays:
+            return True
+        left, right = self._arrays[probe], self._arrays[other]
+        overlap = np.count_nonzero(left[np.searchsorted(left[:-1], right)] == right)
+        return self._is_enough(overlap, len(left) + len(right))
+
+    def _is_enough(self, overlap: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
+        return overlap * self._threshold.denominator >= (total - overlap) * self._threshold.numerator
 
 
 def _topped(top: np.ndarray, hashes: np.ndarray) -> np.ndarray:
