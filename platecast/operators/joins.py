@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from platecast.operators.bounded import small_table
 
-LOOKUP_BROADCAST_BYTES = 64 << 20
+# The largest files of a narrow table that is broadcast, and of one that travels inside the closure of a Python task.
+LOOKUP_BROADCAST_BYTES = 32 << 20
+SHIPPED_BYTES = 4 << 20
+
+# A stream's hot keys cannot be known ahead, so each of its keys is cut into this many slices.
+STREAM_SLICES = 8
 
 # Beyond this size, hot keys are looked for in a share of the rows.
 _COUNTED_IN_FULL_BYTES = 1 << 30
@@ -58,7 +63,7 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", *,
 
 def table_for_tasks(table: DataFrame) -> pa.Table | None:
     """A stored, narrow table in a form that can be shipped to every task; ``None`` if its files are too large."""
-    return table.toArrow().combine_chunks() if source_bytes(table) <= LOOKUP_BROADCAST_BYTES else None
+    return table.toArrow().combine_chunks() if stored_bytes(table) <= SHIPPED_BYTES else None
 
 
 def skew_join(
@@ -78,8 +83,8 @@ def skew_join(
     every slice. With ``spread_other_by``, an inner join does the same for the hot keys of ``other``.
 
     Finding the hot keys takes a pass over the key columns; ``count_on`` may name a cheaper frame whose keys are
-    distributed like those of ``facts``. Inputs within Spark's broadcast threshold need none of this, nor do the
-    micro-batches of a stream.
+    distributed like those of ``facts``. Only a stored table within Spark's threshold is broadcast from here. If
+    ``facts`` comes from one that small, adaptive execution plans the join by the sizes it measures.
     """
     if how not in (("inner",) if spread_other_by else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
@@ -87,7 +92,11 @@ def skew_join(
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if stored_bytes(other) <= threshold:
         return facts.join(F.broadcast(other), keys, how)
-    if facts.isStreaming or source_bytes(facts) <= threshold:
+    if facts.isStreaming:
+        facts = facts.withColumn("_slice", F.pmod(F.hash(spread_by), F.lit(STREAM_SLICES)))
+        other = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1))))
+        return facts.join(other, [*keys, "_slice"], how).drop("_slice")
+    if source_bytes(facts) <= threshold:
         return facts.join(other, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
@@ -111,10 +120,19 @@ def expand_aliases(frame: DataFrame, column: str, aliases: DataFrame, *, spread_
     return joined.withColumn(column, F.coalesce("_meaning", column)).drop("_meaning")
 
 
-def once_per_value(frame: DataFrame, column: str, results: dict[str, Column], *, spread_by: str) -> DataFrame:
-    """Add costly expressions of one column, evaluating them once per distinct value. Null gives nulls."""
-    values = frame.select(column).dropna().distinct().withColumns(results)
-    return skew_join(frame, values, [column], "left", spread_by=spread_by)
+def once_per_value(
+    frame: DataFrame, column: str, describe: Callable[[DataFrame], DataFrame], *, spread_by: str
+) -> DataFrame:
+    """Replace a string column by what costly work makes of it, doing that work once per distinct value.
+
+    ``describe`` gets the distinct non-null values with their ``digest`` and ``n_uses``, and adds its columns. They are
+    joined back on the digest, so a value is not moved again. A row whose value is null gets nulls.
+    """
+    digest = F.unhex(F.sha2(column, 256))
+    values = frame.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("n_uses"))
+    described = describe(values.withColumn("digest", digest)).drop(column)
+    rows = frame.withColumn("digest", digest).drop(column)
+    return skew_join(rows, described, ["digest"], "left", spread_by=spread_by).drop("digest")
 
 
 def _hot_keys(frame: DataFrame, key_hash: Column, spread_by: str) -> list[Row]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecast.operators.bounded import small_table
+from platecast.operators.bounded import distinct_levels, small_table
 from platecast.operators.ordering import first_per_key
 from platecast.sources import storage
 from platecast.sources.workspace import Workspace
@@ -18,6 +18,7 @@ class KeyedTable:
 
     An upsert writes only its changes, and a reader takes each key from the newest batch that has it. Writing the
     same batch twice, as a restart may, is therefore harmless. :meth:`compact` folds the batches into a new snapshot.
+    ``partition_by`` may name a key with few values, such as a month; a lookup then reads only the folders it needs.
     """
 
     workspace: Workspace
@@ -25,15 +26,16 @@ class KeyedTable:
     keys: Sequence[str]
     schema: str
     compact_every: int = 50
+    partition_by: str | None = None
 
     def seed(self, rows: DataFrame) -> None:
         """Store the first snapshot, unless the table has one already."""
         if self.workspace.find(self._snapshots) is None:
-            self.workspace.save(self._snapshots, rows.withColumn("batch", F.lit(-1).cast("long")))
+            self.workspace.write(self._snapshots, lambda path: self._write_snapshot(rows, -1, path))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key. Batch numbers start at 0 and must not decrease."""
-        rows.write.parquet(f"{self._changes}/batch={batch}", mode="append")
+        rows.write.parquet(f"{self._changes}/batch={batch}", mode="append", partitionBy=self.partition_by)
 
     def upsert_from_stream(self, rows: DataFrame, batch: int) -> None:
         """:meth:`upsert` for ``foreachBatch``, which now and then also compacts the batches that are committed."""
@@ -51,13 +53,16 @@ class KeyedTable:
         snapshot_path = self.workspace.find(self._snapshots)
         folded = self._folded(snapshot_path)
         batches = [n for n in self._batches() if n > folded and (before is None or n < before)]
+        wanted = F.lit(True)
+        if matching is not None and self.partition_by:
+            wanted = F.col(self.partition_by).isin(distinct_levels(matching, [self.partition_by])[self.partition_by])
 
         def scan(paths: list[str], **options: str) -> DataFrame:
             schema = f"{self.schema}, batch bigint"
             rows = spark.read.load(paths, "parquet", schema, **options) if paths else small_table(spark, [], schema)
             if matching is None:
                 return rows
-            return rows.join(matching, list(self.keys), "left_semi").select(*rows.columns)
+            return rows.where(wanted).join(matching, list(self.keys), "left_semi").select(*rows.columns)
 
         snapshot = scan([snapshot_path] if snapshot_path else [])
         changes = scan([f"{self._changes}/batch={n}" for n in batches], basePath=self._changes)
@@ -68,11 +73,14 @@ class KeyedTable:
         """Fold the batches up to ``through``, which must be complete for good, into a new snapshot."""
 
         def write(path: str) -> None:
-            self.read(before=through + 1).withColumn("batch", F.lit(through).cast("long")).write.parquet(path)
+            self._write_snapshot(self.read(before=through + 1), through, path)
             storage.touch(self.workspace.spark, f"{path}/_through_{through}")
 
         self.workspace.write(self._snapshots, write)
 
+    def _write_snapshot(self, rows: DataFrame, batch: int, path: str) -> None:
+        rows.withColumn("batch", F.lit(batch).cast("long")).write.parquet(path, partitionBy=self.partition_by)
+
     @property
     def _snapshots(self) -> str:
         return f"{self.name}/snapshots"

@@ -28,7 +28,7 @@ class AreaYearMeans:
 
     Two tables are kept: the inspection that currently counts for each day, and the sums by area and year. When a
     lower id arrives, the sums change by the difference. A batch reads both as they were before it, so repeating it
-    after a stop writes the same rows again.
+    after a stop writes the same rows again. Of the first table it reads only the quarters of its own inspections.
     """
 
     tables: Tables
@@ -45,6 +45,7 @@ class AreaYearMeans:
 
     def _apply(self, areas: DataFrame, arrived: DataFrame, batch: int) -> None:
         day, firsts = INSPECTIONS.anchor_day, first_of_each_day(arrived)
+        firsts = firsts.withColumn("quarter", F.expr("10 * year(inspection_date) + quarter(inspection_date)"))
         held = self._counted.read(before=batch, matching=firsts).select(
             *day, F.struct("inspection_id", *SCORES).alias("held")
         )
@@ -61,7 +62,8 @@ class AreaYearMeans:
 
     @property
     def _counted(self) -> KeyedTable:
-        return KeyedTable(self.workspace, f"{_NAME}/counted", INSPECTIONS.anchor_day, SCHEMAS["inspections"])
+        keys, schema = [*INSPECTIONS.anchor_day, "quarter"], f"{SCHEMAS['inspections']}, quarter int"
+        return KeyedTable(self.workspace, f"{_NAME}/counted", keys, schema, partition_by="quarter")
 
     @property
     def _totals(self) -> KeyedTable:

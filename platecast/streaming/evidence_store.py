@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platecast.operators.joins import skew_join
 from platecast.plans.records.evidence import reviews_as_posts
 from platecast.plans.records.restaurants import resolve_business_ids
 from platecast.sources.storage import materialize
@@ -42,7 +43,8 @@ class EvidenceStore:
         """Start consuming ``reviews``."""
         owners = materialize(resolve_business_ids(self.tables.spark, self.tables.folder))
         reviews = reviews_as_posts(arrivals["reviews"]).withColumn("review_id", F.substr("evidence_id", F.lit(3)))
-        fresh = reviews.join(owners, "business_id").select(*_COLUMNS).dropDuplicates(["review_id"])
+        owned = skew_join(reviews, owners, ["business_id"], spread_by="review_id")
+        fresh = owned.select(*_COLUMNS).dropDuplicates(["review_id"])
         return start_query(fresh.writeStream.format("parquet").option("path", self._path), self.workspace, _NAME, every)
 
     def read(self) -> DataFrame:

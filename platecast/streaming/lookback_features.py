@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platecast.operators.joins import skew_join
 from platecast.operators.temporal import LAST_YEAR, past_pairs
 from platecast.plans.history.inspections import INSPECTION_KEYS
 from platecast.plans.records.evidence import reviews_as_posts, tips_as_posts
@@ -38,7 +39,7 @@ class LookbackFeatures:
         """Start consuming ``reviews`` and ``tips``."""
         owners = materialize(resolve_business_ids(self.tables.spark, self.tables.folder))
         posts = reviews_as_posts(arrivals["reviews"]).unionByName(tips_as_posts(arrivals["tips"]))
-        dated = posts.dropna(subset=["evidence_date"]).join(owners, "business_id")
+        dated = skew_join(posts.dropna(subset=["evidence_date"]), owners, ["business_id"], spread_by="evidence_id")
         narrow = dated.select("evidence_id", "restaurant_id", "evidence_date", "kind", "stars", "useful")
         template = self.tables["submission_template"].select(*INSPECTION_KEYS)
         latest = F.min(F.struct("age_days", "evidence_id"))
