@@ -99,6 +99,12 @@ class SparseRows:
         kept = moved >= 0
         return SparseRows(np.append(0, np.cumsum(kept))[self.offsets], moved[kept], self.values[kept])
 
+    def folded(self, width: int) -> "SparseRows":
+        """With column ``j`` added to column ``j % width``."""
+        cells, places = np.unique(self.row_numbers * width + self.indices % width, return_inverse=True)
+        offsets = np.searchsorted(cells, np.arange(len(self) + 1) * width)
+        return SparseRows(offsets, (cells % width).astype(np.int32), np.bincount(places, self.values, len(cells)))
+
     def transposed(self, width: int) -> "SparseRows":
         """The ``width`` columns as rows."""
         order = np.argsort(self.indices, kind="stable")
@@ -111,13 +117,17 @@ class SparseRows:
         matrix[self.row_numbers, self.indices] = self.values
         return matrix
 
-    def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
-        product = np.zeros((len(self), matrix.shape[1]), matrix.dtype)
-        values = self.values.astype(matrix.dtype)
+    def times(self, matrix: np.ndarray, dtype: type) -> np.ndarray:
+        """The product with a dense matrix, computed in the given precision."""
+        product = np.zeros((len(self), matrix.shape[1]), dtype)
+        values = self.values.astype(dtype)
         for rows, entries in by_length(self.offsets):
             product[rows] = (values[entries][:, None, :] @ matrix[self.indices[entries]])[:, 0]
         return product
 
+    def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
+        return self.times(matrix, matrix.dtype)
+
 
 def map_dense(function: Callable[[np.ndarray], np.ndarray], column: Column | str, element: str = "double") -> Column:
     """An array column computed from another one, a matrix of rows at a time."""
@@ -139,6 +149,20 @@ def map_sparse(function: Callable[[SparseRows], np.ndarray], element: str = "dou
     return on_sparse_rows("indices", "values")
 
 
+def fold_columns(rows: DataFrame, width: int) -> DataFrame:
+    """Feature hashing: bring sparse rows to a fixed ``width`` by adding up columns. No entry is left out."""
+
+    def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = SparseRows.of(batch["indices"], batch["values"]).folded(width)
+            flat = {"indices": block.indices, "values": block.values.astype(float)}
+            lists = {name: pa.ListArray.from_arrays(block.offsets, entries) for name, entries in flat.items()}
+            yield pa.record_batch({name: lists.get(name, batch[name]) for name in batch.schema.names})
+
+    typed = rows.withColumn("values", F.col("values").cast("array<double>"))
+    return typed.mapInArrow(fold_batches, ", ".join(f"`{name}` {kind}" for name, kind in typed.dtypes))
+
+
 def add_each(left: tuple, right: tuple) -> tuple:
     """Merge two tuples of sums."""
     return tuple(map(operator.add, left, right))

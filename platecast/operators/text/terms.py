@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import unit_length
 from platecast.operators.bounded import collect_at_most
-from platecast.operators.joins import skew_join, table_for_tasks
+from platecast.operators.joins import lookup
 from platecast.operators.ordering import with_position
 from platecast.sources.storage import materialize
 
 # What a row of the matrix can say about its terms, as parallel arrays in vocabulary order.
-ROW_FIELDS = {"terms": "string", "indices": "int", "counts": "int", "values": "double"}
+ROW_FIELDS = ("terms", "indices", "counts", "values")
 
 _MAX_COMMON_WORDS = 1_000_000
 
@@ -51,16 +51,20 @@ class Ngrams:
             terms.append(pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
         return np.concatenate(owners), pa.concat_arrays(terms)
 
-    def column(self, words: str = "words") -> Column:
-        """All occurrences of terms in a document, as an array."""
+    def counts(self, words: str = "words") -> Column:
+        """A document's distinct terms, as an array of ``term``, its count ``n``, and whether it ``is_first`` there."""
 
-        @F.arrow_udf("array<string>")
-        def ngrams(lists: pa.Array) -> pa.Array:
+        @F.arrow_udf("array<struct<term: string, n: int, is_first: boolean>>")
+        def count(lists: pa.Array) -> pa.Array:
             rows, terms = self.occurrences(lists)
-            order = np.argsort(rows, kind="stable")
-            return pa.ListArray.from_arrays(_offsets(rows[order], len(lists)), terms.take(order))
+            encoded = terms.dictionary_encode()
+            cells, counts = np.unique(rows << 32 | encoded.indices.to_numpy(), return_counts=True)
+            is_first = np.diff(cells >> 32, prepend=-1) > 0
+            columns = [encoded.dictionary.take(cells.astype(np.int32)), counts.astype(np.int32), is_first]
+            entries = pa.StructArray.from_arrays(columns, ["term", "n", "is_first"])
+            return pa.ListArray.from_arrays(_offsets(cells >> 32, len(lists)), entries)
 
-        return ngrams(words)
+        return count(words)
 
 
 @dataclass(frozen=True)
@@ -115,32 +119,20 @@ def term_rows(
     """Replace each document's ``words`` by the chosen :data:`ROW_FIELDS` of the vocabulary terms that it holds.
 
     ``values`` are TF-IDF weights: the count, or ``1 + ln count`` if ``sublinear``, times ``idf``, with the row scaled
-    to unit length. A small vocabulary is shipped to the tasks and nothing is shuffled; a larger one is joined. The
-    first column must identify a document.
+    to unit length. The stored vocabulary is joined, by broadcast if it is small. The first column must identify a
+    document.
     """
     carried = documents.drop("words").columns
-    table = table_for_tasks(vocabulary.select("term_index", "term", "idf"))
-    if table is None:
-        return _joined_rows(documents, vocabulary, ngrams, sublinear).select(*carried, *fields)
-    table = table.sort_by("term_index")
-    known = table["term"].combine_chunks()
-    idf = table["idf"].to_numpy()
-
-    @F.arrow_udf(", ".join(f"`{name}` array<{ROW_FIELDS[name]}>" for name in fields))
-    def weigh(lists: pa.Array) -> pa.Array:
-        rows, terms = ngrams.occurrences(lists)
-        places = pc.index_in(terms, known).fill_null(-1).to_numpy()
-        cells, counts = np.unique((rows << 32 | places)[places >= 0], return_counts=True)
-        rows, indices = cells >> 32, cells.astype(np.int32)
-        weights = (1 + np.log(counts) if sublinear else counts) * idf[indices]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        flat = {"indices": indices, "counts": counts.astype(np.int32), "values": weights}
-        if "terms" in fields:
-            flat["terms"] = known.take(indices)
-        offsets = _offsets(rows, len(lists))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, flat[name]) for name in fields], fields)
-
-    return documents.select(*carried, weigh("words").alias("_row")).select(*carried, "_row.*")
+    counted = documents.select(*carried, F.inline_outer(ngrams.counts()))
+    known = lookup(counted, vocabulary.select("term", "term_index", "idf"), "term", "left", spread_by=carried[0])
+    weight = (1 + F.log("n") if sublinear else F.col("n")) * F.col("idf")
+    parts = {"indices": F.col("term_index"), "terms": F.col("term"), "counts": F.col("n"), "values": weight}
+    cell = F.struct(*(parts[name].alias(name) for name in dict.fromkeys(["indices", *fields])))
+    cells = F.sort_array(F.collect_list(F.when(F.col("term_index").isNotNull(), cell)))
+    # One entry of each document stays whether its term is known or not, so that the document keeps its row.
+    rows = known.where("term_index is not null or is_first is not false").groupBy(*carried).agg(cells.alias("_cells"))
+    listed = rows.select(*carried, *(f"_cells.{name}" for name in fields))
+    return listed.withColumn("values", unit_length("values")) if "values" in fields else listed
 
 
 def term_entries(rows: DataFrame, **names: str) -> DataFrame:
@@ -169,22 +161,5 @@ def _count_terms(documents: DataFrame, ngrams: Ngrams, min_docs: int) -> tuple[D
     return counted.where("term != ''"), counted.agg(F.max("doc_count")).first()[0] or 0
 
 
-def _joined_rows(documents: DataFrame, vocabulary: DataFrame, ngrams: Ngrams, sublinear: bool) -> DataFrame:
-    keys = documents.drop("words").columns
-    occurrences = documents.select(*keys, F.explode_outer(ngrams.column()).alias("term"))
-    known = skew_join(occurrences.groupBy(*keys, "term").count(), vocabulary, ["term"], "left", spread_by=keys[0])
-    weight = (1 + F.log("count") if sublinear else F.col("count")) * F.col("idf")
-    cell = F.struct(
-        F.col("term_index").alias("indices"),
-        F.col("term").alias("terms"),
-        F.col("count").cast("int").alias("counts"),
-        weight.alias("values"),
-    )
-    rows = known.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(F.col("idf").isNotNull(), cell))).alias("_cells")
-    )
-    return rows.select(*keys, *(f"_cells.{name}" for name in ROW_FIELDS)).withColumn("values", unit_length("values"))
-
-
 def _offsets(sorted_rows: np.ndarray, n_rows: int) -> np.ndarray:
     return np.searchsorted(sorted_rows, np.arange(n_rows + 1)).astype(np.int32)

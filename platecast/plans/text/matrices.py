@@ -3,7 +3,7 @@
 Vocabularies are fitted on the texts themselves, each once, before any pairing with inspections multiplies them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from platecast.functions import strings
 from platecast.functions.arrays import scaled
-from platecast.operators.learning.lsa import LatentSpace
+from platecast.operators.learning.lsa import latent_components
 from platecast.operators.parallel import together
 from platecast.operators.text.terms import Ngrams, Pruning, fit_vocabulary, term_entries, term_rows
 from platecast.operators.text.words import content_words, lemmatise
 from platecast.plans.text.corpus import review_texts, texts
-from platecast.sources.storage import materialize
+from platecast.sources.storage import Stage, materialize, scratch_stage
 from platecast.sources.tables import Tables
 from platecast.sources.workspace import Workspace
 
@@ -30,13 +30,6 @@ SUBJECT_PRUNING = Pruning(min_docs=50)
 SUBJECT_WEIGHT, BODY_WEIGHT = 0.8, 0.5
 BODY_COMPONENTS = 50
 
-Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
-
-
-def scratch_stage(_: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Keep a stage only for this run."""
-    return materialize(build())
-
 
 @dataclass
 class NgramStages:
@@ -71,14 +64,7 @@ class NgramStages:
 
     def components(self) -> DataFrame:
         """``n_terms`` and the latent ``components`` of every document."""
-
-        def fit() -> DataFrame:
-            return LatentSpace.fit(self.rows, self.vocabulary.count(), LSA_COMPONENTS).to_table(self.tables.spark)
-
-        space = LatentSpace.from_table(self.fitted("latent_space", fit), LSA_COMPONENTS)
-        return self.rows.select(
-            "evidence_id", F.size("indices").alias("n_terms"), space.components().alias("components")
-        )
+        return latent_components(self.rows, LSA_COMPONENTS, self.fitted)
 
 
 def ngram_rows(lemmas: DataFrame, vocabulary: DataFrame, fields: Sequence[str] = ("indices", "values")) -> DataFrame:
@@ -153,9 +139,7 @@ def weighted_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     def body_block() -> DataFrame:
         vocabulary = fit_vocabulary(lists("body"), WORDS, Pruning())
         rows = materialize(term_rows(lists("body"), vocabulary, WORDS))
-        return rows.select(
-            "review_id", LatentSpace.fit(rows, vocabulary.count(), BODY_COMPONENTS).components().alias("latent")
-        )
+        return latent_components(rows, BODY_COMPONENTS)
 
     subjects, bodies = together(spark, subject_block, body_block)
     sizes = {"body_bytes": F.octet_length("body"), "body_stops": strings.full_stops("body")}
@@ -165,7 +149,7 @@ def weighted_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
         "subject",
         F.col("terms").alias("subject_terms"),
         scaled("values", SUBJECT_WEIGHT).alias("subject_weights"),
-        scaled("latent", BODY_WEIGHT).alias("body_components"),
+        scaled("components", BODY_WEIGHT).alias("body_components"),
         *sizes,
     )
 

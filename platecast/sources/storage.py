@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 Store = Callable[[DataFrame], DataFrame]
+# Gives the table of a name: from an earlier run, or by calling the function that builds it and storing the result.
+Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +41,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def scratch_stage(_: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep a stage only for this run."""
+    return materialize(build())
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize` whose tables last only for the block, in a new folder of their own."""
