@@ -10,7 +10,7 @@ from platecast.functions.arrays import doubles
 from platecast.operators.batches import map_dense
 from platecast.operators.bounded import distinct_levels
 from platecast.operators.learning import reductions
-from platecast.operators.learning.histories import full_depth_factors
+from platecast.operators.learning.deep_factors import full_depth_factors
 from platecast.operators.learning.moments import Affine, Moments
 from platecast.operators.pivot import pivot_first
 from platecast.operators.temporal import INSPECTIONS, LAST_YEAR, anchor_days, join_days, past_pairs
