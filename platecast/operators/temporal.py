@@ -143,6 +143,29 @@ def summarise_future(
     return summarise_past(dated, mirrored(anchors, roles.anchor_date), span, sums, roles=mirror).drop("_mirrored")
 
 
+def same_audience(evidence: DataFrame, anchors: DataFrame, span: Span, roles: Roles = INSPECTIONS) -> DataFrame:
+    """Move each piece of evidence to the last date on which exactly the same anchor days would see it.
+
+    An entity has at most two such dates per anchor day, so additive evidence can be summed by date before any pairing.
+    Evidence that is undated, or that no anchor sees, is left out.
+    """
+    entity, date, day = roles.entity, roles.evidence_date, F.col(roles.anchor_date)
+    changes = [F.struct((day - span.min_age).alias(date), F.lit(1).alias("_change"))]
+    if span.max_age is not None:
+        changes.append(F.struct((day - (span.max_age + 1)).alias(date), F.lit(-1).alias("_change")))
+    edges = anchors.select(entity, F.inline(F.array(*changes)))
+    dates = evidence.select(entity, date).dropna().unionByName(edges, allowMissingColumns=True)
+    backwards = Window.partitionBy(entity).orderBy(F.desc(date))
+    moves = dates.groupBy(entity, date).agg(F.sum("_change").alias("_change")).select(
+        entity,
+        date,
+        F.min(F.when(F.col("_change").isNotNull(), F.col(date))).over(backwards).alias("_moved"),
+        F.sum("_change").over(backwards).alias("_audience"),
+    )
+    moved = skew_join(evidence, moves.where("_audience > 0"), [entity, date], spread_by=roles.evidence_id)
+    return moved.withColumn(date, F.col("_moved")).select(*evidence.columns)
+
+
 def past_pairs(anchors: DataFrame, evidence: DataFrame, span: Span, roles: Roles = INSPECTIONS) -> DataFrame:
     """One row per anchor and piece of its evidence in the span, with ``age_days``. Evidence may be a stream.
 
@@ -207,9 +230,9 @@ class Timeline:
         empty = runs.where("n_evidence = 0").drop("_newest")
         return pairs.unionByName(empty, allowMissingColumns=True) if keep_empty else pairs
 
-    def ranked_by_day(self, anchors: DataFrame, span: Span = LAST_YEAR) -> DataFrame:
+    def ranked_by_day(self, anchors: DataFrame, span: Span = LAST_YEAR, shown: DataFrame | None = None) -> DataFrame:
         """:meth:`ranked` for the :func:`anchor_days`."""
-        return self._pairs(self._runs(anchors, span), self.rows, span)
+        return self._pairs(self._runs(anchors, span), self.rows if shown is None else shown, span)
 
     def _runs(self, anchors: DataFrame, span: Span) -> DataFrame:
         start = {"_newest": F.col("timeline_position")}

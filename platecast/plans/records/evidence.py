@@ -10,6 +10,7 @@ from platecast.operators.profiles import profile_columns
 from platecast.operators.reshape import stack
 from platecast.plans.records.restaurants import listing_profiles, resolve_business_ids, restaurant_checkins
 from platecast.sources.exports import report
+from platecast.sources.storage import materialize
 from platecast.sources.tables import VOTES, Tables
 
 REVIEWS_AND_TIPS = ("review", "tip")
@@ -39,15 +40,10 @@ def delivered_posts(tables: Tables) -> DataFrame:
     return stack(_posts_by_kind(tables, REVIEWS_AND_TIPS).values())
 
 
-def posts(tables: Tables, *columns: Column | str) -> DataFrame:
-    """``evidence_id`` and the chosen columns of every distinct review and every tip, whatever business it is about."""
-    return _distinct_posts(_posts_by_kind(tables, REVIEWS_AND_TIPS), columns)
-
-
 def evidence(
     tables: Tables, *columns: Column | str, kinds: tuple[str, ...] = REVIEWS_AND_TIPS, keep_unmapped: bool = False
 ) -> DataFrame:
-    """The :func:`posts` about the city's restaurants, with ``restaurant_id`` and ``evidence_date``."""
+    """The distinct reviews and tips about the city's restaurants: their ids, dates and the chosen columns."""
     delivered = _posts_by_kind(tables, kinds)
     return skew_join(
         _distinct_posts(delivered, ("business_id", "evidence_date", *columns)),
@@ -91,13 +87,9 @@ def evidence_union(spark: SparkSession, data_dir: str) -> DataFrame:
     The numbers of rows before and after mapping businesses to restaurants are reported.
     """
     tables = Tables(spark, data_dir)
-    per_business = posts(tables, "business_id").groupBy("business_id").count()
-    mapped = F.when(F.col("restaurant_id").isNotNull(), F.col("count"))
-    counts = per_business.join(resolve_business_ids(spark, data_dir), "business_id", "left").agg(
-        or_zero(F.sum("count")).alias("before_mapping"), or_zero(F.sum(mapped)).alias("after_mapping")
-    )
-    report("evidence rows", counts)
-    return evidence(tables, "kind", "user_id", "stars", "text", *VOTES).select(*EVIDENCE_COLUMNS)
+    rows = materialize(evidence(tables, "kind", "user_id", "stars", "text", *VOTES, keep_unmapped=True))
+    report("evidence rows", rows.selectExpr("count(*) as before_mapping", "count(restaurant_id) as after_mapping"))
+    return rows.dropna(subset=["restaurant_id"]).select(*EVIDENCE_COLUMNS)
 
 
 def evidence_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
