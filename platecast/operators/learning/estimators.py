@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Pipeline, classification, regression
+from pyspark.ml import Estimator, Model, Pipeline, Transformer, classification, regression
 from pyspark.ml.classification import Classifier, OneVsRest, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -18,6 +18,10 @@ from platecast.operators.splits import SEED
 
 TREES = 10
 TREE_DEPTH = 5
+TREE_BINS = 32
+
+# The split statistics that one task gathers at a time. Many forests are fitted side by side.
+_HISTOGRAM_MB = 32
 
 _VECTOR = "_model_input"
 _LABEL = "_model_label"
@@ -45,12 +49,10 @@ def forest(
 ) -> Estimator:
     """A random forest: a classifier for ``gini`` and ``entropy``, a regressor for ``variance``.
 
-    ``randomised`` trees see all rows and differ by their random features alone. MLlib cannot draw split points at
-    random, so a coarse grid of them has the same smoothing effect.
+    ``randomised`` trees see all rows and differ by their random features alone; MLlib cannot draw split points at
+    random. ``settings`` are MLlib's own.
     """
-    defaults = {"maxDepth": TREE_DEPTH}
-    if randomised:
-        defaults.update(bootstrap=False, maxBins=8)
+    defaults = dict(maxDepth=TREE_DEPTH, maxBins=TREE_BINS, bootstrap=not randomised, maxMemoryInMB=_HISTOGRAM_MB)
     kind = ForestRegressor if criterion == "variance" else ForestClassifier
     return kind(numTrees=trees, impurity=criterion, seed=seed, **{**defaults, **settings})
 
@@ -82,11 +84,12 @@ class TargetModel:
         target: str,
         features: str = "features",
         classes: Sequence[int] | None = None,
+        weight: str | None = None,
     ) -> "TargetModel":
         """Fit on an array or vector column. Passing a classifier's ``classes`` saves the pass that finds them.
 
         The estimator may be a ``Pipeline`` of scalers, selectors or custom stages that ends in a model. No stage needs
-        its columns set: each is given the vectors of the one before.
+        its columns set: each is given the vectors of the one before. ``weight`` names how often each row counts.
         """
         label = F.col(target).cast("double").alias(_LABEL)
         if is_classifier(estimator):
@@ -97,7 +100,7 @@ class TargetModel:
             fewest = 3 if isinstance(_stages(estimator)[-1], classification.RandomForestClassifier) else 2
             nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), fewest)}}
             label = index.cast("double").alias(_LABEL, metadata=nominal)
-        model = _wired(estimator).fit(train.select("*", _as_vector(train, features), label))
+        model = _wired(estimator, weight).fit(train.select("*", _as_vector(train, features), label))
         return cls(model, classes if is_classifier(estimator) else None)
 
     def predict(self, frame: DataFrame, output: str, features: str = "features") -> DataFrame:
@@ -120,22 +123,34 @@ def predict_all(models: Mapping[str, TargetModel], frame: DataFrame, features: s
     return frame
 
 
+def takes_weights(estimator: Estimator) -> bool:
+    """Whether an estimator, or the last stage of a pipeline, can count a row several times."""
+    return _stages(estimator)[-1].hasParam("weightCol")
+
+
+def chained(stages: Sequence[Estimator | Transformer], source: str) -> tuple[list, str]:
+    """Copies of feature stages in which each reads the vectors of the one before, and the last one's output column."""
+    columns = [source, *(f"{source}_{number}" for number in range(len(stages)))]
+    chain = [_connected(stage, read, outputCol=made) for stage, read, made in zip(stages, columns, columns[1:])]
+    return chain, columns[-1]
+
+
 def _stages(estimator: Estimator) -> list:
     return estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
 
 
-def _wired(estimator: Estimator) -> Estimator:
-    """A copy that reads and writes this module's columns, so that one estimator can serve many fits at once."""
+def _connected(stage: Estimator | Transformer, source: str, **outputs: str | None) -> Estimator | Transformer:
+    columns = {"inputCol": source, "featuresCol": source, "labelCol": _LABEL, **outputs}
+    known = {name: column for name, column in columns.items() if column is not None and stage.hasParam(name)}
+    return stage.copy({stage.getParam(name): column for name, column in known.items()})
 
-    def connected(stage, source: str, **outputs: str):
-        columns = {"inputCol" if stage.hasParam("inputCol") else "featuresCol": source, **outputs}
-        return stage.copy({stage.getParam(name): column for name, column in columns.items()})
 
+def _wired(estimator: Estimator, weight: str | None) -> Estimator:
+    """A copy that reads and writes this module's columns, so that one estimator can serve many fits at once."""
     *steps, last = _stages(estimator)
-    vectors = [_VECTOR, *(f"{_VECTOR}_{number}" for number in range(len(steps)))]
+    chain, vectors = chained(steps, _VECTOR)
     no_scores = {"rawPredictionCol": "", "probabilityCol": ""} if isinstance(last, ProbabilisticClassifier) else {}
-    final = connected(last, vectors[-1], labelCol=_LABEL, predictionCol=_OUTPUT, **no_scores)
-    chain = [connected(step, source, outputCol=result) for step, source, result in zip(steps, vectors, vectors[1:])]
+    final = _connected(last, vectors, predictionCol=_OUTPUT, weightCol=weight, **no_scores)
     return Pipeline(stages=[*chain, final]) if steps else final
 
 

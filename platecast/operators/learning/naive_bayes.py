@@ -25,16 +25,18 @@ class NaiveBayes:
 
     @classmethod
     def fit(
-        cls, labels: DataFrame, counts: DataFrame, vocabulary: DataFrame, targets: Mapping[int, str]
+        cls, labels: DataFrame, holders: DataFrame, counts: DataFrame, vocabulary: DataFrame, targets: Mapping[int, str]
     ) -> "NaiveBayes":
         """Fit one model per target, with add-one smoothing over the whole stored ``vocabulary``.
 
-        ``labels`` has the targets of every training document, and ``counts`` has them beside each ``term`` and ``n``.
+        Documents are made of parts that they may share. ``counts`` has each ``part``, ``term`` and ``n`` once,
+        ``holders`` the targets of each training document beside each of its parts, and ``labels`` each document's.
         """
         classes = class_sizes(labels, targets)
         n_docs = sum(size for _, _, size in classes) / len(targets)
-        in_class = [f"double(sum(if(`{targets[level]}` = {label}, n, 0)))" for level, label, _ in classes]
-        seen = counts.groupBy("term").agg(_array(in_class).alias("counts"))
+        in_class = _array([f"count_if(`{targets[level]}` = {label})" for level, label, _ in classes])
+        held = skew_join(counts, holders.groupBy("part").agg(in_class.alias("held")), ["part"], spread_by="term")
+        seen = held.groupBy("term").agg(_array([f"sum(n * held[{c}])" for c in range(len(classes))]).alias("counts"))
         table = materialize(vocabulary.select("term").join(seen, "term", "left"))
 
         smoothed = _array([f"coalesce(sum(counts[{c}]), 0) + count(*)" for c in range(len(classes))])
@@ -46,12 +48,16 @@ class NaiveBayes:
         ]
         return cls(priors, table.select("term", log_shares.alias("log_shares")))
 
-    def predict(self, documents: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-        """Add to rows of ``key`` and ``level`` the ``predicted`` class, ties to the lowest, and its ``log_score``."""
-        known = skew_join(counts.select(key, "term", "n"), self.terms, ["term"], spread_by=key)
-        sums = known.groupBy(key).agg(
-            _array([f"sum(n * log_shares[{c}])" for c in range(len(self.classes))]).alias("_sums")
-        )
+    def predict(self, documents: DataFrame, holders: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+        """Add to rows of ``key`` and ``level`` the ``predicted`` class, ties to the lowest, and its ``log_score``.
+
+        Each part is scored once, and ``holders`` says which ``key`` adds up which parts.
+        """
+        places = range(len(self.classes))
+        known = skew_join(counts, self.terms, ["term"], spread_by="part")
+        parts = known.groupBy("part").agg(_array([f"sum(n * log_shares[{c}])" for c in places]).alias("_sums"))
+        held = skew_join(holders.select(key, "part"), parts, ["part"], spread_by=key)
+        sums = held.groupBy(key).agg(_array([f"sum(_sums[{c}])" for c in places]).alias("_sums"))
         scored = F.zip_with(
             constant_array(self.classes, "struct<level: int, label: int, log_prior: double>"),
             F.coalesce("_sums", zeros(len(self.classes))),
