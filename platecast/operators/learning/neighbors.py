@@ -1,118 +1,71 @@
-"""Exact nearest neighbours of low-dimensional rows, as a join on the cells of a k-d tree."""
+"""Nearest neighbours of dense rows, as a join on k-means cells."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.operators.batches import dense
-from platecast.operators.learning.tiles import TILE_ROWS, nearest_in_blocks
+from platecast.operators.batches import dense, map_dense
+from platecast.operators.learning.tiles import nearest_in_blocks
 from platecast.operators.ordering import top_per_group
 from platecast.operators.splits import SEED
 from platecast.sources.storage import materialize
 
-_MAX_DEPTH = 16
-_SAMPLE_PER_CELL = 16
+PROBES = 16
 
+_CELLS_PER_ROOT = 2
+_SAMPLED_PER_CELL = 32
+_ITERATIONS = 6
+_DISTANCES_PER_STEP = 1 << 22
 
-def nearest_neighbors(queries: DataFrame, known: DataFrame, k: int, cell_rows: int = TILE_ROWS) -> DataFrame:
+
+def nearest_neighbors(queries: DataFrame, known: DataFrame, k: int, probes: int = PROBES) -> DataFrame:
     """Each query's ``k`` nearest known rows: ``id``, ``neighbor``, Euclidean ``distance`` and ``position`` from 1.
 
-    Both frames have ``id`` and ``features``. A query first searches its own cell, which bounds how far its neighbours
-    can be, and then only the other cells within that reach. Of identical known rows, ``k`` stand for all.
+    Both frames have ``id`` and ``features``. A query searches the ``probes`` cells with the nearest centres, so a true
+    neighbour in a farther cell is missed. Of identical known rows, ``k`` stand for all.
     """
     distinct = materialize(top_per_group(known, ["features"], ["id"], k).select("id", "features"))
-    n_known = max(distinct.count(), 1)
-    depth = min(math.ceil(math.log2(max(n_known / cell_rows, 1))), _MAX_DEPTH)
-    # The sample only balances the cells; the neighbours do not depend on it.
-    sample = distinct.select("features").sample(min((_SAMPLE_PER_CELL << depth) / n_known, 1.0), SEED)
-    cells = _Cells.fit(dense(sample.toArrow()["features"]), depth)
-    candidates = distinct.withColumns({"is_query": F.lit(False), "block": cells.own("features")})
-
-    def search(visits: DataFrame) -> DataFrame:
-        asked = visits.select("id", "features", F.lit(True).alias("is_query"), "block")
-        return nearest_in_blocks(materialize(asked.unionByName(candidates)), _euclidean, k, 2 * cell_rows)
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["id"], ["distance", "neighbor"], k)
-
-    at_home = materialize(best(search(queries.withColumn("block", cells.own("features")))))
-    if depth == 0:
-        return at_home
-    reach = at_home.where(F.col("position") == k).select("id", "distance")
-    bounded = queries.join(reach, "id", "left").fillna(math.inf, "distance")
-    nearby = search(bounded.withColumn("block", F.explode(cells.others_within("features", "distance"))))
-    return best(at_home.drop("position").unionByName(nearby))
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """A complete binary tree of axis-parallel cuts in heap order: node ``i`` has children ``2i`` and ``2i + 1``."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-    depth: int
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "_Cells":
-        axes = np.zeros(1 << depth, int)
-        cuts = np.full(1 << depth, np.inf)
-        parts = {1: sample}
-        for node in range(1, 1 << depth):
-            rows = parts.pop(node)
-            if len(rows):
-                axes[node] = rows.var(axis=0).argmax()
-                values = rows[:, axes[node]]
-                cuts[node] = np.median(values) if np.median(values) < values.max() else values.mean()
-            above = rows[:, axes[node]] > cuts[node]
-            parts[2 * node], parts[2 * node + 1] = rows[~above], rows[above]
-        return cls(axes, cuts, depth)
-
-    def own(self, features: str) -> Column:
-        @F.arrow_udf("bigint")
-        def own_cell(rows: pa.Array) -> pa.Array:
-            return pa.array(self._descend(dense(rows)))
-
-        return own_cell(features)
-
-    def others_within(self, features: str, reach: str) -> Column:
-        @F.arrow_udf("array<bigint>")
-        def cells_within(rows: pa.Array, radius: pa.Array) -> pa.Array:
-            owners, nodes = self._spread(dense(rows), radius.to_numpy() ** 2)
-            offsets = np.searchsorted(owners, np.arange(len(rows) + 1))
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), nodes)
-
-        return cells_within(features, reach)
-
-    def _descend(self, points: np.ndarray) -> np.ndarray:
-        nodes = np.ones(len(points), np.int64)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
-        return nodes
-
-    def _spread(self, points: np.ndarray, squared_reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and another cell within its reach, tracking the gap to the cell along each axis."""
-        owners = np.arange(len(points))
-        nodes = np.ones(len(points), np.int64)
-        gaps = np.zeros(points.shape)
-        for _ in range(self.depth):
-            axes = self.axes[nodes]
-            beyond = points[owners, axes] - self.cuts[nodes]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(owners)), axes] = np.abs(beyond)
-            reached = (far_gaps**2).sum(axis=1) < squared_reach[owners]
-            near = 2 * nodes + (beyond > 0)
-            owners = np.append(owners, owners[reached])
-            nodes = np.append(near, near[reached] ^ 1)
-            gaps = np.vstack([gaps, far_gaps[reached]])
-        order = len(points) + np.argsort(owners[len(points) :], kind="stable")
-        return owners[order], nodes[order]
+    members = materialize(cell_members(queries, distinct, max(probes, k)))
+    return top_per_group(nearest_in_blocks(members, _euclidean, k), ["id"], ["distance", "neighbor"], k)
 
 
-def _euclidean(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
-    left = dense(queries["features"])
-    right = dense(candidates["features"])
+def cell_members(queries: DataFrame, known: DataFrame, probes: int) -> DataFrame:
+    """Each stored known row in the ``block`` of its cell, and each query in those of its nearest occupied cells.
+
+    The cells, and so the rows that a query meets, grow with the square root of the known rows. Their centres are fitted
+    on 32 sampled rows each; every row is then placed.
+    """
+    count = known.count()
+    cells, centres = _CELLS_PER_ROOT * math.isqrt(count), None
+    if count:
+        sample = known.sample(min(cells * _SAMPLED_PER_CELL / count, 1.0), SEED)
+        means = KMeans(k=cells, initMode="random", maxIter=_ITERATIONS, seed=SEED)
+        model = means.fit(materialize(sample.select(array_to_vector(F.col("features")).alias("features"))))
+        centres = np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]
+
+    def placed(rows: DataFrame, is_query: bool, visits: int) -> DataFrame:
+        block = F.lit(0) if centres is None else F.explode(_nearest_cells(centres, min(visits, len(centres))))
+        return rows.select("id", "features", F.lit(is_query).alias("is_query"), block.alias("block"))
+
+    return placed(queries, True, probes).union(placed(known, False, 1))
+
+
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    def nearest(rows: np.ndarray) -> np.ndarray:
+        steps = np.array_split(rows, len(rows) * len(centres) // _DISTANCES_PER_STEP + 1)
+        return np.vstack([np.argpartition(_distances(step, centres), count - 1)[:, :count] for step in steps])
+
+    return map_dense(nearest, "features", "bigint")
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0))
+
+
+def _euclidean(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
+    return _distances(dense(queries["features"]), dense(candidates["features"]))

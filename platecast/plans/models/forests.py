@@ -3,13 +3,15 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, doubles
 from platecast.operators.bounded import distinct_levels, small_table
+from platecast.operators.encoding import dictionary
+from platecast.operators.joins import lookup
 from platecast.operators.learning import metrics
-from platecast.operators.learning.estimators import TargetModel, forest, predict_all
+from platecast.operators.learning.estimators import TargetModel, forest, predict_all, sparse_vector
 from platecast.operators.learning.validation import Trial, cross_validate, mean_and_deviation
 from platecast.operators.parallel import in_parallel
 from platecast.operators.quantiles import exact_medians, fill_missing
@@ -27,9 +29,6 @@ from platecast.sources.tables import LEVELS, SCORE_OF_LEVEL, SCORES, Tables
 
 BASE_FEATURES = ("log_evidence", "mean_stars", "mean_age")
 
-# A leaf of a screening forest holds at least this share of the rows.
-_MIN_LEAF_SHARE = 1 / 2000
-
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out score as a forest regressor and a forest classifier predict it from the 180 best features.
@@ -126,20 +125,19 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
     inspections = tables["inspections"].withColumns({"held_out": is_held_out(), **date_levels()})
     days = lookback_features(tables, inspections).join(addresses, "restaurant_id", "left")
     card = metrics.scorecard(PREDICTED, SCORES, ["n", *measures])
-    classifier = forest(minWeightFractionPerNode=_MIN_LEAF_SHARE)
+    classifier = forest()
 
     with cached(join_days(inspections, days)) as rows:
         rows = fill_missing(rows, exact_medians(rows, BASE_FEATURES), default=0.0)
-        train, base = rows.where("not held_out"), doubles(BASE_FEATURES)
-        classes = distinct_levels(train, SCORES)
+        classes = distinct_levels(rows.where("not held_out"), SCORES)
 
         def run(trial: tuple[str, str]) -> Row:
-            features = F.concat(base, _candidate_features(train, *trial))
-            fitted = train.withColumn("features", features)
+            described = with_candidate(rows, *trial)
+            train = described.where("not held_out")
             models = {
-                name: TargetModel.fit(classifier, fitted, s, classes=classes[s]) for name, s in zip(PREDICTED, SCORES)
+                name: TargetModel.fit(classifier, train, s, classes=classes[s]) for name, s in zip(PREDICTED, SCORES)
             }
-            return predict_all(models, rows.where("held_out").withColumn("features", features)).agg(*card).collect()[0]
+            return predict_all(models, described.where("held_out")).agg(*card).collect()[0]
 
         trials = [("base", "none"), ("street", "one_hot"), ("zipcode", "one_hot")]
         trials += [(part, form) for part in DATE_LEVELS for form in ("one_hot", "number")]
@@ -158,13 +156,17 @@ def add_one_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _candidate_features(train: DataFrame, candidate: str, form: str) -> Column:
+def with_candidate(rows: DataFrame, candidate: str, form: str) -> DataFrame:
+    """Add ``features``: the base and one candidate. As ``one_hot``, every level seen in training has its own column."""
     if form != "one_hot":
-        return doubles([] if form == "none" else [F.expr(candidate)])
-    # No tree can split on a level that is far too rare to fill a leaf, which bounds the levels worth a column.
-    frequent = train.groupBy(candidate).count().dropna().where(F.col("count") >= train.count() * _MIN_LEAF_SHARE / 2)
-    levels = constant_array(sorted(str(level) for level, _ in frequent.collect()), "string")
-    return F.transform(levels, lambda level: level.eqNullSafe(F.col(candidate).cast("string")).cast("double"))
+        return rows.withColumn("features", doubles([*BASE_FEATURES, *([] if form == "none" else [F.expr(candidate)])]))
+    levels = dictionary(rows.where("not held_out"), candidate)
+    coded = lookup(rows, levels, candidate, "left", spread_by="inspection_id")
+    indicator = F.array_compact(F.array((len(BASE_FEATURES) + F.col("code")).cast("int")))
+    indices = F.concat(constant_array(range(len(BASE_FEATURES)), "int"), indicator)
+    values = F.concat(doubles(BASE_FEATURES), F.array_repeat(F.lit(1.0), F.size(indicator)))
+    vector = sparse_vector(len(BASE_FEATURES) + levels.count(), indices, values)
+    return materialize(coded.select("held_out", *SCORES, vector.alias("features")))
 
 
 def _improvements(trial: Row, base: Row, measures: Sequence[str]) -> list[str]:
