@@ -60,11 +60,13 @@ def load_training_table(spark: SparkSession, out_dir: str, split: str, features:
     return table.select(*dict.fromkeys([*_ALWAYS_LOADED, *features])) if features else table
 
 
-def build_flat_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_flat_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, part_bytes: int = documents.PART_BYTES
+) -> DataFrame:
     """One document per restaurant and inspection day: all texts up to that day, oldest first, joined by spaces.
 
-    Writes ``flat_train`` and ``flat_test`` with the full text, in several ordered rows where a document runs to many
-    megabytes, and reports how many pairs were flattened. Returns each document's size and checksum.
+    Writes ``flat_train`` and ``flat_test`` with the full text, keyed by inspection and part, for
+    :func:`load_flat_documents`, and reports how many pairs were flattened. Returns each document's size and checksum.
     """
     tables = Tables(spark, data_dir)
     workspace = tables.workspace("flat_documents", out_dir)
@@ -73,7 +75,7 @@ def build_flat_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     days = stack_labelled({split: first_of_each_day(rows) for split, rows in splits.items()}, "split")
     parts, sized = together(
         spark,
-        lambda: materialize(documents.scroll_parts(texts)),
+        lambda: materialize(documents.scroll_parts(texts, part_bytes=part_bytes)),
         lambda: materialize(documents.with_document_size(days, texts).select(*days.columns, "n_texts", "n_bytes")),
     )
 
@@ -86,6 +88,11 @@ def build_flat_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     return documents.with_document_md5(sized, parts)
 
 
+def load_flat_documents(spark: SparkSession, out_dir: str, split: str) -> DataFrame:
+    """Reload ``train`` or ``test`` with one row per document. Filter on ``n_bytes`` to leave out any beyond 2 GB."""
+    return documents.joined_text(Workspace(spark, out_dir).load(f"flat_{split}"))
+
+
 def _evidence_with_authors(tables: Tables) -> DataFrame:
     rows = with_tenure(tables, evidence(tables, "kind", "user_id", stars_or_zero(), *VOTES))
     dated = rows.withColumns(calendar_parts(F.col("evidence_date")))

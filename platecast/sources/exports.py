@@ -1,5 +1,6 @@
 """Small outputs for people and other tools: reports, manifests, the experiment log and keyed JSON."""
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from platecast.sources.workspace import Workspace
 _log = logging.getLogger("platecast.report")
 
 _REPORT_ROWS = 1000
-_KEYS_PER_JSON_OBJECT = 100_000
+_JSON_KEYS = 1_000_000
 
 
 def report(title: str, figures: DataFrame) -> None:
@@ -48,11 +49,6 @@ def append_to_log(path: str, results: DataFrame) -> None:
 
 
 def write_keyed_json(workspace: Workspace, name: str, table: DataFrame, key: str, fields: Sequence[str]) -> None:
-    """Write a JSON object that maps each ``key`` of a stored table to its ``fields``.
-
-    A table too large for one object becomes several, one per line, which a reader merges.
-    """
-    objects = table.count() // _KEYS_PER_JSON_OBJECT + 1
-    entries = F.sort_array(F.collect_list(F.struct(key, F.struct(*fields))))
-    documents = table.groupBy(F.pmod(F.hash(key), objects)).agg(F.to_json(F.map_from_entries(entries)).alias("value"))
-    workspace.write(name, documents.select("value").write.text)
+    """Write one JSON object that maps each ``key`` of a small table to its ``fields``. Too many keys are an error."""
+    rows = sorted(collect_at_most(table.select(key, *fields), _JSON_KEYS, "keys for one JSON object"))
+    write_lines(workspace, name, [json.dumps({row[0]: dict(zip(fields, row[1:])) for row in rows}, ensure_ascii=False)])
