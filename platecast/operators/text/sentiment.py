@@ -11,6 +11,7 @@ from platecast.operators.text.words import KEY, tokens, word_lists
 
 POLARITY_SCORES = ("polarity", "subjectivity")
 VALENCE_SCORES = ("neg", "neu", "pos", "compound")
+TONE_SUMS = ("n_hits", *POLARITY_SCORES, *VALENCE_SCORES)
 
 # How many words back a modifier may stand, and the constant that squashes summed valence (Hutto and Gilbert 2014).
 POLARITY_REACH = 2
@@ -23,33 +24,47 @@ def sentiment(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = (KEY,)
 
     Polarity is the mean of the modified and clipped polarities of its hits, and subjectivity their plain mean.
     ``neg``, ``neu`` and ``pos`` are shares of its valence, and ``compound`` squashes the sum into -1 to 1.
-    Only the few words that the lexicon scores reach the window; the others are just counted.
+    """
+    return with_tone_scores(tone_sums(word_lists(texts.select(*keys, "text")), lexicon, keys))
+
+
+def tone_sums(listed: DataFrame, lexicon: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
+    """Per list of ``words``, the :data:`TONE_SUMS`, which add up over the parts of a longer text.
+
+    The column ``before`` may hold the words that precede the list; they modify its words but are not scored. Only the
+    few words that the lexicon scores reach the window; the others are just counted.
     """
     scores = ("polarity", "subjectivity", "valence", "factor")
-    listed = word_lists(texts.select(*keys, "text")).withColumn("n_words", F.size("words"))
+    lead = F.size(before) if before else F.lit(0)
+    all_words = F.concat(before, "words") if before else F.col("words")
+    counted = listed.select(*keys, F.size("words").alias("n_words"), lead.alias("_lead"), all_words.alias("words"))
     scored = lexicon.select("word", *scores).dropna(how="all", subset=scores)
-    words = lookup(tokens(listed), scored, "word", "left", spread_by=keys[0])
+    words = lookup(tokens(counted), scored, "word", "left", spread_by=keys[0])
     needed = words.where(F.coalesce(*scores).isNotNull() | (or_zero("position") == 0))
 
     in_text = Window.partitionBy(*keys).orderBy("position")
 
-    def modified(score: str, reach: int) -> Column:
-        return F.col(score) * F.coalesce(F.product("factor").over(in_text.rangeBetween(-reach, -1)), F.lit(1.0))
+    def own(score: str, reach: int) -> Column:
+        factor = F.coalesce(F.product("factor").over(in_text.rangeBetween(-reach, -1)), F.lit(1.0)) if reach else 1
+        return F.when(F.col("position") >= F.col("_lead"), F.col(score) * factor)
 
-    values = needed.withColumns(
-        {"polarity": modified("polarity", POLARITY_REACH), "valence": modified("valence", VALENCE_REACH)}
-    )
+    reaches = {"polarity": POLARITY_REACH, "subjectivity": 0, "valence": VALENCE_REACH}
+    values = needed.withColumns({score: own(score, reach) for score, reach in reaches.items()})
     polarity, valence = F.col("polarity"), F.col("valence")
-    sums = values.groupBy(*keys, "n_words").agg(
+    return values.groupBy(*keys, "n_words").agg(
         F.count(polarity).cast("int").alias("n_hits"),
-        or_zero(F.avg(F.when(polarity > 1, 1.0).when(polarity < -1, -1.0).otherwise(polarity))).alias("polarity"),
-        or_zero(F.avg("subjectivity")).alias("subjectivity"),
+        or_zero(F.sum(F.when(polarity > 1, 1.0).when(polarity < -1, -1.0).otherwise(polarity))).alias("polarity"),
+        or_zero(F.sum("subjectivity")).alias("subjectivity"),
         or_zero(F.sum(F.when(valence < 0, 1 - valence))).alias("neg"),
         (F.col("n_words") - F.count_if(valence != 0)).alias("neu"),
         or_zero(F.sum(F.when(valence > 0, valence + 1))).alias("pos"),
         or_zero(F.sum(valence)).alias("compound"),
     )
-    mass = F.col("neg") + F.col("neu") + F.col("pos")
+
+
+def with_tone_scores(sums: DataFrame) -> DataFrame:
+    """Turn the :data:`TONE_SUMS` of a text into its scores."""
+    means = {name: ratio_or_zero(F.col(name), F.col("n_hits")) for name in POLARITY_SCORES}
+    shares = {name: ratio_or_zero(F.col(name), F.expr("neg + neu + pos")) for name in ("neg", "neu", "pos")}
     summed = F.col("compound")
-    shares = {name: ratio_or_zero(F.col(name), mass) for name in ("neg", "neu", "pos")}
-    return sums.withColumns({**shares, "compound": summed / F.sqrt(summed * summed + COMPOUND_DAMPING)})
+    return sums.withColumns({**means, **shares, "compound": summed / F.sqrt(summed * summed + COMPOUND_DAMPING)})
