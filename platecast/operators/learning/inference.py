@@ -1,6 +1,7 @@
 """Regression tables, analysis of variance and correlations."""
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,52 +22,75 @@ _MAX_POISSON_STEPS = 50
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms of a linear model besides its intercept: numbers, products of two, and categorical columns."""
+    """The terms of a linear model besides its intercept: numbers, products of any of them, and categorical columns."""
 
     numbers: Sequence[str]
-    products: Sequence[tuple[str, str]] = ()
+    products: Sequence[tuple[str, ...]] = ()
     categories: Sequence[str] = ()
 
+    @classmethod
+    def crossed(cls, numbers: Sequence[str]) -> "Terms":
+        """The numbers and all their products, by ascending degree."""
+        degrees = range(2, len(numbers) + 1)
+        return cls(numbers, [factors for degree in degrees for factors in itertools.combinations(numbers, degree)])
+
     def columns(self, frame: DataFrame) -> dict[str, dict[str, Column]]:
         """Each term's named design columns. A category has an indicator for every level but its lowest."""
         design = {name: {name: F.col(name)} for name in self.numbers}
-        design.update({f"{a}:{b}": {f"{a}:{b}": F.col(a).cast("double") * F.col(b)} for a, b in self.products})
+        for factors in self.products:
+            design[":".join(factors)] = {":".join(factors): math.prod(F.col(name).cast("double") for name in factors)}
         for name, levels in distinct_levels(frame, self.categories).items():
             design[name] = {f"{name}={_label(level)}": F.col(name) == level for level in levels[1:]}
         return design
 
+    def design(self, frame: DataFrame) -> dict[str, Column]:
+        """The named design columns of all terms."""
+        return {name: column for columns in self.columns(frame).values() for name, column in columns.items()}
+
 
 def coefficient_table(frame: DataFrame, terms: Terms, targets: Sequence[str], confidence: float = 0.95) -> DataFrame:
     """Ordinary least squares per target: estimates, classical standard errors and Student t intervals.
 
     All four are null if terms are collinear or no degrees of freedom are left.
     """
-    design = {name: column for columns in terms.columns(frame).values() for name, column in columns.items()}
+    design = terms.design(frame)
     moments = Moments.of(frame, doubles([*design.values(), *targets]))
-    features = range(len(design))
-    white = None if moments is None else whitener(moments[features].scatter)
-    solvable = white is not None and white.shape[1] == len(design) < moments.n - 1
-
-    def figures(target: int) -> list[list[float | None]]:
-        if not solvable:
-            return [[None] * 4] * (len(design) + 1)
-        fit = least_squares(moments, features, [target])
-        squares, rank = residual_squares(moments, features, target)
-        leverage = np.append(1 / moments.n + ((moments[features].mean @ white) ** 2).sum(), (white**2).sum(axis=1))
-        estimate = np.append(fit.offset, fit.weights)
-        error = np.sqrt(leverage * squares / (moments.n - rank))
-        reach = t_critical(confidence, moments.n - rank) * error
-        return np.column_stack([estimate, error, estimate - reach, estimate + reach]).tolist()
-
     rows = [
         (target, term, *numbers)
         for place, target in enumerate(targets, start=len(design))
-        for term, numbers in zip(["intercept", *design], figures(place))
+        for term, numbers in zip(["intercept", *design], coefficients(moments, len(design), place, confidence))
     ]
     schema = "target string, term string, estimate double, std_error double, ci_low double, ci_high double"
     return small_table(frame.sparkSession, rows, schema)
 
 
+def coefficients(
+    moments: Moments | None, width: int, target: int, confidence: float = 0.95
+) -> list[list[float | None]]:
+    """The estimate, standard error and interval of the intercept and of the first ``width`` columns, or nulls."""
+    if not _is_solvable(moments, width):
+        return [[None] * 4] * (width + 1)
+    features = range(width)
+    white, fit = whitener(moments[features].scatter), least_squares(moments, features, [target])
+    squares, rank = residual_squares(moments, features, target)
+    leverage = np.append(1 / moments.n + ((moments[features].mean @ white) ** 2).sum(), (white**2).sum(axis=1))
+    estimate = np.append(fit.offset, fit.weights)
+    error = np.sqrt(leverage * squares / (moments.n - rank))
+    reach = t_critical(confidence, moments.n - rank) * error
+    return np.column_stack([estimate, error, estimate - reach, estimate + reach]).tolist()
+
+
+def joint_test(moments: Moments | None, width: int, target: int, kept: int) -> tuple[float | None, float | None]:
+    """F and its tail probability for all coefficients being zero but the ``kept`` first, the intercept included."""
+    residual = residual_squares(moments, range(width), target)[0] if _is_solvable(moments, width) else 0
+    if not residual:
+        return None, None
+    smaller = residual_squares(moments, range(kept - 1), target)[0] if kept else float(moments.gram[target, target])
+    tested, freedom = width + 1 - kept, moments.n - width - 1
+    f_value = max(smaller - residual, 0.0) / tested / (residual / freedom)
+    return f_value, f_tail(f_value, tested, freedom)
+
+
 def variance_table(frame: DataFrame, terms: Terms, target: str, joint: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Type II analysis of variance: what each term, with all its columns, adds to the terms that do not contain it.
 
@@ -85,7 +109,8 @@ def variance_table(frame: DataFrame, terms: Terms, target: str, joint: Sequence[
     residual, rank = without()
     freedom, rows = (moments.n if moments else 0) - rank, []
     for tested in [*([term] for term in design), *joint]:
-        containing = {f"{a}:{b}" for a, b in terms.products if a in tested or b in tested}.difference(tested)
+        parts = [set(term.split(":")) for term in tested]
+        containing = {":".join(whole) for whole in terms.products for part in parts if part < set(whole)} - set(tested)
         larger, larger_rank = without(*containing)
         smaller, smaller_rank = without(*tested, *containing)
         df = larger_rank - smaller_rank
@@ -134,5 +159,9 @@ def correlation_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(frame.sparkSession, rows, "variable_a string, variable_b string, n bigint, correlation double")
 
 
+def _is_solvable(moments: Moments | None, width: int) -> bool:
+    return moments is not None and whitener(moments[range(width)].scatter).shape[1] == width < moments.n - 1
+
+
 def _label(level: object) -> str:
     return str(int(level) if isinstance(level, float) and level.is_integer() else level)

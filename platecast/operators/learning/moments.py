@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from platecast.operators.batches import dense, fold, map_dense
@@ -43,9 +44,14 @@ class Moments:
         return cls.of_block(np.zeros((1, width)))
 
     @classmethod
-    def of(cls, frame: DataFrame, column: Column | str) -> "Moments | None":
-        """From an ``array<double>`` column; ``None`` without rows."""
-        return fold(frame.select(column).toDF("row"), lambda batch: cls.of_block(dense(batch["row"])), operator.add)
+    def of(cls, frame: DataFrame, column: Column | str, repeats: str | None = None) -> "Moments | None":
+        """From an ``array<double>`` column, each row as often as the column ``repeats`` says; ``None`` without rows."""
+
+        def summarise(batch: pa.RecordBatch) -> "Moments":
+            return cls.of_block(dense(batch.column(0)), batch.column(1).to_numpy() if repeats else None)
+
+        columns = {"row": column, "repeats": repeats} if repeats else {"row": column}
+        return fold(frame.select(*columns.values()).toDF(*columns), summarise, operator.add)
 
     def __add__(self, other: "Moments") -> "Moments":
         """Merge about the joint mean (Chan, Golub and LeVeque 1979), which keeps small variances of large values."""

@@ -62,9 +62,14 @@ def regression_table(spark: SparkSession, data_dir: str, terms: inference.Terms
     return inference.coefficient_table(_with_severity(Tables(spark, data_dir)), terms, TARGETS)
 
 
-def anova_table(spark: SparkSession, data_dir: str, terms: inference.Terms = ANOVA_TERMS) -> DataFrame:
-    """How much each term of a linear model of minor violations explains beyond the others, with its F test."""
-    return inference.variance_table(feature_table(Tables(spark, data_dir)), terms, SCORES[0])
+def anova_table(
+    spark: SparkSession, data_dir: str, terms: inference.Terms = ANOVA_TERMS, joint: Sequence[Sequence[str]] = ()
+) -> DataFrame:
+    """How much each term of a linear model of minor violations explains beyond the others, with its F test.
+
+    Each group of terms in ``joint`` is also tested as a whole.
+    """
+    return inference.variance_table(feature_table(Tables(spark, data_dir)), terms, SCORES[0], joint)
 
 
 def poisson_regression(spark: SparkSession, data_dir: str, features: Sequence[str] = POISSON_FEATURES) -> DataFrame:
@@ -119,15 +124,17 @@ def exploration_report(
 ) -> DataFrame:
     """Write the five chart tables from one feature table, and return the rows and columns of each as read back.
 
+    The regression is on the chosen ``features``; if these are all, it is that of :func:`regression_table`.
     ``description`` is stored as the comment of each table's first column, and in a text file beside the tables.
     """
     tables = Tables(spark, data_dir)
     workspace = tables.workspace("exploration", out_dir)
     rows = _with_severity(tables)
+    terms = REGRESSION_TERMS if tuple(features) == FEATURES else inference.Terms(features)
     charts = {
         "feature_histograms": lambda: profiles.histograms(rows, [*features, *TARGETS]),
         "feature_target_density": lambda: profiles.densities(rows, features, TARGETS),
-        "regression_table": lambda: inference.coefficient_table(rows, REGRESSION_TERMS, TARGETS),
+        "regression_table": lambda: inference.coefficient_table(rows, terms, TARGETS),
         "violations_by_group": lambda: violations_by_group(spark, data_dir),
         "feature_correlations": lambda: inference.correlation_table(rows, [*features, *SCORES]),
     }
