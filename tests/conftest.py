@@ -1,7 +1,10 @@
 """Fixtures: one Spark session, the data folders, and the outcomes of jobs."""
 
+import ast
 import inspect
+import logging
 import os
+import threading
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -19,6 +22,8 @@ from tests.support import Expected
 from tests.town import build_town, write_tables
 
 _JOBS_AT_ONCE = 4
+_BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+_REPORT_LOG = logging.getLogger("platecast.report")
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "10g",
@@ -28,16 +33,40 @@ _SETTINGS = {
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job returned and where it wrote."""
+    """What a job returned, where it wrote, and the lines that it reported."""
 
     table: pa.Table
     workspace: Workspace
+    reports: list[str]
+
+    def reported(self, title: str) -> dict:
+        """The figures of the one report with this title."""
+        (figures,) = (line.removeprefix(f"{title}: ") for line in self.reports if line.startswith(f"{title}: "))
+        call = ast.parse(f"figures({figures})", mode="eval").body
+        return {keyword.arg: ast.literal_eval(keyword.value) for keyword in call.keywords}
 
     def by(self, *keys: str) -> pd.DataFrame:
         """The rows, indexed and sorted by columns that must be a key."""
         return self.table.to_pandas().set_index(list(keys), verify_integrity=True).sort_index()
 
 
+class _Reports(logging.Handler):
+    """Gathers what the thread that made it reports, for the length of a block."""
+
+    def __enter__(self) -> list[str]:
+        self._thread, self._lines = threading.get_ident(), []
+        _REPORT_LOG.setLevel(logging.INFO)
+        _REPORT_LOG.addHandler(self)
+        return self._lines
+
+    def __exit__(self, *_) -> None:
+        self._thread = None
+
+    def emit(self, record: logging.LogRecord) -> None:
+        if record.thread == self._thread:
+            self._lines.append(record.getMessage())
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[*]", _SETTINGS)
@@ -49,7 +78,7 @@ def spark() -> SparkSession:
 def shuffling(spark) -> SparkSession:
     """A session that treats no table as small, so that joins take the way they would take on a cluster."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(_BROADCAST_BYTES, -1)
     return session
 
 
@@ -86,15 +115,21 @@ def expected(request, expected_in) -> Expected:
     return expected_in(marker.kwargs.get("data", "town") if marker else "town")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def outcomes(request, spark, shuffling, folder_of, tmp_path_factory):
     """Starts the jobs of all selected tests, a few at a time: on small data a single job leaves most cores idle."""
 
+    def session_like(model: SparkSession) -> SparkSession:
+        session = model.newSession()
+        session.conf.set(_BROADCAST_BYTES, model.conf.get(_BROADCAST_BYTES))
+        return session
+
     def execute(job: Callable, out_dir: str, data: str = "town", shuffle: bool = False, **arguments) -> Outcome:
         if "out_dir" in inspect.signature(job).parameters:
             arguments["out_dir"] = out_dir
-        result = job(shuffling if shuffle else spark, folder_of(data), **arguments)
-        return Outcome(result.toArrow(), Workspace(spark, out_dir))
+        with _Reports() as reports:
+            result = job(session_like(shuffling if shuffle else spark), folder_of(data), **arguments)
+        return Outcome(result.toArrow(), Workspace(spark, out_dir), reports)
 
     pool, futures = ThreadPoolExecutor(_JOBS_AT_ONCE), {}
 

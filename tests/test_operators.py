@@ -6,22 +6,22 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import MinMaxScaler, VarianceThresholdSelector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from platecast.operators import joins, ordering, profiles, reshape
-from platecast.operators.batches import map_sparse
+from platecast.operators.batches import fold_columns, map_sparse
 from platecast.operators.learning import classifiers, learners
 from platecast.operators.learning.blending import apply_blends, fit_blends
 from platecast.operators.learning.cluster_tree import ClusterTree
-from platecast.operators.learning.estimators import TargetModel, forest
+from platecast.operators.learning.estimators import TargetModel, forest, sparse_vector
 from platecast.operators.learning.linear import least_squares
-from platecast.operators.learning.lsa import LatentSpace, sparse_principal_components
+from platecast.operators.learning.lsa import latent_components, sparse_principal_components
 from platecast.operators.learning.moments import Moments
 from platecast.operators.learning.reductions import fit_reduction
 from platecast.operators.learning.selection import eliminate_recursively
-from platecast.operators.learning.sparse_forest import SparseForests
 from tests.support import assert_same_rows, leading_directions
 
 
@@ -72,8 +72,9 @@ def test_value_counts(table):
 
 def test_once_per_value_and_first_per_key(table):
     rows = table("id int, text string", (1, "a"), (2, "a"), (3, None))
-    shouted = joins.once_per_value(rows, "text", {"loud": F.concat_ws("", F.upper("text"), F.lit("!"))}, spread_by="id")
-    assert dict(shouted.select("id", "loud").collect()) == {1: "A!", 2: "A!", 3: None}
+    loud = F.repeat(F.upper("text"), F.col("n_uses").cast("int"))
+    shouted = joins.once_per_value(rows, "text", lambda values: values.withColumn("loud", loud), spread_by="id")
+    assert dict(shouted.select("id", "loud").collect()) == {1: "AA", 2: "AA", 3: None}
     assert set(ordering.first_per_key(rows, ["text"], [F.desc("id")]).collect()) == {(2, "a"), (3, None)}
 
 
@@ -132,8 +133,11 @@ def test_pipelines_are_wired_stage_to_stage(table):
 def test_elimination_works_with_linear_models_too(table):
     values = np.random.default_rng(2).normal(size=(40, 3)).tolist()
     rows = table("a double, b double, c double, y double", *((a, b, c, a - 5 * b) for a, b, c in values)).coalesce(1)
-    steps = eliminate_recursively(LinearRegression(), rows, ["a", "b", "c"], "y")
-    assert [survivors for survivors, _ in steps] == [["a", "b", "c"], ["a", "b"], ["b"]]
+    rows = rows.withColumn("features", array_to_vector(F.array("a", "b", "c")))
+    steps = eliminate_recursively(LinearRegression(), rows, 3, "y")
+    assert [list(survivors) for survivors, _ in steps] == [[0, 1, 2], [0, 1], [1]]
+    survivors, models = zip(*eliminate_recursively(DecisionTreeRegressor(maxDepth=1), rows, 3, "y"))
+    assert list(map(list, survivors)) == [[0, 1, 2], [1, 2], [1]] and len(set(models)) == 1
 
 
 @pytest.mark.parametrize("method", ["lsi", "pca", "kpca", "factor", "ica", "dict"])
@@ -143,12 +147,12 @@ def test_every_reduction_copes_with_a_matrix_of_rank_one(method, table):
     assert abs(np.corrcoef(reduced[:, 0], np.arange(9))[0, 1]) > 0.99 and reduced[:, 1] == pytest.approx(0, abs=1e-4)
 
 
-def test_latent_space_widens_until_light_columns_cannot_matter(sparse):
-    # The strongest direction is spread thinly over 60 light columns, which the first working set leaves out.
+def test_latent_components_are_exact_up_to_the_rank(sparse):
+    # The strongest direction is spread thinly over 60 light columns, and the sketch is narrower than that.
     matrix = np.zeros((50, 70))
     matrix[:20, 10:], matrix[np.arange(20, 50), np.arange(30) % 10] = 60**-0.5, 1
     rows = sparse(matrix)
-    components = stacked(rows, LatentSpace.fit(rows, 70, 12, working=10).components())
+    components = stacked(latent_components(rows, 12, sketch_columns=32), F.col("components"))
     assert (components**2).sum(axis=0) == pytest.approx([20] + [3] * 10 + [0], abs=1e-4)
 
 
@@ -167,10 +171,12 @@ def test_a_cluster_tree_stops_at_one_leaf_per_distinct_row(sparse):
     assert {row[0].distance for row in rows.select(tree.placement()).collect()} == {0}
 
 
-def test_sparse_forests_learn_different_rules_in_the_same_passes(sparse):
-    matrix = (np.random.default_rng(8).uniform(size=(400, 9)) < 0.5) * 0.5
-    labels = np.column_stack([matrix[:, 0] > 0, (matrix[:, 1] > 0) * 1 + (matrix[:, 2] > 0)])
-    tallies = F.get(F.from_json(F.lit(str((labels + [0, 2]).tolist())), "array<array<int>>"), F.col("key").cast("int"))
-    rows = sparse(matrix).withColumns({"tally_indices": tallies, "tally_values": F.lit([1.0, 3.0])})
-    forests = SparseForests.fit(rows.where("key < 300"), 9, [2, 3], trees=15, depth=5)
-    assert (stacked(rows, forests.predicted_classes()) == labels)[300:].mean(axis=0).min() > 0.85
+def test_a_forest_on_hashed_columns_follows_the_weights(sparse):
+    matrix = np.zeros((40, 90))
+    matrix[::2, 77], matrix[:, [3, 19]] = 1, 0.5
+    folded = fold_columns(sparse(matrix), 16)
+    assert folded.where("key = 0").first()[1:] == ([3, 13], [1, 1])
+    both = folded.select("key", sparse_vector(16).alias("features"), F.explode(F.lit([4, 9])).alias("y"))
+    weighted = both.withColumn("n", F.expr("if(key % 2 = y % 2, 20, 1)"))
+    predicted = TargetModel.fit(forest(featureSubsetStrategy="all"), weighted, "y", weight="n").predict(both, "p")
+    assert set(predicted.selectExpr("key % 2", "p").collect()) == {(0, 4), (1, 9)}

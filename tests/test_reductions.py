@@ -54,9 +54,14 @@ def test_full_depth_factors_summarise_the_whole_pivot(run, expected):
     pivot = expected["lookback_frame"].pivot(index="inspection_id", columns="recency_rank", values="stars")
     pivot = pivot.replace(0, np.nan).dropna(how="all")
     scores = run.by("inspection_id")
-    assert list(scores.index) == list(pivot.index) and pivot.shape[1] > 20
+    assert list(scores.index) == list(pivot.index) and pivot.shape[1] > 256
     assert scores.mean().to_numpy() == pytest.approx(0, abs=1e-9)
-    assert share_of_principal_variance(scores.to_numpy(), pivot.T.fillna(pivot.median(axis=1)).T.to_numpy()) >= 0.92
+    filled = pivot.T.fillna(pivot.median(axis=1)).T.to_numpy()
+    assert share_of_principal_variance(scores.to_numpy(), filled) >= 0.92
+    dense_fit = (filled - filled.mean(axis=0)) @ factor_weights(np.cov(filled.T, ddof=0))
+    turn = least_squares(scores, dense_fit)
+    assert turn @ turn.T == pytest.approx(np.eye(2), abs=1e-3)
+    assert (scores.to_numpy() @ turn - dense_fit).std() < 0.005
 
 
 @job(reductions.pivot_independent_components)

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from platecast.operators import batches, joins, ordering, quantiles
 from platecast.operators.learning import histories
+from platecast.operators.learning.lsa import latent_components
 from platecast.operators.learning.moments import Moments
-from platecast.operators.learning.neighbors import nearest_neighbors
+from platecast.operators.learning.neighbors import PROBES, cell_members, nearest_neighbors
 from platecast.operators.text import terms, words
 from platecast.operators.text.similarity import similar_documents
 from platecast.plans.features.numeric import features_with_gaps
 from platecast.plans.features.signals import text_signals
 from platecast.plans.history import inspections, lookback
+from platecast.plans.models import forests
 from platecast.plans.records import evidence
 from platecast.plans.text import corpus, meaning, tone
 from platecast.sources.storage import materialize
 from platecast.sources.tables import Tables
-from tests.support import assert_same_rows
+from tests.support import Y, assert_same_rows
 
 
 def plan_of(frame) -> str:
@@ -122,6 +124,7 @@ def test_text_tables_too_large_to_ship_are_joined(shuffling, folder_of, monkeypa
 
     shipped = results()
     monkeypatch.setattr(joins, "LOOKUP_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SHIPPED_BYTES", 0)
     for joined, wanted in zip(results(), shipped):
         assert_same_rows(joined, wanted)
 
@@ -137,14 +140,87 @@ def test_neighbours_are_exact_across_cells_and_among_copies(table):
     known, queries = random.normal(size=(600, 3)).round(1), random.normal(size=(80, 3))
     known[:200], queries[:30] = known[0], known[0]
     frames = (table("id bigint, features array<double>", *enumerate(rows.tolist())) for rows in (queries, known))
-    found = nearest_neighbors(*frames, k=5, cell_rows=12).toPandas().pivot(
-        index="id", columns="position", values="neighbor"
-    )
+    found = nearest_neighbors(*frames, k=5).toPandas().pivot(index="id", columns="position", values="neighbor")
     distances = np.linalg.norm(queries[:, None] - known, axis=2)
     assert np.take_along_axis(distances, found.to_numpy(), axis=1) == pytest.approx(np.sort(distances)[:, :5])
     assert (found.nunique(axis=1) == 5).all()
 
 
+def test_a_query_meets_far_fewer_rows_than_there_are(spark):
+    def points(count: int, seed: int):
+        coordinates = (F.randn(seed + 100 * axis) for axis in range(12))
+        return materialize(spark.range(count).withColumn("features", F.array(*coordinates)))
+
+    def met_per_query(known: int) -> float:
+        blocks = cell_members(points(100, 5000), points(known, 0), PROBES).groupBy("block")
+        sizes = blocks.agg(F.expr("count_if(is_query) * count_if(not is_query) as pairs"))
+        return sizes.agg(F.sum("pairs")).first()[0] / 100
+
+    few, many = met_per_query(4000), met_per_query(64_000)
+    assert many < 5 * few and many < 0.05 * 64_000
+
+
+@pytest.mark.parametrize("band_length", [4, 7])
+def test_pairs_at_the_least_cosine_are_found_whatever_the_band_length(band_length, table):
+    def row(key: int) -> tuple:
+        common, own = 100 * (key // 2) + np.arange(41), 100 * (key // 2) + 50 + 10 * (key % 2) + np.arange(9)
+        return key, [*common.tolist(), *own.tolist()], [50**-0.5] * 50
+
+    rows = table("key int, indices array<int>, values array<double>", *map(row, range(400)))
+    found = similar_documents(rows, "key", 1, band_length=band_length)
+    assert found.count() >= 0.97 * 400
+
+
+def test_light_terms_of_a_wide_vocabulary_move_the_latent_components(table):
+    # 70,000 terms are each heavier than any of the 30,000 others, but only those others occur together.
+    heavy = [(n, list(range(70 * n, 70 * n + 70)), [70**-0.5] * 70) for n in range(1000)]
+    light = [(n, list(range(70_000, 100_000)), [30_000**-0.5] * 30_000) for n in range(1000, 1020)]
+    stored = {}
+
+    def keep(name: str, build):
+        return stored.setdefault(name, materialize(build()))
+
+    rows = materialize(table("key int, indices array<int>, values array<double>", *heavy, *light))
+    components = np.stack(latent_components(rows, 5, keep).toPandas().sort_values("key").components)
+    assert np.abs(components[1000:, 0]).min() > 0.99 and np.abs(components[:1000, 0]).max() < 0.01
+    assert stored["latent_terms"].select("term_index").distinct().count() == stored["latent_terms"].count() == 100_000
+
+
+def test_every_level_gets_a_column_however_rare(spark):
+    rows = spark.range(9000).selectExpr(
+        "id as inspection_id", "id = 0 as held_out", "if(id < 300, string(id), if(id = 300, null, 'common')) as street"
+    )
+    rows = rows.withColumns(dict.fromkeys([*forests.BASE_FEATURES, *Y], F.lit(2)))
+    described = forests.with_candidate(rows, "street", "one_hot")
+    totals = np.sum([row.features.toArray() for row in described.collect()], axis=0)
+    assert sorted(totals) == [1] * 299 + [8699] + [18_000] * 3
+
+
+def test_only_a_stored_table_is_broadcast_by_hint(spark):
+    facts, stored = materialize(spark.range(10).toDF("key")), materialize(spark.range(10).toDF("key"))
+    multiplied = stored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+
+    def is_hinted(other) -> bool:
+        joined = joins.skew_join(facts, other, ["key"], spread_by="key")
+        return "broadcast" in joined._jdf.queryExecution().analyzed().toString()
+
+    assert is_hinted(stored.where("key > 1")) and not is_hinted(multiplied) and not is_hinted(stored.join(facts, "key"))
+
+
+def test_stream_joins_are_salted(shuffling):
+    stream = shuffling.readStream.format("rate").load().withColumn("key", F.lit(0))
+    joined = joins.skew_join(stream, shuffling.range(9).toDF("key"), ["key"], spread_by="value")
+    assert "_slice" in joined._jdf.queryExecution().analyzed().toString() and "_slice" not in joined.columns
+
+
+def test_vocabularies_are_joined_in_the_jvm(table):
+    documents = table("key int, words array<string>", (1, ["aa", "bb", "aa"]), (2, ["zz"]), (3, []))
+    vocabulary = terms.fit_vocabulary(documents.where("key = 1"), terms.Ngrams(), terms.Pruning())
+    rows = terms.term_rows(documents, vocabulary, terms.Ngrams(), ["indices", "counts"])
+    assert re.search(r"BroadcastHashJoin \[term", plan_of(rows))
+    assert sorted(rows.collect()) == [(1, [0, 1], [2, 1]), (2, [], []), (3, [], [])]
+
+
 def test_a_crowd_of_near_copies_is_searched_in_tiles(table):
     vectors = 1 + np.random.default_rng(4).uniform(size=(90, 30)) / 3
     vectors[:20] = vectors[0]

@@ -2,21 +2,24 @@
 
 import json
 import os
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from platecast.__main__ import find_jobs, main
+from platecast.plans.features.final_matrix import build_final_matrix
 from platecast.plans.history import training_tables
 from platecast.plans.reports.areas import area_year_export
+from platecast.plans.text.matrices import build_tfidf_matrix
 from platecast.sources import storage
 from platecast.sources.csv_files import load_city_files
 from platecast.sources.keyed_table import KeyedTable
 from platecast.sources.tables import Tables
 from platecast.sources.word_vectors import load_vector_text
 from platecast.sources.workspace import Workspace
-from tests.support import job
+from tests.support import assert_same_rows, job
 from tests.town import write_tables
 
 
@@ -61,6 +64,23 @@ def test_keyed_table(workspace, table):
     assert store.next_batch() == 3 and not any("batch=1" in name for name in store.read().inputFiles())
 
 
+def test_a_partitioned_keyed_table_reads_only_the_folders_it_needs(workspace, table):
+    store = KeyedTable(workspace, "store", ["key", "month"], "key int, value string, month int", 2, "month")
+    for batch, rows in enumerate([[(1, "a", 1), (2, "a", 2)], [], [(2, "b", 2), (3, "b", 3)]]):
+        store.upsert_from_stream(table(store.schema, *rows), batch)
+    found = store.read(matching=table("key int, month int", (2, 2)))
+    assert found.collect() == [(2, "b", 2)] and store.read().count() == 3
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert filters and all("month" in condition for condition in filters)
+
+
+def test_scratch_tables_of_a_block_go_at_its_end(spark):
+    with storage.scratch(spark) as store:
+        files = store(spark.range(3)).inputFiles()
+        assert files and all(storage.exists(spark, name) for name in files)
+    assert not any(storage.exists(spark, name) for name in files)
+
+
 def test_city_files_keep_their_values_and_order(workspace, tmp_path):
     files = {
         "labels": 'id,date,restaurant_id,*,**,***\n9007199254740993,2014-03-01,00123,1,2,3\n2,2014-03-02,"",0,0,0\n',
@@ -110,10 +130,33 @@ def test_training_tables_reload_and_hide_the_future(run, spark):
     assert spark.read.text(run.workspace.path("manifest")).count() == len(stored.columns)
 
 
-@job(training_tables.build_flat_documents, shuffle=True)
-def test_flat_tables_hold_the_full_text(run):
-    stored = run.workspace.load("flat_test").selectExpr("inspection_id", "md5(text)").collect()
-    assert dict(stored) == run.by("split", "inspection_id").document_md5["test"].to_dict()
+@job(training_tables.build_flat_documents, shuffle=True, part_bytes=3000)
+def test_flat_tables_hold_the_full_text_in_numbered_parts(run, spark):
+    whole = training_tables.load_flat_documents(spark, run.workspace.folder, "test")
+    checksums = sorted(whole.selectExpr("inspection_id", "md5(text)").collect())
+    assert checksums == list(run.by("split", "inspection_id").document_md5["test"].items())
+    parts = run.workspace.load("flat_test").drop("text").toPandas().sort_values("part")
+    by_document = parts.groupby("inspection_id").part
+    assert (parts.part == by_document.cumcount()).all() and (parts.n_parts == by_document.transform("size")).all()
+    assert parts.n_parts.min() == 1 and parts.n_parts.max() > 5
+
+
+@pytest.mark.parametrize(
+    ("pipeline", "first", "last"),
+    [
+        pytest.param(pipeline, first, last, marks=job(pipeline, data="sf0.001"))
+        for pipeline, first, last in [
+            (training_tables.build_training_tables, "evidence", "test"),
+            (build_tfidf_matrix, "ngram_vocabulary", "tfidf_matrix"),
+            (build_final_matrix, "latent_terms", "matrix"),
+        ]
+    ],
+)
+def test_a_stopped_pipeline_redoes_only_its_unfinished_stage(pipeline, first, last, run, expected, spark):
+    # As if the process had died just before finishing the last stage.
+    Path(run.workspace.path(last), "_FINISHED").unlink()
+    assert_same_rows(pipeline(spark, expected.folder, run.workspace.folder).toArrow(), run.table)
+    assert [len(os.listdir(f"{run.workspace.folder}/{stage}")) for stage in (first, last)] == [1, 2]
 
 
 @job(area_year_export, shuffle=True)

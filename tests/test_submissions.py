@@ -92,7 +92,7 @@ def test_extreme_terms(run, expected):
     assert topical[1, "more"].sum() > topical[1, "fewer"].sum()
 
 
-@job(submissions.word_count_submission)
+@job(submissions.word_count_submission, data="town")
 def test_word_count_submission(run, expected):
     rows, means = checked_submission(run, expected), ["mean_1", "mean_2", "mean_3"]
     texts = expected["evidence_union"].dropna(subset=["text", "evidence_date"])
@@ -103,8 +103,11 @@ def test_word_count_submission(run, expected):
     assert_follows_restaurants(rows.mean_1, rows, expected)
 
 
-@job(submissions.word_count_submission)
-def test_weighted_texts_fit_like_one_row_per_pair(run, expected):
+@pytest.mark.parametrize(
+    "data",
+    [pytest.param(data, marks=job(submissions.word_count_submission, data=data)) for data in ("town", "sf0.001")],
+)
+def test_weighted_texts_fit_like_an_exact_solve_on_one_row_per_pair(data, run, expected):
     texts = expected["evidence_union"].dropna(subset=["text", "evidence_date"])
     train, test = (
         expected[name].merge(texts).query("evidence_date <= inspection_date")
@@ -112,9 +115,17 @@ def test_weighted_texts_fit_like_one_row_per_pair(run, expected):
     )
     counts = expected["bag_of_words"].pivot(index="evidence_id", columns="word", values="n")
     fitted, asked = (with_ones(counts.reindex(pairs.evidence_id).fillna(0)) for pairs in (train, test))
-    weights = np.linalg.solve(fitted.T @ fitted + 1e-3 * np.eye(fitted.shape[1]), fitted.T @ train.score_lvl_1)
+    # MLlib scales the penalty by the deviation of the target that it is given, which is each text's mean score.
+    deviation = train.groupby("evidence_id").score_lvl_1.transform("mean").std()
+    penalties = submissions.WORD_PENALTY * len(fitted) * fitted.var(axis=0) / deviation
+    weights = np.linalg.solve(fitted.T @ fitted + np.diag(penalties + 1e-12), fitted.T @ train.score_lvl_1)
     means = pd.Series((asked @ weights).clip(0)).groupby(test.inspection_id.to_numpy()).mean()
-    assert run.by("inspection_id").mean_1[means.index].to_numpy() == pytest.approx(means.to_numpy(), abs=0.05)
+    assert run.by("inspection_id").mean_1[means.index].to_numpy() == pytest.approx(means.to_numpy(), abs=0.01)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, folder_of):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        submissions.word_count_submission(spark, folder_of("sf0.001"), max_steps=2)
 
 
 @job(submissions.cell_model_submission)

@@ -52,6 +52,11 @@ def test_summaries_agree_with_pairs(span, anchors, evidence):
         past.where("total > 0").select("anchor", "total").collect()
     ) == pairs.groupby("anchor").stars.sum().to_dict()
     assert dict(future.where("total > 0").select("id", "total").collect()) == pairs.groupby("id").anchor.sum().to_dict()
+    moved = temporal.same_audience(evidence, anchors, span, ROLES)
+    assert set(temporal.past_pairs(anchors, moved, span, ROLES).select("anchor", "id").collect()) == {
+        *zip(pairs.anchor, pairs.id)
+    }
+    assert moved.select("written").distinct().count() == pairs.groupby("id").day.agg(frozenset).nunique()
 
 
 def test_the_operators_work_on_any_event_table(spark, folder_of):
@@ -90,7 +95,7 @@ def test_future_evidence_keeps_its_row_but_is_blank(anchors, evidence):
 def test_documents_are_whole_however_they_are_cut(part_bytes, anchors, evidence):
     texts = evidence.dropna()
     parts, sized = documents.scroll_parts(texts, ROLES, part_bytes), documents.with_document_size(anchors, texts, ROLES)
-    pieces = documents.with_document_text(sized, parts, ROLES).toPandas().sort_values("start")
+    pieces = documents.with_document_text(sized, parts, ROLES).toPandas().sort_values("part")
     wanted = {10: "a béé ", 11: "a béé  d", 12: "a béé  d", 13: ""}
     assert pieces.groupby("anchor").text.sum().to_dict() == wanted
     checksums = dict(documents.with_document_md5(sized, parts, ROLES).select("anchor", "document_md5").collect())

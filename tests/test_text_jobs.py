@@ -13,6 +13,7 @@ from platecast.plans.records.evidence import column_profile
 from platecast.plans.text import clusters, corpus, matrices, meaning
 from platecast.sources.tables import Tables
 from tests.support import job, leading_directions, stem_of, tfidf, words_of
+from tests.town import write_tables
 
 
 def cosines(expected, ids) -> np.ndarray:
@@ -193,6 +194,15 @@ def test_topics_differ_and_leave_out_names(run, expected):
         assert topic.stem.is_unique and topic.weight.is_monotonic_decreasing and 0 < topic.weight.sum() <= 1
 
 
+def test_every_pass_of_the_topic_model_reads_every_review(spark, tmp_path):
+    # Each of twenty made-up words occurs in just one of many reviews, but there so often that it must be listed.
+    loud = [f"zz{letter}q" for letter in "abcdefghijklmnopqrst"]
+    texts = [*(f"{word} " * 500 for word in loud), *["!"] * 30_000]
+    reviews = [{"review_id": str(n), "business_id": "b", "text": text} for n, text in enumerate(texts)]
+    listed = clusters.review_topic_model(spark, write_tables(tmp_path, {"reviews": reviews}), 2, passes=1).toPandas()
+    assert (listed.groupby("stem").weight.max()[loud] > 0.02).all()
+
+
 @job(meaning.train_word_vectors)
 def test_trained_vectors_bring_topic_words_together(run, expected):
     counts = Counter(word for sentence in expected["sentence_corpus"].sentence for word in sentence.split(" "))
