@@ -341,12 +341,12 @@ def _best_container(elements: list[_Element]) -> _Element:
 def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container belongs to the same text, as a list of separate posts does not."""
     if sibling.tag == "h1":
-        return True
+        return not best.holds_title
     if sibling.link_density > _MOSTLY_LINKS / 2:
         return False
-    if sibling.tag in _PROSE or sibling.tag in _GROUPING:
-        return sibling.chars >= _PARAGRAPH_CHARS or sibling.tag in _HEADINGS and not best.article
     if best.article:
         return sibling.tag == "article" and sibling.score >= best.score / 2
+    if sibling.tag in _PROSE or sibling.tag in _GROUPING:
+        return sibling.chars >= _PARAGRAPH_CHARS or sibling.tag in _HEADINGS or best.parent.is_content
     alike = sibling.tag == best.tag and sibling.labels == best.labels and (best.labels or best.tag == "section")
     return bool(alike) or sibling.own_points >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)

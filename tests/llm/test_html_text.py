@@ -22,6 +22,7 @@ LAYOUTS = {
     f'<div id="comments"><article class="content">{CHATTER}</article></div>',
     "no labels": f"<div><ul>{LINKS}</ul></div><div>{NOTICE}</div><div>{PARAGRAPHS}</div><div>(c) Nobody</div>",
     "unlabelled comments": f"<div><div>{PARAGRAPHS}</div></div><div>{CHATTER[: CHATTER.index('<div>', 1000)]}</div>",
+    "notices beside the article": f"<p>{prose('notice', 30)}</p><article>{PARAGRAPHS}</article><h3>More</h3>",
     "a table": f"<table><tr><td><ul>{LINKS}</ul><td>{PARAGRAPHS}<tr><td colspan=2>(c) Nobody</table>",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div>{'<br><br>'.join(ARTICLE)}</div><div>(c) Nobody</div>",
     "a division per paragraph": f"<div>Welcome</div><div>{''.join(f'<div>{text}</div>' for text in ARTICLE)}</div>",
