@@ -37,7 +37,7 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit the logistic loss by Newton steps, splitting on histograms of binned features. No rows give one half.
 
-    Each tree may use a seeded random half of the features, so that no verdict rests on one of them alone.
+    Each tree may use a seeded random half of the features, so that no score rests on one of them alone.
     """
     width, prior = 1 << depth, float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     shape = (trees, width)

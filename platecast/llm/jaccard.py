@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles, in size-banded tiles with bitmap filters (Sandes et al. 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -137,7 +137,7 @@ def _count_shingles(rows: DataFrame, width: int, counters: int) -> np.ndarray:
     return np.zeros(1) if counts is None else counts
 
 
-def _described(rows: DataFrame, width: int, describe, added: str) -> DataFrame:
+def _described(rows: DataFrame, width: int, describe: Callable[[ShingleSets], list], added: str) -> DataFrame:
     """The rows with the ``added`` columns that ``describe`` makes of their shingle sets in place of the text."""
     kept = rows.drop("text")
     names = [*kept.columns, *(column.split()[0] for column in added.split(", "))]

@@ -50,8 +50,11 @@ def hilbert_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Write a folder per shard, in files that each hold one run of the curve and so have narrow column statistics."""
-    runs = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    """Write a folder per shard, in files with narrow column statistics.
+
+    The result of :func:`hilbert_shards` is stored in runs of the curve already, so it is not shuffled again.
+    """
+    runs = sharded.sortWithinPartitions("shard", "slot")
     runs.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(folder)
 
 

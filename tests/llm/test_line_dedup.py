@@ -47,8 +47,8 @@ def test_the_bit_parallel_test_agrees_with_the_plain_distance(edits, table):
     texts = ["".join(choices.choices("ab😀"[: 2 + n % 2], k=n % 60)) for n in range(4000)]
     others = [mutated(text, choices.randint(0, 2 * edits + 2), choices) for text in texts]
     pairs = table("one string, other string", *zip(texts, others))
-    verdicts = pairs.select(within_edits(F.col("one"), F.col("other"), edits), F.levenshtein("one", "other") <= edits)
-    counts = Counter(map(tuple, verdicts.collect()))
+    answers = pairs.select(within_edits(F.col("one"), F.col("other"), edits), F.levenshtein("one", "other") <= edits)
+    counts = Counter(map(tuple, answers.collect()))
     assert set(counts) == {(True, True), (False, False)} and min(counts.values()) > 400
 
 

@@ -27,7 +27,7 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     sharded = hilbert_shards(with_clashes(rows), ["amount", "name"], 16, tie_break=["id"])
     assert set(sharded.columns) == {*with_clashes(rows).columns, "curve_index"}
     write_shards(sharded, str(tmp_path / "shards"))
-    shards = [pq.read_table(folder).to_pandas() for folder in (tmp_path / "shards").glob("shard=*")]
+    shards = [pq.read_table(folder).sort_by("slot").to_pandas() for folder in (tmp_path / "shards").glob("shard=*")]
     assert [len(shard) for shard in shards] == [1000] * 16
     assert all(list(shard.slot) == list(range(1000)) and shard.curve_index.is_monotonic_increasing for shard in shards)
     for column, value in (("amount", 20.0), ("name", "2")):
