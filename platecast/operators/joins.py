@@ -84,7 +84,7 @@ def skew_join(
 
     Finding the hot keys takes a pass over the key columns; ``count_on`` may name a cheaper frame whose keys are
     distributed like those of ``facts``. Only a stored table within Spark's threshold is broadcast from here. If
-    ``facts`` comes from one that small, adaptive execution plans the join by the sizes it measures.
+    either side is derived from such small ones, adaptive execution plans the join by the sizes it measures.
     """
     if how not in (("inner",) if spread_other_by else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
@@ -96,7 +96,7 @@ def skew_join(
         facts = facts.withColumn("_slice", F.pmod(F.hash(spread_by), F.lit(STREAM_SLICES)))
         other = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1))))
         return facts.join(other, [*keys, "_slice"], how).drop("_slice")
-    if source_bytes(facts) <= threshold:
+    if min(source_bytes(facts), source_bytes(other)) <= threshold:
         return facts.join(other, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

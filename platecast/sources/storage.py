@@ -11,6 +11,8 @@ Store = Callable[[DataFrame], DataFrame]
 # Gives the table of a name: from an earlier run, or by calling the function that builds it and storing the result.
 Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+_SCOPE = "platecast.scratchFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without and get a temporary one."""
@@ -30,10 +32,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a scratch table that is removed when the application ends.
+    """Compute a frame once, into a scratch table that goes with its :func:`scratch_scope` or else the application.
 
     Unlike a cache, the table outlives any executor, has an exact size for the planner, and is read by column.
     """
+    scope = frame.sparkSession.sparkContext.getLocalProperty(_SCOPE)
+    if scope:
+        return _store(frame, f"{scope}/{uuid.uuid4().hex}")
     folder = new_folder(frame.sparkSession, "scratch")
     stored = _store(frame, folder)
     file_system, path = _locate(frame.sparkSession, folder)
@@ -49,12 +54,21 @@ def scratch_stage(_: str, build: Callable[[], DataFrame]) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize` whose tables last only for the block, in a new folder of their own."""
-    folder = new_folder(spark, "scratch")
-    try:
+    with _temporary_folder(spark) as folder:
         yield lambda frame: _store(frame, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that a block has materialized when it ends. A long session runs and saves each job in one of these."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with _temporary_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 @contextmanager
@@ -96,6 +110,16 @@ def size_and_time(spark: SparkSession, location: str) -> tuple[int, int] | None:
     return file_system.getContentSummary(path).getLength(), file_system.getFileStatus(path).getModificationTime()
 
 
+@contextmanager
+def _temporary_folder(spark: SparkSession) -> Iterator[str]:
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def _store(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from platecast.__main__ import find_jobs, main
+from platecast.operators.parallel import in_parallel
 from platecast.plans.features.final_matrix import build_final_matrix
 from platecast.plans.history import training_tables
 from platecast.plans.reports.areas import area_year_export
@@ -81,6 +82,13 @@ def test_scratch_tables_of_a_block_go_at_its_end(spark):
     assert not any(storage.exists(spark, name) for name in files)
 
 
+def test_a_scope_frees_what_its_jobs_and_their_threads_materialize(spark):
+    with storage.scratch_scope(spark):
+        inside = in_parallel(spark, lambda size: storage.materialize(spark.range(size)).inputFiles()[0], [1, 2])
+    outside = storage.materialize(spark.range(3))
+    assert not any(storage.exists(spark, name) for name in inside) and outside.count() == 3
+
+
 def test_city_files_keep_their_values_and_order(workspace, tmp_path):
     files = {
         "labels": 'id,date,restaurant_id,*,**,***\n9007199254740993,2014-03-01,00123,1,2,3\n2,2014-03-02,"",0,0,0\n',
