@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, with ``n_chars`` counted afresh. Every stage ignores other columns, carries
+null ids, languages and sources along, and gives no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +15,30 @@ from platecast.llm.jaccard import find_near_copies
 from platecast.llm.line_dedup import is_blank, remove_repeated_lines
 from platecast.llm.packing import pack_pieces
 from platecast.llm.quality import quality_score
-from platecast.sources.storage import new_folder
+from platecast.sources.storage import new_folder, scratch_scope
 from platecast.sources.workspace import Workspace
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Null and empty texts are scored like any other."""
+    """The documents that the quality classifier accepts. Null, empty and repeated texts are scored like others."""
     model = queries.standard_quality_model(spark, sf_dir)
     return _as_documents(docs.where(quality_score(model) >= queries.GOOD_FROM))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that nearly repeat earlier ones. One that loses all goes; one that had none stays."""
+    """The documents without the lines that nearly repeat earlier ones.
+
+    A document that loses all its lines goes, and one that had none stays. Repeated rows stay, and are changed alike.
+    """
     cleaned = remove_repeated_lines(docs)
     return _as_documents(cleaned.where((F.size("removed_lines") == 0) | ~is_blank(F.col("text"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The lowest id of each group linked at a similarity of 0.8 on five-word shingles. Texts without words all stay."""
+    """The lowest id of each group that is linked at a similarity of 0.8 on five-word shingles.
+
+    Texts without words link with nothing and stay. Of repeated rows, one stays.
+    """
     return _as_documents(find_near_copies(docs, width=5, threshold=0.8).representatives())
 
 
@@ -62,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     workspace = Workspace.of(spark, out_dir or new_folder(spark, "corpus"), inputs)
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = workspace.stage(name, lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = workspace.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
