@@ -49,11 +49,6 @@ def euclidean_length(array: Column | str) -> Column:
     return F.sqrt(dot(array, array))
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two arrays; null if either is all zeros."""
-    return F.try_divide(dot(left, right), euclidean_length(left) * euclidean_length(right))
-
-
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row.
 

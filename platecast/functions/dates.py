@@ -32,11 +32,6 @@ def clock_hours(text: Column) -> Column:
     return F.when(text.rlike(_CLOCK), hour + minute / 60)
 
 
-def years_since_status(years: Column, date: Column, as_of: bool = False) -> Column:
-    """The year of ``date`` minus the last of the ascending ``years``.
-
-    The list is a snapshot, so the result may be negative. With ``as_of``, years after the date are ignored.
-    """
-    if as_of:
-        years = F.filter(years, lambda year: year <= F.year(date))
+def years_since_status(years: Column, date: Column) -> Column:
+    """The year of ``date`` minus the last of the ascending ``years``. The list is a snapshot, so it may be negative."""
     return F.year(date) - F.try_element_at(years, F.lit(-1))

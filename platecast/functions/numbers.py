@@ -56,21 +56,15 @@ def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column
 class FixedBins:
     """Right-closed bins whose edges are ``low``, ``low + width`` and so on, strictly below ``high``.
 
-    Values at or below ``low`` or above the last edge get code -1. With ``cover_all``, the first bin takes in
-    ``low`` and a partial last bin reaches ``high``. Keep the instance to bin new data on the same edges.
+    Values at or below ``low`` or above the last edge get code -1. Keep the instance to bin new data on the same edges.
     """
 
     low: float
     high: float
     width: float
-    cover_all: bool = False
 
     def code(self, value: Column) -> Column:
         """The number of the value's bin, from 0; null stays null."""
         code = F.ceil((value - self.low) / self.width) - 1
-        if self.cover_all:
-            inside = value.between(self.low, self.high)
-            code = F.greatest(code, F.lit(0))
-        else:
-            inside = (value > self.low) & (self.low + (code + 1) * self.width < self.high)
+        inside = (value > self.low) & (self.low + (code + 1) * self.width < self.high)
         return F.when(inside, code).when(value.isNotNull(), -1).cast("int")

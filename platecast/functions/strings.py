@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 # Token rules: runs of letters; whole blank-separated tokens that are all letters; tokens with at least one letter.
 LETTER_RUNS = r"\p{L}+"
-ALPHABETIC_TOKENS = r"(?<!\S)\p{L}+(?!\S)"
-TOKENS_WITH_A_LETTER = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*"
+TOKEN_RULES = {
+    "letter_runs": LETTER_RUNS,
+    "alphabetic": r"(?<!\S)\p{L}+(?!\S)",
+    "with_a_letter": r"(?<!\S)[^\s\p{L}]*+\p{L}\S*",
+}
 
 STEM_ENDINGS = ("ing", "ed", "es", "ly", "s")
 WHITE_SPACE = " \t\n\r"

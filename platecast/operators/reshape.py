@@ -1,26 +1,14 @@
-"""Renaming, stacking and chaining of tables."""
+"""Stacking and chaining of tables."""
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.functions.records import safe_name
-
 NamedTransforms = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
-def with_safe_names(frame: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Rename all columns to lower case with underscores, after an optional prefix. Colliding names are refused."""
-    names = [safe_name(prefix, name) if prefix else safe_name(name) for name in frame.columns]
-    collisions = sorted(name for name, count in Counter(names).items() if count > 1)
-    if collisions:
-        raise ValueError(f"several columns would be named {', '.join(collisions)}")
-    return frame.toDF(*names)
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

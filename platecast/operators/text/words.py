@@ -65,9 +65,10 @@ def lemma_table(lexicon: DataFrame, keep_stop_words: bool = False) -> DataFrame:
     return lexicon.select("word", (lemma if keep_stop_words else F.when(~F.col("is_stop"), lemma)).alias("replacement"))
 
 
-def lemmatise(texts: DataFrame, lexicon: DataFrame, key: str = KEY) -> DataFrame:
+def lemmatise(texts: DataFrame, lexicon: DataFrame, key: str = KEY, pattern: str = strings.LETTER_RUNS) -> DataFrame:
     """Per text: its lemmas without stop words as ``lemma_text``, ``n_words`` and ``n_lemmas``."""
-    counted = word_lists(texts.select(key, "text")).withColumn("n_words", F.size("words"))
+    listed = word_lists(texts.select(key, "text"), strings.words("text", pattern))
+    counted = listed.withColumn("n_words", F.size("words"))
     lemmas = rewrite_words(counted, lemma_table(lexicon), key)
     return lemmas.select(
         key, F.array_join("words", " ").alias("lemma_text"), "n_words", F.size("words").alias("n_lemmas")

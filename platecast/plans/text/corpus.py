@@ -42,10 +42,14 @@ def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lemma_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each text as its lower-case lemmas without stop words. Writes ``lemma_texts`` for later jobs."""
+def lemma_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: str = "letter_runs") -> DataFrame:
+    """Each text as its lower-case lemmas without stop words. Writes ``lemma_texts`` for later jobs.
+
+    ``rule`` names which of the :data:`~platecast.functions.strings.TOKEN_RULES` says what a word is.
+    """
     tables = Tables(spark, data_dir)
-    return tables.workspace("corpus", out_dir).save("lemma_texts", words.lemmatise(texts(tables), tables["lexicon"]))
+    lemmas = words.lemmatise(texts(tables), tables["lexicon"], pattern=strings.TOKEN_RULES[rule])
+    return tables.workspace("corpus", out_dir).save("lemma_texts", lemmas)
 
 
 def sentence_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

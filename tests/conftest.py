@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 import threading
+from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,7 +24,6 @@ from tests.town import build_town, write_tables
 
 _JOBS_AT_ONCE = 4
 _BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
-_REPORT_LOG = logging.getLogger("platecast.report")
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "10g",
@@ -51,20 +51,20 @@ class Outcome:
 
 
 class _Reports(logging.Handler):
-    """Gathers what the thread that made it reports, for the length of a block."""
+    """Gathers the reported lines of each thread."""
 
-    def __enter__(self) -> list[str]:
-        self._thread, self._lines = threading.get_ident(), []
-        _REPORT_LOG.setLevel(logging.INFO)
-        _REPORT_LOG.addHandler(self)
-        return self._lines
-
-    def __exit__(self, *_) -> None:
-        self._thread = None
+    def __init__(self):
+        super().__init__()
+        self._lines = defaultdict(list)
+        logging.getLogger("platecast.report").setLevel(logging.INFO)
+        logging.getLogger("platecast.report").addHandler(self)
 
     def emit(self, record: logging.LogRecord) -> None:
-        if record.thread == self._thread:
-            self._lines.append(record.getMessage())
+        self._lines[record.thread].append(record.getMessage())
+
+    def take(self) -> list[str]:
+        """What this thread has reported since it last asked."""
+        return self._lines.pop(threading.get_ident(), [])
 
 
 @pytest.fixture(scope="session")
@@ -127,11 +127,10 @@ def outcomes(request, spark, shuffling, folder_of, tmp_path_factory):
     def execute(job: Callable, out_dir: str, data: str = "town", shuffle: bool = False, **arguments) -> Outcome:
         if "out_dir" in inspect.signature(job).parameters:
             arguments["out_dir"] = out_dir
-        with _Reports() as reports:
-            result = job(session_like(shuffling if shuffle else spark), folder_of(data), **arguments)
-        return Outcome(result.toArrow(), Workspace(spark, out_dir), reports)
+        result = job(session_like(shuffling if shuffle else spark), folder_of(data), **arguments)
+        return Outcome(result.toArrow(), Workspace(spark, out_dir), reports.take())
 
-    pool, futures = ThreadPoolExecutor(_JOBS_AT_ONCE), {}
+    pool, futures, reports = ThreadPoolExecutor(_JOBS_AT_ONCE), {}, _Reports()
 
     def outcome_of(marker: pytest.Mark) -> Future:
         if repr(marker) not in futures:

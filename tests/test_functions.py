@@ -34,17 +34,15 @@ def test_clock_hours(each):
     ) == [17.5, 0, 9.75] + [None] * 3
 
 
-def test_status_years_can_ignore_the_future(each):
+def test_status_years_may_lie_in_the_future(each):
     day = F.lit(datetime.date(2010, 5, 1))
     assert each(lambda x: dates.years_since_status(x, day), "array<int>", [2008, 2012], []) == [-2, None]
-    assert each(lambda x: dates.years_since_status(x, day, as_of=True), "array<int>", [2008, 2012], [2012]) == [2, None]
 
 
 def test_fixed_bins(each):
     values = (0, 1, 30, 31, 90, 91, 100, None)
     assert each(numbers.FixedBins(0, 100, 30).code, "int", *values) == [-1, 0, 0, 1, 2, -1, -1, None]
     assert each(numbers.FixedBins(-1, 100, 30).code, "int", *values) == [0, 0, 1, 1, -1, -1, -1, None]
-    assert each(numbers.FixedBins(0, 100, 30, cover_all=True).code, "int", *values) == [0, 0, 0, 1, 2, 3, 3, None]
     assert each(numbers.FixedBins(0, 90, 30).code, "int", 60, 61, 90) == [1, -1, -1]
 
 
@@ -63,10 +61,10 @@ def test_token_rules(each):
     text = "Don't pay $5 for B2 in Paris"
     assert each(strings.words, "string", text) == [["don", "t", "pay", "for", "b", "in", "paris"]]
     assert each(
-        lambda x: strings.words(x, strings.ALPHABETIC_TOKENS), "string", text
+        lambda x: strings.words(x, strings.TOKEN_RULES["alphabetic"]), "string", text
     ) == [["pay", "for", "in", "paris"]]
     assert each(
-        lambda x: strings.words(x, strings.TOKENS_WITH_A_LETTER), "string", text
+        lambda x: strings.words(x, strings.TOKEN_RULES["with_a_letter"]), "string", text
     )[0][:4] == ["don't", "pay", "for", "b2"]
     assert each(strings.common_words, "string", text) == [["t", "pay", "for", "in"]]
 
@@ -83,13 +81,11 @@ def test_arrays(each):
         lambda x: arrays.padded(x, 3, -1), "array<int>", [5], [1, 2, 3, 4], None
     ) == [[5, -1, -1], [1, 2, 3], [-1] * 3]
     assert each(arrays.commonest, "array<int>", [3, 1, 3, 1, 2], [2, 9, 9], []) == [1, 9, None]
-    assert each(lambda x: arrays.cosine(x, F.lit([1.0, 0.0])), "array<float>", [3.0, 4.0], [0.0, 0.0]) == [0.6, None]
     assert each(arrays.unit_length, "array<double>", [3.0, 4.0], []) == [[0.6, 0.8], []]
 
 
-def test_null_can_be_a_level_of_its_own(each):
+def test_null_is_no_level(each):
     assert each(lambda _: encoding.combine(encoding.one_hot(["x"])), "int", 4, None) == [[("x=4", 1.0)], []]
-    assert each(lambda _: encoding.combine(encoding.one_hot(["x"], "missing")), "int", None) == [[("x=missing", 1.0)]]
 
 
 def test_weights_apply_before_the_logarithm(table):

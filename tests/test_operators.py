@@ -11,7 +11,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from platecast.operators import joins, ordering, profiles, reshape
+from platecast.functions.records import safe_name
+from platecast.operators import joins, ordering, profiles
 from platecast.operators.batches import fold_columns, map_sparse
 from platecast.operators.learning import classifiers, learners
 from platecast.operators.learning.blending import apply_blends, fit_blends
@@ -52,12 +53,8 @@ def test_the_comparison_of_tables_notices_differences():
             assert_same_rows(rows, other)
 
 
-def test_safe_names(table):
-    assert reshape.with_safe_names(table("`Take-out` int, `a.B` int"), "place").columns == [
-        "place_take_out", "place_a_b"
-    ]
-    with pytest.raises(ValueError, match="wi_fi"):
-        reshape.with_safe_names(table("`Wi-Fi` int, `wi fi` int"))
+def test_safe_names():
+    assert [safe_name("place", name) for name in ("Take-out", "a.B")] == ["place_take_out", "place_a_b"]
 
 
 def test_value_counts(table):

@@ -39,7 +39,7 @@ def test_regression_table(run, expected):
         assert table.loc[target].loc[design.columns].to_numpy() == pytest.approx(wanted, rel=1e-7)
 
 
-@job(exploration.anova_table)
+@job(exploration.anova_table, joint=[("mean_stars", "month")])
 def test_anova_table(run, expected):
     rows, table = expected.features(), run.by("term")
     terms = {name: rows[[name]] for name in exploration.MAIN_EFFECTS} | {
@@ -47,14 +47,14 @@ def test_anova_table(run, expected):
     }
 
     def fit_without(left_out: str) -> tuple[float, int]:
-        design = with_ones(np.hstack([columns for name, columns in terms.items() if name != left_out]))
+        design = with_ones(np.hstack([columns for name, columns in terms.items() if name not in left_out.split("+")]))
         return (
             (design @ least_squares(design, rows.score_lvl_1) - rows.score_lvl_1) ** 2
         ).sum(), np.linalg.matrix_rank(design)
 
     residual, rank = fit_without("")
-    assert list(table.loc["residual"][:2]) == pytest.approx([residual, len(rows) - rank]) and len(table) == 7
-    for term in terms:
+    assert list(table.loc["residual"][:2]) == pytest.approx([residual, len(rows) - rank]) and len(table) == 8
+    for term in (*terms, "mean_stars+month"):
         squares, smaller_rank = fit_without(term)
         f_value = (squares - residual) / (rank - smaller_rank) / (residual / (len(rows) - rank))
         wanted = [
@@ -112,6 +112,11 @@ def test_exploration_report(run, expected):
         assert run.workspace.load(name).schema[0].metadata == {"comment": "first look"}
 
 
+@job(exploration.exploration_report, data="sf0.001", features=["latitude"])
+def test_the_report_regresses_on_the_chosen_features(run):
+    assert {row.term for row in run.workspace.load("regression_table").collect()} == {"intercept", "latitude"}
+
+
 @job(comparison.penalised_regression)
 def test_penalised_fits_are_at_their_minima(run, expected):
     (train, test), table = expected.train_and_test(), run.by("model", "level", "term")

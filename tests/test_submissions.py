@@ -92,8 +92,10 @@ def test_extreme_terms(run, expected):
     assert topical[1, "more"].sum() > topical[1, "fewer"].sum()
 
 
-@job(submissions.word_count_submission, data="town")
-def test_word_count_submission(run, expected):
+@pytest.mark.parametrize(
+    "data", [pytest.param(data, marks=job(submissions.word_count_submission, data=data)) for data in ("town", "sf0.1")]
+)
+def test_word_count_submission(data, run, expected):
     rows, means = checked_submission(run, expected), ["mean_1", "mean_2", "mean_3"]
     texts = expected["evidence_union"].dropna(subset=["text", "evidence_date"])
     pairs = expected["submission_template"].merge(texts).query("evidence_date <= inspection_date")

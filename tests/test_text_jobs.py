@@ -181,8 +181,10 @@ def test_review_map_is_classical_scaling(run, expected):
     assert run.by("review_id").to_numpy() == pytest.approx(centred @ leading_directions(centred), abs=1e-7)
 
 
-@job(clusters.review_topic_model)
-def test_topics_differ_and_leave_out_names(run, expected):
+@pytest.mark.parametrize(
+    "data", [pytest.param(data, marks=job(clusters.review_topic_model, data=data)) for data in ("town", "sf0.1")]
+)
+def test_topics_differ_and_leave_out_names(data, run, expected):
     holders = Counter(
         stem for words in expected.review_words(lower=False) for stem in {stem_of(w) for w in words if w == w.lower()}
     )
