@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from platecast.llm.buffers import Texts, in_chunks, whole_groups
 from platecast.llm.components import connected_components, lowest_in_component
 from platecast.llm.shingles import ShingleSets, Tile, commonness_of
 from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, restored, stored_steps
-from platecast.operators.batches import fold
+from platecast.operators.batches import as_lists, dense
 from platecast.operators.joins import skew_join
 from platecast.operators.ordering import first_per_key
 from platecast.sources.storage import Store, materialize
@@ -22,6 +23,7 @@ from platecast.sources.storage import Store, materialize
 _TEXT = ["text_key", "text_check"]
 _TILE = ["leader", "probe_block", "block"]
 _BLOCK_WORDS = 1 << 20
+_COUNTER_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -76,12 +78,8 @@ def find_near_copies(
         raise ValueError("need a threshold above 0 and up to 1, and a positive width")
     similarity = Fraction(threshold).limit_denominator(10_000)
     rows = _fingerprinted(documents).select("id_key", *_TEXT, "doc_id", "text")
-    commonness = commonness_of(_count_shingles(rows, width, counters))
-
-    def signature(sets: ShingleSets) -> list[pa.Array]:
-        return [pa.array(sets.sizes), _binary(*sets.bitmaps()), _lists(*sets.prefix_keys(commonness, similarity))]
-
     with stored_steps(documents.sparkSession) as store:
+        signature = partial(_signature, commonness_of(_count_shingles(rows, width, counters)), similarity)
         signatures = _described(rows, width, signature, "size long, bitmap binary, keys array<long>")
         nodes = store(first_per_key(signatures, _TEXT, ["id_key"]).withColumn("node", F.monotonically_increasing_id()))
 
@@ -116,8 +114,9 @@ def _binary(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets, values)
+def _signature(commonness: np.ndarray, similarity: Fraction, sets: ShingleSets) -> list[pa.Array]:
+    keys, offsets = sets.prefix_keys(commonness, similarity)
+    return [pa.array(sets.sizes), _binary(*sets.bitmaps()), pa.ListArray.from_arrays(offsets, keys)]
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:
@@ -126,15 +125,26 @@ def _arrays(column: pa.Array) -> list[np.ndarray]:
 
 
 def _count_shingles(rows: DataFrame, width: int, counters: int) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(counters, np.int64)
-        for chunk in in_chunks([batch], "text"):
-            shingles = ShingleSets.of(Texts.of(chunk["text"]), width).values
-            np.add.at(counts, (shingles % np.uint64(counters)).view(np.int64), 1)
-        return counts
+    """How many shingles fall on each counter. Every task counts its own, and the counts are added up slice by slice."""
 
-    counts = fold(rows.select("text"), count, np.add, state_bytes=8 * counters)
-    return np.zeros(1) if counts is None else counts
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((_COUNTER_SLICES, -(-counters // _COUNTER_SLICES)), np.int64)
+        for chunk in in_chunks(batches, "text"):
+            shingles = ShingleSets.of(Texts.of(chunk["text"]), width).values
+            np.add.at(counts.reshape(-1), (shingles % np.uint64(counters)).view(np.int64), 1)
+        yield pa.record_batch({"slice": np.arange(_COUNTER_SLICES), "counts": as_lists(counts)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for number, counts in zip(batch["slice"].to_pylist(), dense(batch["counts"])):
+                totals[number] = totals.get(number, 0) + counts
+        if totals:
+            yield pa.record_batch({"slice": list(totals), "counts": list(totals.values())})
+
+    schema = "slice long, counts array<long>"
+    totals = rows.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).toArrow()
+    return dense(totals.sort_by("slice")["counts"]).ravel()[:counters] if len(totals) else np.zeros(1)
 
 
 def _described(rows: DataFrame, width: int, describe: Callable[[ShingleSets], list], added: str) -> DataFrame:

@@ -14,7 +14,12 @@ WORD = f"[^{SPACE}]+"
 # Rows with the same id and text cannot be told apart, so these two non-null columns stand for a document.
 DOCUMENT = ["id_key", "text_key"]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A stored step no longer needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch of texts is held several times over on its way to a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -74,13 +79,15 @@ def hashed_sample(frame: DataFrame, column: str, size: int) -> DataFrame:
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """A way to store the steps of one operator in the shared folder, where they outlive any executor.
 
-    A stored step no longer needs its shuffle files, so Spark frees them at once. The steps go when the block ends;
-    what the result still reads is stored by :func:`~platecast.sources.storage.materialize`.
+    The steps go when the block ends; what the result still reads is stored by
+    :func:`~platecast.sources.storage.materialize`. Within the block the session keeps disk and memory low.
     """
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch(spark) as store:
             yield store
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

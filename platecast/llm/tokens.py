@@ -19,7 +19,7 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _PUNCTUATION = ".,;:!?"
 
 _REMEMBERED_BYTES = 64 << 20
-_TEXT_BYTES_PER_STEP = 6 << 20
+_TEXT_BYTES_PER_STEP = 7 << 20
 _WORDS_PER_CALL = 256
 _IDS = pa.large_list(pa.uint32())
 
