@@ -47,7 +47,7 @@ def build_training_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def pair_up(split: str) -> DataFrame:
         anchors = skew_join(with_gap(splits[split]), places, ["restaurant_id"], "left", spread_by="inspection_id")
-        return masked_pairs(anchors, enriched)
+        return masked_pairs(materialize(anchors), enriched)
 
     stored = in_parallel(spark, lambda split: workspace.stage(split, lambda: pair_up(split)), splits)
     write_manifest(workspace, "manifest", stored[0])
