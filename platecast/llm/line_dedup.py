@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import once, or_empty
 from platecast.llm.edit_distance import within_edits
-from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, quotient, restored, stored_steps
+from platecast.llm.segments import segments_of, split_crowds
+from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, restored, stored_steps
 from platecast.operators.joins import skew_join
 from platecast.sources.storage import Store, materialize
 
@@ -26,7 +27,8 @@ def remove_repeated_lines(
     Equal lines are merged first. A distinct line is split into ``max_edits + 1`` segments, one of which must occur
     unchanged, and nearly in place, in any line close enough. Only lines that share a segment have their text moved and
     are compared, in semi-joins that stop at the first match and never emit pairs. The lines of a common segment are
-    dealt into blocks of about ``block_lines``; only those without a match in their own block visit the others.
+    dealt into blocks of about ``block_lines``. Only those without a match in their own block visit the others, and
+    where they are many, :func:`~platecast.llm.segments.split_crowds` first regroups them by the rest of their text.
 
     A null text stays null and has no lines. Rows without an id come last, rows that share an id are ordered by a hash
     of the text, and repeated rows are one document and get the same result. An empty table gives no rows.
@@ -37,7 +39,7 @@ def remove_repeated_lines(
     with stored_steps(documents.sparkSession) as store:
         firsts = store(_first_occurrences(rows, max_edits, min_chars))
         candidates = store(_with_text(store(_sharing_a_segment(firsts, max_edits, block_lines, store)), rows))
-        near = _near_repeats(candidates, max_edits, store)
+        near = _near_repeats(candidates, max_edits, block_lines, store)
         kept = firsts.join(near, "line", "left_anti").groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("kept"))
         kept = materialize(kept)
 
@@ -56,34 +58,12 @@ def _first_occurrences(rows: DataFrame, edits: int, min_chars: int) -> DataFrame
     text, length = F.col("line_text"), F.col("length")
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
     lines = lines.where(~is_blank(text)).withColumn("length", F.length(text))
-    segments = F.when(length >= min_chars, _segments(text, length, edits))
+    segments = F.when(length >= min_chars, segments_of(text, length, edits))
     described = lines.withColumns({"hash": F.xxhash64(text), "segments": segments})
     firsts = described.groupBy("hash", "length", "segments").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return firsts.select(F.monotonically_increasing_id().alias("line"), "place.*", "length", "segments")
 
 
-def _segments(text: Column, length: Column, edits: int) -> Column:
-    """The hashes of a line's own ``edits + 1`` segments, then of the substrings that a shorter line's may equal.
-
-    Segments are as wide as their line's class of lengths allows, and the last is taken from the end. If any segment is
-    unchanged, then so is one whose number is the number of edits before it, which leaves few shifts to probe.
-    """
-
-    def width_at(size: Column) -> Column:
-        most = quotient(size, edits + 1).cast("int")
-        spare_bits = F.greatest(F.floor(F.log2(most)).cast("int") - 3, F.lit(0))
-        return F.call_function("shiftleft", F.call_function("shiftright", most, spare_bits), spare_bits)
-
-    def probes(width: Column) -> Column:
-        starts = [(number, number * width) for number in range(edits)] + [(edits, length - width)]
-        for number in range(edits):
-            shifts = range(-min(number, edits - number), number + 1)
-            starts += [(number, number * width + shift) for shift in shifts if shift]
-        return F.array(*(F.xxhash64(F.lit(number), F.substr(text, start + 1, width)) for number, start in starts))
-
-    return F.flatten(F.transform(F.array_distinct(F.array(width_at(length), width_at(length - edits))), probes))
-
-
 def _sharing_a_segment(firsts: DataFrame, edits: int, block_lines: int, store: Store) -> DataFrame:
     """The lines of each ``segment`` that one line has and another probes, and the ``blocks`` they fill."""
     entries = firsts.select("line", F.posexplode("segments").alias("number", "segment"))
@@ -106,12 +86,13 @@ def _with_text(members: DataFrame, rows: DataFrame) -> DataFrame:
     return lines.select("segment", "blocks", "line", F.struct(*_PLACE).alias("place"), "length", "line_text")
 
 
-def _near_repeats(candidates: DataFrame, edits: int, store: Store) -> DataFrame:
+def _near_repeats(candidates: DataFrame, edits: int, block_lines: int, store: Store) -> DataFrame:
     """The ``line`` of each candidate that is close to an earlier one."""
-    blocked = candidates.withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
+    home = F.pmod(F.xxhash64("line"), "blocks")
 
-    def matched(probes: DataFrame) -> DataFrame:
-        later, earlier = deal(probes, *_BLOCK).alias("later"), deal(blocked, *_BLOCK).alias("earlier")
+    def matched(probes: DataFrame, hosts: DataFrame) -> DataFrame:
+        later = deal(probes, *_BLOCK).alias("later")
+        earlier = deal(hosts.withColumn("block", home), *_BLOCK).alias("earlier")
         close = (
             F.expr("later.segment = earlier.segment AND later.block = earlier.block AND later.place > earlier.place")
             & (F.abs(F.col("later.length") - F.col("earlier.length")) <= edits)
@@ -119,10 +100,14 @@ def _near_repeats(candidates: DataFrame, edits: int, store: Store) -> DataFrame:
         )
         return store(later.join(earlier, close, "left_semi").select("line").distinct())
 
-    at_home = matched(blocked)
-    unmatched = candidates.where("blocks > 1").join(at_home, "line", "left_anti")
-    visitors = unmatched.withColumn("block", each_below("blocks"))
-    return at_home.union(matched(visitors.where(F.col("block") != F.pmod(F.xxhash64("line"), "blocks"))))
+    at_home = matched(candidates.withColumn("block", home), candidates)
+    crowds = candidates.where("blocks > 1")
+    if crowds.isEmpty():
+        return at_home
+    crowds = crowds.join(at_home.withColumn("seeking", F.lit(False)), "line", "left").fillna({"seeking": True})
+    groups = split_crowds(store(crowds), edits, block_lines, store)
+    visitors = groups.where("seeking").withColumn("block", each_below("blocks"))
+    return at_home.union(matched(visitors.where(F.col("is_part") | (F.col("block") != home)), groups))
 
 
 def _outcome(lines: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from platecast.llm.edit_distance import within_edits
 from platecast.llm.line_dedup import remove_repeated_lines
+from platecast.llm.segments import segments_of, split_crowds
+from platecast.sources.storage import scratch
 from tests.llm.support import documents_of, prose
 
 
@@ -77,5 +79,35 @@ def test_removed_lines_match_brute_force(edits, shuffling):
     assert Counter((r.doc_id, r.text, r.n_lines, tuple(r.removed_lines)) for r in cleaned.collect()) == Counter(wanted)
 
 
+def test_close_pairs_survive_the_splitting_of_crowds(shuffling):
+    choices, letters = random.Random(7), "abcdefghijklmné😀"
+
+    def filling(size: int) -> str:
+        return "".join(choices.choices(letters, k=size))
+
+    # Templates made up for the test, filled in at the end, in the middle, at both ends, and with next to nothing.
+    templates = [
+        lambda: f"This page was last changed by the user {filling(12)}",
+        lambda: f"Parcel number {filling(choices.randint(7, 10))} has left our depot",
+        lambda: f"{filling(8)} wrote a short reply to {filling(8)}",
+        lambda: f"The same long notice with a short mark: {filling(choices.randint(0, 5))}",
+    ]
+    lines = [template() for template in templates for _ in range(70)]
+    lines += [mutated(line, choices.randint(1, 3), choices, letters) for line in lines[::2]]
+    choices.shuffle(lines)
+    cleaned = sorted(remove_repeated_lines(documents_of(shuffling, enumerate(lines)), block_lines=8).collect())
+    assert [(row.text, row.n_lines, tuple(row.removed_lines)) for row in cleaned] == cleaned_by_brute_force(lines, 2)
+
+
+def test_lines_from_one_template_are_not_all_compared(spark):
+    text, size = F.concat(F.lit("Your ticket, made up for the test, is "), F.md5(F.col("id").cast("string"))), 20_000
+    lines = spark.range(size).select(F.col("id").alias("line"), F.left(text, F.lit(50)).alias("line_text"))
+    first_segment = segments_of(F.col("line_text"), F.length("line_text"), 2)[0]
+    crowd = lines.withColumns({"segment": first_segment, "blocks": F.lit(size // 250), "seeking": F.lit(True)})
+    with scratch(spark) as store:
+        sizes = split_crowds(store(crowd), 2, 250, store).groupBy("segment").count().toPandas()["count"]
+    assert sizes.max() < 250 and (sizes * (sizes - 1)).sum() < 0.005 * size**2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents_of(spark, [])).collect() == []
