@@ -1,11 +1,13 @@
 """Remove lines that repeat, or nearly repeat, an earlier line: a segment-partition edit join (Li et al. 2011)."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import once, or_empty
 from platecast.llm.edit_distance import within_edits
-from platecast.llm.segments import segments_of, split_crowds
+from platecast.llm.segments import may_be_close, split_crowds, with_segments
 from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, restored, stored_steps
 from platecast.operators.joins import skew_join
 from platecast.sources.storage import Store, materialize
@@ -50,15 +52,15 @@ def remove_repeated_lines(
 
 def is_blank(text: Column) -> Column:
     """Whether a text holds nothing but ASCII white space."""
-    return ~text.rlike(r"\S")
+    return F.ltrim(text, F.lit(string.whitespace)) == ""
 
 
 def _first_occurrences(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """A unique ``line``, the earliest place and the ``segments`` of each distinct line; its text stays behind."""
-    text, length = F.col("line_text"), F.col("length")
+    text = F.col("line_text")
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
-    lines = lines.where(~is_blank(text)).withColumn("length", F.length(text))
-    segments = F.when(length >= min_chars, segments_of(text, length, edits))
+    lines = with_segments(lines.where(~is_blank(text)).withColumn("length", F.length(text)), "line_text", edits)
+    segments = F.when(F.col("length") >= min_chars, F.col("segments"))
     described = lines.withColumns({"hash": F.xxhash64(text), "segments": segments})
     firsts = described.groupBy("hash", "length", "segments").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return firsts.select(F.monotonically_increasing_id().alias("line"), "place.*", "length", "segments")
@@ -70,8 +72,10 @@ def _sharing_a_segment(firsts: DataFrame, edits: int, block_lines: int, store: S
     counts = entries.groupBy("segment").agg(F.count("*").alias("lines"), F.min("number").alias("number"))
     shared = counts.where((F.col("lines") > 1) & (F.col("number") <= edits))
     shared = store(shared.select("segment", F.ceil(F.col("lines") / block_lines).alias("blocks")))
-    members = skew_join(entries.drop("number"), shared.hint("shuffle_hash"), ["segment"], spread_by="line")
-    return members.join(firsts.drop("segments"), "line")
+    # A row per block tells the hot segments without another pass over all entries.
+    per_block = shared.select("segment", each_below("blocks")).withColumn("line", F.xxhash64("*"))
+    members = skew_join(entries, shared.hint("shuffle_hash"), ["segment"], spread_by="line", count_on=per_block)
+    return members.drop("number").join(firsts.drop("segments"), "line")
 
 
 def _with_text(members: DataFrame, rows: DataFrame) -> DataFrame:
@@ -96,6 +100,7 @@ def _near_repeats(candidates: DataFrame, edits: int, block_lines: int, store: St
         close = (
             F.expr("later.segment = earlier.segment AND later.block = earlier.block AND later.place > earlier.place")
             & (F.abs(F.col("later.length") - F.col("earlier.length")) <= edits)
+            & may_be_close(F.col("later.line_text"), F.col("later.length"), F.col("earlier.line_text"), edits)
             & within_edits(F.col("later.line_text"), F.col("earlier.line_text"), edits)
         )
         return store(later.join(earlier, close, "left_semi").select("line").distinct())

@@ -5,22 +5,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.functions.numbers import or_zero
+from platecast.functions.numbers import or_zero, total
 from platecast.llm.steps import quotient
 from platecast.operators.joins import lookup
 from platecast.sources.storage import Store
 
 # A split that saves no comparisons still shortens the rests for the next one, so it may cost this many times as much.
 _TOLERATED_GROWTH = 1.1
+_PIECES_PER_SEGMENT = 3
 
 
-def segments_of(text: Column, length: Column, edits: int, *, with_rest: bool = False) -> Column:
-    """The hashes of a line's own ``edits + 1`` segments, then of the substrings that a shorter line's may equal.
+def with_segments(rows: DataFrame, column: str, edits: int, *, with_rest: bool = False) -> DataFrame:
+    """Add ``segments``: the hashes of a line's own ``edits + 1``, then of the substrings a shorter line's may equal.
 
     Segments are as wide as their line's class of lengths allows, and the last is taken from the end. If any segment is
     unchanged, then so is one whose number is the number of edits before it, which leaves few shifts to probe.
     ``with_rest`` gives structs of that hash, as ``key``, and the ``rest`` of the line without the substring.
     """
+    text, length, own, shorter = map(F.col, (column, "_length", "_own_width", "_shorter_width"))
 
     def width_at(size: Column) -> Column:
         most = quotient(size, edits + 1).cast("int")
@@ -31,14 +33,29 @@ def segments_of(text: Column, length: Column, edits: int, *, with_rest: bool = F
         key, rest = F.xxhash64(F.lit(number), F.substr(text, start, width)), F.overlay(text, F.lit(""), start, width)
         return F.struct(key.alias("key"), rest.alias("rest")) if with_rest else key
 
-    def probes(width: Column) -> Column:
+    def probes(width: Column) -> list[Column]:
         starts = [(number, number * width) for number in range(edits)] + [(edits, length - width)]
         for number in range(edits):
             shifts = range(-min(number, edits - number), number + 1)
             starts += [(number, number * width + shift) for shift in shifts if shift]
-        return F.array(*(cut(number, start + 1, width) for number, start in starts))
+        return [cut(number, start + 1, width) for number, start in starts]
 
-    return F.flatten(F.transform(F.array_distinct(F.array(width_at(length), width_at(length - edits))), probes))
+    widths = {"_own_width": width_at(length), "_shorter_width": width_at(length - edits)}
+    segments = F.when(own == shorter, F.array(*probes(own))).otherwise(F.array(*probes(own), *probes(shorter)))
+    measured = rows.withColumn("_length", F.length(text)).withColumns(widths)
+    return measured.select(*rows.columns, segments.alias("segments"))
+
+
+def may_be_close(text: Column, length: Column, other: Column, edits: int) -> Column:
+    """A quick test that close lines always pass: an edit spoils one piece of a line, and barely moves the others."""
+    count = _PIECES_PER_SEGMENT * (edits + 1)
+    width = quotient(length, count).cast("int")
+
+    def is_spoilt(start: Column) -> Column:
+        nearby = F.substr(other, F.greatest(start - edits, F.lit(1)), width + 2 * edits)
+        return ~nearby.contains(F.substr(text, start, width))
+
+    return total(is_spoilt(number * width + 1).cast("int") for number in range(count)) <= edits
 
 
 def split_crowds(crowds: DataFrame, edits: int, block_lines: int, store: Store) -> DataFrame:
@@ -74,9 +91,8 @@ def split_crowds(crowds: DataFrame, edits: int, block_lines: int, store: Store)
 
 def _with_cuts(rows: DataFrame, text: Column, edits: int) -> DataFrame:
     """A row for each ``cut`` of a text, with its ``number``; the first ``edits + 1`` are the text's own segments."""
-    cuts = F.array_distinct(segments_of(F.col("uncut"), F.col("uncut_length"), edits, with_rest=True))
-    measured = rows.withColumn("uncut", text).withColumn("uncut_length", F.length("uncut"))
-    return measured.select(*rows.columns, F.posexplode(cuts).alias("number", "cut"))
+    cut = with_segments(rows.withColumn("uncut", text), "uncut", edits, with_rest=True)
+    return cut.select(*rows.columns, F.posexplode(F.array_distinct("segments")).alias("number", "cut"))
 
 
 def _comparisons() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platecast.llm.edit_distance import within_edits
 from platecast.llm.line_dedup import remove_repeated_lines
-from platecast.llm.segments import segments_of, split_crowds
+from platecast.llm.segments import split_crowds, with_segments
 from platecast.sources.storage import scratch
 from tests.llm.support import documents_of, prose
 
@@ -102,8 +102,8 @@ def test_close_pairs_survive_the_splitting_of_crowds(shuffling):
 def test_lines_from_one_template_are_not_all_compared(spark):
     text, size = F.concat(F.lit("Your ticket, made up for the test, is "), F.md5(F.col("id").cast("string"))), 20_000
     lines = spark.range(size).select(F.col("id").alias("line"), F.left(text, F.lit(50)).alias("line_text"))
-    first_segment = segments_of(F.col("line_text"), F.length("line_text"), 2)[0]
-    crowd = lines.withColumns({"segment": first_segment, "blocks": F.lit(size // 250), "seeking": F.lit(True)})
+    crowd = with_segments(lines, "line_text", 2).select(*lines.columns, F.col("segments")[0].alias("segment"))
+    crowd = crowd.withColumns({"blocks": F.lit(size // 250), "seeking": F.lit(True)})
     with scratch(spark) as store:
         sizes = split_crowds(store(crowd), 2, 250, store).groupBy("segment").count().toPandas()["count"]
     assert sizes.max() < 250 and (sizes * (sizes - 1)).sum() < 0.005 * size**2
