@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platecast.llm.buffers import Texts, in_chunks, whole_groups
 from platecast.llm.components import connected_components, lowest_in_component
 from platecast.llm.shingles import ShingleSets, Tile, commonness_of
-from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, restored, stored_steps
+from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, quotient, restored, stored_steps
 from platecast.operators.batches import as_lists, dense
 from platecast.operators.joins import skew_join
 from platecast.operators.ordering import first_per_key
@@ -83,7 +83,7 @@ def find_near_copies(
         signatures = _described(rows, width, signature, "size long, bitmap binary, keys array<long>")
         nodes = store(first_per_key(signatures, _TEXT, ["id_key"]).withColumn("node", F.monotonically_increasing_id()))
 
-        candidates = _sharing_a_key(nodes, store).join(nodes.select("node", "size", "bitmap"), "node")
+        candidates = _sharing_a_key(nodes, similarity, store).join(nodes.select("node", "size", "bitmap"), "node")
         clusters = connected_components(_link(store(candidates), similarity, block_rows, store), store)
 
         members = nodes.select(*DOCUMENT, "node", "size", "bitmap").join(clusters.toDF("node", "leader"), "node")
@@ -160,24 +160,34 @@ def _described(rows: DataFrame, width: int, describe: Callable[[ShingleSets], li
     return rows.mapInArrow(replace_text, ", ".join([*map(" ".join, kept.dtypes), added]))
 
 
-def _sharing_a_key(nodes: DataFrame, store: Store) -> DataFrame:
-    """Groups of ``node`` by ``leader``, the lowest node of a key. Near copies share many keys, but few leaders."""
-    entries = nodes.select("node", F.explode("keys").alias("key"))
-    ends = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = store(ends.where("leader < last").select("key", "leader"))
+def _sharing_a_key(nodes: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
+    """Groups of ``node`` by ``leader``, the lowest node of a key. Near copies share many keys, but few leaders.
+
+    Two sets have nothing in common before their first common key, so its place bounds their overlap (Xiao et al. 2008)
+    and gives a ``reach``, the largest set that could still match. A set stays out of a group that is beyond its reach,
+    or of which no member reaches it. So texts that share a template, but have too much of their own, never meet.
+    """
+    size, (least, whole) = F.col("size"), similarity.as_integer_ratio()
+    place = F.col("number") % (quotient(size * (whole - least), whole) + 1)
+    reach = quotient((size - place) * (least + whole), least) - size
+    entries = nodes.select("node", "size", F.posexplode("keys").alias("number", "key"))
+    ends = entries.groupBy("key").agg(F.min("node"), F.max("node"), F.min(size), F.max(reach))
+    ends = ends.toDF("key", "leader", "last", "smallest", "farthest")
+    shared = store(ends.where("leader < last AND smallest <= farthest").drop("last"))
     sharing = skew_join(entries, shared.hint("shuffle_hash"), ["key"], spread_by="node")
-    return sharing.select("leader", "node").distinct()
+    return sharing.where((reach >= F.col("smallest")) & (size <= F.col("farthest"))).select("leader", "node").distinct()
 
 
 def _link(members: DataFrame, similarity: Fraction, block_rows: int, store: Store) -> DataFrame:
     """Links, as ``node`` and ``other``, that connect what the similar pairs within each ``leader``'s group connect.
 
-    A large group is cut into blocks, and each is first searched together with the leader. The members which that
-    connects with the leader need no comparing with each other, so only the rest go on to meet every block.
+    A large group is cut into blocks. Each is first searched together with the leader and with the smallest set, which
+    is the likeliest match of texts that add to a template. The members which that connects with the leader need no
+    comparing with each other, so only the rest go on to meet every block.
     """
     members, is_crowded = _with_blocks(members, block_rows, store)
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    home = F.explode(F.when(F.col("node") == F.col("leader"), every_block).otherwise(F.array(_own("blocks"))))
+    home = F.explode(F.when(F.expr("node IN (leader, smallest)"), every_block).otherwise(F.array(_own("blocks"))))
     links = store(_search(_in_tiles(members, F.lit(0), home, probes=True), similarity))
     if not is_crowded:
         return links
@@ -209,11 +219,11 @@ def _count_links(members: DataFrame, similarity: Fraction, block_rows: int, stor
 
 
 def _with_blocks(members: DataFrame, block_rows: int, store: Store) -> tuple[DataFrame, bool]:
-    """The members with the number of ``blocks`` that their group fills, and whether any group fills several."""
+    """The members with the ``blocks`` their group fills and its ``smallest`` node, and whether any fills several."""
     words = F.col("size") if "shingles" in members.columns else F.length("bitmap") / 8
     wanted = F.greatest(F.count("*") / block_rows, F.least(F.sum(words) / _BLOCK_WORDS, F.count("*") / 2))
-    sizes = members.groupBy("leader").agg(F.ceil(wanted).alias("blocks"), F.count("*").alias("rows"))
-    large = store(sizes.where("blocks > 1"))
+    sizes = members.groupBy("leader").agg(F.ceil(wanted), F.count("*"), F.min_by("node", "size"))
+    large = store(sizes.toDF("leader", "blocks", "rows", "smallest").where("blocks > 1"))
     return skew_join(members, large, ["leader"], "left", spread_by="node").fillna({"blocks": 1}), not large.isEmpty()
 
 
@@ -227,7 +237,7 @@ def _in_tiles(members: DataFrame, probe_block: Column, block: Column, probes: bo
 
 def _tile_by_tile(tiles: DataFrame) -> DataFrame:
     """The rows of each tile together: the leader, the other sets that probe, then the rest."""
-    dealt = deal(tiles.drop("blocks", "probe_blocks", "rows"), *_TILE)
+    dealt = deal(tiles.drop("blocks", "probe_blocks", "rows", "smallest"), *_TILE)
     return dealt.sortWithinPartitions(*_TILE, ~F.col("probes"), F.col("node") != F.col("leader"))
 
 

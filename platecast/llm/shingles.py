@@ -57,6 +57,7 @@ class ShingleSets:
         """Keys, and their offsets, of which any two sets of that similarity share one.
 
         A key is one of the set's rarest shingles and a band of sizes: its own, or that of its smallest possible match.
+        The keys come band by band, and within a band the rarest first.
         """
         ordered = _topped(commonness[self.values % np.uint64(len(commonness))], self.values)
         keys = []
