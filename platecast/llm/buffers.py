@@ -73,6 +73,11 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def column(self) -> pa.Array:
+        """As a binary column that shares the bytes."""
+        buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
+
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the maximal runs of marked bytes, none of which goes on into the next text."""
         joined = np.zeros(len(inside) + 1, bool)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecast.llm.boosting import BoostedTrees
+from platecast.llm.collocations import best_collocations, mine_collocations
 from platecast.llm.embedding_dedup import near_duplicate_vectors
 from platecast.llm.html_text import main_text
 from platecast.llm.jaccard import find_near_copies
@@ -13,11 +14,14 @@ from platecast.llm.line_dedup import remove_repeated_lines
 from platecast.llm.mixing import Mixture, cycled, mix_sources
 from platecast.llm.packing import pack_pieces
 from platecast.llm.quality import fit_quality_model, quality_score
+from platecast.llm.secret_ledger import SecretLedger
+from platecast.llm.secret_rules import BASE_RULES
 from platecast.llm.sharding import hilbert_shards
 from platecast.llm.steps import whole_text
 from platecast.llm.suffix_dedup import remove_repeated_passages
 from platecast.llm.tokens import token_pieces
 from platecast.llm.top_k import quantised, top_inner_products
+from platecast.sources.storage import new_folder
 
 GOOD_FROM = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -100,6 +104,35 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those of two to four words that occur 30 times."""
+    best = best_collocations(mine_collocations(read_table(spark, data_dir, "documents"), 4, 30, 80), 2000)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Where each document holds secrets, as ``kind:start:end``, with counts and a digest of those of the base rules.
+
+    Give the same ``ledger_dir`` again, and only new texts are scanned. Without one, a new ledger is started.
+    """
+    ledger = SecretLedger(spark, ledger_dir or new_folder(spark, "secret-ledger"))
+    scanned = ledger.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``embeddings``, ``labels`` and ``pages``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -49,11 +49,15 @@ def restored(frame: DataFrame, **added: Column) -> DataFrame:
     return frame.select(*(fields | {name: column.alias(name) for name, column in added.items()}).values())
 
 
-def deal(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of costly work, which adaptive execution would size by its bytes alone."""
+def task_count(frame: DataFrame) -> int:
+    """How many partitions costly work should have, which adaptive execution would size by its bytes alone."""
     spark = frame.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(partitions, *keys)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def deal(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of costly work."""
+    return frame.repartition(task_count(frame), *keys)
 
 
 def each_below(count: Column | str) -> Column:
