@@ -18,6 +18,7 @@ _UNREAD = frozenset("audio button canvas iframe noscript object option select sv
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _GROUPING = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _PROSE = _HEADINGS | {"p", "pre"}
 _BLOCKS = (_FURNITURE | _GROUPING | _PROSE).union(
     "address article caption center details div dt fieldset figcaption legend main section summary td th".split()
@@ -42,6 +43,13 @@ _FURNITURE_WORDS = _COMMENT_WORDS.union(
     """.split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that say where a part of a page lies or what it is made of, and so leave the meaning of a name as it is.
+_LAYOUT_WORDS = _CONTENT_WORDS.union(
+    """area articles bar block body bottom box button buttons col column container form global holder icons inner item
+    items left link links list outer page panel posts primary right secondary section site slot stories text thread top
+    unit wrap wrapper
+    """.split()
+)
 
 # A comment, a tag with its slash, name and attributes, or a declaration. The page may end in the middle of any of them.
 _MARKUP = re.compile(
@@ -63,13 +71,16 @@ _PARAGRAPH_CHARS = 80
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 6
 _MOSTLY_LINKS = 0.5
+# What is left of the score of a container whose labels only hint at furniture.
+_DOUBT = 0.5
 
 
 def main_text(column: str = "html") -> Column:
     """The article of each page, as by :func:`extract_main_text`. Pages are independent, so nothing is shuffled.
 
     Null or empty HTML, and a page of nothing but furniture, give the empty string. Bytes that are not UTF-8 are
-    replaced. Repeated pages give the same text, and no other column is read.
+    replaced, and a page of any length is read whole. Repeated pages give the same text, no other column is read, and an
+    empty table gives no rows.
     """
 
     @F.arrow_udf("string")
@@ -82,10 +93,12 @@ def main_text(column: str = "html") -> Column:
 def extract_main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with references decoded and white space collapsed.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms and comments are known by their tags and labels and left
-    out. Every other paragraph earns points for its length and commas and passes them to its ancestors, whose scores are
-    discounted by their share of link text. The best container is kept, the first of equals, with those of its siblings
-    that read like more of it. Markup may be unclosed, cut off or nested to any depth.
+    Every paragraph earns points for its length and commas and passes them to its ancestors, whose scores are discounted
+    by their share of link text. The best container is kept, the first of equals, with those of its siblings that read
+    like more of it. Markup may be unclosed, cut off or nested to any depth.
+
+    Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out if their tag or a whole name
+    says what they are, like ``share-buttons``. A mere word in a name, as in ``social-impact``, only lowers a score.
     """
     page = _Page(html)
     paragraphs = _without_furniture(page)
@@ -98,17 +111,40 @@ def extract_main_text(html: str) -> str:
         if element.parent is best.parent:
             element.kept = element is best or _continues(element, best)
         elif element.parent is not None and element.parent.kept:
-            element.kept = element.tag not in ("div", "section", "ul", "ol") or element.link_density <= _MOSTLY_LINKS
+            element.kept = not element.is_link_list
     return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.element.kept)
 
 
+@dataclass(frozen=True)
+class _Labels:
+    """The ``words`` in an element's classes, id and role, and whether any one of these names says plainly what it is."""
+
+    words: frozenset[str] = frozenset()
+    content: bool = False
+    furniture: bool = False
+    comments: bool = False
+    only_furniture: bool = False
+
+    @classmethod
+    def of(cls, names: list[str]) -> "_Labels":
+        spelt = [frozenset(map(str.lower, _LABEL_WORD.findall(name))) for name in names]
+        plain = [name for name in spelt if name & _FURNITURE_WORDS and name - _FURNITURE_WORDS <= _LAYOUT_WORDS]
+        return cls(
+            words=frozenset().union(*spelt),
+            content=any(name & _CONTENT_WORDS and name <= _LAYOUT_WORDS for name in spelt),
+            furniture=bool(plain),
+            comments=any(name & _COMMENT_WORDS for name in plain),
+            only_furniture=any(name <= _FURNITURE_WORDS for name in plain),
+        )
+
+
 @dataclass(eq=False)
 class _Element:
     """A block element, with totals over all the paragraphs inside it; ``own_points`` are from its own ones."""
 
     tag: str
     parent: "_Element | None"
-    labels: frozenset[str] = frozenset()
+    labels: _Labels = _Labels()
     article: "_Element | None" = None
     chars: int = 0
     link_chars: int = 0
@@ -117,7 +153,7 @@ class _Element:
     holds_content: bool = False
     holds_title: bool = False
     dropped: bool = False
-    title_only: bool = False
+    in_header: bool = False
     kept: bool = False
 
     @property
@@ -126,16 +162,28 @@ class _Element:
 
     @property
     def is_content(self) -> bool:
-        named = self.tag not in _PROSE and not self.labels.isdisjoint(_CONTENT_WORDS)
+        named = self.tag not in _PROSE and not self.labels.words.isdisjoint(_CONTENT_WORDS)
         return self.tag in ("article", "main") or named and (self.holds_title or not self.is_furniture)
 
     @property
     def is_furniture(self) -> bool:
-        return self.tag in _FURNITURE or self.tag not in _HEADINGS and not self.labels.isdisjoint(_FURNITURE_WORDS)
+        if self.tag in _HEADINGS or self.tag in _TABLE_PARTS:
+            return False
+        disputed = self.tag in ("article", "main") or self.labels.content
+        return self.tag in _FURNITURE or self.labels.comments or self.labels.furniture and not disputed
+
+    @property
+    def is_doubtful(self) -> bool:
+        return not self.labels.words.isdisjoint(_FURNITURE_WORDS) and not self.is_content
+
+    @property
+    def is_link_list(self) -> bool:
+        most = _MOSTLY_LINKS * (_DOUBT if self.is_doubtful else 1)
+        return self.tag in ("div", "section", "ul", "ol") and self.link_density > most
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density)
+        return self.points * (1 - self.link_density) * (_DOUBT if self.is_doubtful else 1)
 
 
 @dataclass
@@ -169,10 +217,10 @@ class _Page:
                 self._end_tag(tag)
             elif tag in ("br", "hr") and not self._open[-1].unread:
                 self._end_paragraph()
-            elif tag in _VOID or tag in ("", "html", "head", "body") or attributes.endswith("/") and tag != "a":
-                continue
             elif tag in _RAW_TEXT:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+            elif tag in _VOID or tag in ("", "html", "head", "body") or attributes.endswith("/") and tag != "a":
+                continue
             else:
                 self._start_tag(tag, attributes)
         self._add_text(html[position:])
@@ -180,7 +228,7 @@ class _Page:
         self._end_paragraph()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        labels, hidden, leads_away = _describe(attributes) if attributes else (frozenset(), False, False)
+        labels, hidden, leads_away = _describe(attributes) if attributes else (_Labels(), False, False)
         if tag in _BLOCKS:
             self._close_implied(tag)
         above = self._open[-1]
@@ -192,7 +240,7 @@ class _Page:
             block.article = block.article or (block if tag == "article" else None)
             self.elements.append(block)
         elif not (self._open_counts["pre"] or self._open_counts["code"]):
-            unread = unread or not labels.isdisjoint(_FURNITURE_WORDS)
+            unread = unread or labels.only_furniture
         in_link = above.in_link or tag == "a" and leads_away
         self._open.append(_OpenTag(tag, block, depth, in_link, unread))
         self._open_counts[tag] += 1
@@ -241,12 +289,12 @@ class _Page:
         return tag
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool, bool]:
-    """The words that label an element, whether it is hidden, and whether it leads to another page."""
+def _describe(attributes: str) -> tuple[_Labels, bool, bool]:
+    """The labels of an element, whether it is hidden, and whether it leads to another page."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return frozenset(map(str.lower, _LABEL_WORD.findall(labels))), bool(hidden), "href" in values
+    return _Labels.of(labels.split()), bool(hidden), "href" in values
 
 
 def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
@@ -265,26 +313,43 @@ def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
 
 
 def _without_furniture(page: _Page) -> list[_Paragraph]:
-    """Of the header of an article only the headings stay."""
+    """Of the header of an article, the headings and the lead stay, but not the byline or the date."""
     _measure(page.elements, page.paragraphs)
+    replies = _nested_articles(page)
     for element in page.elements[1:]:
-        element.dropped, element.title_only = element.parent.dropped, element.parent.title_only
+        element.dropped, element.in_header = element.parent.dropped or element in replies, element.parent.in_header
         if element.dropped or not element.is_furniture:
             continue
-        if element.parent.article and "header" in (element.tag, *element.labels):
-            element.title_only = True
+        if element.parent.article and "header" in (element.tag, *element.labels.words):
+            element.in_header = True
         else:
             element.dropped = not _wraps_the_article(element, page.elements[0])
-    return [
-        paragraph
-        for paragraph in page.paragraphs
-        if not paragraph.element.dropped and (paragraph.element.tag in _HEADINGS or not paragraph.element.title_only)
-    ]
+
+    def is_title_or_lead(paragraph: _Paragraph) -> bool:
+        is_sentence = paragraph.element.tag == "p" and paragraph.text.endswith((".", "!", "?", "。"))
+        return paragraph.element.tag in _HEADINGS or is_sentence or len(paragraph.text) >= _PARAGRAPH_CHARS
+
+    read = (paragraph for paragraph in page.paragraphs if not paragraph.element.dropped)
+    return [paragraph for paragraph in read if not paragraph.element.in_header or is_title_or_lead(paragraph)]
+
+
+def _nested_articles(page: _Page) -> set[_Element]:
+    """The articles that follow the prose of an article around them, which is how HTML marks reader comments."""
+    innermost, with_prose, nested = {None: None}, set(), set()
+    for element in page.elements:
+        innermost[element] = element if element.tag == "article" else innermost[element.parent]
+    for paragraph in page.paragraphs:
+        if own := innermost[paragraph.element]:
+            if innermost[own.parent] in with_prose:
+                nested.add(own)
+            elif paragraph.element.tag not in _HEADINGS and len(paragraph.text) >= _SENTENCE_CHARS:
+                with_prose.add(own)
+    return nested
 
 
 def _wraps_the_article(element: _Element, body: _Element) -> bool:
     """A form, or an element labelled like "with-sidebar", is no furniture if it shows two signs of holding the text."""
-    if element.tag in _FURNITURE - {"form"} or element.labels & _COMMENT_WORDS and not element.holds_title:
+    if element.tag in _FURNITURE - {"form"} or element.labels.comments and not element.holds_title:
         return False
     if element.chars - element.link_chars < _PARAGRAPH_CHARS and element.chars < body.chars:
         return False
@@ -348,5 +413,6 @@ def _continues(sibling: _Element, best: _Element) -> bool:
         return sibling.tag == "article" and sibling.score >= best.score / 2
     if sibling.tag in _PROSE or sibling.tag in _GROUPING:
         return sibling.chars >= _PARAGRAPH_CHARS or sibling.tag in _HEADINGS or best.parent.is_content
-    alike = sibling.tag == best.tag and sibling.labels == best.labels and (best.labels or best.tag == "section")
-    return bool(alike) or sibling.own_points >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)
+    alike = sibling.tag == best.tag and sibling.labels == best.labels and (best.labels.words or best.tag == "section")
+    points = sibling.own_points * (_DOUBT if sibling.is_doubtful else 1)
+    return bool(alike) or points >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)

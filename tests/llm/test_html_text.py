@@ -1,6 +1,7 @@
 """Main-text extraction from pages made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -34,6 +35,13 @@ LAYOUTS = {
     "furniture inside": f"<article><p>{ARTICLE[0]}<script>write('<p>x</p>')</script></p><form>{NOTICE}</form>"
     f"<p>{ARTICLE[1]}<!-- <p>old</p> --><span class='share'>Share</span><div hidden>{NOTICE}</div>"
     f"<p style='display: none'>x<P>{ARTICLE[2]}<ul>{LINKS}</ul><p>{ARTICLE[3]}<button>More</button></article>",
+    "a misleading class": f'<article class="post category-social">{PARAGRAPHS}</article><div id=comments>{CHATTER}',
+    "misleading section names": f'<article><p>{ARTICLE[0]}<section id="social-impact"><p>{ARTICLE[1]}<p>{ARTICLE[2]}'
+    f'</section><section id="related-work"><p>{ARTICLE[3]}</section><div class="related-posts">{NOTICE}</div>',
+    "a lead in the header": f"<article><header><p>by someone<p>{ARTICLE[0]}</header><p>{'<p>'.join(ARTICLE[1:])}",
+    "comments as articles": f"<article>{PARAGRAPHS}<section>{CHATTER.replace('div>', 'article>')}</section></article>",
+    "an article in an article": f"<article><article>{PARAGRAPHS}</article></article>",
+    "a script with a slash": f"<article><script src=/js/>var hidden = 1;</script>{PARAGRAPHS}</article>",
     "bare paragraphs": f"<title>Site</title><style>p {{}}</style>{PARAGRAPHS}",
     "cut off": f"<nav>{LINKS}</nav><article>{PARAGRAPHS}<div cla",
     "nested deeply": "<div><span>" * 20_000 + PARAGRAPHS,
@@ -45,6 +53,36 @@ def test_only_the_article_is_kept(layout):
     assert extract_main_text(LAYOUTS[layout]) == "\n".join(ARTICLE)
 
 
+def test_one_word_of_a_class_name_drops_no_inline_text_or_table_row():
+    page = (
+        '<article><p>The <span class="search-highlight">quick</span> fox and <a class="related-link">its den</a>,'
+        '<table><tr class="header"><th>Year<tr><td>2020</table></article>'
+    )
+    assert extract_main_text(page) == "The quick fox and its den,\nYear\n2020"
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_generated_pages_with_misleading_names_give_their_articles(seed):
+    choices = random.Random(seed)
+
+    def misleading() -> str:
+        word = choices.choice("social search related share side notice promo header comment banner menu".split())
+        return f'{choices.choice(["id", "class"])}="{choices.choice([f"tag-{word}", f"{word}-theory", f"{word}Lore"])}"'
+
+    def paragraph(text: str) -> str:
+        first, marked, rest = text.split(" ", 2)
+        return f"<p>{first} <span {misleading()}>{marked}</span> {rest}</p>"
+
+    texts = [prose((seed, n), choices.randint(25, 60)) for n in range(choices.randint(3, 7))]
+    body = "".join(f"<section {misleading()}>{paragraph(text)}</section>" for text in texts[2:])
+    around = [f"<nav>{LINKS}</nav>", f"<div class=sidebar-right>{CHATTER}</div>", f"<div id=cookie-notice>{NOTICE}</div>"]
+    around += [f"<ol class=comment-list>{CHATTER}</ol>", f"<div><ul>{LINKS}</ul></div>"]
+    choices.shuffle(around)
+    tag = choices.choice(["article", "main"])
+    around.insert(seed % 6, f"<{tag} {misleading()}>{''.join(map(paragraph, texts[:2]))}{body}</{tag}>")
+    assert extract_main_text("".join(around)) == "\n".join(texts)
+
+
 def test_the_title_marks_the_article_against_longer_chatter():
     page = f'<form><div class="entry has-comments"><h1 id="search">Title</h1>{PARAGRAPHS}</div><div>{CHATTER}'
     assert extract_main_text(page) == "\n".join(["Title", *ARTICLE])
