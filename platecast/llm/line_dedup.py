@@ -1,6 +1,7 @@
 """Remove lines that repeat, or nearly repeat, an earlier line: a segment-partition edit join (Li et al. 2011)."""
 
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from platecast.llm.edit_distance import within_edits
 from platecast.llm.segments import may_be_close, split_crowds, with_segments
 from platecast.llm.steps import DOCUMENT, deal, each_below, keyed, restored, stored_steps
 from platecast.operators.joins import skew_join
+from platecast.operators.reshape import stack
 from platecast.sources.storage import Store, materialize
 
 _PLACE = [*DOCUMENT, "line_no"]
@@ -17,33 +19,38 @@ _BLOCK = ["segment", "block"]
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, *, min_chars: int = 20, block_lines: int = 256
+    documents: DataFrame, max_edits: int = 2, *, chars_per_edit: int = 10, block_lines: int = 256
 ) -> DataFrame:
-    """Remove each line that is within ``max_edits`` character edits of an earlier line anywhere in the corpus.
+    """Remove each line that is within a few character edits of an earlier line anywhere in the corpus.
 
+    Two lines may differ by one edit for every ``chars_per_edit`` characters of the longer one, up to ``max_edits``.
     Lines end at ``\\n``, and are ordered by ``doc_id`` and then by their place. They are judged on the input, so a line
-    also goes if the one it resembles goes. Blank lines always stay, and lines under ``min_chars`` only go as exact
-    repeats. Returns every row with the remaining ``text``, its ``n_lines`` before, and the ``removed_lines``, numbered
-    from 0. Other columns are kept, unless they have one of those names.
-
-    Equal lines are merged first. A distinct line is split into ``max_edits + 1`` segments, one of which must occur
-    unchanged, and nearly in place, in any line close enough. Only lines that share a segment have their text moved and
-    are compared, in semi-joins that stop at the first match and never emit pairs. The lines of a common segment are
-    dealt into blocks of about ``block_lines``. Only those without a match in their own block visit the others, and
-    where they are many, :func:`~platecast.llm.segments.split_crowds` first regroups them by the rest of their text.
-
-    A null text stays null and has no lines. Rows without an id come last, rows that share an id are ordered by a hash
-    of the text, and repeated rows are one document and get the same result. An empty table gives no rows.
+    also goes if the one it resembles goes. Blank lines always stay. Returns every row with the remaining ``text``, its
+    ``n_lines`` before, and the ``removed_lines``, numbered from 0. Other columns are kept, unless they have one of
+    those names.
+
+    Equal lines are merged first. A distinct line is split into one more segment than it may have edits, one of which
+    must occur unchanged, and nearly in place, in any line close enough. Only lines that share a segment have their text
+    moved and are compared, in semi-joins that stop at the first match and never emit pairs. The lines of a common
+    segment are dealt into blocks of about ``block_lines``. Only those without a match in their own block visit the
+    others, and where they are many, :func:`~platecast.llm.segments.split_crowds` first regroups them.
+
+    A null text stays null and has no lines. Texts and lines of any length are compared whole, in linear time. Rows
+    without an id come last, rows that share an id are ordered by a hash of the text, and repeated rows are one document
+    and get the same result. An empty table gives no rows.
     """
-    if min_chars <= 2 * max_edits:
-        raise ValueError("min_chars must be more than twice max_edits, so that no segment is empty")
+    if chars_per_edit < 4:
+        raise ValueError("chars_per_edit must be at least 4, so that no segment is empty")
     rows = keyed(documents)
+    bands = [_Band(edits, chars_per_edit, edits == max_edits) for edits in range(1, max_edits + 1)]
     with stored_steps(documents.sparkSession) as store:
-        firsts = store(_first_occurrences(rows, max_edits, min_chars))
-        candidates = store(_with_text(store(_sharing_a_segment(firsts, max_edits, block_lines, store)), rows))
-        near = _near_repeats(candidates, max_edits, block_lines, store)
-        kept = firsts.join(near, "line", "left_anti").groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("kept"))
-        kept = materialize(kept)
+        firsts = store(_first_occurrences(rows, bands))
+        if bands:
+            members = stack(_sharing_a_segment(firsts, band, block_lines, store) for band in bands)
+            candidates = store(_with_text(store(members), rows))
+            near = stack(_near_repeats(candidates, band, block_lines, store) for band in bands)
+            firsts = firsts.join(near, "line", "left_anti")
+        kept = materialize(firsts.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
 
     split = rows.select(*DOCUMENT, "original").join(kept, DOCUMENT, "left")
     split = split.select("original", F.inline(F.array(once(F.split("original.text", "\n"), _outcome))))
@@ -55,31 +62,54 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(string.whitespace)) == ""
 
 
-def _first_occurrences(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """A unique ``line``, the earliest place and the ``segments`` of each distinct line; its text stays behind."""
-    text = F.col("line_text")
+@dataclass(frozen=True)
+class _Band:
+    """The pairs of lines that may differ by just this many ``edits``. The longer line has at least ``shortest``."""
+
+    edits: int
+    chars_per_edit: int
+    is_last: bool
+
+    @property
+    def shortest(self) -> int:
+        return self.edits * self.chars_per_edit
+
+    @property
+    def column(self) -> str:
+        return f"segments_{self.edits}"
+
+    def admits(self, length: Column) -> Column:
+        """Whether a line can be either half of such a pair. Neighbouring bands overlap, so none is lost between them."""
+        return (length >= self.shortest - self.edits) & ((length < self.shortest + self.chars_per_edit) | self.is_last)
+
+
+def _first_occurrences(rows: DataFrame, bands: list[_Band]) -> DataFrame:
+    """A unique ``line``, the earliest place and each band's segments of each distinct line; its text stays behind."""
+    text, columns = F.col("line_text"), [band.column for band in bands]
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
-    lines = with_segments(lines.where(~is_blank(text)).withColumn("length", F.length(text)), "line_text", edits)
-    segments = F.when(F.col("length") >= min_chars, F.col("segments"))
-    described = lines.withColumns({"hash": F.xxhash64(text), "segments": segments})
-    firsts = described.groupBy("hash", "length", "segments").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    return firsts.select(F.monotonically_increasing_id().alias("line"), "place.*", "length", "segments")
+    lines = lines.where(~is_blank(text)).withColumns({"length": F.length(text), "hash": F.xxhash64(text)})
+    for band in bands:
+        admitted = F.when(band.admits(F.col("length")), F.col("segments"))
+        lines = with_segments(lines, "line_text", band.edits).withColumn(band.column, admitted).drop("segments")
+    firsts = lines.groupBy("hash", "length", *columns).agg(F.min(F.struct(*_PLACE)).alias("place"))
+    return firsts.select(F.monotonically_increasing_id().alias("line"), "place.*", "length", *columns)
 
 
-def _sharing_a_segment(firsts: DataFrame, edits: int, block_lines: int, store: Store) -> DataFrame:
+def _sharing_a_segment(firsts: DataFrame, band: _Band, block_lines: int, store: Store) -> DataFrame:
     """The lines of each ``segment`` that one line has and another probes, and the ``blocks`` they fill."""
-    entries = firsts.select("line", F.posexplode("segments").alias("number", "segment"))
+    entries = firsts.select("line", F.posexplode(band.column).alias("number", "segment"))
     counts = entries.groupBy("segment").agg(F.count("*").alias("lines"), F.min("number").alias("number"))
-    shared = counts.where((F.col("lines") > 1) & (F.col("number") <= edits))
+    shared = counts.where((F.col("lines") > 1) & (F.col("number") <= band.edits))
     shared = store(shared.select("segment", F.ceil(F.col("lines") / block_lines).alias("blocks")))
     # A row per block tells the hot segments without another pass over all entries.
     per_block = shared.select("segment", each_below("blocks")).withColumn("line", F.xxhash64("*"))
     members = skew_join(entries, shared.hint("shuffle_hash"), ["segment"], spread_by="line", count_on=per_block)
-    return members.drop("number").join(firsts.drop("segments"), "line")
+    described = firsts.select("line", *_PLACE, "length", F.lit(band.edits).alias("edits"))
+    return members.drop("number").join(described, "line")
 
 
 def _with_text(members: DataFrame, rows: DataFrame) -> DataFrame:
-    own = F.collect_list(F.struct("line_no", "line", "length", "segment", "blocks"))
+    own = F.collect_list(F.struct("line_no", "line", "length", "edits", "segment", "blocks"))
     wanted = members.groupBy(*DOCUMENT).agg(own.alias("wanted"))
 
     def pick(lines: Column) -> Column:
@@ -87,12 +117,13 @@ def _with_text(members: DataFrame, rows: DataFrame) -> DataFrame:
 
     found = rows.select(*DOCUMENT, "text").join(wanted, DOCUMENT).dropDuplicates(DOCUMENT)
     lines = found.select(*DOCUMENT, F.inline(once(F.split("text", "\n"), pick)))
-    return lines.select("segment", "blocks", "line", F.struct(*_PLACE).alias("place"), "length", "line_text")
+    return lines.select("edits", "segment", "blocks", "line", F.struct(*_PLACE).alias("place"), "length", "line_text")
 
 
-def _near_repeats(candidates: DataFrame, edits: int, block_lines: int, store: Store) -> DataFrame:
-    """The ``line`` of each candidate that is close to an earlier one."""
-    home = F.pmod(F.xxhash64("line"), "blocks")
+def _near_repeats(candidates: DataFrame, band: _Band, block_lines: int, store: Store) -> DataFrame:
+    """The ``line`` of each candidate of a band that is close to an earlier one."""
+    edits, home = band.edits, F.pmod(F.xxhash64("line"), "blocks")
+    candidates = candidates.where(F.col("edits") == edits).drop("edits")
 
     def matched(probes: DataFrame, hosts: DataFrame) -> DataFrame:
         later = deal(probes, *_BLOCK).alias("later")
@@ -100,6 +131,7 @@ def _near_repeats(candidates: DataFrame, edits: int, block_lines: int, store: St
         close = (
             F.expr("later.segment = earlier.segment AND later.block = earlier.block AND later.place > earlier.place")
             & (F.abs(F.col("later.length") - F.col("earlier.length")) <= edits)
+            & (F.greatest("later.length", "earlier.length") >= band.shortest)
             & may_be_close(F.col("later.line_text"), F.col("later.length"), F.col("earlier.line_text"), edits)
             & within_edits(F.col("later.line_text"), F.col("earlier.line_text"), edits)
         )

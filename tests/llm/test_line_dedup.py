@@ -1,17 +1,18 @@
 """Line deduplication against a comparison of each line with all earlier ones."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
+from platecast.llm import queries
 from platecast.llm.edit_distance import within_edits
 from platecast.llm.line_dedup import remove_repeated_lines
 from platecast.llm.segments import split_crowds, with_segments
 from platecast.sources.storage import scratch
-from tests.llm.support import documents_of, prose
+from tests.llm.support import documents_of, prose, rows_of, supplied
 
 
 def mutated(text: str, edits: int, choices: random.Random, letters: str = "abé😀") -> str:
@@ -30,14 +31,15 @@ def is_within(one: str, other: str, edits: int) -> bool:
 
 
 def cleaned_by_brute_force(texts: list[str], edits: int) -> list[tuple]:
-    seen, results = set(), []
+    seen, results = defaultdict(set), []
     for text in texts:
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
-            near = len(line) >= 20 and any(len(other) >= 20 and is_within(line, other, edits) for other in seen)
-            if line.strip(" \t\r") and (line in seen or near):
+            nearby = (other for size in range(len(line) - edits, len(line) + edits + 1) for other in seen[size])
+            if any(is_within(line, other, min(edits, max(len(line), len(other)) // 10)) for other in nearby):
                 removed.append(number)
-            seen.add(line)
+            if line.strip(" \t\r"):
+                seen[len(line)].add(line)
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results.append((remaining, len(lines), tuple(removed)))
     return results
@@ -63,7 +65,8 @@ def test_very_long_lines_that_differ_at_both_ends_are_compared_in_linear_time(sp
 @pytest.mark.parametrize("edits", [2, 3])
 def test_removed_lines_match_brute_force(edits, shuffling):
     choices = random.Random(edits)
-    originals = [prose(n, 60)[:size] for n, size in enumerate([*range(17, 110), 143, 144, 191, 192, 193, 255, 256])]
+    sizes = [*range(1, 110), *[8, 9, 10, 18, 19, 20, 28, 29, 30] * 3, 143, 144, 191, 192, 193, 255, 256]
+    originals = [prose(n, 60)[:size] for n, size in enumerate(sizes)]
     lines = [mutated(line, choices.randint(0, edits + 2), choices) for line in originals * 4]
     lines += [f"Page {choices.randint(0, 99_999)} of the same long footer, made up for the test" for _ in range(120)]
     lines += [prose("banner", 9)] * 250 + ["", " \t", "\r", "ok", "OK"] * 3
@@ -111,3 +114,10 @@ def test_lines_from_one_template_are_not_all_compared(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents_of(spark, [])).collect() == []
+
+
+def test_the_query_matches_brute_force(spark):
+    documents = sorted(rows_of(supplied("sf0.001"), "documents"), key=lambda row: row["doc_id"])
+    cleaned = sorted(queries.line_dedup(spark, supplied("sf0.001")).collect())
+    wanted = cleaned_by_brute_force([row["text"] for row in documents], 2)
+    assert [(row.text, row.n_lines, tuple(row.removed_lines)) for row in cleaned] == wanted
