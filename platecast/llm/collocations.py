@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecast.llm.phrase_counts import count_phrases
+from platecast.llm.phrase_counts import RANGE_WINDOWS, count_phrases
 from platecast.llm.steps import deal, quotient, stored_steps
 from platecast.operators.batches import as_lists
 from platecast.operators.ordering import with_position
@@ -21,7 +21,12 @@ _EXACT = "decimal(20, 0)"
 
 
 def mine_collocations(
-    documents: DataFrame, longest: int = 4, min_count: int = 30, cover_percent: int = 80, *, block_rows: int = 65_536
+    documents: DataFrame,
+    longest: int = 4,
+    min_count: int = 30,
+    cover_percent: int = 80,
+    *,
+    block_rows: int = RANGE_WINDOWS,
 ) -> DataFrame:
     """Per ``lang``, each ``phrase`` of 2 to ``longest`` words that occurs at least ``min_count`` times, with its score.
 
@@ -31,7 +36,7 @@ def mine_collocations(
     coefficient ``2a / (l + r)`` in whole millionths. The lowest-scoring cut counts, the first of equals, and ``cut``
     says after how many words it lies. A phrase is left out if a longer one accounts for ``cover_percent`` of it.
 
-    All counts and products are exact. A task holds ``block_rows`` rows of a stream, however many phrases share a word.
+    All arithmetic is exact. A task holds about ``block_rows`` rows of a stream, however many phrases share a word.
 
     A null text is empty, a null language is ``und``, and bytes that are not UTF-8 are replaced. A very long text is
     read whole and counted in steps. Repeated rows count each time. Only ``text`` and ``lang`` are read, and an empty
@@ -40,7 +45,7 @@ def mine_collocations(
     if longest < 2 or min_count < 1:
         raise ValueError("a phrase needs at least two words and one occurrence")
     with stored_steps(documents.sparkSession) as store:
-        counts = store(count_phrases(documents, longest, min_count))
+        counts = store(count_phrases(documents, longest, min_count, block_rows))
         forwards = _walk(counts, longest, block_rows).toDF("key", "size", "a", "lefts", "extended_right")
         backwards = _mirrored(_walk(_mirrored(counts), longest, block_rows))
         backwards = backwards.select("key", F.col("parts").alias("rights"), F.col("extended").alias("extended_left"))

@@ -5,7 +5,8 @@ a phrase then come right after it. So only the longest phrase that starts at eac
 every shorter phrase is a run of that stream.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecast.llm.buffers import Texts, in_chunks, offsets_of
-from platecast.llm.steps import task_count, whole_text
+from platecast.functions.arrays import once
+from platecast.llm.buffers import Texts, in_chunks, offsets_of, run_offsets
+from platecast.llm.steps import deal, whole_text
+from platecast.operators.ordering import with_position
 
 UNKNOWN_LANGUAGE = "und"
+RANGE_WINDOWS = 1 << 17
+MAX_RANGES = 1 << 20
 
 # The characters that end a piece of text, and those that only end a word.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -27,32 +32,69 @@ _IN_WORD = ~np.isin(np.arange(256), list(_PIECE_ENDS + _BLANKS))
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTES_PER_STEP = 1 << 21
 _WINDOWS_PER_STEP = 1 << 19
+_SAMPLES_PER_RANGE = 128
+_SNIPPET_BYTES = 256
+_BOUND_BYTES = 48
 _COUNTS = "key binary, count long"
+_PARTS = "range long, keys binary, counts array<long>"
 
 
-def count_phrases(documents: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """The ``key`` and ``count`` of each phrase of up to ``longest`` words that occurs ``min_count`` times in a language.
+def count_phrases(documents: DataFrame, longest: int, min_count: int, range_windows: int = RANGE_WINDOWS) -> DataFrame:
+    """The ``key`` and ``count`` of each phrase of up to ``longest`` words that a language has ``min_count`` times.
 
-    The phrase without words counts all words of its language. The windows are sorted by ranges, so a common first word
-    is divided like any other stretch of the stream, and equal windows are merged before they are moved.
+    The phrase without words counts all words of its language. The stream is cut into ranges of about ``range_windows``,
+    which grow only once there are :data:`MAX_RANGES`, so a common word is divided like any other stretch. Equal windows
+    are merged before they are moved, and those that a step has for one range travel as one row.
     """
     language = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
-    texts = documents.select(language.cast("binary"), F.make_valid_utf8(whole_text())).toDF("lang", "text")
+    texts = documents.select(language.cast("binary"), F.make_valid_utf8(whole_text()).cast("binary"))
+    texts = texts.toDF("lang", "text")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text", _BYTES_PER_STEP):
             yield from _counted_windows(chunk, longest)
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.concat_batches(list(_counted_runs(batch, min_count)))
+    def count_range(parts: pa.Table) -> pa.Table:
+        listed = {"key": pc.split_pattern(parts["keys"], "\n"), "count": parts["counts"]}
+        stream = pa.record_batch({name: pc.list_flatten(lists).combine_chunks() for name, lists in listed.items()})
+        return pa.Table.from_batches(_counted_runs(stream.sort_by("key"), min_count))
 
-    stream = texts.mapInArrow(windows, _COUNTS).repartitionByRange(task_count(documents), "key")
-    runs = stream.sortWithinPartitions("key").mapInArrow(prefixes, _COUNTS)
+    bounds = _range_bounds(texts, windows, range_windows)
+    parts = texts.mapInArrow(lambda batches: (_by_range(step, bounds) for step in windows(batches)), _PARTS)
+    runs = deal(parts, "range").groupBy("range").applyInArrow(count_range, _COUNTS)
     summed = runs.groupBy(F.col("key").cast("string")).agg(F.sum("count").alias("count"))
     return summed.where(F.col("count") >= min_count)
 
 
+def _range_bounds(texts: DataFrame, windows: Callable, range_windows: int) -> np.ndarray:
+    """Where the ranges start, judged by snippets at even distances. They decide the balance, but never a count."""
+    per_range = min(_SAMPLES_PER_RANGE, range_windows)
+    stride = _SNIPPET_BYTES * range_windows // per_range
+    first = F.pmod(F.xxhash64("text"), F.lit(stride)) + 1
+    starts = F.sequence(first, F.length("text").cast("long"), F.lit(stride).cast("long"))
+    cut = once(F.col("text"), lambda text: F.transform(starts, lambda at: F.substr(text, at, F.lit(_SNIPPET_BYTES))))
+    snippets = texts.where(first <= F.length("text")).select("lang", F.explode(cut).alias("text"))
+    sample = snippets.mapInArrow(windows, _COUNTS).select(F.substring("key", 1, _BOUND_BYTES).alias("key")).distinct()
+    ranked = with_position(sample, ["key"])
+    step = max(per_range, math.ceil(ranked.count() / MAX_RANGES))
+    return np.sort(_sortable(ranked.where(F.col("position") % step == step - 1).toArrow()["key"].combine_chunks()))
+
+
+def _sortable(keys: pa.Array) -> np.ndarray:
+    """The leading bytes of keys as strings of one width, which numpy can search."""
+    padded = pc.binary_join_element_wise(keys, bytes(_BOUND_BYTES), b"")
+    return Texts.of(pc.binary_slice(padded, 0, _BOUND_BYTES)).data.view(f"S{_BOUND_BYTES}")
+
+
+def _by_range(windows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """One row per ``range``: its ``keys``, a line each, and their ``counts``."""
+    ranges = np.searchsorted(bounds, _sortable(windows["key"]), "right")
+    order = np.argsort(ranges)
+    offsets = run_offsets(ranges[order])
+    keys, counts = (pa.ListArray.from_arrays(offsets, column.take(order)) for column in windows.columns)
+    return pa.record_batch({"range": ranges[order[offsets[:-1]]], "keys": pc.binary_join(keys, b"\n"), "counts": counts})
+
+
 def _counted_windows(chunk: pa.RecordBatch, longest: int) -> Iterator[pa.RecordBatch]:
     """The distinct windows of some texts with their counts. A window stops at the end of its piece."""
     texts = Texts.of(chunk["text"])
@@ -72,7 +114,7 @@ def _counted_windows(chunk: pa.RecordBatch, longest: int) -> Iterator[pa.RecordB
 
 
 def _counted_runs(windows: pa.RecordBatch, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Length by length, the frequent prefixes of sorted windows, and all those whose run may go on in another batch."""
+    """Length by length, the frequent prefixes of sorted windows, and all those whose run may go on in another range."""
     keys, counts = Texts.of(windows["key"]), windows["count"].to_numpy()
     word_offsets = np.append(0, np.flatnonzero(keys.data == ord(" ")) + 1)
     words = Texts(keys.data, word_offsets).column()
