@@ -93,7 +93,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 400 bytes, with a digest of what is left."""
+    """Each document without its repeated passages of 400 bytes, with how much went and a digest of the bytes left."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), 400)
     return cleaned.select(
         "doc_id",
@@ -101,6 +101,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
 
 

@@ -7,7 +7,7 @@ which sorts the suffixes at their anchors, forwards and backwards. A window repe
 far enough in both directions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +25,23 @@ _PIECE = ["key", "piece"]
 _WINDOWS_PER_STEP = 1 << 16
 _PLACE_BITS = 24
 _PARTS_PER_SPLIT = 4
+_LONGEST_CHARACTER = 4
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 400, *, group_pieces: int = 8192) -> DataFrame:
     """Remove each byte covered by a string of ``window`` UTF-8 bytes that also starts anywhere else in the corpus.
 
-    Returns, per row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``start`` and ``end``, and the bytes
-    ``kept``, which may end inside a character. All occurrences go, in one document or in several, overlapping or not.
-    No match crosses documents, and every match is confirmed on the bytes.
+    Returns, per row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``start`` and ``end``, the bytes ``kept``,
+    which may end inside a character, and the cleaned ``text``, where a character goes whole if any of its bytes does.
+    All occurrences go, in one document or in several, overlapping or not. No match crosses documents, and every match
+    is confirmed on the bytes.
 
     Only the pieces whose gram occurs twice have their bytes moved, and equal pieces are merged before the sort. A gram
     with more than ``group_pieces`` distinct pieces is split by ever longer grams until its parts are small enough.
 
-    A null text is empty, and a text shorter than the window is kept whole. Repeated rows are repeats of each other.
-    Rows with a null or repeated id are treated like any other. Other columns are ignored; an empty table gives no rows.
+    A null text is empty, a text shorter than the window is kept whole, and a very long one is searched in steps from
+    end to end. Repeated rows are repeats of each other. Rows with a null or repeated id are treated like any other.
+    Other columns are ignored; an empty table gives no rows.
     """
     if not 0 < window <= _WINDOWS_PER_STEP:
         raise ValueError(f"the window must have from 1 to {_WINDOWS_PER_STEP} bytes")
@@ -58,12 +61,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 400, *, group_p
         covered = found.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("covered"))
         removed = materialize(covered.select(*DOCUMENT, _merged(F.col("covered")).alias("spans")))
 
-    joined = rows.join(removed, DOCUMENT, "left")
-    return joined.select(
+    def remaining(cut: Callable[[Column], Column]) -> Column:
+        return F.when(F.col("spans").isNull(), F.col("text")).otherwise(once(F.col("text"), cut))
+
+    return rows.join(removed, DOCUMENT, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.when(F.col("spans").isNull(), F.col("text")).otherwise(once(F.col("text"), _outside_spans)).alias("kept"),
+        remaining(lambda text: _outside(text, F.col("spans"))).alias("kept"),
+        remaining(lambda text: _outside(text, _whole_characters(text, F.col("spans")))).cast("string").alias("text"),
     )
 
 
@@ -221,8 +227,22 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def _outside_spans(text: Column) -> Column:
-    """The bytes between the ``spans``. Casting to a string and back leaves any bytes as they are."""
-    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(text))
+def _whole_characters(text: Column, spans: Column) -> Column:
+    """Spans of UTF-8 bytes, each widened to the characters that it touches."""
+
+    def boundary(place: Column, direction: int) -> Column:
+        nearby = [place + direction * step for step in range(_LONGEST_CHARACTER)]
+        goes_on = [F.substr(text, at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in nearby]
+        return F.coalesce(*(F.when(~inside, at) for inside, at in zip(goes_on, nearby)), place)
+
+    def widened(span: Column) -> Column:
+        return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
+
+    return F.transform(spans, widened)
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes between sorted spans. Casting to a string and back leaves any bytes as they are."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
     parts = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
     return F.array_join(parts, "").cast("binary")

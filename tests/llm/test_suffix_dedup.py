@@ -26,6 +26,11 @@ def cleaned_by_brute_force(texts: list[str | None], window: int) -> list[tuple]:
     return results
 
 
+def whole_characters_outside(text: str | None, spans: tuple) -> str:
+    encoded, edges = (text or "").encode(), [0, *(edge for span in spans for edge in span), None]
+    return "".join(encoded[start:end].decode(errors="ignore") for start, end in zip(edges[::2], edges[1::2]))
+
+
 @pytest.mark.parametrize(("window", "group_pieces"), [(40, 1000), (13, 6)])
 def test_removed_bytes_match_brute_force(window, group_pieces, shuffling):
     choices, passage = random.Random(window), prose("passage", 30)
@@ -38,14 +43,15 @@ def test_removed_bytes_match_brute_force(window, group_pieces, shuffling):
         *(f"<{digits[99:][: window - 1]}>", f"[{digits[99:][: window - 1]}]"),
         *(digits[200:][: window // 2], digits[200:][window // 2 : window], digits[200:][:window]),
         *("z" * window, "y" * (window + 1), "start " + "xq " * 50_000 + "end"),
-        *("é" + "w" * window + "é", "©" + "w" * window + "è"),
+        *("é" + "w" * window + "é", "©" + "w" * window + "è", "a😀" + "v" * window + "😀", "b🨀" + "v" * window + "😁"),
         *(prose("long", 30_000) + prose("long", 200), None, "", "short", "short"),
     ]
     ids = [*range(len(texts)), 3, None, 7]
     texts += [texts[3], prose("no id", 50), prose("id used twice", 50)]
     cleaned = remove_repeated_passages(documents_of(shuffling, zip(ids, texts)), window, group_pieces=group_pieces)
-    found = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in cleaned.collect())
-    assert found == Counter((key, *result) for key, result in zip(ids, cleaned_by_brute_force(texts, window)))
+    found = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept), r.text) for r in cleaned.collect())
+    wanted = zip(ids, texts, cleaned_by_brute_force(texts, window))
+    assert found == Counter((key, *result, whole_characters_outside(text, result[1])) for key, text, result in wanted)
 
 
 def assert_sorts(data: bytes, starts: list[int], lengths: list[int], sizes: list[int]) -> None:
@@ -85,4 +91,6 @@ def test_the_query_matches_brute_force(spark):
         (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (size, spans, kept) in zip(documents, results)
     ]
-    assert sorted(queries.suffix_array_dedup(spark, supplied("sf0.001")).collect()) == sorted(wanted)
+    texts = [whole_characters_outside(row["text"], spans) for row, (_, spans, _) in zip(documents, results)]
+    found = queries.suffix_array_dedup(spark, supplied("sf0.001"))
+    assert sorted(found.collect()) == sorted((*figures, text) for figures, text in zip(wanted, texts))
