@@ -13,6 +13,7 @@ from platecast.llm.jaccard import find_near_copies
 from platecast.llm.line_dedup import remove_repeated_lines
 from platecast.llm.mixing import Mixture, cycled, mix_sources
 from platecast.llm.packing import pack_pieces
+from platecast.llm.products import quantised
 from platecast.llm.quality import fit_quality_model, quality_score
 from platecast.llm.secret_ledger import SecretLedger
 from platecast.llm.secret_rules import BASE_RULES
@@ -20,8 +21,8 @@ from platecast.llm.sharding import hilbert_shards
 from platecast.llm.steps import whole_text
 from platecast.llm.suffix_dedup import remove_repeated_passages
 from platecast.llm.tokens import token_pieces
-from platecast.llm.top_k import quantised, top_inner_products
-from platecast.sources.storage import new_folder
+from platecast.llm.top_k import top_inner_products
+from platecast.sources.storage import materialize, new_folder
 
 GOOD_FROM = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -1,13 +1,17 @@
 """Exact top-k search by inner product over norm-sorted blocks (Teflioudi et al. 2015; Li et al. 2017)."""
 
+import io
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecast.llm.buffers import matrix_of, places_in
+from platecast.functions.arrays import euclidean_length
+from platecast.llm.buffers import matrix_of, run_offsets
+from platecast.llm.products import LOWEST, Leaders, checked_score, exact_products, narrowed
 from platecast.llm.steps import deal, quotient
 from platecast.operators.ordering import top_per_group, with_position
 from platecast.sources.storage import materialize
@@ -16,29 +20,29 @@ from platecast.sources.storage import materialize
 _HEAD_ENERGY = 0.9
 # Bounds are computed in floating point, and loosened by this much so that rounding cannot prune a true result.
 _SLACK = 1e-9
-_NO_SCORE = -(2**63)
-_ITEMS_PER_STEP = 1024
+_ITEMS_PER_STEP = 512
 _PAIRS_PER_STEP = 8192
 _TILE = ("query_block", "item_block")
+_PACKS = "item_block long, position long, content binary"
 _FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
 def top_inner_products(
-    queries: DataFrame, items: DataFrame, k: int = 20, *, query_rows: int = 1024, item_rows: int = 16_384
+    queries: DataFrame, items: DataFrame, k: int = 20, *, query_rows: int = 8192, item_rows: int = 16_384
 ) -> DataFrame:
     """For each query, the ``k`` items of another id with the highest inner product; ties go to the lower id.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and the exact ``score``.
+    Both tables have ``vec_id`` and ``vector``, an array of whole numbers. Returns ``query_id``, ``rank`` from 1,
+    ``vec_id`` and the exact ``score``.
 
     The items are cut, longest first, into blocks of ``item_rows``. Searching the first block gives each query a score
     to beat, and it visits only those further blocks whose vectors are long enough for that. A task holds one block of
     items and about ``query_rows`` queries. It rotates both onto the block's singular vectors, adds up the leading
     coordinates, bounds the others by Cauchy-Schwarz, and multiplies out only the pairs whose bound is high enough.
 
-    Rows take no part if the id, the vector or a component is null, or if the squared length does not fit a long. Short
-    and empty vectors count as padded with zeros. A repeated row is an item, or a query, of its own. Other columns are
-    ignored, and an empty table gives no rows.
+    Rows take no part if the id or the vector is null, or a component is null or not finite. Vectors of any size do, and
+    only a returned score that does not fit 64 bits is an error. Short and empty vectors count as padded with zeros. A
+    repeated row is an item, or a query, of its own. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -52,12 +56,14 @@ def top_inner_products(
     width = max([width or 1, *(size for _, _, size in blocks)])
     query_blocks = F.lit(max(math.ceil(count / query_rows), 1))
     queries = queries.withColumn("query_block", F.pmod(F.xxhash64("query_row"), query_blocks))
+    packs = materialize(items.mapInArrow(lambda batches: _packed(batches, width), _PACKS))
 
     def search(visitors: DataFrame, first_block: int) -> DataFrame:
         """Each query searches from ``first_block`` to its ``last_block``; items go only where a query awaits them."""
         visited = F.explode(F.sequence(F.lit(first_block).cast("long"), "last_block")).alias("item_block")
         farthest = visitors.groupBy("query_block").agg(F.max("last_block").alias("last_block"))
-        copies = items.join(farthest.select("query_block", visited), "item_block").select(*_TILE, *ranked.columns)
+        tiles = deal(farthest.select("query_block", visited), "item_block")
+        copies = tiles.join(packs.hint("merge"), "item_block").select(*_TILE, "position", "content")
         sides = visitors.select("*", visited), copies.toDF(*copies.columns)
         left, right = (deal(side, *_TILE).groupBy(*_TILE) for side in sides)
         return left.cogroup(right).applyInArrow(lambda asking, offered: _search_tile(asking, offered, width, k), _FOUND)
@@ -67,30 +73,29 @@ def top_inner_products(
         needed = to_beat.to_numpy() / np.maximum(norm.to_numpy(), 1) * (1 - _SLACK)
         return pa.array(np.searchsorted(-longest, -needed, "right") - 1)
 
-    found = materialize(search(queries.withColumns({"last_block": F.lit(0), "to_beat": F.lit(_NO_SCORE)}), 0))
+    found = materialize(search(queries.withColumns({"last_block": F.lit(0), "to_beat": F.lit(LOWEST)}), 0))
     bars = found.groupBy("query_row").agg(F.when(F.count("*") >= k, F.min("score")).alias("to_beat"))
-    onward = queries.join(bars, "query_row", "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(_NO_SCORE)))
+    onward = queries.join(bars, "query_row", "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(LOWEST)))
     onward = materialize(onward.withColumn("last_block", last_in_reach("norm", "to_beat")))
     found = found.union(search(onward.where("last_block > 0"), 1))
     best = top_per_group(found, ["query_row"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    return best.select("query_id", "rank", "vec_id", checked_score("score"))
 
 
-def quantised(vector: Column | str, scale: float) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is null, not finite or too large to multiply."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**32, F.floor(scaled))
-
-    return F.transform(vector, component)
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    rows = rows.withColumn("norm", euclidean_length("vector"))
+    return rows.where(F.col("vec_id").isNotNull() & (F.col("norm") < math.inf))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<long>")
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"), norm.alias("norm"))
-    return rows.where(F.col("vec_id").isNotNull() & (F.col("norm") < math.sqrt(2**63) * (1 - _SLACK)))
+def _packed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One row for each run of consecutive items of a block, with the components in as few bytes as they need."""
+    for batch in filter(len, batches):
+        offsets = run_offsets(batch["item_block"].to_numpy(), batch["position"].to_numpy() - np.arange(len(batch)))
+        for start, stop in zip(offsets, offsets[1:]):
+            run, content = batch[start:stop], io.BytesIO()
+            np.savez(content, run["vec_id"], run["norm"], narrowed(matrix_of(run["vector"], width, float)))
+            yield run.select(["item_block", "position"])[:1].append_column("content", pa.array([content.getvalue()]))
 
 
 def _rotated(queries: np.ndarray, items: np.ndarray) -> list[np.ndarray]:
@@ -101,37 +106,30 @@ def _rotated(queries: np.ndarray, items: np.ndarray) -> list[np.ndarray]:
     return [np.column_stack([side[:, :head], np.linalg.norm(side[:, head:], axis=1)]) for side in sides]
 
 
-def _search_tile(queries: pa.Table, items: pa.Table, width: int, k: int) -> pa.Table:
-    items = items.sort_by("position")
-    left, right = (matrix_of(side["vector"], width, np.int64) for side in (queries, items))
-    query_ids, item_ids = queries["vec_id"].to_numpy(), items["vec_id"].to_numpy()
-    query_norms, item_norms = queries["norm"].to_numpy(), items["norm"].to_numpy()
-    left_bounds, right_bounds = _rotated(left.astype(float), right.astype(float))
-    to_beat = queries["to_beat"].to_numpy().copy()
-    best, start = np.empty((3, 0), np.int64), 0
+def _search_tile(queries: pa.Table, packs: pa.Table, width: int, k: int) -> pa.Table:
+    runs = [np.load(io.BytesIO(content.as_buffer())).values() for content in packs.sort_by("position")["content"]]
+    item_ids, item_norms, items = map(np.concatenate, zip(*runs))
+    left, right = matrix_of(queries["vector"], width, float), items.astype(float)
+    query_ids, query_norms = queries["vec_id"].to_numpy(), queries["norm"].to_numpy()
+    left_bounds, right_bounds = _rotated(left, right)
+    leaders, start = Leaders(queries["to_beat"].to_numpy(), k), 0
 
     while start < len(items):
         reach = query_norms * item_norms[start]
-        active = np.flatnonzero(reach * (1 + _SLACK) >= to_beat)
+        active = np.flatnonzero(reach * (1 + _SLACK) >= leaders.to_beat)
         if not len(active):
             break
         # Small steps at first raise the scores to beat before many pairs depend on them.
         stop = start + min(start + 2 * k, _ITEMS_PER_STEP)
-        bounds = left_bounds[active] @ right_bounds[start:stop].T
-        rows, columns = np.nonzero(bounds >= (to_beat - _SLACK * reach)[active, None])
-        found = [best]
+        needed = np.where(leaders.to_beat > LOWEST, leaders.to_beat - _SLACK * reach, -np.inf)
+        rows, columns = np.nonzero(left_bounds[active] @ right_bounds[start:stop].T >= needed[active, None])
         for step in (slice(first, first + _PAIRS_PER_STEP) for first in range(0, len(rows), _PAIRS_PER_STEP)):
             query, item = active[rows[step]], start + columns[step]
-            scores = np.einsum("ij,ij->i", left[query], right[item])
-            counts = (scores >= to_beat[query]) & (query_ids[query] != item_ids[item])
-            found.append(np.stack([query, -scores, item_ids[item]])[:, counts])
-        best = np.concatenate(found, axis=1)
-        best = best[:, np.lexsort(best[::-1])]
-        places = places_in(np.bincount(best[0]))
-        to_beat[best[0, places == k - 1]] = -best[1, places == k - 1]
-        best, start = best[:, places < k], stop
-
-    query_rows = queries["query_row"].to_numpy()
-    return pa.table(
-        {"query_row": query_rows[best[0]], "query_id": query_ids[best[0]], "vec_id": best[2], "score": -best[1]}
-    )
+            scores = exact_products(left[query, None], right[item, None]).ravel()
+            others = query_ids[query] != item_ids[item]
+            leaders.offer(query[others], scores[others], item_ids[item[others]])
+        start = stop
+
+    askers, scores, found = leaders.entries()
+    query_rows = queries["query_row"].take(askers)
+    return pa.table({"query_row": query_rows, "query_id": query_ids[askers], "vec_id": found, "score": scores})

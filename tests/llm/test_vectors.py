@@ -31,7 +31,8 @@ def test_top_k_is_exact_across_blocks_of_unequal_lengths(shuffling):
     vectors = (random.normal(size=(700, 6)) * [9, 5, 3, 1, 1, 1] * random.lognormal(size=(700, 1))).astype(int)
     vectors[::3], vectors[5] = vectors[0], 0
     items = [*enumerate(vectors.tolist()), (800, [2**30, -(2**30)]), (805, []), (810, [-3]), (810, [-3])]
-    odd = [(None, [5, 5]), (900, None), (905, [1, None]), (910, [2**40])]
+    items += [(910, [0, 0, 2**40]), (911, [0, 0, 0, 2**52 + 1, -(2**52)])]
+    odd = [(None, [5, 5]), (900, None), (905, [1, None])]
     rows = with_clashes(small_table(shuffling, items + odd, "vec_id long, vector array<long>"))
     found = top_k.top_inner_products(rows.where("vec_id % 5 = 0"), rows, 7, query_rows=60, item_rows=90)
     assert Counter(map(tuple, found.collect())) == best_by_brute_force([r for r in items if r[0] % 5 == 0], items, 7)
@@ -47,12 +48,21 @@ def test_rotated_partial_sums_bound_the_products_and_rule_out_most():
 
 def test_the_top_k_query_leaves_out_odd_vectors_and_returns_fewer_if_it_must(spark, table, tmp_path):
     usable = [(0, [0.5, -0.01]), (1, [-1.0, 0.0]), (20, [0.0, 0.0])]
-    odd = [(40 + 20 * n, vector) for n, vector in enumerate([*UNUSABLE, [1e30, 0.0]])]
+    odd = [(40 + 20 * n, vector) for n, vector in enumerate(UNUSABLE)]
     folder = write_folder(tmp_path, embeddings=with_clashes(table(EMBEDDINGS, *usable, *odd)))
     found = sorted(queries.exact_top_k(spark, folder).collect())
     assert found == [(0, 1, 20, 0), (0, 2, 1, -2048), (20, 1, 0, 0), (20, 2, 1, 0)]
 
 
+def test_huge_vectors_take_part_and_only_a_score_that_overflows_is_an_error(spark, table, tmp_path):
+    rows = [(0, [0.5, 0.0]), (1, [1e8, 0.0]), (2, [0.25, 1e30])]
+    found = queries.exact_top_k(spark, write_folder(tmp_path / "fits", embeddings=table(EMBEDDINGS, *rows)))
+    assert sorted(found.collect()) == [(0, 1, 1, 32 * 64 * 10**8), (0, 2, 2, 32 * 16)]
+    folder = write_folder(tmp_path / "overflows", embeddings=table(EMBEDDINGS, *rows, (3, [-1e30, 0.0])))
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        queries.exact_top_k(spark, folder).collect()
+
+
 def test_the_top_k_query_matches_its_sql(spark):
     folder = supplied("sf0.01")
     assert_same_rows(queries.exact_top_k(spark, folder).toArrow(), stated(folder, "exact_top_k"))
