@@ -57,12 +57,18 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hilbert_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal counts, clustered by source, language and size."""
-    documents, size = read_table(spark, data_dir, "documents"), F.octet_length(whole_text()).cast("long") + 1
-    sharded = hilbert_shards(documents, ["source", "lang", size], 8, tie_break=[F.xxhash64("text"), "doc_id"])
+    figures = {
+        "size": F.octet_length(whole_text()).cast("long") + 1,
+        "text_crc32": F.crc32(whole_text()),
+        "text_key": F.xxhash64("text"),
+    }
+    documents = read_table(spark, data_dir, "documents").withColumns(figures)
+    described = materialize(documents.select("doc_id", "source", "lang", *figures))
+    sharded = hilbert_shards(described, ["source", "lang", "size"], 8, tie_break=["text_key", "doc_id"])
     return sharded.select(
         "doc_id",
-        size.alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -78,7 +84,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines that repeat an earlier one but for an edit in ten characters, two at most."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -28,7 +28,7 @@ def hilbert_shards(
 
     Null is the lowest value of a dimension. Rows that tie in everything get consecutive slots. With fewer rows than
     shards some shards stay empty, and an empty table gives no rows. All columns are kept, but for any that has the name
-    of one of the three added.
+    of one of the three added. They travel with the sort, however long, so leave out those that are not needed.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("need at least one shard, and from 1 to 63 bits over all dimensions")

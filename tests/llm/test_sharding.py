@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
 
@@ -11,7 +12,7 @@ import pytest
 
 from platecast.llm import queries
 from platecast.llm.sharding import hilbert_index, hilbert_shards, write_shards
-from tests.llm.support import documents_of, prose, with_clashes, write_folder
+from tests.llm.support import documents_of, prose, rows_of, supplied, with_clashes, write_folder
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 1), (2, 5), (3, 3), (5, 2)])
@@ -50,3 +51,20 @@ def test_the_query_balances_odd_and_repeated_rows(count, shuffling, tmp_path):
     sizes = [sum(row.shard == shard for row in placed) for shard in range(8)]
     assert max(sizes) - min(sizes) <= 1 and [row.slot for row in placed] == [n for size in sizes for n in range(size)]
     assert [row.curve_index for row in placed] == sorted(row.curve_index for row in placed)
+
+
+def test_the_query_matches_a_plain_sort_along_the_curve(spark):
+    documents = rows_of(supplied("sf0.01"), "documents")
+    columns = [[row[name] or "" for row in documents] for name in ("source", "lang")]
+    columns.append([len((row["text"] or "").encode()) + 1 for row in documents])
+
+    def cells(values: list) -> list[int]:
+        ordered = sorted(values)
+        return [(bisect_left(ordered, value) + bisect_right(ordered, value)) * 32 // len(values) for value in values]
+
+    indices = hilbert_index(np.array(list(map(cells, columns))).T, 6)
+    placed = queries.hilbert_sharding(spark, supplied("sf0.01")).orderBy("shard", "slot").collect()
+    assert {row.doc_id: row.curve_index for row in placed} == dict(zip((row["doc_id"] for row in documents), indices))
+    assert [(row.curve_index, row.shard) for row in placed] == [
+        (index, place * 8 // len(documents)) for place, index in enumerate(sorted(indices))
+    ]
