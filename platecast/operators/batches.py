@@ -1,5 +1,6 @@
 """Numpy views of Arrow batches, and the two ways of using them: mapping rows and folding them into statistics."""
 
+import itertools
 import math
 import operator
 import pickle
@@ -21,6 +22,7 @@ FAN_IN = 16
 _MERGED_BYTES = 256 << 20
 
 _ENTRIES_PER_STEP = 1 << 14
+_SPARSE_VECTOR = 0
 
 
 def dense(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,6 +83,25 @@ class SparseRows:
         offsets = indices.offsets.to_numpy()
         return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
 
+    @classmethod
+    def of_vectors(cls, vectors: pa.StructArray) -> "SparseRows":
+        """From a column of MLlib vectors, sparse or dense."""
+        kinds, _, indices, values = vectors.flatten()
+        offsets = values.offsets.to_numpy() - values.offsets[0].as_py()
+        places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+        places[np.repeat(kinds.to_numpy() == _SPARSE_VECTOR, np.diff(offsets))] = indices.flatten().to_numpy()
+        return cls(offsets, places, values.flatten().to_numpy())
+
+    def lists(self) -> dict[str, pa.ListArray]:
+        """As the list columns ``indices`` and ``values``."""
+        flat = {"indices": self.indices.astype(np.int32), "values": self.values.astype(float)}
+        return {name: pa.ListArray.from_arrays(self.offsets, entries) for name, entries in flat.items()}
+
+    def vectors(self, width: int) -> pa.StructArray:
+        """As a column of MLlib sparse vectors."""
+        shape = {"type": np.full(len(self), _SPARSE_VECTOR, np.int8), "size": np.full(len(self), width, np.int32)}
+        return pa.record_batch(shape | self.lists()).to_struct_array()
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -99,12 +120,6 @@ class SparseRows:
         kept = moved >= 0
         return SparseRows(np.append(0, np.cumsum(kept))[self.offsets], moved[kept], self.values[kept])
 
-    def folded(self, width: int) -> "SparseRows":
-        """With column ``j`` added to column ``j % width``."""
-        cells, places = np.unique(self.row_numbers * width + self.indices % width, return_inverse=True)
-        offsets = np.searchsorted(cells, np.arange(len(self) + 1) * width)
-        return SparseRows(offsets, (cells % width).astype(np.int32), np.bincount(places, self.values, len(cells)))
-
     def transposed(self, width: int) -> "SparseRows":
         """The ``width`` columns as rows."""
         order = np.argsort(self.indices, kind="stable")
@@ -149,20 +164,6 @@ def map_sparse(function: Callable[[SparseRows], np.ndarray], element: str = "dou
     return on_sparse_rows("indices", "values")
 
 
-def fold_columns(rows: DataFrame, width: int) -> DataFrame:
-    """Feature hashing: bring sparse rows to a fixed ``width`` by adding up columns. No entry is left out."""
-
-    def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = SparseRows.of(batch["indices"], batch["values"]).folded(width)
-            flat = {"indices": block.indices, "values": block.values.astype(float)}
-            lists = {name: pa.ListArray.from_arrays(block.offsets, entries) for name, entries in flat.items()}
-            yield pa.record_batch({name: lists.get(name, batch[name]) for name in batch.schema.names})
-
-    typed = rows.withColumn("values", F.col("values").cast("array<double>"))
-    return typed.mapInArrow(fold_batches, ", ".join(f"`{name}` {kind}" for name, kind in typed.dtypes))
-
-
 def add_each(left: tuple, right: tuple) -> tuple:
     """Merge two tuples of sums."""
     return tuple(map(operator.add, left, right))
@@ -174,17 +175,26 @@ def fold(
     merge: Callable[[State, State], State] = add_each,
     state_bytes: int = 1,
 ) -> State | None:
-    """Reduce all rows to statistics of fixed size; ``None`` if there are no rows.
+    """Reduce all rows, a batch at a time, to statistics of fixed size; ``None`` if there are no rows."""
+    return fold_tasks(frame, lambda batches: reduce(merge, map(summarise, batches)), merge, state_bytes)
+
+
+def fold_tasks(
+    frame: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], State],
+    merge: Callable[[State, State], State] = add_each,
+    state_bytes: int = 1,
+) -> State | None:
+    """:func:`fold` for a function that sums up all the batches of a task, as suits a state that is larger than a batch.
 
     Each task sends on one state. Beyond :data:`FAN_IN` tasks, or fewer if ``state_bytes`` says that the states are
     large, they are merged in a tree on the executors.
     """
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = (summarise(batch) for batch in batches if batch.num_rows)
-        first = next(states, None)
-        if first is not None:
-            yield pa.record_batch({"state": [cloudpickle.dumps(reduce(merge, states, first))]})
+        filled = filter(len, batches)
+        if (first := next(filled, None)) is not None:
+            yield pa.record_batch({"state": [cloudpickle.dumps(summarise(itertools.chain([first], filled)))]})
 
     def merge_known(left: State | None, right: State | None) -> State | None:
         return right if left is None else left if right is None else merge(left, right)

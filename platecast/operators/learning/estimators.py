@@ -4,15 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline, Transformer, classification, regression
 from pyspark.ml.classification import Classifier, OneVsRest, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from platecast.functions.arrays import constant_array
+from platecast.operators.batches import SparseRows
 from platecast.operators.bounded import distinct_levels
 from platecast.operators.splits import SEED
 
@@ -21,7 +22,7 @@ TREE_DEPTH = 5
 TREE_BINS = 32
 
 # The split statistics that one task gathers at a time. Many forests are fitted side by side.
-_HISTOGRAM_MB = 32
+HISTOGRAM_MB = 32
 
 _VECTOR = "_model_input"
 _LABEL = "_model_label"
@@ -52,16 +53,20 @@ def forest(
     ``randomised`` trees see all rows and differ by their random features alone; MLlib cannot draw split points at
     random. ``settings`` are MLlib's own.
     """
-    defaults = dict(maxDepth=TREE_DEPTH, maxBins=TREE_BINS, bootstrap=not randomised, maxMemoryInMB=_HISTOGRAM_MB)
+    defaults = dict(maxDepth=TREE_DEPTH, maxBins=TREE_BINS, bootstrap=not randomised, maxMemoryInMB=HISTOGRAM_MB)
     kind = ForestRegressor if criterion == "variance" else ForestClassifier
     return kind(numTrees=trees, impurity=criterion, seed=seed, **{**defaults, **settings})
 
 
 def sparse_vector(width: int, indices: Column | str = "indices", values: Column | str = "values") -> Column:
-    """An MLlib sparse vector from parallel arrays, built in the JVM by way of the vector type's JSON form."""
-    fields = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
-    record = F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
-    return F.from_json(F.to_json(F.struct(record.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
+    """An MLlib sparse vector from parallel arrays. Spark has no cast to that type, so store the result to reuse it."""
+
+    @F.arrow_udf(VectorUDT())
+    def as_vectors(places: pa.Array, amounts: pa.Array) -> pa.Array:
+        return SparseRows.of(places, amounts).vectors(width)
+
+    places, amounts = (F.col(part) if isinstance(part, str) else part for part in (indices, values))
+    return as_vectors(places.cast("array<int>"), amounts.cast("array<double>"))
 
 
 def is_classifier(estimator: Estimator) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platecast.functions.records import safe_name
 from platecast.operators import joins, ordering, profiles
-from platecast.operators.batches import fold_columns, map_sparse
+from platecast.operators.batches import map_sparse
 from platecast.operators.learning import classifiers, learners
 from platecast.operators.learning.blending import apply_blends, fit_blends
 from platecast.operators.learning.cluster_tree import ClusterTree
@@ -168,12 +168,10 @@ def test_a_cluster_tree_stops_at_one_leaf_per_distinct_row(sparse):
     assert {row[0].distance for row in rows.select(tree.placement()).collect()} == {0}
 
 
-def test_a_forest_on_hashed_columns_follows_the_weights(sparse):
+def test_a_forest_on_sparse_rows_follows_the_weights(sparse):
     matrix = np.zeros((40, 90))
     matrix[::2, 77], matrix[:, [3, 19]] = 1, 0.5
-    folded = fold_columns(sparse(matrix), 16)
-    assert folded.where("key = 0").first()[1:] == ([3, 13], [1, 1])
-    both = folded.select("key", sparse_vector(16).alias("features"), F.explode(F.lit([4, 9])).alias("y"))
+    both = sparse(matrix).select("key", sparse_vector(90).alias("features"), F.explode(F.lit([4, 9])).alias("y"))
     weighted = both.withColumn("n", F.expr("if(key % 2 = y % 2, 20, 1)"))
     predicted = TargetModel.fit(forest(featureSubsetStrategy="all"), weighted, "y", weight="n").predict(both, "p")
     assert set(predicted.selectExpr("key % 2", "p").collect()) == {(0, 4), (1, 9)}
