@@ -117,17 +117,16 @@ def test_weighted_texts_fit_like_an_exact_solve_on_one_row_per_pair(data, run, e
     )
     counts = expected["bag_of_words"].pivot(index="evidence_id", columns="word", values="n")
     fitted, asked = (with_ones(counts.reindex(pairs.evidence_id).fillna(0)) for pairs in (train, test))
-    # MLlib scales the penalty by the deviation of the target that it is given, which is each text's mean score.
-    deviation = train.groupby("evidence_id").score_lvl_1.transform("mean").std()
-    penalties = submissions.WORD_PENALTY * len(fitted) * fitted.var(axis=0) / deviation
-    weights = np.linalg.solve(fitted.T @ fitted + np.diag(penalties + 1e-12), fitted.T @ train.score_lvl_1)
-    means = pd.Series((asked @ weights).clip(0)).groupby(test.inspection_id.to_numpy()).mean()
-    assert run.by("inspection_id").mean_1[means.index].to_numpy() == pytest.approx(means.to_numpy(), abs=0.01)
+    penalties = submissions.WORD_PENALTY * len(fitted) * fitted.var(axis=0)
+    weights = np.linalg.solve(fitted.T @ fitted + np.diag(penalties + 1e-12), fitted.T @ train[Y].to_numpy())
+    means = pd.DataFrame((asked @ weights).clip(0)).groupby(test.inspection_id.to_numpy()).mean()
+    found = run.by("inspection_id").loc[means.index, ["mean_1", "mean_2", "mean_3"]]
+    assert found.to_numpy() == pytest.approx(means.to_numpy(), abs=1e-6)
 
 
 def test_a_fit_that_has_not_converged_is_an_error(spark, folder_of):
     with pytest.raises(RuntimeError, match="did not converge"):
-        submissions.word_count_submission(spark, folder_of("sf0.001"), max_steps=2)
+        submissions.word_count_submission(spark, folder_of("sf0.001"), max_steps=2, direct_columns=10)
 
 
 @job(submissions.cell_model_submission)
