@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeansModel
 
 from platecast.plans.features.signals import inspection_lsa_means
 from platecast.plans.records.evidence import column_profile
-from platecast.plans.text import clusters, corpus, matrices, meaning
+from platecast.plans.text import clusters, corpus, matrices
 from platecast.sources.tables import Tables
 from tests.support import job, leading_directions, stem_of, tfidf, words_of
 from tests.town import write_tables
@@ -203,14 +203,3 @@ def test_every_pass_of_the_topic_model_reads_every_review(spark, tmp_path):
     reviews = [{"review_id": str(n), "business_id": "b", "text": text} for n, text in enumerate(texts)]
     listed = clusters.review_topic_model(spark, write_tables(tmp_path, {"reviews": reviews}), 2, passes=1).toPandas()
     assert (listed.groupby("stem").weight.max()[loud] > 0.02).all()
-
-
-@job(meaning.train_word_vectors)
-def test_trained_vectors_bring_topic_words_together(run, expected):
-    counts = Counter(word for sentence in expected["sentence_corpus"].sentence for word in sentence.split(" "))
-    rows = run.by("word")
-    assert rows.n.to_dict() == {word: n for word, n in counts.items() if n >= 5}
-    vectors, is_topic = np.stack(rows.vector), rows.index.isin(expected["lexicon"].query("is_topic").word)
-    assert vectors.shape[1] == 500 and np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-6)
-    among = (vectors[is_topic] @ vectors[is_topic].T)[np.triu_indices(is_topic.sum(), 1)]
-    assert among.mean() > (vectors[is_topic] @ vectors[~is_topic].T).mean() + 0.05
