@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.operators.batches import SparseRows, fold_sparse
+from platecast.operators.learning.convergence import steps_of
 
 # Rows closer together than the root of this are one point.
 _SAME_POINT = 1e-12
@@ -39,7 +40,7 @@ class ClusterTree:
             if not splits:
                 break
             tree, _ = cls._measure(rows, width, tree.cuts | splits, {})
-            for _ in range(_MAX_REFINEMENTS):
+            for _ in steps_of("the splitting of clusters", _MAX_REFINEMENTS):
                 halfway = {path: _between(tree.means[f"{path}0"], tree.means[f"{path}1"]) for path in splits}
                 refined, arrivals = cls._measure(rows, width, tree.cuts | halfway, tree.cuts)
                 if all(arrivals[path] <= _SETTLED_SHARE * size for path, size in refined.sizes.items()):

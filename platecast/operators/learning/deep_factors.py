@@ -1,31 +1,44 @@
-"""Factor analysis of a pivot that is too wide to build, by EM on its long table."""
+"""Factor analysis of a pivot that is too wide to build, by accelerated EM on cells that are partitioned once.
 
-from collections.abc import Sequence
+A row of the pivot is a history's median plus a few residuals. The ranks are divided at the square root of the number of
+rows. The *head* then has few ranks, and is stored by history; the *tail* is reached by few histories, and is stored by
+rank. A step sends the head's loadings to the one table and the long histories' scores to the other, from which a task
+works out the loadings of its own ranks. So a step shuffles and stores nothing, and no process holds the whole model.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecast.functions.arrays import zeros
-from platecast.functions.numbers import or_zero, weighted_sum
+from platecast.functions.arrays import or_empty, zeros
+from platecast.functions.numbers import or_zero
+from platecast.operators.batches import SparseRows, add_each, as_lists, fold
 from platecast.operators.joins import skew_join
 from platecast.operators.learning.histories import FACTORS
 from platecast.operators.learning.reductions import NOISE_FLOOR
-from platecast.sources.storage import materialize, scratch
+from platecast.operators.ordering import with_position
+from platecast.sources.exports import report_figures
+from platecast.sources.storage import Store, materialize, scratch
 
 _PRINCIPAL_STEPS = 6
-_MAX_STEPS = 1000
-_LOADINGS = [f"loading_{factor}" for factor in range(FACTORS)]
-_SCORES = [f"score_{factor}" for factor in range(FACTORS)]
+
+# Gives the noise of some ranks from their variances and loadings.
+Noise = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def full_depth_factors(ranked: DataFrame, keys: Sequence[str], value: str, tolerance: float = 1e-6) -> DataFrame:
+def full_depth_factors(
+    ranked: DataFrame, keys: Sequence[str], value: str, tolerance: float = 1e-6, max_steps: int = 1000
+) -> DataFrame:
     """Two ``factors`` of the median-filled pivot that is as wide as the longest history, for groups with a value.
 
-    Every rank has its own mean, loadings and noise, in a table keyed by rank. A row of the pivot is its median plus a
-    few residuals, so a step joins only those residuals: with the ranks to score the histories, and with the scores to
-    update the ranks. It ends when the log-likelihood per cell gains less than ``tolerance``. ``ranked`` is a stored
-    table that says in ``n_anchors`` how often each history counts.
+    Every rank has its own mean, loadings and noise. The fit ends when an EM step gains less than ``tolerance`` in
+    log-likelihood per cell; not getting there in ``max_steps`` is an error. ``ranked`` is a stored table that says in
+    ``n_anchors`` how often each history counts.
     """
     keys, known = [*keys, "n_anchors"], ranked.dropna(subset=[value])
     with scratch(ranked.sparkSession) as store:
@@ -38,27 +51,19 @@ def full_depth_factors(ranked: DataFrame, keys: Sequence[str], value: str, toler
         cells = cells.select("history", "recency_rank", *centred, (F.col(value) - F.col("median")).alias("residual"))
         cells = store(cells.where("residual != 0"))
 
-        width = ranked.agg(F.max("n_evidence")).first()[0] or 1
+        n_rows, width = ranked.agg(F.count("*"), F.coalesce(F.max("n_evidence"), F.lit(1))).first()
         ranks = store(_rank_moments(histories, cells, width))
-        floor = NOISE_FLOOR * ranks.agg(F.avg("variance")).first()[0]
-        if floor <= 0:
+        (variance,) = ranks.agg(F.avg("variance")).first()
+        if variance <= 0:
             return materialize(histories.select(*keys, zeros(FACTORS).alias("factors")))
-        half, decay = F.col("variance") / 2, 1 / (1 + F.col("recency_rank"))
-        model = ranks.withColumns({name: F.sqrt(half) * decay**factor for factor, name in enumerate(_LOADINGS)})
-        likelihood = -np.inf
-
-        for step in range(-_PRINCIPAL_STEPS, _MAX_STEPS):
-            # Under a tiny common noise the loadings turn to the principal axes, a start that avoids poor optima.
-            if step <= 0:
-                model = model.withColumn("noise", F.lit(floor) if step else F.greatest(half, F.lit(floor)))
-            scores, precision, misfit = _scored(histories, cells, model)
-            scores = store(scores)
-            *products, with_medians = _summed_products(scores, [*_SCORES, "offset"], _SCORES, F.col("share"))
-            before, likelihood = likelihood, (np.trace(precision @ products) - misfit) / (2 * width)
-            if step > 0 and likelihood - before < tolerance:
-                return materialize(scores.select(*keys, F.array(*_SCORES).alias("factors")))
-            model = store(_updated(ranks, cells, scores, with_medians, np.linalg.inv(precision) + products, floor))
-    raise RuntimeError(f"the factor analysis did not converge in {_MAX_STEPS} steps")
+        pivot = _Pivot.of(histories, cells, ranks, min(math.isqrt(n_rows) + 1, width), width, store)
+        scores = _fit(pivot, variance, tolerance, max_steps)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.select(keys).append_column("factors", as_lists(scores(batch))) for batch in batches)
+
+        schema = histories.select(*keys, F.lit(None).cast("array<double>").alias("factors")).schema
+        return materialize(pivot.heads.mapInArrow(describe, schema))
 
 
 def _rank_moments(histories: DataFrame, cells: DataFrame, width: int) -> DataFrame:
@@ -73,36 +78,119 @@ def _rank_moments(histories: DataFrame, cells: DataFrame, width: int) -> DataFra
     return ranks.select("recency_rank", "mean_residual", variance.alias("variance")).hint("rebalance")
 
 
-def _summed_products(frame: DataFrame, left: Sequence[str], right: Sequence[str], weight: Column) -> np.ndarray:
-    sums = frame.agg(*(F.sum(weight * F.expr(one) * F.expr(other)) for one in left for other in right)).first()
-    return np.reshape(sums, (len(left), len(right)))
+@dataclass(frozen=True)
+class _Scores:
+    """The posterior means of the factors under one model, as a function of a batch of heads."""
 
+    per_residual: np.ndarray
+    from_tails: np.ndarray
+    per_offset: np.ndarray
+    shift: np.ndarray
+    precision: np.ndarray
 
-def _times(vector: Sequence[Column], matrix: np.ndarray, names: Sequence[str]) -> dict[str, Column]:
-    return {name: weighted_sum(vector, weights) for name, weights in zip(names, matrix.T)}
+    def __call__(self, heads: pa.RecordBatch) -> np.ndarray:
+        pull = _residuals(heads) @ self.per_residual + self.from_tails[heads["slot"].to_numpy()]
+        return (pull + np.outer(heads["offset"], self.per_offset) - self.shift) @ np.linalg.inv(self.precision)
 
 
-def _scored(histories: DataFrame, cells: DataFrame, model: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-    """The posterior means of the factors, their precision, and the terms of the deviance that need no scores."""
-    sums = _summed_products(
-        model, [*_LOADINGS, "1", "mean_residual", "noise * ln(noise) + variance"], [*_LOADINGS, "1"], 1 / F.col("noise")
-    )
-    precision, (per_offset, shift, _) = np.eye(FACTORS) + sums[:FACTORS, :FACTORS], sums[FACTORS:, :FACTORS].tolist()
-    joined = skew_join(cells, model, ["recency_rank"], spread_by="history")
-    pulls = joined.groupBy("history").agg(*(F.expr(f"sum(residual * {name} / noise) as {name}") for name in _LOADINGS))
-    pull = [or_zero(name) + F.col("offset") * one - other for name, one, other in zip(_LOADINGS, per_offset, shift)]
-    scores = histories.join(pulls, "history", "left").withColumns(_times(pull, np.linalg.inv(precision), _SCORES))
-    return scores.drop(*_LOADINGS), precision, sums[-1, -1] + np.linalg.slogdet(precision)[1]
+@dataclass(frozen=True)
+class _Pivot:
+    """The residuals as sparse rows: ``heads`` over the first ranks, and ``tails`` over the long histories' ``slot``.
 
+    The last of the ``slots`` is shared by all short histories. A model is a matrix of the head's loadings, then the
+    weighted scores of the slots, and last the part of a loading that is due to the medians.
+    """
 
-def _updated(
-    ranks: DataFrame, cells: DataFrame, scores: DataFrame, with_medians: np.ndarray, spread: np.ndarray, floor: float
-) -> DataFrame:
-    """Loadings from each rank's covariance with the scores, rescaled to factors of unit variance."""
-    joined = skew_join(cells, scores.select("history", *_SCORES), ["history"], spread_by="recency_rank")
-    products = (F.expr(f"sum(share * residual * {name}) as {name}") for name in _SCORES)
-    sums = joined.groupBy("recency_rank").agg(*products)
-    covariances = [or_zero(name) + common for name, common in zip(_SCORES, with_medians.tolist())]
-    loadings = _times(covariances, np.linalg.inv(np.linalg.cholesky(spread)).T, _LOADINGS)
-    noise = F.greatest(F.col("variance") - sum(loading**2 for loading in loadings.values()), F.lit(floor))
-    return ranks.join(sums, "recency_rank", "left").withColumns({**loadings, "noise": noise}).drop(*_SCORES)
+    heads: DataFrame
+    tails: DataFrame
+    head_ranks: pa.Table
+    slots: int
+    width: int
+
+    @classmethod
+    def of(
+        cls, histories: DataFrame, cells: DataFrame, ranks: DataFrame, depth: int, width: int, store: Store
+    ) -> "_Pivot":
+        def gathered(owners: DataFrame, entries: DataFrame, key: str, index: str) -> DataFrame:
+            listed = F.sort_array(F.collect_list(F.struct(index, "residual"))).alias("cells")
+            rows = owners.join(entries.groupBy(key).agg(listed), key, "left")
+            sparse = {"indices": or_empty(f"cells.{index}"), "values": or_empty("cells.residual")}
+            return store(rows.withColumns(sparse).drop("cells"))
+
+        is_deep = F.col("recency_rank") >= depth
+        long = with_position(cells.where(is_deep).select("history").distinct(), ["history"], "slot")
+        n_long, deep = long.count(), skew_join(cells.where(is_deep), long, ["history"], spread_by="recency_rank")
+        slotted = histories.join(long, "history", "left").fillna(n_long, "slot")
+        heads = gathered(slotted, cells.where(~is_deep), "history", "recency_rank")
+        tails = gathered(ranks.where(is_deep), deep, "recency_rank", "slot")
+        return cls(heads, tails, ranks.where(~is_deep).toArrow().sort_by("recency_rank"), n_long + 1, width)
+
+    def step(self, model: np.ndarray, noise: Noise) -> tuple[np.ndarray, float, _Scores]:
+        """The next model, and the log-likelihood per cell and the scores of this one."""
+        depth, slots = len(self.head_ranks), self.slots
+
+        def of_tails(batch: pa.RecordBatch) -> tuple:
+            residuals = _residuals(batch)
+            scaled, *sums = _weighed(batch, residuals @ model[depth:-1] + model[-1], noise)
+            return residuals.transposed(slots) @ scaled, *sums
+
+        per_residual, *of_head = _weighed(self.head_ranks, model[:depth], noise)
+        sums = np.zeros((slots, FACTORS)), *of_head
+        sums = add_each(sums, fold(self.tails, of_tails)) if depth < self.width else sums
+        from_tails, information, per_offset, shift, misfit = sums
+        precision = np.eye(FACTORS) + information
+        scores = _Scores(per_residual, from_tails, per_offset, shift, precision)
+
+        def of_heads(batch: pa.RecordBatch) -> tuple:
+            own, by_slot = scores(batch), np.zeros((slots, FACTORS))
+            weighted = own * batch["share"].to_numpy()[:, None]
+            np.add.at(by_slot, batch["slot"].to_numpy(), weighted)
+            common = batch["offset"].to_numpy() @ weighted
+            by_rank = _residuals(batch).transposed(depth) @ weighted + common
+            return np.vstack([by_rank, by_slot, common]), own.T @ weighted
+
+        covariances, products = fold(self.heads.select("indices", "values", "slot", "offset", "share"), of_heads)
+        # Rescaling to unit factor variance at every step (Liu, Rubin and Wu 1998) speeds EM up greatly.
+        rescaled = covariances @ np.linalg.inv(np.linalg.cholesky(np.linalg.inv(precision) + products)).T
+        likelihood = (np.trace(precision @ products) - misfit - np.linalg.slogdet(precision)[1]) / (2 * self.width)
+        return rescaled, likelihood, scores
+
+
+def _fit(pivot: _Pivot, mean_variance: float, tolerance: float, max_steps: int) -> _Scores:
+    """EM, with a leap along the path of every two steps that is kept if it does not lose (Varadhan and Roland 2008)."""
+    floor, head = NOISE_FLOOR * mean_variance, pivot.head_ranks["variance"].to_numpy()
+    model = np.zeros((len(head) + pivot.slots + 1, FACTORS))
+    model[: len(head)] = np.sqrt(head / 2)[:, None] / np.arange(1.0, len(head) + 1)[:, None] ** np.arange(FACTORS)
+    model[-1, 0] = math.sqrt(mean_variance / 2)
+    # Under a tiny common noise the loadings turn to the principal axes, a start that avoids poor optima.
+    for _ in range(_PRINCIPAL_STEPS):
+        model = pivot.step(model, lambda variance, _: np.full(len(variance), floor))[0]
+    model = pivot.step(model, lambda variance, _: np.maximum(variance / 2, floor))[0]
+
+    def unexplained(variance: np.ndarray, loadings: np.ndarray) -> np.ndarray:
+        return np.maximum(variance - (loadings**2).sum(axis=1), floor)
+
+    for steps in range(2, max_steps + 1, 3):
+        first, before, _ = pivot.step(model, unexplained)
+        second, after, scores = pivot.step(first, unexplained)
+        if after - before < tolerance:
+            report_figures("factor analysis", steps=steps, head_ranks=len(head), long_histories=pivot.slots - 1)
+            return scores
+        change, bend = first - model, second - 2 * first + model
+        reach = max(np.linalg.norm(change) / (np.linalg.norm(bend) or np.inf), 1)
+        landed, leapt, _ = pivot.step(model + 2 * reach * change + reach**2 * bend, unexplained)
+        model = landed if leapt >= after else second
+    raise RuntimeError(f"the factor analysis did not converge in {max_steps} steps")
+
+
+def _residuals(batch: pa.RecordBatch) -> SparseRows:
+    return SparseRows.of(batch["indices"], batch["values"])
+
+
+def _weighed(ranks: pa.RecordBatch | pa.Table, loadings: np.ndarray, noise: Noise) -> tuple:
+    """The loadings of some ranks over their noise, and what those ranks add to the sums over all ranks."""
+    variance = ranks["variance"].to_numpy()
+    own = noise(variance, loadings)
+    scaled = loadings / own[:, None]
+    shift, misfit = ranks["mean_residual"].to_numpy() @ scaled, (np.log(own) + variance / own).sum()
+    return scaled, loadings.T @ scaled, scaled.sum(axis=0), shift, misfit

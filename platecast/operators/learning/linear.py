@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from platecast.operators.learning.convergence import steps_of
 from platecast.operators.learning.moments import RANK_TOLERANCE, Affine, Moments, reciprocal, whitener
 
 _MAX_SWEEPS = 20_000
@@ -43,7 +44,7 @@ def sparse_minimum(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray) -> n
     weights = np.zeros(pull.shape)
     diagonal = np.diagonal(curvature, axis1=1, axis2=2)
     inverse = reciprocal(diagonal)
-    for _ in range(_MAX_SWEEPS):
+    for _ in steps_of("coordinate descent", _MAX_SWEEPS):
         before = weights.copy()
         for j in range(pull.shape[1]):
             free = pull[:, j] - (curvature[:, j] * weights).sum(axis=1) + diagonal[:, j] * weights[:, j]
@@ -81,7 +82,7 @@ def posterior_mode(moments: Moments, weight_scale: float, noise_scale: float) ->
         return None
     sums = n * moments.mean
     gram = np.block([[np.array([[n]]), sums[None]], [sums[:, None], moments.gram]])
-    for _ in range(_MAX_SWEEPS):
+    for _ in steps_of("the search for the posterior mode", _MAX_SWEEPS):
         variance = 2 * squares / (n + np.sqrt(float(n) ** 2 + 4 * squares / noise_scale**2))
         weights = np.linalg.solve(gram[:-1, :-1] + variance / weight_scale**2 * np.eye(target + 1), gram[:-1, -1])
         contrast, before = np.append(weights[1:], -1), squares

@@ -2,13 +2,18 @@
 
 from collections import Counter
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from platecast.operators.learning.convergence import ConvergenceWarning
+from platecast.operators.learning.deep_factors import full_depth_factors
 from platecast.operators.learning.reductions import factor_weights
 from platecast.plans.features import evidence_matrix, reductions
 from platecast.plans.features.final_matrix import build_final_matrix
+from platecast.sources.storage import materialize
 from tests.support import X, Y, job, leading_directions, least_squares, with_ones
 
 
@@ -49,6 +54,13 @@ def test_factor_analysis_recovers_planted_factors():
     assert not factor_weights(np.zeros((3, 5, 5))).any()
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    covariance = np.cov(np.random.default_rng(2).normal(size=(8, 3)) @ np.random.default_rng(3).normal(size=(3, 50)))
+    monkeypatch.setattr("platecast.operators.learning.reductions._MAX_FACTOR_STEPS", 3)
+    with pytest.warns(ConvergenceWarning, match="did not converge in 3 steps"):
+        factor_weights(covariance + np.eye(8))
+
+
 @job(reductions.full_depth_factor_scores)
 def test_full_depth_factors_summarise_the_whole_pivot(run, expected):
     pivot = expected["lookback_frame"].pivot(index="inspection_id", columns="recency_rank", values="stars")
@@ -62,6 +74,25 @@ def test_full_depth_factors_summarise_the_whole_pivot(run, expected):
     turn = least_squares(scores, dense_fit)
     assert turn @ turn.T == pytest.approx(np.eye(2), abs=1e-3)
     assert (scores.to_numpy() @ turn - dense_fit).std() < 0.005
+    sizes = run.reported("factor analysis")
+    assert 0 < sizes["long_histories"] <= sizes["head_ranks"] <= 1 + len(expected["lookback_frame"]) ** 0.5
+
+
+def test_a_step_of_the_full_depth_fit_shuffles_and_stores_nothing(spark):
+    cells = spark.range(40).selectExpr("id", "if(id < 4, 90, 6) as n_evidence", "1 as n_anchors")
+    cells = cells.selectExpr("*", "explode(sequence(0, n_evidence - 1)) as recency_rank")
+    ranked, context = materialize(cells.selectExpr("*", "pmod(hash(*), 5) + id % 3 as x")), spark.sparkContext
+
+    def stages_per_job(steps: int) -> Counter:
+        context.setJobGroup(f"{steps} steps", "a fit that cannot converge")
+        with pytest.raises(RuntimeError, match="did not converge"):
+            full_depth_factors(ranked, ["id"], "x", tolerance=-np.inf, max_steps=steps)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        return Counter(len(tracker.getJobInfo(one).stageIds) for one in tracker.getJobIdsForGroup(f"{steps} steps"))
+
+    # Three more steps are one scan of the heads and one of the tails each.
+    assert stages_per_job(5) - stages_per_job(2) == {1: 6}
 
 
 @job(reductions.pivot_independent_components)
