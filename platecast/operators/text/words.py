@@ -1,18 +1,19 @@
 """From texts to words, lemmas, sentences, stems and spelling corrections."""
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platecast.functions import strings
 from platecast.operators.batches import kept_elements
+from platecast.operators.bounded import small_table
 from platecast.operators.joins import lookup, skew_join, table_for_tasks
 from platecast.operators.ordering import in_order
+from platecast.sources.storage import materialize
 
 KEY = "evidence_id"
+STEM_RULES = "ending string, replacement string, min_stem int"
 
 
 def word_lists(texts: DataFrame, words: Column | None = None) -> DataFrame:
@@ -84,14 +85,39 @@ def distinct_sentences(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return sentences.distinct().groupBy("sentence", "n_words").agg(F.count("*").alias("n_texts"))
 
 
-def stem_table(texts: DataFrame, key: str = KEY, endings: Sequence[str] = strings.STEM_ENDINGS) -> DataFrame:
+def standard_stem_rules(spark: SparkSession) -> DataFrame:
+    """The rules that remove one common English ending if three characters are left."""
+    return small_table(spark, [(ending, "", 3) for ending in strings.STEM_ENDINGS], STEM_RULES)
+
+
+def with_stems(vocabulary: DataFrame, column: str, rules: DataFrame | None = None) -> DataFrame:
+    """Add the ``stem`` of a column of words in a stored table, by a table of :data:`STEM_RULES`.
+
+    A rule puts its ``replacement`` in place of an ``ending`` that has at least ``min_stem`` characters before it. Of
+    the rules that fit, the one with the longest ending applies, then the strictest; so a rule that changes nothing
+    shields its words from shorter ones. Null means no replacement, or one character. A word that no rule fits is its
+    own stem. Words meet rules in a join on their last characters, so there may be any number of either.
+    """
+    rules = standard_stem_rules(vocabulary.sparkSession) if rules is None else rules
+    rules = rules.select("ending", "replacement", "min_stem").fillna({"replacement": "", "min_stem": 1})
+    word, length = F.col("word"), F.length("word")
+    longest = F.lit(rules.agg(F.max(F.length("ending"))).first()[0] or 0)
+    cuts = vocabulary.select(F.col(column).alias("word")).distinct()
+    cuts = cuts.withColumn("left", F.explode(F.sequence(F.greatest(length - longest, F.lit(0)), length)))
+    matches = lookup(cuts.withColumn("ending", F.substr(word, F.col("left") + 1)), rules, "ending", spread_by="word")
+    choice = F.struct("left", -F.col("min_stem"), F.concat(F.left(word, "left"), "replacement").alias("stem"))
+    stems = matches.where(F.col("left") >= F.col("min_stem")).groupBy("word").agg(F.min(choice)["stem"])
+    return vocabulary.join(stems.toDF(column, "stem"), column, "left").withColumn("stem", F.coalesce("stem", column))
+
+
+def stem_table(texts: DataFrame, key: str = KEY, rules: DataFrame | None = None) -> DataFrame:
     """Per word: its count and ``stem``, and the stem's count and first word in key order, ``display_word``."""
     per_text = tokens(word_lists(texts.select(key, "text"))).dropna().groupBy(key, "word")
     firsts = per_text.agg(F.count("*").alias("n"), F.min("position").alias("position"))
     words = firsts.groupBy("word").agg(F.sum("n").alias("n"), F.min(F.struct(key, "position")).alias("first"))
-    # A stem has at most one word per ending.
+    # A stem has at most one word per rule.
     same_stem = Window.partitionBy("stem")
-    return words.withColumn("stem", strings.stem(F.col("word"), endings)).select(
+    return with_stems(materialize(words), "word", rules).select(
         "word",
         "stem",
         "n",

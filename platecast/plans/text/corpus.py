@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecast.functions import strings
-from platecast.operators.text import words
+from platecast.operators.ordering import in_order
+from platecast.operators.text import word_classes, words
+from platecast.operators.text.tokenizer import tokenize
 from platecast.plans.records.evidence import delivered_posts
 from platecast.sources.storage import materialize
 from platecast.sources.tables import Tables
@@ -63,9 +65,55 @@ def corpus_sentences(tables: Tables) -> DataFrame:
     return words.distinct_sentences(delivered_posts(tables).select("text").dropna(), tables["lexicon"])
 
 
-def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of the reviews with its stem, and the first word written with that stem to display for it."""
-    return words.stem_table(review_texts(Tables(spark, data_dir)), "review_id")
+def tagged_lemmas(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tags: DataFrame | None = None,
+    dictionary: DataFrame | None = None,
+) -> DataFrame:
+    """Each text's words other than stop words, as the ``lemmas`` that fit their ``tags``. Writes ``tagged_lemmas``.
+
+    A word's tag is its class in the lexicon, or else is guessed from the word before it, which ``n_guessed`` counts. A
+    table of ``tags`` by ``evidence_id`` and ``position`` overrules both. A ``dictionary`` of one ``lemma`` per ``word``
+    and ``word_class`` replaces the lexicon's lemmas and their regular forms.
+    """
+    tables = Tables(spark, data_dir)
+    lexicon = tables["lexicon"]
+    tagged = word_classes.tag_words(words.word_lists(texts(tables)), lexicon.select("word", "word_class", "is_stop"))
+    if tags is not None:
+        given = tags.groupBy("evidence_id", "position").agg(F.min("tag").alias("given"))
+        overruled = {"tag": F.coalesce("given", "tag"), "is_guess": F.col("is_guess") & F.col("given").isNull()}
+        tagged = tagged.join(given, ["evidence_id", "position"], "left").withColumns(overruled)
+    dictionary = word_classes.inflected_dictionary(lexicon) if dictionary is None else dictionary
+    stays = F.expr("word is not null and is_stop is not true")
+    listed = word_classes.with_lemmas(tagged, dictionary).groupBy("evidence_id").agg(
+        in_order(F.when(stays, F.col("lemma"))).alias("lemmas"),
+        in_order(F.when(stays, F.col("tag"))).alias("tags"),
+        F.count_if(stays & F.col("is_guess")).cast("int").alias("n_guessed"),
+    )
+    return tables.workspace("corpus", out_dir).save("tagged_lemmas", listed)
+
+
+def tokenize_texts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, description: str = "standard", **steps
+) -> DataFrame:
+    """Each text's tokens after spelling correction, lemmas, stems and the removal of stop words.
+
+    ``steps`` are the switches and stem rules of :func:`~platecast.operators.text.tokenizer.tokenize`. Writes
+    ``tokens_<description>``, so that several variants can lie side by side.
+    """
+    tables = Tables(spark, data_dir)
+    tokens = tokenize(texts(tables), tables["lexicon"], **steps)
+    return tables.workspace("corpus", out_dir).save(f"tokens_{description}", tokens)
+
+
+def stem_vocabulary(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Every word of the reviews with its stem, and the first word written with that stem to display for it.
+
+    ``rules`` may replace the standard ones, as in :func:`~platecast.operators.text.words.with_stems`.
+    """
+    return words.stem_table(review_texts(Tables(spark, data_dir)), "review_id", rules)
 
 
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
