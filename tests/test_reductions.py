@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pytest
