@@ -61,7 +61,7 @@ def mine_collocations(
 
 
 def best_collocations(collocations: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` of each language with their ``rank`` from 1: by score, then count, then the phrase's bytes."""
+    """The first ``count`` of each language with their ``rank`` from 1: by score, then count, then byte order."""
     ranked = with_position(collocations, [F.desc("score"), F.desc("a"), "phrase"], "rank", within=["lang"])
     return ranked.withColumn("rank", F.col("rank") + 1).where(F.col("rank") <= count)
 

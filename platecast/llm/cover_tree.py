@@ -28,9 +28,10 @@ _ROWS_PER_VISIT = 512
 class CoverTree:
     """Node ``i`` holds the vectors ``order[starts[i]:stops[i]]``, of which the first is its centre.
 
-    Its children are the nodes from ``children[i]`` up to ``children[i + 1]``, and the first of them has the same centre.
-    ``radii`` say how far a node reaches on the unit sphere. Its children's centres cover it within the radius of the
-    next level, a power of :data:`BASE`, and lie farther apart than that. ``length`` is that of the longest vector.
+    Its children are the nodes from ``children[i]`` up to ``children[i + 1]``, and the first of them has the same
+    centre. ``radii`` say how far a node reaches on the unit sphere. Its children's centres cover it within the radius
+    of the next level, a power of :data:`BASE`, and lie farther apart than that. ``length`` is that of the longest
+    vector.
     """
 
     order: np.ndarray
@@ -115,7 +116,7 @@ def next_radius(radius: float) -> float:
 
 
 def _nearest_centres(points: np.ndarray, radius: float) -> np.ndarray:
-    """Choose unit vectors more than ``radius`` apart, the first among them, until all are covered; give each its own."""
+    """Choose unit vectors more than ``radius`` apart, the first among them, until all are covered by one of them."""
     least_cosine = 1 - radius**2 / 2
     parents, uncovered = np.zeros(len(points), np.int64), np.arange(len(points))
     while len(uncovered):

@@ -37,11 +37,11 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """For each anchor and each of its best ``positives``, the best ``negatives`` that score within ``shares`` of it.
 
-    Both tables have ``vec_id``, an integer ``label`` and a ``vector`` of whole numbers. A candidate's score is its exact
-    inner product with the anchor; higher is better, and ties go to the lower id. Positives have the anchor's label and
-    another id. Negatives have another label, and a score from the lower to the higher share of the positive's, both
-    included: those above are likely mislabelled, and those below teach nothing. Returns ``anchor_id``, ``positive_id``,
-    the negative's ``rank`` from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
+    Both tables have ``vec_id``, an integer ``label`` and a ``vector`` of whole numbers. A candidate's score is its
+    exact inner product with the anchor; higher is better, and ties go to the lower id. Positives have the anchor's
+    label and another id. Negatives have another label, and a score from the lower to the higher share of the
+    positive's, both included: those above are likely mislabelled, and those below teach nothing. Returns ``anchor_id``,
+    ``positive_id``, the negative's ``rank`` from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
 
     The candidates are sorted by label and cut into cover trees of ``tree_rows``, so a common label fills many. A task
     searches one tree for ``anchor_rows`` anchors. Positives are sought only in the trees that hold the label.
@@ -55,15 +55,16 @@ def mine_hard_negatives(
     if min(positives, negatives) < 1 or not 0 <= lowest < highest <= 1:
         raise ValueError("need at least one positive and one negative, and ascending shares from 0 to 1")
     with stored_steps(candidates.sparkSession) as store:
-        candidates, anchors = _in_blocks(candidates, "tree", tree_rows), _in_blocks(anchors, "anchor_block", anchor_rows)
-        anchors = anchors.withColumnRenamed("position", "anchor")
+        candidates = _in_blocks(candidates, "tree", tree_rows)
+        anchors = _in_blocks(anchors, "anchor_block", anchor_rows).withColumnRenamed("position", "anchor")
         forest = _Forest.of(candidates, leaf_rows, store)
 
         homes = store(candidates.groupBy("label").agg(F.min("tree").alias("first"), F.max("tree").alias("last")))
         at_home = skew_join(anchors, homes, ["label"], spread_by="anchor")
         anything = {"floors": F.array(F.lit(LOWEST)), "ceilings": F.array(F.lit(HIGHEST))}
         found = forest.search(at_home.withColumns(anything), positives, same_label=True).where("score >= 0")
-        best = store(found.groupBy("anchor").agg(F.collect_list(F.struct("vec_id", checked_score("score"))).alias("best")))
+        listed = F.collect_list(F.struct("vec_id", checked_score("score")))
+        best = store(found.groupBy("anchor").agg(listed.alias("best")))
 
         windows = {
             "floors": F.transform("best.score", lambda score: score - _share_of(score, 1 - lowest)),
@@ -121,7 +122,7 @@ class _Forest:
 
 def _in_blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
     """The usable rows in the order of their labels, each with its ``position`` and the number of its block."""
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("vector").cast("array<double>"))
+    typed = rows.selectExpr("cast(vec_id as long)", "cast(label as long)", "cast(vector as array<double>)")
     usable = typed.dropna().where(euclidean_length("vector") < math.inf)
     return with_position(usable, ["label", "vec_id"]).withColumn(name, quotient("position", size))
 

@@ -117,7 +117,7 @@ def extract_main_text(html: str) -> str:
 
 @dataclass(frozen=True)
 class _Labels:
-    """The ``words`` in an element's classes, id and role, and whether any one of these names says plainly what it is."""
+    """The ``words`` in an element's classes, id and role, and whether one of these names says plainly what it is."""
 
     words: frozenset[str] = frozenset()
     content: bool = False

@@ -79,7 +79,7 @@ class _Band:
         return f"segments_{self.edits}"
 
     def admits(self, length: Column) -> Column:
-        """Whether a line can be either half of such a pair. Neighbouring bands overlap, so none is lost between them."""
+        """Whether a line can be either half of such a pair. Neighbouring bands overlap, so no pair is lost."""
         return (length >= self.shortest - self.edits) & ((length < self.shortest + self.chars_per_edit) | self.is_last)
 
 

@@ -92,7 +92,8 @@ def _by_range(windows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(ranges)
     offsets = run_offsets(ranges[order])
     keys, counts = (pa.ListArray.from_arrays(offsets, column.take(order)) for column in windows.columns)
-    return pa.record_batch({"range": ranges[order[offsets[:-1]]], "keys": pc.binary_join(keys, b"\n"), "counts": counts})
+    lines = pc.binary_join(keys, b"\n")
+    return pa.record_batch({"range": ranges[order[offsets[:-1]]], "keys": lines, "counts": counts})
 
 
 def _counted_windows(chunk: pa.RecordBatch, longest: int) -> Iterator[pa.RecordBatch]:

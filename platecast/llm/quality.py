@@ -53,7 +53,8 @@ def fit_quality_model(
 def quality_score(model: BoostedTrees, column: str = "text") -> Column:
     """The probability, from 0 to 1, that a text is of good quality. It depends on nothing but the whole text.
 
-    Null counts as empty, and an empty text is scored like any other. Equal texts get equal scores.
+    Null counts as empty, and an empty text is scored like any other. A very long text is scored whole, on its own, in
+    memory that grows with its length. Equal texts get equal scores, and an empty table gives no rows.
     """
 
     @F.arrow_udf("double")

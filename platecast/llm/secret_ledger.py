@@ -32,7 +32,8 @@ class SecretLedger:
     """A folder that records which versions of which rules have seen each *blob*, a text named by its SHA-256.
 
     A record lists the ``rules`` of one scan of a ``blob`` together with their ``findings``, so it is true on its own.
-    Records are only added: a scan that was cut off, or two at once, leave the ledger right. It holds places, no secrets.
+    Records are only added: a scan that was cut off, or two at once, leave the ledger right. It holds places, no
+    secrets.
     """
 
     spark: SparkSession
@@ -44,7 +45,9 @@ class SecretLedger:
             return self.spark.createDataFrame([], _SCHEMA).limit(0)
         return self.spark.read.schema(_SCHEMA).parquet(self.folder)
 
-    def scan(self, versions: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, few_blobs: int = FEW_BLOBS) -> DataFrame:
+    def scan(
+        self, versions: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, few_blobs: int = FEW_BLOBS
+    ) -> DataFrame:
         """Replace the ``text`` of every version by its ``blob`` address, in hex, and its ``findings`` under ``rules``.
 
         The other columns say which version a row is, such as a path and a commit, and are kept unless they have one of

@@ -26,7 +26,8 @@ class Rule:
     @property
     def version(self) -> str:
         """A name that changes whenever the rule does."""
-        return f"{self.kind}@{hashlib.sha256(f'{self.min_chars} {self.group} {self.pattern}'.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(f"{self.min_chars} {self.group} {self.pattern}".encode())
+        return f"{self.kind}@{digest.hexdigest()[:12]}"
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """For each secret, the number of its text, then the span of the match and that of the value, in code points."""
@@ -41,7 +42,12 @@ class Rule:
 
 # Assignments to names that suggest a secret, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_chars=6,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

@@ -31,10 +31,10 @@ _LONGEST_CHARACTER = 4
 def remove_repeated_passages(documents: DataFrame, window: int = 400, *, group_pieces: int = 8192) -> DataFrame:
     """Remove each byte covered by a string of ``window`` UTF-8 bytes that also starts anywhere else in the corpus.
 
-    Returns, per row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``start`` and ``end``, the bytes ``kept``,
-    which may end inside a character, and the cleaned ``text``, where a character goes whole if any of its bytes does.
-    All occurrences go, in one document or in several, overlapping or not. No match crosses documents, and every match
-    is confirmed on the bytes.
+    Returns, per row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``start`` and ``end``, the bytes
+    ``kept``, which may end inside a character, and the cleaned ``text``, where a character goes whole if any of its
+    bytes does. All occurrences go, in one document or in several, overlapping or not. No match crosses documents, and
+    every match is confirmed on the bytes.
 
     Only the pieces whose gram occurs twice have their bytes moved, and equal pieces are merged before the sort. A gram
     with more than ``group_pieces`` distinct pieces is split by ever longer grams until its parts are small enough.

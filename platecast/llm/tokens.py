@@ -3,17 +3,20 @@
 import string
 from collections.abc import Iterator
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from platecast.llm.buffers import in_chunks, offsets_of, owners_of, places_in
 from platecast.llm.steps import whole_text
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # A plain word is made of these Latin letters, perhaps followed by this punctuation.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PUNCTUATION = ".,;:!?"
@@ -59,6 +62,9 @@ class _Encoder:
     """A tokenizer, with the ids of the words it has seen."""
 
     def __init__(self, definition: str):
+        # Imported here, so that the operators which need no tokenizer work without the library.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -103,7 +109,7 @@ class _Encoder:
         return self._ids.take(places)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.LargeListArray]:
+def _encode_words(tokenizer: "Tokenizer", words: pa.Array) -> Iterator[pa.LargeListArray]:
     for start in range(0, len(words), _WORDS_PER_CALL):
         listed = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)

@@ -30,6 +30,7 @@ WITH pieces AS (
     SELECT scored.*, array_to_string(words, ' ') AS phrase
     FROM scored ANTI JOIN covers ON covers.lang = scored.lang AND inner_words = words AND 100 * longer >= 80 * a
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT
+    lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
 FROM kept JOIN totals USING (lang)
 QUALIFY rank <= 2000

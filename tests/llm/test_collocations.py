@@ -35,7 +35,8 @@ def mined_by_brute_force(rows: list[tuple], longest: int, min_count: int) -> lis
     }
     mined = []
     for lang, words in candidates.keys() - covered:
-        a, parts = counts[lang, words], [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        a = counts[lang, words]
+        parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
         weakest = min((2_000_000 * a // sum(pair), cut, *pair) for cut, pair in enumerate(parts, start=1))
         mined.append((lang, " ".join(words), a, totals[lang], *weakest))
     return sorted(mined)

@@ -75,7 +75,8 @@ def test_generated_pages_with_misleading_names_give_their_articles(seed):
 
     texts = [prose((seed, n), choices.randint(25, 60)) for n in range(choices.randint(3, 7))]
     body = "".join(f"<section {misleading()}>{paragraph(text)}</section>" for text in texts[2:])
-    around = [f"<nav>{LINKS}</nav>", f"<div class=sidebar-right>{CHATTER}</div>", f"<div id=cookie-notice>{NOTICE}</div>"]
+    around = [f"<nav>{LINKS}</nav>", f"<div class=sidebar-right>{CHATTER}</div>"]
+    around += [f"<div id=cookie-notice>{NOTICE}</div>"]
     around += [f"<ol class=comment-list>{CHATTER}</ol>", f"<div><ul>{LINKS}</ul></div>"]
     choices.shuffle(around)
     tag = choices.choice(["article", "main"])

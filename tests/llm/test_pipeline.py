@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from platecast.sources.storage import materialize
 from platecast.sources.workspace import Workspace
 from tests.llm.support import DOCUMENTS, documents_of, prose, words_in, write_folder
 
@@ -53,6 +54,35 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, finished):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == ids(mixed)
 
 
+def test_a_near_copy_with_the_same_line_breaks_goes_or_keeps_only_its_changed_lines(spark):
+    lines = [prose(("line", n), 8 if n == 0 else 150) for n in range(4)]
+    edited = [line.replace(" ", " edited ", 1) for line in lines]
+    rows = [(0, lines), (1, [lines[0], *edited[1:]]), (2, [*lines[:3], lines[3] + " and so on"])]
+    docs = documents_of(spark, [(key, "\n".join(text)) for key, text in rows])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies):
+        docs = materialize(stage(spark, docs, ""))
+    assert dict(docs.select("doc_id", "text").collect()) == {0: "\n".join(lines), 2: lines[3] + " and so on"}
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows(name, spark, finished):
+    long, twice, unnamed = prose("very long", 30_000), clean_text(2), clean_text(4)
+    rows = [(1, None), (2, ""), (3, long), (4, twice), (4, twice), (None, unnamed)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents_of(spark, rows), finished[0]).collect()
+    if name == "best_fit_packing":
+        assert Counter(row.doc_id for row in result if row.piece == 0) == Counter(key for key, _ in rows)
+        assert [row.length for row in result if row.doc_id in (1, 2)] == [1, 1]
+        assert max(row.offset + row.length for row in result) == 4096
+    elif name == "source_mixing":
+        taken = Counter((row.doc_id, word) for row in result for word in words_in(row.text))
+        assert taken == Counter((key, word) for key, text in rows for word in words_in(text))
+    elif name == "quality_classifier":
+        kept = Counter(row.doc_id for row in result)
+        assert kept[1] == kept[2] and (kept[3], kept[4], kept[None]) == (1, 2, 1)
+    else:
+        assert Counter(row[:2] for row in result) == Counter(rows if name == "line_dedup" else set(rows))
+
+
 def test_a_restart_reuses_the_finished_stages(spark, finished):
     before = sorted(Path(finished[1]).glob("*/*"))
     assert corpus_pipeline.run(spark, *finished).count() > 0

@@ -43,6 +43,31 @@ def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
     assert scores[:50] == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+def test_boosting_equals_a_search_through_every_split():
+    random = np.random.default_rng(1)
+    rows = random.integers(0, 9, size=(500, 4)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + rows[:, 2] + random.normal(size=500) * 9 > 20).astype(float)
+    margins = np.full(500, np.log((labels.sum() + 1) / (501 - labels.sum())))
+
+    def steps(members: np.ndarray, depth: int) -> np.ndarray:
+        def merit(part: np.ndarray) -> float:
+            return (labels - fitted)[part].sum() ** 2 / (curvatures[part].sum() + 1)
+
+        halves = [(members & (own <= cut), members & (own > cut)) for own in rows.T[offered] for cut in range(8)]
+        allowed = [pair for pair in halves if depth and min(curvatures[part].sum() for part in pair) >= 0.25]
+        best = max(allowed, key=lambda pair: sum(map(merit, pair)), default=())
+        if sum(map(merit, best)) > merit(members):
+            return sum(steps(part, depth - 1) for part in best)
+        return members * (labels - fitted)[members].sum() / (curvatures[members].sum() + 1)
+
+    for tree in range(6):
+        fitted, offered = 1 / (1 + np.exp(-margins)), np.random.default_rng(tree).permutation(4)[::2]
+        curvatures = fitted * (1 - fitted)
+        margins += 0.15 * steps(np.ones(500, bool), 3)
+    model = fit_boosted_trees(rows, labels, trees=6, depth=3)
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["go go", "go Go on.\n\ngo Go on.", "", "on.", " ", ""]
     together = text_statistics(Texts.of(pa.array(texts)))

@@ -11,7 +11,7 @@ from platecast.llm.components import connected_components
 from platecast.llm.embedding_dedup import near_duplicate_vectors
 from platecast.operators.bounded import small_table
 from platecast.sources.storage import scratch
-from tests.llm.support import lowest_reachable, stated, supplied, with_clashes, write_folder
+from tests.llm.support import lowest_reachable, rows_of, stated, supplied, with_clashes, write_folder
 from tests.support import assert_same_rows
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -88,6 +88,16 @@ def test_near_duplicate_vectors_match_brute_force(shuffling):
     assert Counter(map(tuple, near_duplicate_vectors(rows, block_rows=40).collect())) == Counter(wanted)
 
 
+def test_the_dedup_query_matches_brute_force(spark):
+    rows = sorted(rows_of(supplied("sf0.1"), "embeddings"), key=lambda row: row["vec_id"])
+    ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = units @ units.T >= 0.95
+    lowest = lowest_reachable(len(ids), np.argwhere(close).tolist())
+    wanted = [(ids[n], close[n].sum() - 1, ids[lowest[n]], lowest[n] == n) for n in range(len(ids))]
+    assert sorted(queries.embedding_near_dedup(spark, supplied("sf0.1")).collect()) == wanted
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(table):
     random = np.random.default_rng(3)
     planes = np.linalg.qr(random.normal(size=(3000, 64, 2)))[0]
