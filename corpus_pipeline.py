@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns of ``documents``, with ``n_chars`` counted afresh. Every stage ignores other columns, carries
-null ids, languages and sources along, and gives no rows for an empty table.
+null ids, languages and sources along, reads very long texts whole, and gives no rows for an empty table.
 """
 
 from functools import partial
@@ -37,7 +37,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The lowest id of each group that is linked at a similarity of 0.8 on five-word shingles.
 
-    Texts without words link with nothing and stay. Of repeated rows, one stays.
+    Texts are judged as the last stage left them. So a near copy that has lost the lines it shared with its original
+    goes if the rest still reaches that similarity, and otherwise stays with just its changed lines. Texts without words
+    link with nothing and stay. Of repeated rows, one stays.
     """
     return _as_documents(find_near_copies(docs, width=5, threshold=0.8).representatives())
 
