@@ -8,12 +8,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import unit_length
 from platecast.operators.bounded import collect_at_most
-from platecast.operators.joins import lookup
+from platecast.operators.joins import lookup, spread
 from platecast.operators.ordering import with_position
 from platecast.sources.storage import materialize
 
@@ -125,8 +125,7 @@ def term_rows(
     carried = documents.drop("words").columns
     counted = documents.select(*carried, F.inline_outer(ngrams.counts()))
     known = lookup(counted, vocabulary.select("term", "term_index", "idf"), "term", "left", spread_by=carried[0])
-    weight = (1 + F.log("n") if sublinear else F.col("n")) * F.col("idf")
-    parts = {"indices": F.col("term_index"), "terms": F.col("term"), "counts": F.col("n"), "values": weight}
+    parts = {"indices": F.col("term_index"), "terms": F.col("term"), "counts": F.col("n"), "values": _raw(sublinear)}
     cell = F.struct(*(parts[name].alias(name) for name in dict.fromkeys(["indices", *fields])))
     cells = F.sort_array(F.collect_list(F.when(F.col("term_index").isNotNull(), cell)))
     # One entry of each document stays whether its term is known or not, so that the document keeps its row.
@@ -135,12 +134,29 @@ def term_rows(
     return listed.withColumn("values", unit_length("values")) if "values" in fields else listed
 
 
+def term_weights(documents: DataFrame, vocabulary: DataFrame, ngrams: Ngrams, sublinear: bool = False) -> DataFrame:
+    """The TF-IDF matrix of :func:`term_rows` with a row per document and ``term``: its count ``n`` and its ``weight``.
+
+    Documents are partitioned before they are taken apart, so with a broadcast vocabulary no term is ever moved.
+    """
+    key = documents.columns[0]
+    counted = spread(documents, key).select(key, F.inline_outer(ngrams.counts()))
+    known = lookup(counted, vocabulary.select("term", "idf"), "term", spread_by=key)
+    raw = known.select(key, "term", "n", _raw(sublinear).alias("weight"))
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
+    return raw.withColumn("weight", F.col("weight") / length)
+
+
 def term_entries(rows: DataFrame, **names: str) -> DataFrame:
     """:func:`term_rows` in long form, with a row per document and term. Each keyword gives a field its column name."""
     entries = F.arrays_zip(*(F.col(field).alias(name) for field, name in names.items()))
     return rows.select(*rows.drop(*names).columns, F.inline(entries))
 
 
+def _raw(sublinear: bool) -> Column:
+    return (1 + F.log("n") if sublinear else F.col("n")) * F.col("idf")
+
+
 def _count_terms(documents: DataFrame, ngrams: Ngrams, min_docs: int) -> tuple[DataFrame, int]:
     """The stored counts of the terms, and the number of documents. Each batch is counted before the shuffle."""
 

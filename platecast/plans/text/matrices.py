@@ -3,7 +3,6 @@
 Vocabularies are fitted on the texts themselves, each once, before any pairing with inspections multiplies them.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +13,7 @@ from platecast.functions import strings
 from platecast.functions.arrays import scaled
 from platecast.operators.learning.lsa import latent_components
 from platecast.operators.parallel import together
-from platecast.operators.text.terms import Ngrams, Pruning, fit_vocabulary, term_entries, term_rows
+from platecast.operators.text.terms import Ngrams, Pruning, fit_vocabulary, term_entries, term_rows, term_weights
 from platecast.operators.text.words import content_words, lemmatise
 from platecast.plans.text.corpus import review_texts, texts
 from platecast.sources.storage import Stage, materialize, scratch_stage
@@ -67,9 +66,9 @@ class NgramStages:
         return latent_components(self.rows, LSA_COMPONENTS, self.fitted)
 
 
-def ngram_rows(lemmas: DataFrame, vocabulary: DataFrame, fields: Sequence[str] = ("indices", "values")) -> DataFrame:
+def ngram_rows(lemmas: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The sublinear TF-IDF rows of lemma texts."""
-    return term_rows(_lemma_lists(lemmas), vocabulary, NGRAMS, fields, sublinear=True)
+    return term_rows(_lemma_lists(lemmas), vocabulary, NGRAMS, sublinear=True)
 
 
 def words_and_vocabulary(tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -164,5 +163,4 @@ def _lemma_lists(lemmas: DataFrame) -> DataFrame:
 
 
 def _weights(lemmas: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    rows = ngram_rows(lemmas, vocabulary, ["terms", "counts", "values"])
-    return term_entries(rows, terms="term", counts="n", values="weight")
+    return term_weights(_lemma_lists(lemmas), vocabulary, NGRAMS, sublinear=True)

@@ -221,6 +221,14 @@ def test_vocabularies_are_joined_in_the_jvm(table):
     assert sorted(rows.collect()) == [(1, [0, 1], [2, 1]), (2, [], []), (3, [], [])]
 
 
+def test_tfidf_weights_are_made_without_moving_any_term(table):
+    documents = table("key int, words array<string>", (1, ["aa", "bb", "aa"]), (2, []), (3, ["zz"]))
+    vocabulary = materialize(table("term string, idf double", ("aa", 1.5), ("bb", 4.0)))
+    weights = terms.term_weights(documents, vocabulary, terms.Ngrams())
+    assert "Exchange" not in plan_of(weights).partition("BroadcastHashJoin")[0]
+    assert sorted(weights.collect()) == [(1, "aa", 2, 0.6), (1, "bb", 1, 0.8)]
+
+
 def test_a_crowd_of_near_copies_is_searched_in_tiles(table):
     vectors = 1 + np.random.default_rng(4).uniform(size=(90, 30)) / 3
     vectors[:20] = vectors[0]
