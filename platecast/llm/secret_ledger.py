@@ -65,7 +65,8 @@ class SecretLedger:
             raise ValueError("need at least one rule, and no kind twice")
         names = constant_array([rule.version for rule in rules], "string")
         others = [versions[place] for place, name in enumerate(versions.columns) if name.lower() != "text"]
-        rows = versions.select(F.struct(*others).alias("original"), F.make_valid_utf8(whole_text()).alias("text"))
+        original = F.struct(*others or [F.lit("").alias("blob")]).alias("original")
+        rows = versions.select(original, F.make_valid_utf8(whole_text()).alias("text"))
         rows = rows.withColumns({"blob": F.unhex(F.sha2("text", 256)), "holder": F.xxhash64(F.to_json("original"))})
 
         with stored_steps(self.spark) as store:
