@@ -21,6 +21,12 @@ X, Y = list(FEATURES), list(SCORES)
 job = pytest.mark.job.with_args
 
 
+def on_town_and_at_scale(function) -> pytest.MarkDecorator:
+    """Marks a test that takes ``data`` to run on a job's outcome for the town and, as a slow test, for sf0.1."""
+    large = pytest.param("sf0.1", marks=[job(function, data="sf0.1"), pytest.mark.slow])
+    return pytest.mark.parametrize("data", [pytest.param("town", marks=job(function)), large])
+
+
 class Expected:
     """What DuckDB makes of the source tables in a folder."""
 

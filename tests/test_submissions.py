@@ -11,7 +11,7 @@ from platecast.plans.models import pooled_text, submissions
 from platecast.sources.csv_files import submit
 from platecast.sources.tables import SCHEMAS
 from platecast.sources.workspace import Workspace
-from tests.support import Y, job, tfidf, with_ones
+from tests.support import Y, job, on_town_and_at_scale, tfidf, with_ones
 from tests.town import write_tables
 
 PREDICTED = ["predicted_1", "predicted_2", "predicted_3"]
@@ -146,8 +146,8 @@ def test_cell_model_submission(run, expected):
         assert (scored[visits.map(cells_seen.issubset)] >= scores).all(axis=None)
 
 
-@job(submissions.final_model_submission)
-def test_final_model_submission(run, expected):
+@on_town_and_at_scale(submissions.final_model_submission)
+def test_final_model_submission(data, run, expected):
     rows = checked_submission(run, expected)
     pairs = expected["training_pairs"].query("split == 'test' and age_days <= 365")
     assert rows.n_evidence[rows.n_evidence > 0].to_dict() == pairs.inspection_id.value_counts().to_dict()
