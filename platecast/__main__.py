@@ -19,7 +19,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+            named = [p for p in inspect.signature(function).parameters.values() if p.kind is not p.VAR_KEYWORD]
+            required = [p.name for p in named if p.default is p.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):
                 jobs[name] = function
     return dict(sorted(jobs.items()))

@@ -174,7 +174,7 @@ def test_the_map_json_holds_every_location(run):
 
 
 def test_command_line(spark, folder_of, tmp_path, capsys):
-    assert {"final_model_submission", "text_lsa", "evidence_union"} < set(find_jobs())
+    assert {"final_model_submission", "text_lsa", "evidence_union", "tokenize_texts"} < set(find_jobs())
     main(["area_year_export", folder_of("sf0.001"), "--out", str(tmp_path)])
     assert "level_1" in capsys.readouterr().out
     assert sorted(path.name for path in tmp_path.iterdir()) == ["area_years", "map_json", "result"]

@@ -21,7 +21,7 @@ from tests.support import Y, job, leading_directions, least_squares, weighted_lo
 
 def rated(expected) -> tuple[pd.DataFrame, np.ndarray]:
     pivot = expected["lookback_frame"].pivot(index="inspection_id", columns="recency_rank", values="stars")
-    pivot = pivot.replace(0, np.nan).dropna(how="all")
+    pivot = pivot.replace(0, np.nan).dropna(how="all").reindex(columns=range(max(pivot.shape[1], 99)))
     gaps = expected["inspection_gaps"].query("split == 'train'")
     rows = expected["inspections"].merge(expected["holdout_split"]).merge(gaps)
     return rows.set_index("inspection_id").loc[pivot.index], pivot.T.fillna(pivot.median(axis=1)).T.to_numpy()
