@@ -1,5 +1,6 @@
 """N-grams, pruned vocabularies, term counts and TF-IDF. A vocabulary is a table, so it can be stored and reused."""
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -66,6 +67,16 @@ class Ngrams:
 
         return count(words)
 
+    def exploded(self, documents: DataFrame, key: str) -> DataFrame:
+        """The ``key`` and ``term`` of every occurrence. Unlike a Python function, this keeps the partitioning."""
+        kept = documents.select(key, F.filter("words", lambda word: F.length(word) >= self.min_letters).alias("words"))
+        names = [f"word_{step}" for step in range(self.longest)]
+        ahead = (F.slice("words", step + 1, F.size("words")).alias(name) for step, name in enumerate(names))
+        words = [word if self.only is None else F.when(word.isin(*self.only), word) for word in map(F.col, names)]
+        runs = itertools.accumulate(words, lambda run, word: F.concat(run, F.lit(" "), word))
+        placed = kept.select(key, F.inline_outer(F.arrays_zip(*ahead)))
+        return placed.select(key, F.explode(F.array(*runs)).alias("term")).dropna(subset=["term"])
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -140,9 +151,10 @@ def term_weights(documents: DataFrame, vocabulary: DataFrame, ngrams: Ngrams, su
     Documents are partitioned before they are taken apart, so with a broadcast vocabulary no term is ever moved.
     """
     key = documents.columns[0]
-    counted = spread(documents, key).select(key, F.inline_outer(ngrams.counts()))
-    known = lookup(counted, vocabulary.select("term", "idf"), "term", spread_by=key)
-    raw = known.select(key, "term", "n", _raw(sublinear).alias("weight"))
+    terms = ngrams.exploded(spread(documents, key), key)
+    known = lookup(terms, vocabulary.select("term", "idf"), "term", spread_by=key)
+    counted = known.groupBy(key, "term", "idf").agg(F.count("*").cast("int").alias("n"))
+    raw = counted.select(key, "term", "n", _raw(sublinear).alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
     return raw.withColumn("weight", F.col("weight") / length)
 
