@@ -12,7 +12,8 @@ from platecast.operators.bounded import small_table
 LOOKUP_BROADCAST_BYTES = 32 << 20
 SHIPPED_BYTES = 4 << 20
 
-# A stream's hot keys cannot be known ahead, so each of its keys is cut into this many slices.
+# A stream's hot keys cannot be known ahead, so each of its keys is cut into this many slices. Joining the batches as
+# tables instead, as the streams of this library do, splits only the keys that are hot in each.
 STREAM_SLICES = 8
 
 # Beyond this size, hot keys are looked for in a share of the rows.

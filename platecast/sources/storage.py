@@ -82,6 +82,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def in_memory(frame: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are cheap to derive again from a stored table, kept in memory for the block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+@contextmanager
+def handed_over(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A frame, such as a batch of a stream, computed once into a table of the session ``spark`` for the block."""
+    with _temporary_folder(spark) as folder:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)

@@ -1,6 +1,7 @@
 """Append arriving reviews to the evidence table, each exactly once."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from platecast.operators.joins import skew_join
 from platecast.plans.records.evidence import reviews_as_posts
 from platecast.plans.records.restaurants import resolve_business_ids
-from platecast.sources.storage import materialize
+from platecast.sources.appended_table import AppendedTable
+from platecast.sources.storage import handed_over, materialize
 from platecast.sources.tables import Tables
 from platecast.sources.workspace import Workspace
 from platecast.streaming.arrivals import Arrivals, start_query
@@ -32,8 +34,9 @@ _COLUMNS = {
 class EvidenceStore:
     """The reviews of the city's restaurants, keyed by the crosswalk of ``tables``.
 
-    A repeat may come years later, so there is no watermark: the state store keeps every id, but only the id. The file
-    sink's own log makes each batch visible once, across restarts.
+    A repeat may come years later, so there is no watermark: the state store keeps every id, but only the id. The new
+    reviews of a batch are joined as a table, so just the businesses that are busy in that batch are split, each by its
+    share. A batch becomes visible once, across restarts.
     """
 
     tables: Tables
@@ -43,15 +46,19 @@ class EvidenceStore:
         """Start consuming ``reviews``."""
         owners = materialize(resolve_business_ids(self.tables.spark, self.tables.folder))
         reviews = reviews_as_posts(arrivals["reviews"]).withColumn("review_id", F.substr("evidence_id", F.lit(3)))
-        owned = skew_join(reviews, owners, ["business_id"], spread_by="review_id")
-        fresh = owned.select(*_COLUMNS).dropDuplicates(["review_id"])
-        return start_query(fresh.writeStream.format("parquet").option("path", self._path), self.workspace, _NAME, every)
+        fresh = reviews.drop("evidence_id", "kind").dropDuplicates(["review_id"])
+        return start_query(fresh.writeStream.foreachBatch(partial(self._append, owners)), self.workspace, _NAME, every)
 
     def read(self) -> DataFrame:
         """All reviews stored so far."""
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
-        return self.workspace.spark.read.schema(schema).parquet(self._path)
+        return self._table.read()
+
+    def _append(self, owners: DataFrame, fresh: DataFrame, batch: int) -> None:
+        with handed_over(fresh, self.tables.spark) as reviews:
+            owned = skew_join(reviews, owners, ["business_id"], spread_by="review_id")
+            self._table.append(owned.select(*_COLUMNS), batch)
 
     @property
-    def _path(self) -> str:
-        return f"{self.workspace.folder}/{_NAME}/reviews"
+    def _table(self) -> AppendedTable:
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
+        return AppendedTable(self.workspace, _NAME, schema)

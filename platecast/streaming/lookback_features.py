@@ -1,6 +1,7 @@
 """Keep the look-back features of the inspections to predict current as reviews and tips arrive."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +13,25 @@ from platecast.plans.history.inspections import INSPECTION_KEYS
 from platecast.plans.records.evidence import reviews_as_posts, tips_as_posts
 from platecast.plans.records.restaurants import resolve_business_ids
 from platecast.sources.keyed_table import KeyedTable
-from platecast.sources.storage import materialize
+from platecast.sources.storage import handed_over, materialize, scratch
 from platecast.sources.tables import Tables
 from platecast.sources.workspace import Workspace
 from platecast.streaming.arrivals import Arrivals, start_query
 
 _NAME = "lookback_features"
-_SCHEMA = (
-    "inspection_id bigint, n_reviews bigint, n_tips bigint, useful bigint, mean_stars double, "
-    "latest_evidence_id string, latest_age_days int"
-)
+_COUNTS = ["n_reviews", "n_tips", "useful"]
+_SUMS = [*_COUNTS, "stars", "n_rated"]
+_SCHEMA = ", ".join(["inspection_id bigint", *(f"{name} bigint" for name in _SUMS), "age_days int, evidence_id string"])
 
 
 @dataclass(frozen=True)
 class LookbackFeatures:
     """Counts, votes, mean stars and the latest piece of the last year's evidence, for each row of the template.
 
-    Running aggregates live in the state store, and each batch upserts only the inspections that it changed. There is
-    no watermark, because evidence counts however late it comes.
+    The state store keeps the ids seen so far, without a watermark, because evidence counts however late it comes. The
+    new posts of a batch are summed by business and day before any join, so a busy business sends on a row per day and
+    not per post. A batch adds to the totals as they were before it and upserts only the inspections that it changed,
+    so repeating it after a stop writes the same rows again.
     """
 
     tables: Tables
@@ -39,30 +41,52 @@ class LookbackFeatures:
         """Start consuming ``reviews`` and ``tips``."""
         owners = materialize(resolve_business_ids(self.tables.spark, self.tables.folder))
         posts = reviews_as_posts(arrivals["reviews"]).unionByName(tips_as_posts(arrivals["tips"]))
-        dated = skew_join(posts.dropna(subset=["evidence_date"]), owners, ["business_id"], spread_by="evidence_id")
-        narrow = dated.select("evidence_id", "restaurant_id", "evidence_date", "kind", "stars", "useful")
-        template = self.tables["submission_template"].select(*INSPECTION_KEYS)
-        latest = F.min(F.struct("age_days", "evidence_id"))
-        features = (
-            past_pairs(template, narrow.dropDuplicates(["evidence_id"]), LAST_YEAR)
-            .groupBy("inspection_id")
-            .agg(
-                F.count_if(F.col("kind") == "review").alias("n_reviews"),
-                F.count_if(F.col("kind") == "tip").alias("n_tips"),
-                F.sum("useful").alias("useful"),
-                F.avg("stars").alias("mean_stars"),
-                latest["evidence_id"].alias("latest_evidence_id"),
-                latest["age_days"].alias("latest_age_days"),
-            )
-        )
-        writer = features.writeStream.outputMode("update").foreachBatch(self._table.upsert_from_stream)
+        dated = posts.dropna(subset=["evidence_date"])
+        narrow = dated.select("evidence_id", "business_id", "evidence_date", "kind", "stars", "useful")
+        writer = narrow.dropDuplicates(["evidence_id"]).writeStream.foreachBatch(partial(self._add, owners))
         return start_query(writer, self.workspace, _NAME, every)
 
     def read(self) -> DataFrame:
         """The current features of every template row; counts are 0 while it has no evidence."""
-        template = self.tables["submission_template"].select("inspection_id")
-        return template.join(self._table.read(), "inspection_id", "left").fillna(0, ["n_reviews", "n_tips", "useful"])
+        totals = self._template.join(self._table.read(), "inspection_id", "left").fillna(0, _COUNTS)
+        return totals.select(
+            "inspection_id",
+            *_COUNTS,
+            F.try_divide("stars", "n_rated").alias("mean_stars"),
+            F.col("evidence_id").alias("latest_evidence_id"),
+            F.col("age_days").alias("latest_age_days"),
+        )
+
+    def _add(self, owners: DataFrame, fresh: DataFrame, batch: int) -> None:
+        spark = self.tables.spark
+        with handed_over(_by_business_and_day(fresh), spark) as days, scratch(spark) as store:
+            owned = store(skew_join(days, owners, ["business_id"], spread_by="evidence_id"))
+            changes = store(_by_inspection(past_pairs(self._template, owned, LAST_YEAR)))
+            held = self._table.read(before=batch, matching=changes)
+            self._table.upsert_from_stream(_by_inspection(changes.unionByName(held)), batch)
+
+    @property
+    def _template(self) -> DataFrame:
+        return self.tables["submission_template"].select(*INSPECTION_KEYS)
 
     @property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.workspace, _NAME, ["inspection_id"], _SCHEMA)
+
+
+def _by_business_and_day(posts: DataFrame) -> DataFrame:
+    return posts.groupBy("business_id", "evidence_date").agg(
+        F.count_if(F.col("kind") == "review").alias("n_reviews"),
+        F.count_if(F.col("kind") == "tip").alias("n_tips"),
+        F.sum("useful").alias("useful"),
+        F.sum("stars").alias("stars"),
+        F.count("stars").alias("n_rated"),
+        F.min("evidence_id").alias("evidence_id"),
+    )
+
+
+def _by_inspection(parts: DataFrame) -> DataFrame:
+    """The sums of each inspection's parts, and the age and id of the latest evidence in any of them."""
+    latest = F.min(F.struct("age_days", "evidence_id")).alias("latest")
+    totals = parts.groupBy("inspection_id").agg(*(F.sum(name).alias(name) for name in _SUMS), latest)
+    return totals.select("inspection_id", *_SUMS, "latest.*")

@@ -15,6 +15,7 @@ from platecast.plans.history import training_tables
 from platecast.plans.reports.areas import area_year_export
 from platecast.plans.text.matrices import build_tfidf_matrix
 from platecast.sources import storage
+from platecast.sources.appended_table import AppendedTable
 from platecast.sources.csv_files import load_city_files
 from platecast.sources.keyed_table import KeyedTable
 from platecast.sources.tables import Tables
@@ -75,6 +76,16 @@ def test_a_partitioned_keyed_table_reads_only_the_folders_it_needs(workspace, ta
     assert filters and all("month" in condition for condition in filters)
 
 
+def test_an_appended_table_shows_each_finished_batch_once(workspace, table):
+    store = AppendedTable(workspace, "log", "key int")
+    assert store.read().collect() == []
+    # As if a process had died after writing a batch but before listing it as finished.
+    table(store.schema, (3,)).write.parquet(f"{workspace.folder}/log/rows/10-cut-off")
+    for batch, rows in [(0, [(1,), (1,)]), (0, [(1,), (1,)]), (1, []), (10, [(3,)])]:
+        store.append(table(store.schema, *rows), batch)
+    assert sorted(store.read().collect()) == [(1,), (1,), (3,)]
+
+
 def test_scratch_tables_of_a_block_go_at_its_end(spark):
     with storage.scratch(spark) as store:
         files = store(spark.range(3)).inputFiles()

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from platecast.operators import joins
 from platecast.plans.statements import statement
 from platecast.sources.tables import Tables
 from platecast.sources.workspace import Workspace
@@ -22,9 +24,13 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_that_repeats_a_batch_after_a_stop_ends_at_the_batch_result(name, spark, expected, tmp_path):
-    kind, streamed = STREAMS[name]
+@pytest.mark.parametrize(
+    ("name", "session"), [*((name, "spark") for name in STREAMS), ("lookback_features", "shuffling")]
+)
+def test_a_stream_that_repeats_a_batch_after_a_stop_ends_at_the_batch_result(
+    name, session, request, expected, tmp_path
+):
+    (kind, streamed), spark = STREAMS[name], request.getfixturevalue(session)
     stream = kind(Tables(spark, expected.folder), Workspace(spark, str(tmp_path / "out")))
 
     def deliver_and_run(*parts: int) -> None:
@@ -43,3 +49,27 @@ def test_a_stream_that_repeats_a_batch_after_a_stop_ends_at_the_batch_result(nam
         record.unlink()
     deliver_and_run(2)
     assert_same_rows(stream.read().toArrow(), expected.sql(statement(name)))
+
+
+def test_each_batch_splits_only_its_own_busy_business_by_its_share(shuffling, expected_in, tmp_path, monkeypatch):
+    expected, slices, salted = expected_in("sf0.01"), [], joins._salted
+    businesses = sorted(expected["business_owners"].business_id)[:100]
+    reviews = pq.read_table(f"{expected.folder}/reviews.parquet").take([0] * 1000)
+    (tmp_path / "reviews").mkdir()
+    for part, busy in enumerate([0, 240, 740]):
+        owners = [businesses[part if row < busy else row % 100] for row in range(1000)]
+        changed = {"review_id": [f"{part}-{row}" for row in range(1000)], "business_id": owners}
+        rows = pa.table(dict(zip(reviews.column_names, reviews.columns)) | changed)
+        pq.write_table(rows, tmp_path / "reviews" / f"{part}.parquet")
+
+    def recorded(divided, copied, key_hash, hot_keys, spread_by, name):
+        if spread_by == "review_id":
+            slices.append([key.n for key in hot_keys])
+        return salted(divided, copied, key_hash, hot_keys, spread_by, name)
+
+    monkeypatch.setattr(joins, "_salted", recorded)
+    store = EvidenceStore(Tables(shuffling, expected.folder), Workspace(shuffling, str(tmp_path / "out")))
+    assert store.read().isEmpty()
+    store.start(Arrivals(shuffling, str(tmp_path), files_per_batch=1)).awaitTermination()
+    assert sorted(slices) == [[8], [24]]
+    assert store.read().count() == store.read().select("review_id").distinct().count() == 3000
