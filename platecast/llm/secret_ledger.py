@@ -13,11 +13,14 @@ from platecast.llm.secret_rules import STANDARD_RULES, Rule
 from platecast.llm.steps import deal, restored, stored_steps, whole_text
 from platecast.operators.batches import dense
 from platecast.operators.joins import skew_join
-from platecast.sources.storage import exists, materialize
+from platecast.sources.storage import Store, exists, materialize
 
 # Up to this many new blobs are picked out of the history where it lies, by a broadcast of their addresses.
 FEW_BLOBS = 100_000
 
+# So many equal rows may always meet in one task.
+_HARMLESS_REPEATS = 100
+
 _SPAN = ("start", "end", "value_start", "value_end")
 _FINDING = pa.struct([("rule", pa.string()), *((name, pa.int64()) for name in _SPAN)])
 _SCHEMA = (
@@ -39,11 +42,12 @@ class SecretLedger:
     spark: SparkSession
     folder: str
 
-    def records(self) -> DataFrame:
-        """All records so far."""
+    def records(self, blobs: DataFrame | None = None) -> DataFrame:
+        """All records so far, or those whose ``blob`` is in a table."""
         if not exists(self.spark, self.folder):
             return self.spark.createDataFrame([], _SCHEMA).limit(0)
-        return self.spark.read.schema(_SCHEMA).parquet(self.folder)
+        records = self.spark.read.schema(_SCHEMA).parquet(self.folder)
+        return records if blobs is None else records.join(blobs, "blob", "left_semi")
 
     def scan(
         self, versions: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, few_blobs: int = FEW_BLOBS
@@ -56,7 +60,9 @@ class SecretLedger:
         then as the rules are listed. Those of a rule's older versions are not returned.
 
         Only pairs of a blob and a rule version that the ledger lacks are scanned, on one copy of the blob, and then
-        recorded. The copies of a blob never meet in one task, so one text may be any share of the history.
+        recorded. The copies of a blob are spread by their other columns, and crowds of rows that are equal in those too
+        are merged where they lie, so one text may be any share of the history. Up to ``few_blobs`` versions pick their
+        records out of the ledger where it lies, so a small increment does not move the records of the whole history.
 
         A null text is empty, and bytes that are not UTF-8 are replaced. A text of any length is scanned whole. Repeated
         rows each get their findings, other columns may be null, and an empty table gives no rows.
@@ -71,28 +77,41 @@ class SecretLedger:
 
         with stored_steps(self.spark) as store:
             index = materialize(rows.drop("text"))
-            seen = self.records().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+            n_versions = index.count()
+            asked = F.broadcast(index.select("blob")) if n_versions <= few_blobs else None
+            seen = self.records(asked).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
             blobs = index.groupBy("blob").agg(F.min("holder").alias("holder")).join(seen, "blob", "left")
             due = F.transform(names, lambda name: ~F.array_contains(or_empty("seen"), name))
             unseen = store(blobs.select(*_COPY, due.alias("due")).where(F.array_max("due")))
             if count := unseen.count():
-                texts = _with_texts(unseen, rows.drop("original"), broadcast=count <= few_blobs)
+                texts = _without_crowds(rows.drop("original"), index, n_versions, store)
+                texts = _with_texts(unseen, texts, broadcast=count <= few_blobs)
                 texts.mapInArrow(lambda batches: _scanned(batches, rules), _SCHEMA).write.parquet(self.folder, "append")
 
-        joined = skew_join(index, materialize(self.findings(rules)), ["blob"], "left", spread_by="holder")
+        joined = skew_join(index, materialize(self.findings(rules, asked)), ["blob"], "left", spread_by="holder")
         return restored(joined, blob=F.lower(F.hex("blob")), findings=or_empty("findings"))
 
-    def findings(self, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-        """The recorded ``findings`` under these very rules, in order and each once, of every ``blob`` that has any."""
+    def findings(self, rules: Sequence[Rule] = STANDARD_RULES, blobs: DataFrame | None = None) -> DataFrame:
+        """The ``findings`` in :meth:`records` under these very rules, in order and once, of each ``blob`` with any."""
         names = constant_array([rule.version for rule in rules], "string")
         kinds = constant_array([rule.kind for rule in rules], "string")
-        found = self.records().select("blob", F.inline("findings"))
+        found = self.records(blobs).select("blob", F.inline("findings"))
         found = found.withColumn("number", F.array_position(names, F.col("rule")).cast("int")).where("number > 0")
         finding = F.struct(F.element_at(kinds, F.col("number")).alias("kind"), *_SPAN).alias("finding")
         ordered = F.sort_array(F.collect_set(F.struct("start", "number", finding)))
         return found.groupBy("blob").agg(ordered["finding"].alias("findings"))
 
 
+def _without_crowds(texts: DataFrame, index: DataFrame, n_versions: int, store: Store) -> DataFrame:
+    """The texts with one row for each crowd of equal rows. By their size, crowds are fewer than :data:`FEW_BLOBS`."""
+    sizes = index.groupBy(*_COPY).count()
+    crowds = store(sizes.where(F.col("count") > max(_HARMLESS_REPEATS, n_versions // FEW_BLOBS)).select(*_COPY))
+    if crowds.isEmpty():
+        return texts
+    inside, outside = (texts.join(F.broadcast(crowds), _COPY, how) for how in ("left_semi", "left_anti"))
+    return outside.unionByName(inside.dropDuplicates(_COPY))
+
+
 def _with_texts(unseen: DataFrame, texts: DataFrame, broadcast: bool) -> DataFrame:
     """The ``text`` of each unseen blob, from the one version that is its ``holder``."""
     if broadcast:
