@@ -4,7 +4,7 @@ import itertools
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
@@ -164,6 +164,30 @@ def map_sparse(function: Callable[[SparseRows], np.ndarray], element: str = "dou
     return on_sparse_rows("indices", "values")
 
 
+def combined_by_key(
+    parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], capacity: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up a task's rows by key ahead of a shuffle, holding at most ``capacity`` keys from one part to the next.
+
+    A part has distinct keys, how often it met each, and their rows. The keys met least are sent on to make room and
+    may come again, while the frequent ones leave the task once.
+    """
+    held = None
+    for part in parts:
+        if held is not None:
+            _, old, again = np.intersect1d(held[0], part[0], assume_unique=True, return_indices=True)
+            for totals, more in zip(held[1:], part[1:]):
+                totals[old] += more[again]
+            part = [np.concatenate([kept, np.delete(new, again, axis=0)]) for kept, new in zip(held, part)]
+        keys, uses, rows = part
+        staying, leaving = np.split(np.argsort(-uses, kind="stable"), [capacity])
+        held = keys[staying], uses[staying], rows[staying]
+        if len(leaving):
+            yield keys[leaving], rows[leaving]
+    if held is not None:
+        yield held[0], held[2]
+
+
 def add_each(left: tuple, right: tuple) -> tuple:
     """Merge two tuples of sums."""
     return tuple(map(operator.add, left, right))

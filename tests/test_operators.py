@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platecast.functions.records import safe_name
 from platecast.operators import joins, ordering, profiles
-from platecast.operators.batches import map_sparse
+from platecast.operators.batches import combined_by_key, map_sparse
 from platecast.operators.learning import classifiers, learners
 from platecast.operators.learning.blending import apply_blends, fit_blends
 from platecast.operators.learning.cluster_tree import ClusterTree
@@ -23,7 +23,7 @@ from platecast.operators.learning.lsa import latent_components, sparse_principal
 from platecast.operators.learning.moments import Moments
 from platecast.operators.learning.reductions import fit_reduction
 from platecast.operators.learning.selection import eliminate_recursively
-from tests.support import assert_same_rows, leading_directions
+from tests.support import assert_same_rows, leading_directions, with_ones
 
 
 @pytest.fixture
@@ -137,6 +137,36 @@ def test_elimination_works_with_linear_models_too(table):
     assert list(map(list, survivors)) == [[0, 1, 2], [1, 2], [1]] and len(set(models)) == 1
 
 
+def test_elimination_reads_its_source_once_per_halving_and_frees_its_copies(spark, table):
+    random, reads = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    # The columns are orthogonal, so dropping one leaves the weights of the others as they are.
+    values, weights = np.linalg.qr(with_ones(random.normal(size=(60, 16))))[0][:, 1:], 1.0 + random.permutation(16)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = table("row array<double>, y double", *zip(values.tolist(), (values @ weights).tolist())).coalesce(1)
+    rows = rows.mapInArrow(counted, rows.schema).select(array_to_vector("row").alias("features"), "y")
+    steps = list(eliminate_recursively(LinearRegression(), rows, 16, "y"))
+    assert [list(places) for places, _ in steps] == [list(np.flatnonzero(weights > gone)) for gone in range(16)]
+    assert reads.value == 5
+    assert not any("counted" in (kept.name() or "") for kept in spark.sparkContext._jsc.getPersistentRDDs().values())
+
+
+@pytest.mark.parametrize("capacity", [1, 100, 10_000])
+def test_a_task_sends_on_frequent_keys_once_and_loses_no_row(capacity):
+    random, parts, wanted = np.random.default_rng(4), [], np.zeros((1000, 3))
+    for size in [500, 0, *[500] * 20]:
+        keys, uses = np.unique(random.zipf(1.5, size) % 1000, return_counts=True)
+        parts.append((keys, uses, random.normal(size=(len(keys), 3))))
+        wanted[keys] += parts[-1][2]
+    keys, rows = map(np.concatenate, zip(*combined_by_key(parts, capacity)))
+    assert np.column_stack([np.bincount(keys, column, 1000) for column in rows.T]) == pytest.approx(wanted)
+    assert np.bincount(keys)[1 : 2 + capacity // 10].max() == 1
+    assert list(combined_by_key([], capacity)) == []
+
+
 @pytest.mark.parametrize("method", ["lsi", "pca", "kpca", "factor", "ica", "dict"])
 def test_every_reduction_copes_with_a_matrix_of_rank_one(method, table):
     rows = table("key int, row array<double>", *((n, [2.0 * n, n, 0.0]) for n in range(9))).coalesce(1)
