@@ -143,6 +143,23 @@ def summarise_future(
     return summarise_past(dated, mirrored(anchors, roles.anchor_date), span, sums, roles=mirror).drop("_mirrored")
 
 
+def age_range(
+    anchors: DataFrame, evidence: DataFrame, span: Span, roles: Roles = INSPECTIONS
+) -> tuple[int | None, int | None]:
+    """The least and the greatest ``age_days`` of :func:`past_pairs`, found without forming them; ``None`` for none."""
+    day, asked = F.col("_day"), F.col("_asked")
+
+    def days_of(rows: DataFrame, date: str, is_anchor: bool) -> DataFrame:
+        return rows.select(roles.entity, F.unix_date(date).alias("_day"), F.lit(is_anchor).alias("_asked")).dropna()
+
+    days = days_of(anchors, roles.anchor_date, True).union(days_of(evidence, roles.evidence_date, False)).distinct()
+    oldest = Window.unboundedPreceding if span.max_age is None else -span.max_age
+    seen = Window.partitionBy(roles.entity).orderBy(day).rangeBetween(oldest, -span.min_age)
+    written = F.when(~asked, day)
+    ages = days.withColumns({"_least": day - F.max(written).over(seen), "_greatest": day - F.min(written).over(seen)})
+    return tuple(ages.where(asked).agg(F.min("_least"), F.max("_greatest")).first())
+
+
 def same_audience(evidence: DataFrame, anchors: DataFrame, span: Span, roles: Roles = INSPECTIONS) -> DataFrame:
     """Move each piece of evidence to the last date on which exactly the same anchor days would see it.
 

@@ -12,16 +12,15 @@ from platecast.operators.bounded import small_table
 from platecast.operators.joins import skew_join
 from platecast.operators.learning import inference
 from platecast.operators.learning.linear import posterior_mode
-from platecast.operators.learning.moments import Moments
+from platecast.operators.learning.pair_moments import pair_moments
 from platecast.operators.parallel import in_parallel
 from platecast.operators.reshape import one_row_each, stack
-from platecast.operators.temporal import LAST_YEAR, past_pairs
+from platecast.operators.temporal import LAST_YEAR
 from platecast.plans.features.numeric import FEATURES, feature_table
 from platecast.plans.records.evidence import evidence
 from platecast.plans.records.restaurants import merged_listings
 from platecast.plans.text.tone import evidence_with_tone
 from platecast.sources.exports import write_lines
-from platecast.sources.storage import materialize
 from platecast.sources.tables import LEVELS, SCORES, Tables
 
 # What a minor, a major and a severe violation weigh in the severity score of the charts.
@@ -83,9 +82,10 @@ def bayesian_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     Coefficients have normal priors with deviation 10, and the noise ``sigma`` a half-normal prior with scale 1.
     """
     tables = Tables(spark, data_dir)
-    pairs = past_pairs(tables["inspections"], materialize(evidence_with_tone(tables, "neg")), LAST_YEAR)
-    moments = Moments.of(pairs, doubles(["age_days", "neg", SCORES[0]]))
-    mode = moments and posterior_mode(moments, weight_scale=10.0, noise_scale=1.0)
+    texts = evidence_with_tone(tables, "neg")
+    moments = pair_moments(tables["inspections"], texts, LAST_YEAR, [F.col(SCORES[0])], doubles(["neg"]))
+    negativity, age, score = range(3)
+    mode = moments and posterior_mode(moments[[age, negativity, score]], weight_scale=10.0, noise_scale=1.0)
     estimates = [*mode[0].tolist(), mode[1]] if mode else [None] * 4
     rows = [(*pair, moments.n if moments else 0) for pair in zip(("intercept", "age_days", "neg", "sigma"), estimates)]
     return small_table(spark, rows, "parameter string, estimate double, n bigint")
