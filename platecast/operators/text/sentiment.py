@@ -11,7 +11,7 @@ from platecast.operators.text.words import KEY, tokens, word_lists
 
 POLARITY_SCORES = ("polarity", "subjectivity")
 VALENCE_SCORES = ("neg", "neu", "pos", "compound")
-TONE_SUMS = ("n_hits", *POLARITY_SCORES, *VALENCE_SCORES)
+TONE_SUMS = ("n_hits", "n_subjective", *POLARITY_SCORES, *VALENCE_SCORES)
 
 # How many words back a modifier may stand, and the constant that squashes summed valence (Hutto and Gilbert 2014).
 POLARITY_REACH = 2
@@ -22,7 +22,8 @@ COMPOUND_DAMPING = 15
 def sentiment(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Per text: ``n_words``, ``n_hits``, the :data:`POLARITY_SCORES` and the :data:`VALENCE_SCORES`.
 
-    Polarity is the mean of the modified and clipped polarities of its hits, and subjectivity their plain mean.
+    A hit is a word with a polarity. Polarity is the mean of the hits' modified and clipped polarities, and subjectivity
+    the plain mean over the hits that have one.
     ``neg``, ``neu`` and ``pos`` are shares of its valence, and ``compound`` squashes the sum into -1 to 1.
     """
     return with_tone_scores(tone_sums(word_lists(texts.select(*keys, "text")), lexicon, keys))
@@ -51,10 +52,12 @@ def tone_sums(listed: DataFrame, lexicon: DataFrame, keys: Sequence[str], before
     reaches = {"polarity": POLARITY_REACH, "subjectivity": 0, "valence": VALENCE_REACH}
     values = needed.withColumns({score: own(score, reach) for score, reach in reaches.items()})
     polarity, valence = F.col("polarity"), F.col("valence")
+    subjectivity = F.when(polarity.isNotNull(), F.col("subjectivity"))
     return values.groupBy(*keys, "n_words").agg(
         F.count(polarity).cast("int").alias("n_hits"),
+        F.count(subjectivity).alias("n_subjective"),
         or_zero(F.sum(F.when(polarity > 1, 1.0).when(polarity < -1, -1.0).otherwise(polarity))).alias("polarity"),
-        or_zero(F.sum("subjectivity")).alias("subjectivity"),
+        or_zero(F.sum(subjectivity)).alias("subjectivity"),
         or_zero(F.sum(F.when(valence < 0, 1 - valence))).alias("neg"),
         (F.col("n_words") - F.count_if(valence != 0)).alias("neu"),
         or_zero(F.sum(F.when(valence > 0, valence + 1))).alias("pos"),
@@ -64,7 +67,9 @@ def tone_sums(listed: DataFrame, lexicon: DataFrame, keys: Sequence[str], before
 
 def with_tone_scores(sums: DataFrame) -> DataFrame:
     """Turn the :data:`TONE_SUMS` of a text into its scores."""
-    means = {name: ratio_or_zero(F.col(name), F.col("n_hits")) for name in POLARITY_SCORES}
+    counts = {"polarity": "n_hits", "subjectivity": "n_subjective"}
+    means = {name: ratio_or_zero(F.col(name), F.col(count)) for name, count in counts.items()}
     shares = {name: ratio_or_zero(F.col(name), F.expr("neg + neu + pos")) for name in ("neg", "neu", "pos")}
     summed = F.col("compound")
-    return sums.withColumns({**means, **shares, "compound": summed / F.sqrt(summed * summed + COMPOUND_DAMPING)})
+    compound = summed / F.sqrt(summed * summed + COMPOUND_DAMPING)
+    return sums.withColumns({**means, **shares, "compound": compound}).drop("n_subjective")

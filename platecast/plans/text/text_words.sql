@@ -2,7 +2,7 @@
 -- Uses: posts
 SELECT
     evidence_id, place, word, if(is_stop, NULL, coalesce(lemma, word)) AS lemma, coalesce(is_stop, false) AS is_stop,
-    polarity, subjectivity, valence, coalesce(factor, 1) AS factor
+    polarity, if(polarity IS NULL, NULL, subjectivity) AS subjectivity, valence, coalesce(factor, 1) AS factor
 FROM (SELECT evidence_id FROM posts WHERE text IS NOT NULL)
 LEFT JOIN (
     SELECT evidence_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
