@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecast.llm.settings import corpus_defaults
 from platecast.sources.storage import Store, scratch
 
 SPACE = r"\x20\x09-\x0D"
@@ -14,13 +15,6 @@ WORD = f"[^{SPACE}]+"
 # Rows with the same id and text cannot be told apart, so these two non-null columns stand for a document.
 DOCUMENT = ["id_key", "text_key"]
 
-_STEP_SETTINGS = {
-    # A stored step no longer needs its shuffle files.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Each batch of texts is held several times over on its way to a Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
-}
-
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -80,14 +74,7 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """A way to store the steps of one operator in the shared folder, where they outlive any executor.
 
     The steps go when the block ends; what the result still reads is stored by
-    :func:`~platecast.sources.storage.materialize`. Within the block the session keeps disk and memory low.
+    :func:`~platecast.sources.storage.materialize`. The block runs under :func:`corpus_defaults`.
     """
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
-        with scratch(spark) as store:
-            yield store
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with corpus_defaults(spark), scratch(spark) as store:
+        yield store
