@@ -1,6 +1,7 @@
 """Training triples for retrieval: an anchor, a positive, and a negative that scores nearly as high as the positive."""
 
 import io
+import itertools
 import math
 from dataclasses import asdict, dataclass
 from fractions import Fraction
@@ -20,6 +21,9 @@ from platecast.operators.joins import skew_join
 from platecast.operators.ordering import top_per_group, with_position
 from platecast.sources.storage import Store, materialize
 
+# Each wave of a search brings the number of trees visited to this many times what it was.
+WAVE_GROWTH = 8
+
 _TILE = ("anchor_block", "tree")
 _FOUND = "anchor long, window int, vec_id long, score long"
 
@@ -34,6 +38,7 @@ def mine_hard_negatives(
     anchor_rows: int = 4096,
     tree_rows: int = 16_384,
     leaf_rows: int = LEAF_ROWS,
+    wave_growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """For each anchor and each of its best ``positives``, the best ``negatives`` that score within ``shares`` of it.
 
@@ -44,7 +49,9 @@ def mine_hard_negatives(
     ``positive_id``, the negative's ``rank`` from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
 
     The candidates are sorted by label and cut into cover trees of ``tree_rows``, so a common label fills many. A task
-    searches one tree for ``anchor_rows`` anchors. Positives are sought only in the trees that hold the label.
+    searches one tree for ``anchor_rows`` anchors. Positives are sought only in the trees that hold the label. The trees
+    are visited in waves that grow by ``wave_growth``, and a tree reports only what rivals the best of earlier waves.
+    So the rows that an anchor gets back grow with the logarithm of the number of trees, and the result stays exact.
 
     Rows take no part if the id, the label or the vector is null, or a component is null or not finite. Short and empty
     vectors count as padded with zeros. A repeated row is a candidate, or an anchor, of its own. A positive that scores
@@ -54,15 +61,17 @@ def mine_hard_negatives(
     lowest, highest = (Fraction(str(share)) for share in shares)
     if min(positives, negatives) < 1 or not 0 <= lowest < highest <= 1:
         raise ValueError("need at least one positive and one negative, and ascending shares from 0 to 1")
+    if wave_growth < 2:
+        raise ValueError("wave_growth must be at least 2")
     with stored_steps(candidates.sparkSession) as store:
         candidates = _in_blocks(candidates, "tree", tree_rows)
         anchors = _in_blocks(anchors, "anchor_block", anchor_rows).withColumnRenamed("position", "anchor")
-        forest = _Forest.of(candidates, leaf_rows, store)
+        forest = _Forest.of(candidates, leaf_rows, wave_growth, store)
 
         homes = store(candidates.groupBy("label").agg(F.min("tree").alias("first"), F.max("tree").alias("last")))
         at_home = skew_join(anchors, homes, ["label"], spread_by="anchor")
-        anything = {"floors": F.array(F.lit(LOWEST)), "ceilings": F.array(F.lit(HIGHEST))}
-        found = forest.search(at_home.withColumns(anything), positives, same_label=True).where("score >= 0")
+        from_zero = {"floors": F.array(F.lit(0).cast("long")), "ceilings": F.array(F.lit(HIGHEST))}
+        found = forest.search(at_home.withColumns(from_zero), positives, same_label=True)
         listed = F.collect_list(F.struct("vec_id", checked_score("score")))
         best = store(found.groupBy("anchor").agg(listed.alias("best")))
 
@@ -93,9 +102,11 @@ class _Forest:
 
     trees: DataFrame
     size: int
+    wave_growth: int
+    store: Store
 
     @classmethod
-    def of(cls, candidates: DataFrame, leaf_rows: int, store: Store) -> "_Forest":
+    def of(cls, candidates: DataFrame, leaf_rows: int, wave_growth: int, store: Store) -> "_Forest":
         def plant(block: pa.Table) -> pa.Table:
             vectors, content = _vectors(block), io.BytesIO()
             rows = {"ids": block["vec_id"], "labels": block["label"], "vectors": narrowed(vectors)}
@@ -103,21 +114,49 @@ class _Forest:
             return pa.table({"tree": block["tree"][:1], "content": [content.getvalue()]})
 
         trees = store(deal(candidates, "tree").groupBy("tree").applyInArrow(plant, "tree long, content binary"))
-        return cls(trees, trees.count())
+        return cls(trees, trees.count(), wave_growth, store)
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The ``k`` best candidates of each ``window`` of an anchor, from its ``first`` to its ``last`` tree.
 
-        A window is a place in the anchor's ``floors`` and ``ceilings``. A tree goes only where an anchor awaits it.
+        A window is a place in the anchor's ``floors`` and ``ceilings``.
         """
-        visited = F.explode(F.sequence("first", "last")).alias("tree")
+
+        def leading(found: DataFrame) -> DataFrame:
+            return top_per_group(found, ["anchor", "window"], [F.desc("score"), "vec_id"], k, "rank")
+
+        strides = [1]
+        while strides[0] * self.wave_growth < self.size:
+            strides.insert(0, strides[0] * self.wave_growth)
+        best = leading(self._visit(anchors, _trees_at(strides[0]), k, same_label))
+        for wider, stride in itertools.pairwise(strides):
+            best, unvisited = self.store(best), F.array_except(_trees_at(stride), _trees_at(wider))
+            found = self._visit(_with_raised_floors(anchors, best, k), unvisited, k, same_label)
+            best = leading(found.unionByName(best.drop("rank")))
+        return best
+
+    def _visit(self, anchors: DataFrame, trees: Column, k: int, same_label: bool) -> DataFrame:
+        """Each window's ``k`` best in each of an anchor's ``trees``. A tree goes only where an anchor awaits it."""
+        visited = F.explode(trees).alias("tree")
         visits = anchors.select("anchor_block", visited, "anchor", "vec_id", "label", "vector", "floors", "ceilings")
         ends = anchors.groupBy("anchor_block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         tiles = deal(ends.select("anchor_block", visited).toDF(*_TILE), "tree")
         copies = tiles.join(self.trees.hint("merge"), "tree").select(*_TILE, "content")
         left, right = (deal(side, *_TILE).groupBy(*_TILE) for side in (visits, copies))
-        found = left.cogroup(right).applyInArrow(lambda asking, tree: _search_tile(asking, tree, k, same_label), _FOUND)
-        return top_per_group(found, ["anchor", "window"], [F.desc("score"), "vec_id"], k, "rank")
+        return left.cogroup(right).applyInArrow(lambda asking, tree: _search_tile(asking, tree, k, same_label), _FOUND)
+
+
+def _trees_at(stride: int) -> Column:
+    """The multiples of ``stride`` from ``first`` to ``last``. Trees at even distances hold a fair mix of the labels."""
+    return F.filter(F.sequence("first", "last"), lambda tree: tree % stride == 0)
+
+
+def _with_raised_floors(anchors: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Lift each full window's floor to its last leader's score, which a tie with a lower id may still displace."""
+    by_window = F.map_from_entries(F.collect_list(F.struct("window", "score")))
+    bars = best.where(F.col("rank") == k).groupBy("anchor").agg(by_window.alias("bars"))
+    floors = F.transform("floors", lambda floor, window: F.greatest(floor, F.try_element_at("bars", window)))
+    return anchors.join(bars, "anchor", "left").withColumn("floors", floors)
 
 
 def _in_blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
