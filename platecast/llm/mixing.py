@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import once
 from platecast.functions.numbers import or_zero
-from platecast.llm.steps import DOCUMENT, SPACE, WORD, keyed, quotient, restored, stored_steps
+from platecast.llm.steps import DOCUMENT, SPACE, WORD, deal, keyed, quotient, restored, stored_steps
 from platecast.operators.joins import lookup
-from platecast.operators.ordering import with_running_total
+from platecast.operators.ordering import with_position, with_running_total
 from platecast.sources.storage import Store, materialize
 
 _SHUFFLE_PASSES = 32
 _TICKET_RANGES = 4096
+# Sums of decimals, unlike those of doubles, do not depend on the order in which tasks finish.
+_WEIGHT = "decimal(38, 18)"
 
 
 @dataclass(frozen=True)
@@ -77,8 +79,9 @@ def mix_sources(
     sources for its ``shard_blocks`` slots. A source's n-th draw takes the block that a permutation, new for each pass,
     maps n to, and blocks are joined to their documents by that index. So that chance does not move the totals, a source
     leaves the mix at its target and closing shards take what others still owe: each gives its target, to the word.
-    Everything derives from hashes of ``seed`` and the data, so reruns agree however the input is partitioned. A
-    source's documents are placed by range partitions; only tables with one row per source meet in one task.
+    Everything derives from hashes of ``seed`` and the data, so reruns agree however the input is partitioned.
+    Documents, sources and shards are all numbered by range partitions, so there may be as many sources as documents.
+    Weights count to 18 decimal places.
 
     Null and blank texts have size 0 and give nothing; a long text spans many blocks. Null is a source of its own, and a
     source whose weight is null or not positive gives nothing. Rows with a null or repeated id are documents like any
@@ -89,7 +92,7 @@ def mix_sources(
         sized = _with_source_key(keyed(documents)).select(*DOCUMENT, "doc_id", "source_key", size.alias("size"))
         order = {"order": F.xxhash64(*DOCUMENT, F.lit(seed)), "row": F.monotonically_increasing_id()}
         sized = store(sized.withColumns(order))
-        sources = store(_with_quotas(_with_targets(sized, weight, max_epochs), block_words))
+        sources = store(_with_quotas(_with_targets(sized, weight, max_epochs, store), block_words))
         placed = with_running_total(sized, ["source_key"], list(order), F.col("size"), "start")
         described = sources.select("source_key", "source", "source_size", "target")
         placed = materialize(lookup(placed, described, "source_key", spread_by="row"))
@@ -135,28 +138,34 @@ def _with_source_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source_key", F.coalesce(named, F.lit("1")))
 
 
-def _before(amount: str, *order: Column | str) -> Column:
-    """On a table with one row per source: the sum of ``amount`` over the sources that come earlier."""
-    return F.sum(amount).over(Window.orderBy(*order, "source_key")) - F.col(amount)
+def _with_earlier(sources: DataFrame, amount: str) -> DataFrame:
+    """Add ``<amount>_before``, its sum over the sources that come earlier."""
+    return with_running_total(sources, [], ["source_key"], F.col(amount), f"{amount}_before")
 
 
-def _with_targets(sized: DataFrame, weight: Column, max_epochs: int) -> DataFrame:
-    """Each source's target is ``min(limit, level * weight)``, at the level where the targets add up to the corpus.
-
-    Sources reach their limits in the order of ``limit / weight``. Supposing that all before some source have reached
-    theirs gives one level per source, and the highest of those is the true one.
-    """
+def _with_targets(sized: DataFrame, weight: Column, max_epochs: int, store: Store) -> DataFrame:
+    """Each source's target is ``min(limit, level * weight)``, at the level where the targets add up to the corpus."""
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     name = F.when(F.col("source_key") != "1", F.substr("source_key", F.lit(2)))
-    sources = sizes.withColumns({"source": name, "source_rank": F.row_number().over(Window.orderBy("source_key")) - 1})
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    sources = sources.withColumn("limit", (F.col("source_size") * max_epochs).cast("double"))
+    sources = with_position(sizes, ["source_key"], "source_rank").withColumn("source", name)
+    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)).cast(_WEIGHT))
+    sources = store(sources.withColumn("limit", F.col("source_size") * max_epochs))
+    return sources.withColumn("target", F.least("limit", F.col("weight") * _level(sources)))
+
 
-    everything, full_at = Window.partitionBy(), F.try_divide("limit", "weight").asc_nulls_last()
-    words_left = F.sum("source_size").over(everything) - _before("limit", full_at)
-    weight_left = F.sum("weight").over(everything) - _before("weight", full_at)
-    sources = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    return sources.withColumn("target", F.least("limit", F.col("weight") * or_zero(F.max("level").over(everything))))
+def _level(sources: DataFrame) -> float:
+    """The words per unit of weight. Each pass shares out what the sources at their limits cannot give.
+
+    That is Newton's method on a concave, piecewise linear sum: the level only rises, and ends on the exact one.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("limit") <= F.col("weight") * level
+        words_left = F.sum("source_size") - or_zero(F.sum(F.when(is_full, F.col("limit"))))
+        words, weight = sources.agg(words_left, F.sum(F.when(~is_full, F.col("weight")))).first()
+        if not weight or words / float(weight) <= level:
+            return level
+        level = words / float(weight)
 
 
 def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
@@ -176,19 +185,19 @@ def _draws(sources: DataFrame, shard_blocks: int, seed: int, store: Store) -> Da
     width = slots // _TICKET_RANGES + 1
     first, last = F.col("draws_before"), F.col("draws_before") + F.col("draws") - 1
     ranges = F.explode(F.sequence(quotient(first, width), quotient(last, width)))
-    holders = store(drawing.withColumn("draws_before", _before("draws")).withColumn("range", ranges))
+    holders = store(_with_earlier(drawing, "draws").withColumn("range", ranges))
     ticket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(slots, 1)))
     picks = sources.sparkSession.range(slots).withColumn("range", quotient(ticket, width))
     picks = lookup(picks, holders, "range", spread_by="id").where(ticket.between(first, last))
     counts = store(picks.groupBy("source_key", "draws", quotient("id", shard_blocks).alias("shard")).count())
 
-    so_far = F.sum("count").over(Window.partitionBy("source_key").orderBy("shard"))
-    numbers = F.explode(F.sequence(F.col("so_far") - F.col("count"), F.col("so_far") - 1))
-    drawn = counts.withColumn("so_far", so_far).repartition("shard").withColumn("draw", numbers).where("draw < draws")
+    counted = with_running_total(counts, ["source_key"], ["shard"], F.col("count"), "so_far")
+    numbers = F.explode(F.sequence("so_far", F.col("so_far") + F.col("count") - 1))
+    drawn = deal(counted, "source_key", "shard").withColumn("draw", numbers).where("draw < draws")
 
     totals = counts.groupBy("source_key").agg(F.sum("count").alias("drawn"))
     owing = drawing.join(totals, "source_key", "left").fillna({"drawn": 0}).withColumn("owed", F.expr("draws - drawn"))
-    closing = owing.where("owed > 0").withColumn("owed_before", _before("owed"))
+    closing = _with_earlier(store(owing.where("owed > 0")), "owed")
     closing = closing.withColumn("draw", F.explode(F.sequence("drawn", F.col("draws") - 1)))
     shard = -(-slots // shard_blocks) + quotient(F.expr("owed_before + draw - drawn"), shard_blocks)
     return drawn.select("source_key", "draw", "shard").union(closing.select("source_key", "draw", shard))
