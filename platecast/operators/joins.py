@@ -12,8 +12,7 @@ from platecast.operators.bounded import small_table
 LOOKUP_BROADCAST_BYTES = 32 << 20
 SHIPPED_BYTES = 4 << 20
 
-# A stream's hot keys cannot be known ahead, so each of its keys is cut into this many slices. Joining the batches as
-# tables instead, as the streams of this library do, splits only the keys that are hot in each.
+# Without a history, a stream's hot keys cannot be known ahead, so each of its keys is cut into this many slices.
 STREAM_SLICES = 8
 
 # Beyond this size, hot keys are looked for in a share of the rows.
@@ -86,6 +85,9 @@ def skew_join(
     Finding the hot keys takes a pass over the key columns; ``count_on`` may name a cheaper frame whose keys are
     distributed like those of ``facts``. Only a stored table within Spark's threshold is broadcast from here. If
     either side is derived from such small ones, adaptive execution plans the join by the sizes it measures.
+
+    For a stream, give its history as ``count_on``; without one, every key gets :data:`STREAM_SLICES`. Where the hot
+    keys change, join each batch as a table instead, as the streams of this library do.
     """
     if how not in (("inner",) if spread_other_by else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
@@ -93,7 +95,7 @@ def skew_join(
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if stored_bytes(other) <= threshold:
         return facts.join(F.broadcast(other), keys, how)
-    if facts.isStreaming:
+    if facts.isStreaming and count_on is None:
         facts = facts.withColumn("_slice", F.pmod(F.hash(spread_by), F.lit(STREAM_SLICES)))
         other = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1))))
         return facts.join(other, [*keys, "_slice"], how).drop("_slice")

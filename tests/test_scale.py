@@ -213,6 +213,27 @@ def test_stream_joins_are_salted(shuffling):
     assert "_slice" in joined._jdf.queryExecution().analyzed().toString() and "_slice" not in joined.columns
 
 
+def test_a_stream_is_split_by_the_hot_keys_of_its_history(shuffling, tmp_path, monkeypatch):
+    history = shuffling.range(4000).selectExpr("id", "if(id % 4 > 0, 0, 1 + id % 199) as key")
+    history.write.parquet(str(tmp_path / "arrivals"))
+    stream = shuffling.readStream.schema(history.schema).parquet(str(tmp_path / "arrivals"))
+    other, salted, copies = shuffling.range(200).selectExpr("id as key", "-id as value"), joins._salted, []
+
+    def counting_copies(divided, *arguments):
+        sides = salted(divided, *arguments)
+        if divided is stream:
+            copies.append(sides[1].count())
+        return sides
+
+    monkeypatch.setattr(joins, "_salted", counting_copies)
+    joined = joins.skew_join(stream, other, ["key"], spread_by="id", count_on=history)
+    assert copies == [24 + 199]
+
+    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state"))
+    writer.start(str(tmp_path / "joined")).awaitTermination()
+    assert_same_rows(shuffling.read.parquet(str(tmp_path / "joined")).toArrow(), history.join(other, "key").toArrow())
+
+
 def test_vocabularies_are_joined_in_the_jvm(table):
     documents = table("key int, words array<string>", (1, ["aa", "bb", "aa"]), (2, ["zz"]), (3, []))
     vocabulary = terms.fit_vocabulary(documents.where("key = 1"), terms.Ngrams(), terms.Pruning())
