@@ -23,6 +23,7 @@ _MERGED_BYTES = 256 << 20
 
 _ENTRIES_PER_STEP = 1 << 14
 _SPARSE_VECTOR = 0
+_NEARLY_NORMAL_MEAN = 64
 
 
 def dense(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -54,6 +55,20 @@ def uniform(keys: np.ndarray, draws: int, seed: int) -> np.ndarray:
     return ((state >> np.uint64(12)) + 0.5) / 2**52
 
 
+def poisson(keys: np.ndarray, means: np.ndarray, seed: int) -> np.ndarray:
+    """A Poisson count for each key and mean, from :func:`uniform`. Large means use a normal draw corrected for skew."""
+    chance, turn = uniform(keys, 2, seed).T
+    normal = np.sqrt(-2 * np.log(chance)) * np.cos(2 * np.pi * turn)
+    counts = np.round(means + np.sqrt(means) * normal + (normal**2 - 1) / 6)
+    rows = np.flatnonzero(means < _NEARLY_NORMAL_MEAN)
+    mass, left = np.exp(-means[rows]), chance[rows]
+    for count in range(4 * _NEARLY_NORMAL_MEAN):
+        counts[rows], beyond = count, left > mass
+        rows, left = rows[beyond], (left - mass)[beyond]
+        mass = mass[beyond] * means[rows] / (count + 1)
+    return counts
+
+
 def by_length(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut ragged rows into small groups of one non-zero length: their numbers, and a rectangle of their entries."""
     lengths = np.diff(offsets)
