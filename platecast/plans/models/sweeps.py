@@ -70,13 +70,17 @@ def topic_depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int]
     """How many of a text's highest cosines per topic a ridge classifier should see, ranked by held-out error.
 
     Each look-back text is a row. The classifier also sees the text's age and the inspection's gap; at depth 0 it sees
-    only these.
+    only these. A text's cosines are many times its size, so they are worked out after the pairing and never stored.
     """
     tables, deepest = Tables(spark, data_dir), max(depths)
     space = hygiene_topics(tables)
-    tops = materialize(space.top_similarities(texts(tables), tables["lexicon"], deepest))
     inspections = with_gap(tables["inspections"]).withColumn("held_out", is_held_out())
-    pairs = past_pairs(inspections, tops.join(evidence(tables), "evidence_id"), LAST_YEAR)
+    pairs = past_pairs(inspections, evidence(tables), LAST_YEAR)
+    pair = F.struct(*SCORES, "age_days", "gap_days")
+    readers = pairs.groupBy("evidence_id", "held_out").agg(F.collect_list(pair).alias("readers"))
+    read = materialize(texts(tables).join(readers, "evidence_id"))
+    tops = space.top_similarities(read, tables["lexicon"], deepest, ["held_out", "readers"])
+    pairs = tops.select("held_out", "similarities", F.inline("readers"))
     described = pairs.withColumn("features", F.concat(doubles(["age_days", "gap_days"]), "similarities"))
     places = 2 + np.arange(len(space.topics) * deepest).reshape(len(space.topics), deepest)
     inputs = {depth: [0, 1, *places[:, :depth].ravel()] for depth in depths}
