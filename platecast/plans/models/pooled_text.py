@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from platecast.functions.arrays import or_empty
+from platecast.functions.arrays import constant_array, doubles
 from platecast.functions.numbers import floor_at_zero
-from platecast.operators.batches import SparseRows, fold, map_sparse
+from platecast.operators.batches import SparseRows, dense, fold, map_sparse
 from platecast.operators.bounded import small_table
 from platecast.operators.joins import lookup, spread
 from platecast.operators.learning.linear import least_squares, mean_squared_errors
@@ -46,11 +47,13 @@ class PooledTextModel:
         """Fit on the labelled inspections, and weigh the documents of the ``unlabelled`` ones alike.
 
         No document is ever concatenated. Each review is counted once, under the first inspection day after it, and a
-        running sum over a restaurant's inspection days gives the documents.
+        running sum over a restaurant's inspection days gives the documents. A day brings along the means and variances
+        of its scores, so a document never has to be moved to its inspections.
         """
         labelled = tables["inspections"]
         marked = stack([labelled.withColumn("labelled", F.lit(1)), *unlabelled])
-        days = marked.groupBy(*INSPECTIONS.anchor_day).agg(F.count("labelled").alias("labelled"))
+        outcomes = doubles(summary(score) for summary in (F.avg, F.var_pop) for score in SCORES).alias("outcomes")
+        days = materialize(marked.groupBy(*INSPECTIONS.anchor_day).agg(F.count("labelled").alias("labelled"), outcomes))
         additions = materialize(_additions(tables, days))
         in_restaurants = additions.groupBy("restaurant_id", "term").agg(
             F.max("readers").alias("doc_count"), F.sum(F.col("added") * F.col("readers")).alias("total_count")
@@ -60,12 +63,14 @@ class PooledTextModel:
         )
         vocabulary = prune(materialize(counted), labelled.count(), POOLED_PRUNING)
         documents = materialize(_running_documents(days, additions, vocabulary))
-        return cls(vocabulary, documents, _fit_levels(_with_document(labelled, documents), vocabulary.count()))
+        return cls(vocabulary, documents, _fit_levels(documents.where("labelled > 0"), vocabulary.count()))
 
     def predict(self, inspections: DataFrame) -> DataFrame:
         """Add the three predictions, floored at 0, to inspections that were known to :meth:`fit`."""
-        scored = _with_document(inspections, self.documents).withColumn("raw", map_sparse(self.linear))
-        return scored.withColumns({name: floor_at_zero(F.col("raw")[place]) for place, name in enumerate(PREDICTED)})
+        by_day = materialize(self.documents.select(*INSPECTIONS.anchor_day, map_sparse(self.linear).alias("raw")))
+        raw = F.coalesce("raw", constant_array(self.linear.offset.tolist()))
+        scored = join_days(inspections, by_day, "left")
+        return scored.withColumns({name: floor_at_zero(raw[place]) for place, name in enumerate(PREDICTED)})
 
 
 def flat_text_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,51 +120,43 @@ def _additions(tables: Tables, days: DataFrame) -> DataFrame:
 
 
 def _running_documents(days: DataFrame, additions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The unit TF-IDF row of each inspection day.
+    """Each of the ``days`` with its unit TF-IDF row, which is empty before the first review.
 
     However many reviews a restaurant has, at most one row per inspection day and vocabulary word is left of them.
     """
 
-    def accumulate(added: pa.Table) -> pa.Table:
-        countdowns = added["countdown"].to_numpy()
-        terms, places = np.unique(added["term_index"], return_inverse=True)
-        weights = np.zeros((countdowns.max(), len(terms)))
-        weights[-countdowns, places] = added["weight"]
+    def accumulate(added: pa.Table, own_days: pa.Table) -> pa.Table:
+        in_time = own_days.sort_by("inspection_date", null_placement="at_start")
+        terms, places = np.unique(added["term_index"].to_numpy(), return_inverse=True)
+        weights = np.zeros((len(in_time), len(terms)))
+        weights[-added["countdown"].to_numpy(), places] = added["weight"].to_numpy()
         weights = weights.cumsum(axis=0)
-        weights /= np.linalg.norm(weights, axis=1, keepdims=True)
         day_numbers, columns = np.nonzero(weights)
+        values = weights[day_numbers, columns] / np.linalg.norm(weights, axis=1)[day_numbers]
         offsets = np.searchsorted(day_numbers, np.arange(len(weights) + 1)).astype(np.int32)
-        return pa.table(
-            {
-                "restaurant_id": pa.repeat(added["restaurant_id"][0], len(weights)),
-                "countdown": np.arange(len(weights), 0, -1),
-                "indices": pa.ListArray.from_arrays(offsets, terms[columns]),
-                "values": pa.ListArray.from_arrays(offsets, weights[day_numbers, columns]),
-            }
-        )
+        rows = SparseRows(offsets, terms[columns], values)
+        return pa.table(dict(zip(in_time.column_names, in_time.columns)) | rows.lists())
 
     known = lookup(additions, vocabulary, "term", spread_by="restaurant_id")
     weighted = known.select("restaurant_id", "countdown", "term_index", (F.col("added") * F.col("idf")).alias("weight"))
-    schema = "restaurant_id string, countdown bigint, indices array<int>, values array<double>"
-    rows = spread(weighted, "restaurant_id").groupBy("restaurant_id").applyInArrow(accumulate, schema)
-    countdown = F.row_number().over(Window.partitionBy("restaurant_id").orderBy(F.desc("inspection_date")))
-    dated = rows.join(days.withColumn("countdown", countdown), ["restaurant_id", "countdown"])
-    return dated.select(*INSPECTIONS.anchor_day, "indices", "values")
-
+    schema = StructType.fromDDL(f"{days.schema.toDDL()}, indices array<int>, values array<double>").toNullable()
+    by_restaurant = spread(weighted, "restaurant_id").groupBy("restaurant_id").cogroup(days.groupBy("restaurant_id"))
+    return by_restaurant.applyInArrow(accumulate, schema)
 
-def _with_document(inspections: DataFrame, documents: DataFrame) -> DataFrame:
-    return join_days(inspections, documents, "left").withColumns(
-        {name: or_empty(name) for name in ("indices", "values")}
-    )
 
+def _fit_levels(documents: DataFrame, width: int) -> Affine:
+    """Least squares over the inspections, from one row per day that counts as often as it has ``labelled`` ones."""
+    words, targets = range(width), range(width, width + len(SCORES))
 
-def _fit_levels(rows: DataFrame, width: int) -> Affine:
     def summarise(batch: pa.RecordBatch) -> Moments:
-        weights = SparseRows.of(batch["indices"], batch["values"]).dense(width)
-        return Moments.of_block(np.column_stack([weights, *(batch[score] for score in SCORES)]))
-
-    words, targets = range(width), range(width, width + len(SCORES))
-    moments = fold(rows.select("indices", "values", *SCORES), summarise, operator.add) or Moments.of_zeros(targets.stop)
+        weights, repeats = SparseRows.of(batch["indices"], batch["values"]).dense(width), batch["labelled"].to_numpy()
+        means, variances = np.hsplit(dense(batch["outcomes"]), 2)
+        moments = Moments.of_block(np.hstack([weights, means]), repeats)
+        moments.scatter[targets, targets] += repeats @ variances
+        return moments
+
+    rows = documents.select("indices", "values", "labelled", "outcomes")
+    moments = fold(rows, summarise, operator.add) or Moments.of_zeros(targets.stop)
     model = least_squares(moments, words, targets, RIDGE)
     unexplained = mean_squared_errors(moments, model) * reciprocal(moments.deviation[width:] ** 2)
     report_figures("training R squared", **dict(zip(SCORES, 1 - unexplained)))
