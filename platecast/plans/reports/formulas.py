@@ -1,5 +1,6 @@
 """Regressions of the violation counts on what a restaurant's listings say, each stated as a formula."""
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +42,20 @@ def formula_regression(spark: SparkSession, data_dir: str, models: Mapping[str,
     )
     restaurants = materialize(profiles.join(attributes, "restaurant_id").join(hours, "restaurant_id"))
     described = skew_join(days, restaurants, ["restaurant_id"], spread_by="inspection_id")
-    observations = materialize(described.withColumn("star_level", F.expr("string(restaurant_stars::decimal(3, 2))")))
-
-    def fit(terms: str) -> DataFrame:
-        formula, rows = f"{' + '.join(SCORES)} ~ {terms}", observations
-        for name in Formula.of(formula, rows).variables:
+    described = described.withColumn("star_level", F.expr("string(restaurant_stars::decimal(3, 2))"))
+    formulas = {name: f"{' + '.join(SCORES)} ~ {terms}" for name, terms in models.items()}
+    variables = {name: Formula.of(formula, described).variables for name, formula in formulas.items()}
+    # Only the columns that some formula names are joined to the inspections.
+    observations = materialize(described.select(*dict.fromkeys(itertools.chain(SCORES, *variables.values()))))
+
+    def fit(model: str) -> DataFrame:
+        rows = observations.select(*(name for name in described.columns if name in (*SCORES, *variables[model])))
+        for name in variables[model]:
             if isinstance(rows.schema[name].dataType, ArrayType):
                 rows = rows.withColumn(name, F.explode(name))
-        return fit_formula(rows, formula)
+        return fit_formula(rows, formulas[model])
 
-    fitted = stack_labelled(dict(zip(models, in_parallel(spark, fit, models.values()))), "model")
+    fitted = stack_labelled(dict(zip(models, in_parallel(spark, fit, models))), "model")
     labels = {
         "target": F.array_position(F.lit(list(SCORES)), F.col("target")).cast("int"),
         "term": F.regexp_replace("term", "(^|:)star_level=", "$1restaurant_stars="),
