@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from platecast.functions.arrays import constant_array, zeros
 from platecast.operators.bounded import class_sizes
-from platecast.operators.joins import skew_join
+from platecast.operators.joins import lookup, skew_join
+from platecast.operators.text.terms import term_entries
 from platecast.sources.storage import materialize
 
 
@@ -29,14 +30,16 @@ class NaiveBayes:
     ) -> "NaiveBayes":
         """Fit one model per target, with add-one smoothing over the whole stored ``vocabulary``.
 
-        Documents are made of parts that they may share. ``counts`` has each ``part``, ``term`` and ``n`` once,
-        ``holders`` the targets of each training document beside each of its parts, and ``labels`` each document's.
+        Documents are made of parts that they may share, and parts of pieces. ``counts`` has a row per ``piece`` with
+        its ``part``, its ``terms`` and their ``counts``, ``holders`` the targets of each training document beside each
+        of its parts, and ``labels`` each document's. Pieces are taken apart only after they have been moved.
         """
         classes = class_sizes(labels, targets)
         n_docs = sum(size for _, _, size in classes) / len(targets)
         in_class = _array([f"count_if(`{targets[level]}` = {label})" for level, label, _ in classes])
-        held = skew_join(counts, holders.groupBy("part").agg(in_class.alias("held")), ["part"], spread_by="term")
-        seen = held.groupBy("term").agg(_array([f"sum(n * held[{c}])" for c in range(len(classes))]).alias("counts"))
+        held = skew_join(counts, holders.groupBy("part").agg(in_class.alias("held")), ["part"], spread_by="piece")
+        by_class = _array([f"sum(n * held[{c}])" for c in range(len(classes))])
+        seen = _entries(held).groupBy("term").agg(by_class.alias("counts"))
         table = materialize(vocabulary.select("term").join(seen, "term", "left"))
 
         smoothed = _array([f"coalesce(sum(counts[{c}]), 0) + count(*)" for c in range(len(classes))])
@@ -46,15 +49,16 @@ class NaiveBayes:
         priors = [
             {"level": level, "label": label, "log_prior": math.log(size / n_docs)} for level, label, size in classes
         ]
-        return cls(priors, table.select("term", log_shares.alias("log_shares")))
+        return cls(priors, materialize(table.select("term", log_shares.alias("log_shares"))))
 
     def predict(self, documents: DataFrame, holders: DataFrame, counts: DataFrame, key: str) -> DataFrame:
         """Add to rows of ``key`` and ``level`` the ``predicted`` class, ties to the lowest, and its ``log_score``.
 
-        Each part is scored once, and ``holders`` says which ``key`` adds up which parts.
+        ``holders`` says which ``key`` adds up which parts. Only those parts are scored, each once.
         """
         places = range(len(self.classes))
-        known = skew_join(counts, self.terms, ["term"], spread_by="part")
+        asked = skew_join(counts, holders.select("part").distinct(), ["part"], "left_semi", spread_by="piece")
+        known = lookup(_entries(asked), self.terms, "term", spread_by="piece")
         parts = known.groupBy("part").agg(_array([f"sum(n * log_shares[{c}])" for c in places]).alias("_sums"))
         held = skew_join(holders.select(key, "part"), parts, ["part"], spread_by=key)
         sums = held.groupBy(key).agg(_array([f"sum(_sums[{c}])" for c in places]).alias("_sums"))
@@ -70,5 +74,9 @@ class NaiveBayes:
         )
 
 
+def _entries(pieces: DataFrame) -> DataFrame:
+    return term_entries(pieces, terms="term", counts="n")
+
+
 def _array(expressions: list[str]) -> Column:
     return F.expr(f"cast(array({', '.join(expressions)}) as array<double>)")
