@@ -75,7 +75,7 @@ def build_flat_documents(
     days = stack_labelled({split: first_of_each_day(rows) for split, rows in splits.items()}, "split")
     parts, sized = together(
         spark,
-        lambda: materialize(documents.scroll_parts(texts, part_bytes=part_bytes)),
+        lambda: documents.scroll_parts(texts, part_bytes=part_bytes),
         lambda: materialize(documents.with_document_size(days, texts).select(*days.columns, "n_texts", "n_bytes")),
     )
 
