@@ -1,13 +1,18 @@
 """Word classes from context, and lemmas that depend on them. All linguistic knowledge comes as tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecast.functions.arrays import once
+from platecast.operators.batches import kept_elements
 from platecast.operators.bounded import small_table
-from platecast.operators.joins import lookup
+from platecast.operators.joins import lookup, table_for_tasks, vocabulary_for_tasks
+from platecast.operators.ordering import in_order
 from platecast.operators.text.words import KEY
 from platecast.sources.storage import materialize
 
@@ -30,8 +35,7 @@ def tag_words(documents: DataFrame, classes: DataFrame, key: str = KEY, default:
     known = lookup(placed, classes, "word", "left", spread_by=key)
 
     counts = known.dropna(subset=["previous", "word_class"]).groupBy("previous", "word_class").count()
-    usual = F.min(F.struct(-F.col("count"), "word_class"))["word_class"]
-    contexts = materialize(counts.groupBy("previous").agg(usual.alias("_usual")))
+    contexts = _usual_classes(counts)
     tags = {"tag": F.coalesce("word_class", "_usual", F.lit(default)), "is_guess": F.col("word_class").isNull()}
     tags = {name: F.when(F.col("word").isNotNull(), value) for name, value in tags.items()}
     guessed = lookup(known, contexts, "previous", "left", spread_by=key)
@@ -47,10 +51,8 @@ def with_lemmas(
     without a class serves any tag that has none of its own. A word without a tag takes the first class in ``priority``
     that it has an entry for. A word without a fitting entry is its own lemma.
     """
-    complete = dictionary.dropna(subset=["word", "lemma"])
-    entries = complete.groupBy("word", "word_class").agg(F.min("lemma").alias("lemma"))
     is_general = F.col("word_class").isNull()
-    by_word = entries.groupBy("word").agg(
+    by_word = _entries(dictionary).groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.when(~is_general, F.struct("word_class", "lemma")))).alias("_by_class"),
         F.min(F.when(is_general, F.col("lemma"))).alias("_general"),
     )
@@ -61,6 +63,30 @@ def with_lemmas(
     return joined.select(*tagged.drop("lemma").columns, lemma.alias("lemma"))
 
 
+def tagged_lists(
+    documents: DataFrame, classes: DataFrame, dictionary: DataFrame, tags: DataFrame | None = None, key: str = KEY
+) -> DataFrame:
+    """Per document, the ``lemmas`` and ``tags`` of its words other than stop words, and how many are ``n_guessed``.
+
+    These are :func:`tag_words` and :func:`with_lemmas`; ``classes`` also says whether a word ``is_stop``. A table of
+    ``tags`` by ``key`` and ``position`` overrules the classes. Without one, tables that fit the tasks are looked up
+    inside the arrays, which spares taking every text apart and sorting it together again.
+    """
+    if tags is None and (listed := _tagged_in_place(documents, classes, dictionary, key)) is not None:
+        return listed
+    tagged = tag_words(documents, classes, key)
+    if tags is not None:
+        given = tags.groupBy(key, "position").agg(F.min("tag").alias("given"))
+        overruled = {"tag": F.coalesce("given", "tag"), "is_guess": F.col("is_guess") & F.col("given").isNull()}
+        tagged = tagged.join(given, [key, "position"], "left").withColumns(overruled)
+    stays = F.expr("word is not null and is_stop is not true")
+    return with_lemmas(tagged, dictionary, key).groupBy(key).agg(
+        in_order(F.when(stays, F.col("lemma"))).alias("lemmas"),
+        in_order(F.when(stays, F.col("tag"))).alias("tags"),
+        F.count_if(stays & F.col("is_guess")).cast("int").alias("n_guessed"),
+    )
+
+
 def inflected_dictionary(lexicon: DataFrame, endings: Mapping[str, Sequence[str]] = CLASS_ENDINGS) -> DataFrame:
     """A dictionary for :func:`with_lemmas`: the lexicon's lemmas for any class, and regular forms for their own.
 
@@ -76,5 +102,64 @@ def inflected_dictionary(lexicon: DataFrame, endings: Mapping[str, Sequence[str]
     return general.unionByName(regular.join(general.select("word"), "word", "left_anti"))
 
 
+def _usual_classes(counts: DataFrame) -> DataFrame:
+    """The stored commonest class after each ``previous`` word, from the ``count`` of each ``word_class`` there."""
+    usual = F.min(F.struct(-F.col("count"), "word_class"))["word_class"]
+    return materialize(counts.groupBy("previous").agg(usual.alias("_usual")))
+
+
+def _entries(dictionary: DataFrame) -> DataFrame:
+    return dictionary.dropna(subset=["word", "lemma"]).groupBy("word", "word_class").agg(F.min("lemma").alias("lemma"))
+
+
+def _tagged_in_place(documents: DataFrame, classes: DataFrame, dictionary: DataFrame, key: str) -> DataFrame | None:
+    """:func:`tagged_lists` by tables that every task has; ``None`` if one of them does not fit."""
+    known = table_for_tasks(classes.select("word", "word_class", "is_stop"))
+    if known is None or len(known["word"].unique()) < len(known):
+        return None
+    if (entries := table_for_tasks(materialize(_entries(dictionary)))) is None:
+        return None
+
+    def described(lists: pa.Array) -> pa.Table:
+        """Each word of a batch with its ``previous`` one, its ``word_class`` and whether it ``is_stop``."""
+        words, offsets = lists.flatten(), lists.offsets.to_numpy()
+        is_first = np.isin(np.arange(len(words)), offsets - offsets[0])
+        previous = words.take(pa.array(np.arange(len(words)) - 1, mask=is_first))
+        own = known.select(["word_class", "is_stop"]).take(pc.index_in(words, known["word"].combine_chunks()))
+        return own.append_column("word", words).append_column("previous", previous)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = described(batch["words"]).select(["previous", "word_class"]).drop_null()
+            yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches()
+
+    partial = documents.select("words").mapInArrow(count, "previous string, word_class string, count_all long")
+    counts = partial.groupBy("previous", "word_class").agg(F.sum("count_all").alias("count"))
+    usual = _usual_classes(counts)
+    if (contexts := table_for_tasks(usual) or vocabulary_for_tasks(usual, documents)) is None:
+        return None
+
+    @F.arrow_udf("struct<lemmas: array<string>, tags: array<string>, n_guessed: int>")
+    def tag(lists: pa.Array) -> pa.Array:
+        rows = described(lists)
+        words, own, previous = (rows[name].combine_chunks() for name in ("word", "word_class", "previous"))
+        # The batch's words are hashed, not the contexts, which may be many times as many.
+        near = contexts.filter(pc.is_in(contexts["previous"], previous.unique()))
+        guessed = near["_usual"].take(pc.index_in(previous, near["previous"].combine_chunks())).combine_chunks()
+        tags, lemmas = pc.coalesce(own, guessed).fill_null(CLASS_PRIORITY[0]), words
+        for name in [None, *tags.unique().to_pylist()]:
+            of_class = entries["word_class"]
+            listed = entries.filter(of_class.is_null() if name is None else pc.equal(of_class, name))
+            found = listed["lemma"].take(pc.index_in(words, listed["word"].combine_chunks())).combine_chunks()
+            fits = found.is_valid() if name is None else pc.and_(found.is_valid(), pc.equal(tags, name))
+            lemmas = pc.if_else(fits, found.cast(words.type), lemmas)
+        stays = pc.and_(words.is_valid(), pc.invert(rows["is_stop"].combine_chunks().fill_null(False)))
+        guesses = kept_elements(lists, words, pc.and_(stays, own.is_null())).value_lengths()
+        parts = [kept_elements(lists, lemmas, stays), kept_elements(lists, tags, stays), guesses]
+        return pa.StructArray.from_arrays(parts, ["lemmas", "tags", "n_guessed"])
+
+    return documents.select(key, tag("words").alias("_row")).select(key, "_row.*")
+
+
 def _shifted(words: Column) -> Column:
     return F.transform(words, lambda _, place: F.get(words, place - 1))
